@@ -1,37 +1,38 @@
-"""Exact counts of distinct agents in sliding windows, without a copy of each row per window."""
+"""Exact counts of distinct agents in arbitrary windows, without a copy of each row per window.
+
+An agent's day is their last in a window exactly if the gap to their next day reaches past the
+window's end. Counting those days gives the distinct agents of any window, from a table whose size
+does not depend on how many agents a project has.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekbeat.columns import AGENT, DAY, PROJECT, SUBMISSIONS
-from weekbeat.functions.numbers import sum_where
-
+from weekbeat.columns import AGENT, DAY, PROJECT
+from weekbeat.functions.numbers import sum_or_zero
+from weekbeat.operators.calendars import BLOCK, BLOCK_DAYS, first_place
 
-def daily_attendance(facts: DataFrame, longest_window: int) -> DataFrame:
-    """Agents and submissions per project, day and ``gap`` since the agent's last day there.
 
-    An agent's day is their first in a window exactly if the gap reaches back past the window's
-    start. Counting those days gives the distinct agents of any window, from a table whose size
-    does not depend on how many agents a project has.
-    """
-    agent_days = facts.groupBy(PROJECT, AGENT, DAY).agg(F.sum(SUBMISSIONS).alias("submissions"))
-    last_day = F.lag(DAY).over(Window.partitionBy(PROJECT, AGENT).orderBy(DAY))
+def daily_attendance(calendars: DataFrame, longest_window: int) -> DataFrame:
+    """The ``agents`` of each project and day, by the ``gap`` to their next day on the project."""
+    by_block = Window.partitionBy(PROJECT, AGENT).orderBy(BLOCK)
+    first_day = F.date_add(BLOCK, first_place(F.col("days")))
+    gap = F.least(
+        first_place(F.expr("shiftright(days, place + 1)")) + 1,
+        F.datediff("day_in_later_block", DAY),
+        F.lit(longest_window),
+    )
     return (
-        agent_days.withColumn("gap", F.least(F.datediff(DAY, last_day), F.lit(longest_window)))
-        .groupBy(PROJECT, DAY, "gap")
-        .agg(F.count(AGENT).alias("agents"), F.sum("submissions").alias("submissions"))
+        calendars.withColumn("day_in_later_block", F.lead(first_day).over(by_block))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+        .where("bit_get(days, place) = 1")
+        .withColumn(DAY, F.date_add(BLOCK, "place"))
+        .groupBy(PROJECT, DAY, gap.alias("gap"))
+        .agg(F.count("*").alias("agents"))
     )
 
 
-def window_totals(as_of: str, length: Column | int) -> list[Column]:
-    """Aggregates over the attendance of two windows before ``as_of``; null for an empty window."""
-    days_back = F.datediff(as_of, DAY)
-    is_current = days_back <= length
-    first_in_window = F.col("gap") > F.pmod(-days_back, length)
-    newcomers = F.when(first_in_window, F.col("agents")).otherwise(0)
-    return [
-        F.sum(F.when(is_current, newcomers)).alias("num_agents"),
-        F.sum(F.when(~is_current, newcomers)).alias("num_agents_prev"),
-        sum_where(is_current, "submissions").alias("num_submissions"),
-        sum_where(~is_current, "submissions").alias("num_submissions_prev"),
-    ]
+def agents_between(first_day: Column, end: Column) -> Column:
+    """Aggregate over attendance: distinct agents from ``first_day`` up to, but not on, ``end``."""
+    is_last_day = (F.col(DAY) >= first_day) & F.datediff(end, DAY).between(1, F.col("gap"))
+    return sum_or_zero(F.when(is_last_day, F.col("agents")))

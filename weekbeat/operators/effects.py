@@ -4,39 +4,55 @@ Given the workflow effects, the best agent effects are shrunken means. Substitut
 linear system in the workflow effects alone, which preconditioned conjugate gradients solve in
 about ten passes. Alternating between the two kinds of means needs several times as many, and
 stalls when one agent and one workflow share most of their rows.
+
+All vectors are tables. Only the five sums that steer a pass leave the cluster.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, WORKFLOW
-from weekbeat.operators.joins import broadcast_if_small, join_lookup
-from weekbeat.workspace import materialize
+from weekbeat.operators.joins import broadcast_if_small, join_lookup, size_in_bytes
+from weekbeat.workspace import materialize_measured
 
 MAX_PASSES = 500
 
+_STEERING = {
+    "worst": "nvl(max(abs(residual)), 0)",
+    "curvature": "sum(direction * response)",
+    "norm": "sum(residual * residual / scale)",
+    "mixed": "sum(residual * response / scale)",
+    "response_norm": "sum(response * response / scale)",
+}
+
+
+@dataclass(frozen=True)
+class Effects:
+    """The ``effect`` of every agent and of every workflow; none is off by more than ``error``."""
+
+    agents: DataFrame
+    workflows: DataFrame
+    error: float
+
 
-def fit_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
-    """The ``effect`` of every agent and of every workflow, each within ``tolerance``.
+def refine_effects(cells: DataFrame, penalty: float) -> Iterator[Effects]:
+    """Ever closer solutions, one for each pass, until the caller has seen one that is good enough.
 
     ``cells`` is stored and has one row per agent and workflow: its number of ``rows`` and their
     summed ``excess`` over the overall mean.
     """
-    state = materialize(_initial_state(cells, penalty))
-    size = state.count()
+    system = _System(cells, penalty)
+    state = system.initial_state
+    steering = {name: F.expr(aggregate) for name, aggregate in _STEERING.items()}
     for _ in range(MAX_PASSES):
-        state = materialize(_with_response(cells, state, size, penalty))
-        sums = state.selectExpr(
-            "max(abs(residual)) AS worst",
-            "sum(direction * response) AS curvature",
-            "sum(residual * residual / scale) AS norm",
-            "sum(residual * response / scale) AS mixed",
-            "sum(response * response / scale) AS response_norm",
-        ).first()
+        state, sums = materialize_measured(system.with_response(state), **steering)
+        workflows = state.select(WORKFLOW, "effect")
         # The diagonal dominates by the penalty, so no effect is off by more than worst / penalty.
-        if not size or sums.worst <= tolerance * penalty:
-            workflows = state.select(WORKFLOW, "effect")
-            return _agent_effects(cells, broadcast_if_small(workflows, size), penalty), workflows
+        yield Effects(system.agent_effects(cells, workflows), workflows, sums.worst / penalty)
+
         step = sums.norm / sums.curvature
         momentum = (sums.norm - 2 * step * sums.mixed + step**2 * sums.response_norm) / sums.norm
         residual = F.col("residual") - step * F.col("response")
@@ -50,35 +66,40 @@ def fit_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple[Dat
     raise ArithmeticError(f"the effects did not settle in {MAX_PASSES} passes")
 
 
-def _agent_effects(cells: DataFrame, workflows: DataFrame, penalty: float) -> DataFrame:
-    shrunken_mean = F.expr("sum(excess - rows * effect)") / (F.sum("rows") + penalty)
-    by_agent = join_lookup(cells, workflows, [WORKFLOW]).groupBy(AGENT)
-    return by_agent.agg(shrunken_mean.alias("effect"))
+class _System:
+    """The equations of the workflow effects. Vectors keep their size, so each is measured once."""
 
+    def __init__(self, cells: DataFrame, penalty: float) -> None:
+        self._cells = cells
+        self._shrunken_rows = F.sum("rows") + penalty
+        self._unexplained = F.expr("sum(excess - rows * effect)")
 
-def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
-    agents = cells.groupBy(AGENT).agg((F.sum("excess") / (F.sum("rows") + penalty)).alias("effect"))
-    workflows = (
-        join_lookup(cells, agents, [AGENT])
-        .groupBy(WORKFLOW)
-        .agg(
-            (F.sum("rows") + penalty).alias("scale"),
-            F.expr("sum(excess - rows * effect)").alias("residual"),
+        agents = cells.groupBy(AGENT).agg((F.sum("excess") / self._shrunken_rows).alias("effect"))
+        agents, self._agent_size = materialize_measured(agents, bytes=size_in_bytes(agents))
+        state = (
+            self._with_agents(agents)
+            .groupBy(WORKFLOW)
+            .agg(self._shrunken_rows.alias("scale"), self._unexplained.alias("residual"))
+            .withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / scale")})
+        )
+        self.initial_state, self._state_size = materialize_measured(
+            state, bytes=size_in_bytes(state)
         )
-    )
-    return workflows.withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / scale")})
-
-
-def _with_response(cells: DataFrame, state: DataFrame, size: int, penalty: float) -> DataFrame:
-    """Add the system's matrix times ``direction``, as ``response``."""
-    direction = state.select(WORKFLOW, F.col("direction").alias("effect"))
-    agents = _agent_effects(
-        cells.withColumn("excess", F.lit(0.0)), broadcast_if_small(direction, size), penalty
-    )
-    through_agents = (
-        join_lookup(cells, agents, [AGENT])
-        .groupBy(WORKFLOW)
-        .agg(F.expr("sum(rows * effect)").alias("response"))
-    )
-    joined = state.join(broadcast_if_small(through_agents, size), WORKFLOW)
-    return joined.withColumn("response", F.expr("scale * direction + response"))
+
+    def agent_effects(self, cells: DataFrame, workflows: DataFrame) -> DataFrame:
+        """The best effects of the agents, given those of the workflows."""
+        lookup = broadcast_if_small(workflows, self._state_size.bytes)
+        by_agent = join_lookup(cells, lookup, [WORKFLOW]).groupBy(AGENT)
+        return by_agent.agg((self._unexplained / self._shrunken_rows).alias("effect"))
+
+    def with_response(self, state: DataFrame) -> DataFrame:
+        """Add the system's matrix times ``direction``, as ``response``."""
+        direction = state.select(WORKFLOW, F.col("direction").alias("effect"))
+        agents = self.agent_effects(self._cells.withColumn("excess", F.lit(0.0)), direction)
+        through_agents = self._with_agents(agents).selectExpr(WORKFLOW, "rows * effect AS response")
+        own = state.withColumn("response", F.expr("scale * direction"))
+        parts = own.unionByName(through_agents, allowMissingColumns=True).groupBy(WORKFLOW)
+        return parts.agg(*(F.sum(name).alias(name) for name in own.columns if name != WORKFLOW))
+
+    def _with_agents(self, agents: DataFrame) -> DataFrame:
+        return join_lookup(self._cells, broadcast_if_small(agents, self._agent_size.bytes), [AGENT])

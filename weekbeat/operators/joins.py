@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+from weekbeat.workspace import materialize_measured
+
+BROADCAST_BYTES = 64 * 2**20
+
+_WORD_BYTES = 8
 
 
 def join_lookup(
@@ -23,6 +27,19 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted rows of a few numbers each for broadcast; too many are left to be shuffled."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the memory that flat rows take, a word for each value plus the length of texts."""
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(_WORD_BYTES * (len(rows.columns) + 1)), *texts])
+    return F.expr(f"nvl(sum({row_bytes}), 0)")
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows; larger ones are shuffled."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+
+
+def measured_lookup(rows: DataFrame) -> DataFrame:
+    """Store and measure a lookup first, so that a small one spares the other side its shuffle."""
+    stored, size = materialize_measured(rows, bytes=size_in_bytes(rows))
+    return broadcast_if_small(stored, size.bytes)

@@ -1,24 +1,25 @@
 """Each workflow's normal minutes per submission, by sigma clipping.
 
-Durations more than three deviations from the mean are removed until none is left to remove. What
-remains is always a range of durations, so a workflow's state is two bounds. A workflow counted to
-be small is clipped to the end within one row. Larger ones stay spread over the cluster and take one
-aggregation per pass, over only those that have not settled yet.
+Durations more than three deviations from the mean are removed until none is left to remove. A
+workflow counted to be small is clipped to the end within one row. Larger ones stay spread over the
+cluster and take one aggregation per pass; what remains is always a range of durations, so two
+bounds per workflow are all that a pass hands to the next.
 """
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import MINUTES, WORKFLOW
-from weekbeat.operators.joins import broadcast_if_small, join_lookup
+from weekbeat.operators.joins import broadcast_if_small, join_lookup, size_in_bytes
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import materialize
+from weekbeat.workspace import materialize, materialize_measured
 
 # The margin keeps a value at exactly three deviations from being lost to rounding.
-MAX_DEVIATIONS = 3 + 1e-12
+MAX_DEVIATIONS = 3 + 1e-10
 SMALL_WORKFLOW_ROWS = 250_000
 
 
@@ -26,83 +27,72 @@ def clip_durations(facts: DataFrame, small_rows: int = SMALL_WORKFLOW_ROWS) -> D
     """Per workflow, the rows kept and removed, and the mean and deviation of those kept."""
     rows = facts.where(F.isnotnull(WORKFLOW) & (F.col(MINUTES) > 0)).select(WORKFLOW, MINUTES)
     sizes = rows.groupBy(WORKFLOW).agg(F.count("*").alias("rows"))
-    large = materialize(sizes.where(F.col("rows") > small_rows))
-    num_large = large.count()
-    large = broadcast_if_small(large, num_large)
+    large, found = materialize_measured(
+        sizes.where(F.col("rows") > small_rows), workflows=F.count("*"), bytes=size_in_bytes(sizes)
+    )
+    large = broadcast_if_small(large, found.bytes)
 
     parts = [_clip_small(join_lookup(rows, large, [WORKFLOW], "left_anti"))]
-    if num_large:
-        parts += _clip_large(join_lookup(rows, large, [WORKFLOW]))
+    if found.workflows:
+        parts += _clip_large(materialize(join_lookup(rows, large, [WORKFLOW])))
     return reduce(DataFrame.unionByName, parts).selectExpr(
         WORKFLOW,
-        "state.kept AS kept_rows",
-        "rows - state.kept AS removed_rows",
-        "state.mean AS baseline_minutes",
-        "state.deviation AS deviation_minutes",
+        "kept AS kept_rows",
+        "rows - kept AS removed_rows",
+        "mean AS baseline_minutes",
+        "deviation AS deviation_minutes",
     )
 
 
-def _state(kept: Column, mean: Column, deviation: Column, least: Column, most: Column) -> Column:
-    """The statistics of the kept durations, and the bounds of those that the next pass keeps."""
-    low, high = mean - MAX_DEVIATIONS * deviation, mean + MAX_DEVIATIONS * deviation
-    return F.struct(
-        kept.alias("kept"),
-        mean.alias("mean"),
-        F.when(least < most, deviation).otherwise(0.0).alias("deviation"),
-        F.greatest(least, low).alias("low"),
-        F.least(most, high).alias("high"),
-        ((least == most) | ((low <= least) & (most <= high))).alias("settled"),
+def _clip_small(rows: DataFrame) -> DataFrame:
+    # Nested functions travel with their tasks, so executors need not have this package.
+    def clip(kept: np.ndarray) -> tuple[int, float, float]:
+        while True:
+            offsets = kept - kept[0]
+            centre, deviation = offsets.mean(), offsets.std()
+            stays = np.abs(offsets - centre) <= MAX_DEVIATIONS * deviation
+            if stays.all():
+                return len(kept), kept[0] + centre, deviation
+            kept = kept[stays]
+
+    @F.pandas_udf("kept bigint, mean double, deviation double")
+    def clip_each(durations: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, durations), columns=["kept", "mean", "deviation"])
+
+    workflows = rows.groupBy(WORKFLOW).agg(
+        F.count("*").alias("rows"), clip_each(F.collect_list(MINUTES)).alias("clipped")
     )
+    return workflows.select(WORKFLOW, "rows", "clipped.*")
 
 
 def _clip_large(rows: DataFrame) -> list[DataFrame]:
-    state = _state(
-        F.count("*"), F.avg(MINUTES), F.stddev_pop(MINUTES), F.min(MINUTES), F.max(MINUTES)
-    )
-    settled = []
+    """The workflows that settle in each pass."""
+    settled, kept = [], rows
     while True:
-        states = materialize(rows.groupBy(WORKFLOW, "rows").agg(state.alias("state")))
-        settled.append(states.where("state.settled"))
-        bounds = states.where("NOT state.settled").select(WORKFLOW, "state.low", "state.high")
-        num_open = bounds.count()
-        if not num_open:
+        states = _one_pass(kept)
+        states, found = materialize_measured(
+            states, open=F.count_if("goes_on"), bytes=size_in_bytes(states)
+        )
+        settled.append(states.where("NOT goes_on").drop("low", "high", "goes_on"))
+        if not found.open:
             return settled
-        bounded = join_lookup(rows, broadcast_if_small(bounds, num_open), [WORKFLOW])
-        rows = materialize(bounded.where(f"{MINUTES} BETWEEN low AND high").drop("low", "high"))
+        bounds = states.where("goes_on").select(WORKFLOW, "low", "high")
+        kept = join_lookup(rows, broadcast_if_small(bounds, found.bytes), [WORKFLOW])
+        kept = kept.where(f"{MINUTES} BETWEEN low AND high")
 
 
-def _clip_small(rows: DataFrame) -> DataFrame:
-    workflows = rows.groupBy(WORKFLOW).agg(
-        F.count("*").alias("rows"), F.collect_list(MINUTES).alias("durations")
-    )
-    zero = F.lit(0.0)
-    unclipped = _state(F.col("rows"), zero, zero, zero, F.lit(math.inf))
-    unclipped = unclipped.withField("high", F.lit(math.inf))
-    # Every pass but the last removes a duration, so one turn per duration is always enough.
-    state = F.aggregate("durations", unclipped, lambda state, _: _next_pass(state))
-    return workflows.select(WORKFLOW, "rows", state.alias("state"))
-
-
-def _next_pass(state: Column) -> Column:
-    kept = F.filter("durations", lambda minutes: minutes.between(state["low"], state["high"]))
-
-    def finish(moments: Column) -> Column:
-        count, mean = moments["n"], moments["mean"]
-        deviation = F.sqrt(moments["squares"] / count)
-        return _state(count, mean, deviation, F.array_min(kept), F.array_max(kept))
-
-    no_moments = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
-    clipped = F.aggregate(kept, no_moments, _add_to_moments, finish)
-    return F.when(state["settled"], state).otherwise(clipped)
-
-
-def _add_to_moments(moments: Column, value: Column) -> Column:
-    """Welford's update of count, mean and summed squared distances."""
-    count, distance = moments["n"] + 1, value - moments["mean"]
-    return F.struct(
-        count.alias("n"),
-        (moments["mean"] + distance / count).alias("mean"),
-        (moments["squares"] + distance * distance * moments["n"] / count).alias("squares"),
+def _one_pass(kept: DataFrame) -> DataFrame:
+    """The statistics of the kept durations, and the bounds of those that stay for the next pass."""
+    least, most, mean = F.min(MINUTES), F.max(MINUTES), F.avg(MINUTES)
+    deviation = F.when(least < most, F.stddev_pop(MINUTES)).otherwise(0.0)
+    low, high = mean - MAX_DEVIATIONS * deviation, mean + MAX_DEVIATIONS * deviation
+    return kept.groupBy(WORKFLOW, "rows").agg(
+        F.count("*").alias("kept"),
+        mean.alias("mean"),
+        deviation.alias("deviation"),
+        F.greatest(least, low).alias("low"),
+        F.least(most, high).alias("high"),
+        ((least < most) & ((least < low) | (most > high))).alias("goes_on"),
     )
 
 

@@ -1,9 +1,12 @@
 """Bootstrap intervals for the report's movements, which tell a small team's noise from change.
 
-In a Poisson bootstrap every unit gets an independent random weight in each resample, so no task
-needs a project's rows together. The units are pieces of work for sums and means. For the two
-distinct counts they are the workflows and agents themselves, with one weight for both weeks, so
-that only arrivals and departures add uncertainty.
+The units of chance are pieces of work for sums and means. For the two distinct counts they are the
+workflows and agents themselves, so that only arrivals and departures add uncertainty.
+
+Units are hashed into a fixed number of buckets per project, and a Poisson bootstrap gives every
+bucket a random weight in each resample. The buckets' totals scatter as much as the units do, so a
+project of any size is resampled from a few dozen rows. See Chamandy et al., "Estimating
+Uncertainty for Massive Data Streams" (2012).
 """
 
 from datetime import date
@@ -21,6 +24,7 @@ from weekbeat.sources.tables import read_facts
 
 # With fewer pieces of work in a week, resamples hardly differ and an interval proves nothing.
 MIN_PIECES = 5
+BUCKETS = 64
 
 _GROUP = [PROJECT, NAME]
 _WEIGHTED = ("pieces", *TOTALS)
@@ -30,7 +34,7 @@ def bootstrap_movements(
     facts: DataFrame, report_date: date, resamples: int, confidence: float, seed: int
 ) -> DataFrame:
     """Per comparable project and metric, the unrounded ``movt`` and its percentile interval."""
-    movements = _resampled_movements(_units(facts, report_date, seed), resamples)
+    movements = _resampled_movements(_bucket_totals(facts, report_date, seed), resamples, seed)
     is_actual = F.col("resample") == 0
     projects = movements.groupBy(*_GROUP).agg(
         F.max(F.when(is_actual, F.col("pieces"))).alias("pieces"),
@@ -52,43 +56,48 @@ def bootstrap_movements(
     )
 
 
-def _units(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
-    """One row per week and unit, with what the unit adds to each total."""
+def _bucket_totals(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
+    """Per project and bucket, what its units add to each total in either week."""
+
+    def bucket(*unit: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *unit), BUCKETS)
+
     week = [*_GROUP, "is_current"]
     rows = report_rows(facts, report_date).dropna(subset=_GROUP)
-    kinds = [[*week, *WORK_KEY], [*week, WORKFLOW], [*week, AGENT]]
-    is_piece = f"grouping({DAY}) = 0"
-    return rows.groupingSets(kinds, *week, *WORK_KEY).agg(
-        F.xxhash64(F.lit(seed), PROJECT, *WORK_KEY).alias("unit"),
-        F.expr(f"int({is_piece}) AS pieces"),
-        F.expr(f"int(NOT {is_piece} AND {WORKFLOW} IS NOT NULL) AS workflows"),
-        F.expr(f"int(NOT {is_piece} AND {AGENT} IS NOT NULL) AS agents"),
-        *(
-            F.expr(f"if({is_piece}, {aggregate}, NULL) AS {name}")
-            for name, aggregate in MEASURE_TOTALS.items()
-        ),
+    kinds = ["piece_bucket", WORKFLOW, AGENT]
+    is_piece = "grouping(piece_bucket) = 0"
+    units = (
+        rows.withColumn("piece_bucket", bucket(*WORK_KEY))
+        .groupingSets([[*week, kind] for kind in kinds], *week, *kinds)
+        .agg(
+            F.expr(f"int({WORKFLOW} IS NOT NULL) AS workflows"),
+            F.expr(f"int({AGENT} IS NOT NULL) AS agents"),
+            *(
+                F.expr(f"if({is_piece}, {aggregate}, NULL) AS {name}")
+                for name, aggregate in {"pieces": "count(*)", **MEASURE_TOTALS}.items()
+            ),
+        )
+        .withColumn("bucket", F.coalesce("piece_bucket", bucket(WORKFLOW, AGENT)))
+    )
+    return units.groupBy(*_GROUP, "bucket").agg(
+        *(F.expr(f"sum({name}) FILTER (WHERE is_current) AS {name}") for name in _WEIGHTED),
+        *(F.expr(f"sum({name}) FILTER (WHERE NOT is_current) AS {name}_prev") for name in _WEIGHTED),
     )
 
 
-def _resampled_movements(units: DataFrame, resamples: int) -> DataFrame:
-    """The movements of each project and resample; resample 0 weighs every unit once."""
-    # Ranges keep a project's units together, so its resamples are summed before the shuffle, yet
-    # split a large project. Their number is fixed because the work multiplies only afterwards.
-    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_draw("unit", "resample"))
+def _resampled_movements(buckets: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The movements of each project and resample; resample 0 weighs every bucket once."""
+    # The work multiplies only after this shuffle, so its width must not shrink to fit its bytes.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = poisson_draw(F.lit(seed), PROJECT, "bucket", "resample")
+    sums = [f"{name}{week}" for name in _WEIGHTED for week in ("", "_prev")]
     totals = (
-        units.repartitionByRange(tasks, *_GROUP, "unit")
+        buckets.repartition(tasks, *_GROUP)
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("weight", weight)
+        .withColumn("weight", F.when(F.col("resample") == 0, 1).otherwise(draw))
         .where("weight > 0")
         .groupBy(*_GROUP, "resample")
-        .agg(
-            *(
-                F.expr(f"sum(weight * {name}) FILTER (WHERE {week}) AS {name}{suffix}")
-                for name in _WEIGHTED
-                for week, suffix in (("is_current", ""), ("NOT is_current", "_prev"))
-            )
-        )
+        .agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in sums))
     )
     values = totals.where("pieces > 0 AND pieces_prev > 0").select(
         *_GROUP,

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekbeat.columns import MINUTES, SUBMISSIONS, WORKFLOW
-from weekbeat.operators.joins import broadcast_if_small, join_lookup
+from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.operators.ranking import first_row
 from weekbeat.operators.running import running_sums
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import materialize
 
 PERCENTILES = {"median_minutes": 50, "p90_minutes": 90}
 BANDS_PER_DOUBLING = 16
@@ -24,9 +23,9 @@ def weighted_percentiles(facts: DataFrame) -> DataFrame:
     band = F.floor(F.log2(MINUTES) * BANDS_PER_DOUBLING).alias("band")
     rows = facts.where(timed).select(WORKFLOW, band, MINUTES, SUBMISSIONS)
 
-    targets = materialize(_target_bands(rows))
+    targets = measured_lookup(_target_bands(rows))
     durations = (
-        join_lookup(rows, broadcast_if_small(targets, targets.count()), [WORKFLOW, "band"])
+        join_lookup(rows, targets, [WORKFLOW, "band"])
         .groupBy(*targets.columns, MINUTES)
         .agg(F.sum(SUBMISSIONS).alias("weight"))
     )

@@ -9,37 +9,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, SCORE, WORKFLOW
-from weekbeat.operators.effects import fit_effects
+from weekbeat.operators.effects import Effects, refine_effects
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import materialize
+from weekbeat.workspace import materialize_measured
 
 PENALTY = 10.0
-# The greatest possible error of an adjusted score, as a part of the mean score.
-TOLERANCE = 1e-4
+# The greatest possible error of an adjusted score, as a part of that score and in points.
+RELATIVE_ERROR = 5e-4
+NEGLIGIBLE_ERROR = 1e-7
 
 
 def adjust_scores(facts: DataFrame) -> DataFrame:
     """The raw and the adjusted score of every agent and every workflow with valid scores."""
     scored = facts.where(F.col(SCORE).between(0, 100)).dropna(subset=[AGENT, WORKFLOW])
-    cells = materialize(
-        scored.groupBy(AGENT, WORKFLOW).agg(F.count("*").alias("rows"), F.sum(SCORE).alias("total"))
+    by_cell = scored.groupBy(AGENT, WORKFLOW)
+    cells, overall = materialize_measured(
+        by_cell.agg(F.count("*").alias("rows"), F.sum(SCORE).alias("total")),
+        mean=F.zeroifnull(F.try_divide(F.sum("total"), F.sum("rows"))),
     )
-    raw_score = F.try_divide(F.sum("total"), F.sum("rows"))
-    mean = cells.agg(F.zeroifnull(raw_score)).first()[0]
-    centred = cells.withColumn("excess", F.col("total") - mean * F.col("rows"))
-    agents, workflows = fit_effects(centred, PENALTY, TOLERANCE * mean)
-
-    def members(kind: str, column: str, effects: DataFrame) -> DataFrame:
-        raw = cells.groupBy(column).agg(F.sum("rows").alias("rows"), raw_score.alias("raw_score"))
-        return raw.join(effects, column).select(
+    centred = cells.withColumn("excess", F.col("total") - overall.mean * F.col("rows"))
+    solutions = refine_effects(centred, PENALTY)
+
+    # The lowest score needs the most precision. It is guessed at first, and then checked.
+    lowest = overall.mean / 4
+    while True:
+        effects = next(fit for fit in solutions if _is_precise(fit, lowest))
+        scores, found = materialize_measured(
+            _scores(cells, effects, overall.mean),
+            lowest=F.zeroifnull(F.min(F.abs("adjusted_score"))),
+        )
+        lowest = found.lowest
+        if _is_precise(effects, lowest):
+            return scores
+
+
+def _is_precise(effects: Effects, score: float) -> bool:
+    return effects.error <= max(RELATIVE_ERROR * (score - effects.error), NEGLIGIBLE_ERROR)
+
+
+def _scores(cells: DataFrame, effects: Effects, mean: float) -> DataFrame:
+    def members(kind: str, column: str, own_effects: DataFrame) -> DataFrame:
+        raw = cells.groupBy(column).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        return raw.join(own_effects, column).select(
             F.lit(kind).alias("kind"),
             F.col(column).cast("string").alias("member"),
             F.col("rows").alias("scored_rows"),
-            "raw_score",
+            (F.col("total") / F.col("rows")).alias("raw_score"),
             (mean + F.col("effect")).alias("adjusted_score"),
         )
 
-    return members("agent", AGENT, agents).unionByName(members("workflow", WORKFLOW, workflows))
+    agents = members("agent", AGENT, effects.agents)
+    return agents.unionByName(members("workflow", WORKFLOW, effects.workflows))
 
 
 def difficulty_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:

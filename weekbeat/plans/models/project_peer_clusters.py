@@ -1,6 +1,7 @@
 """Peer groups of projects, so that a movement can be compared with those of similar projects."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
         (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(TRAITS, moments[1:])
     )
-    points = profiles.withColumn("features", F.array(*standardised))
+    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
     return k_means.fit(points).transform(points).drop("features")
 

@@ -1,4 +1,8 @@
-"""How being new, weekend work and task length change the odds that a submission is rejected."""
+"""How being new, weekend work and task length change the odds that a submission is rejected.
+
+The regression does not iterate over the fact rows. They are summed once into cells of equal flags
+and all but equal duration, a bounded table whose likelihood has the same maximum to many digits.
+"""
 
 import math
 from datetime import date
@@ -9,39 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, DAY, MINUTES, REJECTIONS, SUBMISSIONS
-from weekbeat.operators.joins import join_lookup
+from weekbeat.operators.joins import broadcast_if_small, join_lookup, size_in_bytes
 from weekbeat.operators.weeks import complete_weeks
 from weekbeat.periods import HISTORY_START, REPORT_DATE
 from weekbeat.plans.models.rows import plausible_rows
 from weekbeat.sources.datasets import literal_rows, write_dataset
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import cached, output_folder
+from weekbeat.workspace import materialize_measured, output_folder
 
 FEATURES = ["newcomer", "weekend", "log_minutes"]
 NEWCOMER_DAYS = 14
+# The range of the durations' logarithms is cut into this many steps.
+DURATION_STEPS = 2**15
 
 
-def rejection_trials(facts: DataFrame) -> DataFrame:
-    """Each row's features, its submissions as ``trials`` and their rejected share as ``label``."""
+def rejection_cells(facts: DataFrame) -> DataFrame:
+    """Each cell's features, its submissions as ``trials`` and their rejected share as ``label``."""
     rows = plausible_rows(facts).dropna(subset=[AGENT, DAY])
-    starts = rows.groupBy(AGENT).agg(F.min(DAY).alias("first_day"))
-    return join_lookup(rows, starts, [AGENT]).select(
+    agents = rows.groupBy(AGENT).agg(
+        F.min(DAY).alias("first_day"), F.min(MINUTES).alias("least"), F.max(MINUTES).alias("most")
+    )
+    agents, found = materialize_measured(
+        agents, span=F.ln(F.max("most")) - F.ln(F.min("least")), bytes=size_in_bytes(agents)
+    )
+    step = (found.span or math.inf) / DURATION_STEPS
+    starts = broadcast_if_small(agents.select(AGENT, "first_day"), found.bytes)
+    cells = join_lookup(rows, starts, [AGENT]).groupBy(
         (F.datediff(DAY, "first_day") < NEWCOMER_DAYS).alias("newcomer"),
         (F.weekday(DAY) >= 5).alias("weekend"),
-        F.ln(MINUTES).alias("log_minutes"),
-        F.col(SUBMISSIONS).alias("trials"),
-        (F.col(REJECTIONS) / F.col(SUBMISSIONS)).alias("label"),
+        F.rint(F.ln(MINUTES) / step).alias("duration_step"),
+    )
+    trials = F.sum(SUBMISSIONS)
+    return cells.agg(
+        (F.sum(F.ln(MINUTES) * F.col(SUBMISSIONS)) / trials).alias("log_minutes"),
+        trials.alias("trials"),
+        F.least(F.sum(REJECTIONS) / trials, F.lit(1.0)).alias("label"),
     )
 
 
-def fit_log_odds(trials: DataFrame) -> dict[str, float]:
+def fit_log_odds(cells: DataFrame) -> dict[str, float]:
     """The unpenalised maximum-likelihood coefficient of each term; all 0 without any trials."""
     terms = ["intercept", *FEATURES]
-    with cached(trials):
-        if trials.isEmpty():
-            return dict.fromkeys(terms, 0.0)
-        examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(trials)
-        model = GeneralizedLinearRegression(family="binomial", weightCol="trials").fit(examples)
+    cells, found = materialize_measured(cells, cells=F.count("*"))
+    if not found.cells:
+        return dict.fromkeys(terms, 0.0)
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cells)
+    model = GeneralizedLinearRegression(family="binomial", weightCol="trials").fit(examples)
     return dict(zip(terms, [model.intercept, *map(float, model.coefficients)]))
 
 
@@ -55,10 +72,8 @@ def rejection_odds_model(
 ) -> DataFrame:
     """Fit a binomial regression to the complete weeks and store ``rejection_coefficients``."""
     facts = complete_weeks(read_facts(spark, data_dir), history_start, report_date)
-    terms = [
-        {"term": term, "coefficient": value, "odds_ratio": math.exp(value)}
-        for term, value in fit_log_odds(rejection_trials(facts)).items()
-    ]
-    folder = output_folder(spark, output_dir)
-    stored = write_dataset(literal_rows(spark, terms), folder, "rejection_coefficients")
+    fitted = fit_log_odds(rejection_cells(facts))
+    terms = [{"term": term, "coefficient": value} for term, value in fitted.items()]
+    odds = literal_rows(spark, terms).withColumn("odds_ratio", F.exp("coefficient"))
+    stored = write_dataset(odds, output_folder(spark, output_dir), "rejection_coefficients")
     return stored.drop("coefficient")

@@ -23,5 +23,5 @@ SELECT
     num_agents,
     num_agents_prev,
     round_even(COLUMNS('^(num_submissions.*|submission_.*|avg_.*|.*_movt)$') * 100, 0) / 100 + 0,
-    coalesce(*COLUMNS('_movt$')) IS NULL AS is_missing
+    list_count(list_value(*COLUMNS('_movt$'))) = 0 AS is_missing
 FROM moved

@@ -1,19 +1,22 @@
 """Answers to report requests, each with its own project, report date and window length.
 
-Requests are never joined to fact rows. The facts are reduced to daily attendance once, and each
-distinct set of parameters looks up the days of its two windows there. A null project stands for
+Requests are never joined to fact rows. The facts are reduced to daily figures once, and each
+distinct set of parameters looks up the weeks of its two windows there. A null project stands for
 the whole company.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import DAY, PROJECT
-from weekbeat.functions.numbers import movement
-from weekbeat.operators.attendance import daily_attendance, window_totals
-from weekbeat.operators.joins import broadcast_if_small, join_lookup
+from weekbeat.columns import AGENT, DAY, PROJECT, SUBMISSIONS, WEEK
+from weekbeat.functions.dates import week_start
+from weekbeat.functions.numbers import movement, sum_where
+from weekbeat.operators.attendance import agents_between, daily_attendance
+from weekbeat.operators.calendars import day_calendars, unite_calendars
+from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.operators.requests import resolve_requests
 from weekbeat.sources.tables import read_facts, read_table
+from weekbeat.workspace import materialize_measured
 
 _PARAMETERS = (PROJECT, "as_of", "window_days")
 
@@ -28,15 +31,7 @@ def answer_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:
         PROJECT,
         "window_days",
     )
-    windows = events.where("status = 'ok'").select(*_PARAMETERS).distinct()
-    days = windows.withColumn(
-        DAY, F.expr("explode(sequence(1, 2 * window_days))")
-    ).withColumn(DAY, F.date_sub("as_of", DAY))
-    figures = (
-        join_lookup(days, _requested_attendance(windows, facts), [PROJECT, DAY])
-        .groupBy(*_PARAMETERS)
-        .agg(*window_totals("as_of", F.col("window_days")))
-    )
+    figures = _window_figures(events.where("status = 'ok'").select(*_PARAMETERS).distinct(), facts)
     answered = F.col("status") == "ok"
     return join_lookup(events.distinct(), figures, _PARAMETERS, "left").select(
         "event_id",
@@ -50,23 +45,54 @@ def answer_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _requested_attendance(windows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Daily attendance, computed only for the dates and projects that some window needs."""
-    extent = windows.selectExpr(
-        "min(unix_date(as_of) - 2 * window_days) AS first_day",
-        "max(unix_date(as_of) - 1) AS last_day",
-        "max(window_days) AS longest",
-        f"count(DISTINCT {PROJECT}) AS projects",
-        f"any({PROJECT} IS NULL) AS company",
-    ).first()
-    first_day, last_day = (F.date_from_unix_date(F.lit(day)) for day in extent[:2])
-    dated = facts.where(F.col(DAY).between(first_day, last_day))
-    projects = broadcast_if_small(windows.select(PROJECT).distinct(), extent.projects)
-    rows = dated.where(F.isnotnull(PROJECT))
-    rows = join_lookup(rows, projects, [PROJECT], "left_semi")
-    if extent.company:
-        rows = rows.unionByName(dated.drop(PROJECT), allowMissingColumns=True)
-    return daily_attendance(rows, extent.longest)
+def _window_figures(windows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Agents and submissions of each set of parameters, reading only the rows that some need."""
+    start, middle, end = (F.date_sub("as_of", back * F.col("window_days")) for back in (2, 1, 0))
+    windows, needed = materialize_measured(
+        windows,
+        first_day=F.min(F.unix_date(start)),
+        last_day=F.max(F.unix_date(end) - 1),
+        longest=F.max("window_days"),
+        company=F.bool_or(F.isnull(PROJECT)),
+    )
+    span = (F.date_from_unix_date(F.lit(day)) for day in (needed.first_day, needed.last_day))
+    rows = facts.where(F.col(DAY).between(*span))
+    if not needed.company:
+        projects = measured_lookup(windows.select(PROJECT).distinct())
+        rows = join_lookup(rows, projects, [PROJECT], "left_semi")
+
+    mondays = F.sequence(week_start(start), F.date_sub(end, 1), F.expr("INTERVAL 7 DAYS"))
+    weeks = windows.withColumn(WEEK, F.explode(mondays))
+    days = _daily_figures(rows, needed.longest).withColumn(WEEK, week_start(DAY))
+    by_window = join_lookup(days, weeks, [PROJECT, WEEK]).groupBy(*_PARAMETERS)
+    return by_window.agg(
+        agents_between(middle, end).alias("num_agents"),
+        agents_between(start, middle).alias("num_agents_prev"),
+        _submissions_between(middle, end).alias("num_submissions"),
+        _submissions_between(start, middle).alias("num_submissions_prev"),
+    )
+
+
+def _daily_figures(rows: DataFrame, longest_window: int) -> DataFrame:
+    """Rows of attendance and rows of submissions, per day of each project and of the company."""
+    posting = [PROJECT, AGENT]
+    calendars = _also_for_company(day_calendars(rows.where(F.isnotnull(AGENT)), posting))
+    attendance = daily_attendance(unite_calendars(calendars, posting), longest_window)
+    volumes = _daily_submissions(_also_for_company(_daily_submissions(rows)))
+    return attendance.unionByName(volumes, allowMissingColumns=True)
+
+
+def _also_for_company(rows: DataFrame) -> DataFrame:
+    """Each row under a null project, and under its own if it has one."""
+    return rows.withColumn(PROJECT, F.explode(F.array_distinct(F.array(PROJECT, F.lit(None)))))
+
+
+def _daily_submissions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(PROJECT, DAY).agg(F.sum(SUBMISSIONS).alias(SUBMISSIONS))
+
+
+def _submissions_between(first_day: Column, end: Column) -> Column:
+    return sum_where((F.col(DAY) >= first_day) & (F.col(DAY) < end), SUBMISSIONS)
 
 
 def requested_project_reports(spark: SparkSession, data_dir: str) -> DataFrame:

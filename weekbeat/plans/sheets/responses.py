@@ -12,13 +12,21 @@ def succeeded() -> Column:
     return F.col("status_code") == SUCCESS
 
 
+def header_cells() -> Column:
+    """The first row of a response's first range."""
+    return F.get(_cell_rows(), 0)
+
+
+def _cell_rows() -> Column:
+    return F.get("value_ranges", 0)["cell_rows"]
+
+
 def sheet_rows(responses: DataFrame, *kept: Column | str) -> DataFrame:
-    """The data rows of each response's first range: ``header``, ``row_no`` and ragged ``cells``.
+    """The data rows of each response's first range, as ``row_no`` and ragged ``cells``.
 
-    Rows are numbered as in the sheet, where the header is row 1.
+    Rows are numbered as in the sheet, where the header is row 1. The ``kept`` columns are worked
+    out once per response.
     """
-    cell_rows = F.get("value_ranges", 0)["cell_rows"]
-    rows = responses.select(
-        *kept, F.get(cell_rows, 0).alias("header"), F.posexplode(cell_rows).alias("row_no", "cells")
-    )
+    sheets = responses.select(*kept, _cell_rows().alias("cell_rows"))
+    rows = sheets.select("*", F.posexplode("cell_rows").alias("row_no", "cells")).drop("cell_rows")
     return rows.where("row_no > 0").withColumn("row_no", F.col("row_no") + 1)

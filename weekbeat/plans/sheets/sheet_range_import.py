@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekbeat.functions.text import sheet_document_id
 from weekbeat.operators.ranking import first_row
-from weekbeat.plans.sheets.responses import MAX_ATTEMPTS, sheet_rows, succeeded
+from weekbeat.plans.sheets.responses import MAX_ATTEMPTS, header_cells, sheet_rows, succeeded
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import read_table
 from weekbeat.workspace import output_folder
@@ -15,7 +15,8 @@ def named_cells(responses: DataFrame) -> DataFrame:
     """The cells of each fetch's first successful attempt, with rows cut or padded to the header."""
     successes = responses.where(succeeded() & F.col("attempt").between(1, MAX_ATTEMPTS))
     answers = first_row(successes, ["fetch_id"], ["attempt"])
-    rows = sheet_rows(answers, "fetch_id", sheet_document_id("sheet_url").alias("document_id"))
+    document = sheet_document_id("sheet_url").alias("document_id")
+    rows = sheet_rows(answers, "fetch_id", document, header_cells().alias("header"))
     return rows.select("*", F.posexplode("header").alias("place", "column_name")).select(
         "fetch_id",
         "row_no",

@@ -8,7 +8,7 @@ from weekbeat.functions.dates import parse_iso_date
 from weekbeat.functions.text import ascii_lower
 from weekbeat.operators.ranking import first_row
 from weekbeat.operators.weeks import weekly_submissions
-from weekbeat.plans.sheets.responses import sheet_rows, succeeded
+from weekbeat.plans.sheets.responses import header_cells, sheet_rows, succeeded
 from weekbeat.sources.tables import read_facts, read_table
 
 TARGET = "target_submissions"
@@ -21,7 +21,8 @@ def latest_targets(responses: DataFrame) -> DataFrame:
     Columns are found by name. A row needs a numeric id, a Monday and a positive whole target, which
     may have thousands commas; totals, notes and other rows are skipped.
     """
-    entries = sheet_rows(responses.where(succeeded()), *_RECENCY).select(
+    names = F.transform(header_cells(), lambda name: ascii_lower(F.trim(name)))
+    entries = sheet_rows(responses.where(succeeded()), *_RECENCY, names.alias("names")).select(
         *_RECENCY,
         "row_no",
         _whole_number(_cell(PROJECT), digits=18).alias(PROJECT),
@@ -34,8 +35,7 @@ def latest_targets(responses: DataFrame) -> DataFrame:
 
 
 def _cell(column_name: str) -> Column:
-    names = F.transform("header", lambda name: ascii_lower(F.trim(name)))
-    return F.trim(F.get("cells", F.array_position(names, column_name).cast("int") - 1))
+    return F.trim(F.get("cells", F.array_position("names", column_name).cast("int") - 1))
 
 
 def _whole_number(text: Column, digits: int) -> Column:

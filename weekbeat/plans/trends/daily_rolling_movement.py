@@ -1,25 +1,63 @@
-"""What the report would say if it ran every day and not only once a week."""
+"""What the report would say if it ran every day and not only once a week.
 
-from pyspark.sql import DataFrame, SparkSession
+No row is copied into its fourteen windows. Each agent's calendar is stretched over the report
+dates that would count them, and the team sizes are sums of these bits. Submissions are summed per
+day and then over a sliding frame, which holds no more rows than the calendar has days.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekbeat.columns import DAY, PROJECT
+from weekbeat.columns import AGENT, DAY, PROJECT, SUBMISSIONS
 from weekbeat.functions.numbers import movement
-from weekbeat.operators.attendance import daily_attendance, window_totals
+from weekbeat.operators.calendars import BLOCK, BLOCK_DAYS, day_calendars, unite_calendars
 from weekbeat.sources.tables import read_facts
 
 
-def roll_daily(facts: DataFrame, window_days: int = 7) -> DataFrame:
-    """Each project's two windows before every date on which the later one holds any of its rows."""
-    attendance = daily_attendance(facts.where(F.isnotnull(PROJECT)), window_days)
-    dates_reached = F.sequence(F.lit(1), F.lit(2 * window_days))
+def roll_daily(facts: DataFrame) -> DataFrame:
+    """Each project's two weeks before every date on which the later one holds any of its rows."""
+    rows = facts.where(F.isnotnull(PROJECT) & F.isnotnull(DAY))
+    day_before = rows.groupBy(PROJECT, F.date_add(DAY, 1).alias("as_of")).agg(
+        F.sum(SUBMISSIONS).alias("submissions")
+    )
+    by_date = Window.partitionBy(PROJECT).orderBy(F.unix_date("as_of"))
+    days = _team_sizes(rows).unionByName(day_before, allowMissingColumns=True)
+    reports = days.select(
+        PROJECT,
+        "as_of",
+        "num_agents",
+        F.max("num_agents").over(by_date.rangeBetween(-7, -7)).alias("num_agents_prev"),
+        F.sum("submissions").over(by_date.rangeBetween(-6, 0)).alias("num_submissions"),
+        F.sum("submissions").over(by_date.rangeBetween(-13, -7)).alias("num_submissions_prev"),
+    )
+    return reports.where(F.isnotnull("num_agents")).withColumns(
+        {f"{name}_movt": movement(name) for name in ("num_agents", "num_submissions")}
+    )
+
+
+def _team_sizes(rows: DataFrame) -> DataFrame:
+    """A project's distinct agents in the week before each date, if it had any rows then."""
+    week_after = " | ".join(f"shiftleft(days, {later})" for later in range(1, 8))
+    # The days that are pushed past the end of a block belong to the next one.
+    both_blocks = (
+        f"stack(2, {BLOCK}, reached & {2**BLOCK_DAYS - 1}, "
+        f"{BLOCK} + {BLOCK_DAYS}, shiftright(reached, {BLOCK_DAYS})) AS ({BLOCK}, days)"
+    )
+    counted_on = (
+        day_calendars(rows, [PROJECT, AGENT])
+        .withColumn("reached", F.expr(week_after))
+        .selectExpr(PROJECT, AGENT, both_blocks)
+        .where("days != 0")
+    )
+    sizes = ", ".join(f"sum(bit_get(agent_days, {place}))" for place in range(BLOCK_DAYS))
     return (
-        attendance.withColumn("days_on", F.explode(dates_reached))
-        .withColumn("as_of", F.date_add(DAY, "days_on"))
-        .groupBy(PROJECT, "as_of")
-        .agg(*window_totals("as_of", window_days))
-        .where(F.isnotnull("num_agents"))
-        .withColumns({f"{name}_movt": movement(name) for name in ("num_agents", "num_submissions")})
+        unite_calendars(counted_on, [PROJECT, AGENT])
+        .withColumn("agent_days", F.when(F.isnotnull(AGENT), F.col("days")).otherwise(0))
+        .groupBy(PROJECT, BLOCK)
+        .agg(F.bit_or("days").alias("days"), F.expr(f"array({sizes})").alias("sizes"))
+        .select(PROJECT, BLOCK, "days", F.posexplode("sizes").alias("place", "num_agents"))
+        .where("bit_get(days, place) = 1")
+        .select(PROJECT, F.date_add(BLOCK, "place").alias("as_of"), "num_agents")
     )
 
 

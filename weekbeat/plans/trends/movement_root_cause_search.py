@@ -10,6 +10,7 @@ on at most sixteen movers, which bounds everything that is broadcast here.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from weekbeat.periods import REPORT_DATE
 from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import materialize
 
+MAX_SLICES = 3
 WIDTH_PENALTY = 0.5
 MIN_EXPLAINED_SHARE = 0.05
 
@@ -34,31 +36,27 @@ _MOVER = ["metric", "extremum", *_GROUP, "movt"]
 _DIMENSIONS = {"workflow": WORKFLOW, "agent": AGENT, "weekday": "day_name"}
 
 
-def explain_movers(facts: DataFrame, report_date: date, max_slices: int = 3) -> DataFrame:
+def explain_movers(facts: DataFrame, report_date: date, max_slices: int = MAX_SLICES) -> DataFrame:
     """Up to ``max_slices`` disjoint slices per top mover, with the share that each explains."""
     summary = summarize_reports(facts, report_date, report_date)
     movers = materialize(flatten_movers(report_movers(summary, [report_date]), ["metric"]))
     rows = report_rows(facts, report_date).join(F.broadcast(movers), _GROUP, "left_semi")
     slices = materialize(_slice_changes(_cells(rows)))
 
-    whole = slices.where("depth = 0").join(F.broadcast(movers), _GROUP)
-    baseline, actual = _metric_value("{0}_prev"), _metric_value("({0}_prev + {0}_change)")
-    search = whole.select(
+    search = _start_search(movers, slices.where("depth = 0"))
+    causes = []
+    for _ in range(max_slices):
+        causes.append(materialize(_best_slices(search, slices.where("depth > 0"))))
+        undone = {name: F.expr(f"{name} - {name}_change") for name in TOTALS}
+        search = causes[-1].withColumns(undone).select(*search.columns)
+    return reduce(DataFrame.unionByName, causes).select(
         *_MOVER,
-        *(F.expr(f"{name}_prev + {name}_change AS {name}") for name in TOTALS),
-        baseline.alias("baseline"),
-        F.abs(actual - baseline).alias("gap"),
-        F.col("rows").alias("project_rows"),
-        F.lit(0.0).alias("cumulative_share"),
-        F.array_repeat("slice", 0).alias("chosen"),
+        F.size("chosen").alias("place"),
+        "slice.*",
+        "row_share",
+        "explained_share",
+        "cumulative_share",
     )
-    causes = None
-    for _ in range(max_slices):
-        best = materialize(_undo_best_slice(search, slices.where("depth > 0")))
-        causes = best if causes is None else causes.unionByName(best)
-        search = best.select(*search.columns)
-    shares = ["row_share", "explained_share", "cumulative_share"]
-    return causes.select(*_MOVER, F.size("chosen").alias("place"), "slice.*", *shares)
 
 
 def _cells(rows: DataFrame) -> DataFrame:
@@ -98,8 +96,22 @@ def _slice_changes(cells: DataFrame) -> DataFrame:
     )
 
 
-def _undo_best_slice(search: DataFrame, slices: DataFrame) -> DataFrame:
-    """Per mover, the best slice apart from those chosen, and the totals once it is undone too."""
+def _start_search(movers: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each mover with its current totals and their ``gap`` to the previous week's ``baseline``."""
+    baseline, actual = _metric_value("{0}_prev"), _metric_value("({0}_prev + {0}_change)")
+    return projects.join(F.broadcast(movers), _GROUP).select(
+        *_MOVER,
+        *(F.expr(f"{name}_prev + {name}_change AS {name}") for name in TOTALS),
+        baseline.alias("baseline"),
+        F.abs(actual - baseline).alias("gap"),
+        F.col("rows").alias("project_rows"),
+        F.lit(0.0).alias("cumulative_share"),
+        F.array_repeat("slice", 0).alias("chosen"),
+    )
+
+
+def _best_slices(search: DataFrame, slices: DataFrame) -> DataFrame:
+    """Per mover, the slice that closes most of the remaining gap and overlaps none ``chosen``."""
     differs = " OR ".join(f"earlier.{name} != slice.{name}" for name in _DIMENSIONS)
     remaining = F.abs(_metric_value("({0} - {0}_change)") - F.col("baseline"))
     closed = F.round(1 - F.try_divide(remaining, "gap"), 9)
@@ -112,14 +124,13 @@ def _undo_best_slice(search: DataFrame, slices: DataFrame) -> DataFrame:
                 "explained_share": closed - F.col("cumulative_share"),
                 "cumulative_share": closed,
                 "chosen": F.array_append("chosen", F.col("slice")),
-                **{name: F.expr(f"{name} - {name}_change") for name in TOTALS},
             }
         )
-        .where(F.col("explained_share") >= MIN_EXPLAINED_SHARE)
     )
-    merit = F.col("explained_share") - WIDTH_PENALTY * F.col("row_share")
+    matters = F.col("explained_share") >= MIN_EXPLAINED_SHARE
+    merit = F.when(matters, F.col("explained_share") - WIDTH_PENALTY * F.col("row_share"))
     best = first_row(candidates, ["metric", "extremum"], [merit.desc(), "depth", "slice"])
-    return best.select(*search.columns, "slice", "row_share", "explained_share")
+    return best.where(matters)
 
 
 def _metric_value(total: str) -> Column:

@@ -11,15 +11,16 @@ from weekbeat.operators.changes import (
     unusable_changes,
     usable_changes,
 )
+from weekbeat.operators.joins import measured_lookup
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, read_facts, read_table, table_path
-from weekbeat.workspace import materialize, output_folder
+from weekbeat.workspace import output_folder
 
 
 def merge_changes(table: PartitionedTable, changes: DataFrame) -> None:
     """Apply the winning change of each work key, rewriting only the days that have one."""
-    winners = materialize(latest_changes(usable_changes(changes)))
+    winners = measured_lookup(latest_changes(usable_changes(changes)))
     days = table.partitions_of(winners)
     table.merge(uuid.uuid4().hex, days, lambda stored: apply_changes(stored, winners))
 

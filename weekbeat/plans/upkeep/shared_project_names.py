@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import NAME, PROJECT
 from weekbeat.functions.text import name_key
+from weekbeat.operators.joins import join_lookup
 from weekbeat.operators.lists import ordered_list
 from weekbeat.sources.tables import read_facts
 
@@ -20,7 +21,7 @@ def find_shared_names(facts: DataFrame) -> DataFrame:
     spellings = names.groupBy("name_key").agg(F.count_distinct(NAME).alias("spellings"))
     users = names.select("name_key", PROJECT).distinct()
     ids = ordered_list(users, ["name_key"], PROJECT, F.col(PROJECT).cast("string"))
-    shared = ids.where(F.col("size") > 1).join(spellings, "name_key")
+    shared = join_lookup(ids.where(F.col("size") > 1), spellings, ["name_key"])
     return shared.selectExpr("name_key", "size AS num_projects", "spellings", "list AS project_ids")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, DAY, MINUTES, REJECTIONS, SUBMISSIONS, WORK_KEY, WORKFLOW
+from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.operators.weeks import complete_weeks
 from weekbeat.periods import HISTORY_START, REPORT_DATE
 from weekbeat.sources.tables import read_facts
@@ -14,23 +15,17 @@ from weekbeat.sources.tables import read_facts
 def trace_learning(facts: DataFrame) -> DataFrame:
     """Pace and rejections by the number of whole weeks since an agent's first day on a workflow."""
     timed = facts.where((F.col(SUBMISSIONS) > 0) & (F.col(MINUTES) > 0))
-    days = (
-        timed.dropna(subset=[*WORK_KEY, REJECTIONS])
-        .groupBy(*WORK_KEY)
-        .agg(
-            F.sum(SUBMISSIONS).alias("submissions"),
-            F.sum(REJECTIONS).alias("rejections"),
-            F.sum(F.col(SUBMISSIONS) * F.col(MINUTES)).alias("minutes"),
-        )
-    )
-    first_day = F.min(DAY).over(Window.partitionBy(WORKFLOW, AGENT))
+    rows = timed.dropna(subset=[*WORK_KEY, REJECTIONS])
+    starts = measured_lookup(rows.groupBy(WORKFLOW, AGENT).agg(F.min(DAY).alias("first_day")))
+    submissions, minutes = F.sum(SUBMISSIONS), F.sum(F.col(SUBMISSIONS) * F.col(MINUTES))
     curve = (
-        days.withColumn("experience_week", (F.datediff(DAY, first_day) / 7).cast("int"))
+        join_lookup(rows, starts, [WORKFLOW, AGENT])
+        .withColumn("experience_week", (F.datediff(DAY, "first_day") / 7).cast("int"))
         .groupBy(WORKFLOW, "experience_week")
         .agg(
             F.count_distinct(AGENT).alias("num_agents"),
-            (F.sum("minutes") / F.sum("submissions")).alias("minutes_per_submission"),
-            (F.sum("rejections") / F.sum("submissions")).alias("rejection_rate"),
+            (minutes / submissions).alias("minutes_per_submission"),
+            (F.sum(REJECTIONS) / submissions).alias("rejection_rate"),
         )
     )
     by_experience = Window.partitionBy(WORKFLOW).orderBy("experience_week")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, PROJECT, WEEK
-from weekbeat.operators.weeks import complete_weeks, with_week
+from weekbeat.functions.dates import week_start
+from weekbeat.operators.calendars import BLOCK, day_calendars, first_place, with_each_week
+from weekbeat.operators.weeks import complete_weeks
 from weekbeat.periods import HISTORY_START, REPORT_DATE, last_complete_week
 from weekbeat.sources.tables import read_facts
 
@@ -15,9 +17,13 @@ _COHORT = (PROJECT, "cohort_week")
 
 def follow_cohorts(facts: DataFrame, last_week: date) -> DataFrame:
     """Each starting cohort's active agents in every week up to ``last_week``, even if none is."""
-    visits = with_week(facts, PROJECT, AGENT).select(PROJECT, AGENT, WEEK).distinct()
+    posting = [PROJECT, AGENT]
+    first_day = F.date_add(BLOCK, first_place(F.col("days")))
+    calendars = day_calendars(facts.dropna(subset=posting), posting).withColumn(
+        "cohort_week", week_start(F.min(first_day).over(Window.partitionBy(*posting)))
+    )
     cohorts = (
-        visits.withColumn("cohort_week", F.min(WEEK).over(Window.partitionBy(PROJECT, AGENT)))
+        with_each_week(calendars)
         .groupBy(*_COHORT, _weeks_since_start(F.col(WEEK)).alias("weeks_since"))
         .count()
         .groupBy(*_COHORT)

@@ -4,116 +4,100 @@ A step is an agent going from one week to the next, and adds one unit of flow fr
 the first week to each of the second. Steps with few projects are summed into direct flows. A wider
 step becomes a hub that its projects pay into and draw from, which is exact and forms no pairs.
 
-The even part of each move only scales the solution. So every project is given a constant inflow of
-1, flows that stay in a project are solved for directly, and shares are normalised at the end.
+The evenly spread part of each move only scales the solution. So every project is given a constant
+inflow of 1, flows that stay in a project are solved for directly, and shares are normalised last.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, PROJECT, WEEK
 from weekbeat.functions.numbers import sum_or_zero
-from weekbeat.operators.joins import broadcast_if_small, join_lookup
+from weekbeat.operators.calendars import day_calendars, with_each_week
+from weekbeat.operators.flows import steady_inflows
+from weekbeat.operators.joins import join_lookup
 from weekbeat.operators.ranking import top_rows
-from weekbeat.operators.weeks import with_previous_week, with_week
+from weekbeat.operators.weeks import with_previous_week
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import materialize
+from weekbeat.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
-# If one more sweep would add at most this to any inflow, no share is off by more than this part.
+# The greatest possible error of a share, as a part of its exact value.
 TOLERANCE = 0.005
-SWEEPS_PER_CHECKPOINT = 6
 MAX_DIRECT_PROJECTS = 8
 
 _STEP = [AGENT, WEEK]
 
 
-@dataclass(frozen=True)
-class _Network:
-    """``rate`` is the part of a project's inflow that travels along a link or into a hub."""
+def solve_shares(facts: DataFrame, max_direct_projects: int = MAX_DIRECT_PROJECTS) -> DataFrame:
+    """Each project's ``outflow``, and its ``share`` in the distribution that moves preserve."""
+    staffed = facts.dropna(subset=[PROJECT, AGENT])
+    calendars = materialize(day_calendars(staffed, [PROJECT, AGENT]))
+    visits = with_each_week(calendars).select(*_STEP, PROJECT)
+    flows, hub_exits = _weekly_flows(visits, max_direct_projects)
 
-    size: int
-    projects: DataFrame
-    links: DataFrame
-    hub_entries: DataFrame | None = None
-    hub_exits: DataFrame | None = None
+    stays = F.col("target").eqNullSafe(F.col(PROJECT))
+    projects = materialize(
+        flows.unionByName(calendars.select(PROJECT), allowMissingColumns=True)
+        .groupBy(PROJECT)
+        .agg(
+            sum_or_zero("flow").alias("outflow"),
+            sum_or_zero(F.when(stays, F.col("flow"))).alias("own_flow"),
+        )
+        .withColumn("dwell", 1 / (1 - DAMPING * F.zeroifnull(F.try_divide("own_flow", "outflow"))))
+    )
+    moves = join_lookup(flows.where(~stays), projects, [PROJECT]).withColumn(
+        "rate", DAMPING * F.col("dwell") * F.col("flow") / F.col("outflow")
+    )
+    inflows = steady_inflows(projects.select(PROJECT), _hops(moves, hub_exits), TOLERANCE)
 
-    def arrivals(self, inflows: DataFrame) -> DataFrame:
-        """The ``amount``s that reach each project in one sweep."""
-        inflows = broadcast_if_small(inflows, self.size)
-        amount = (F.col("inflow") * F.col("rate")).alias("amount")
-        direct = join_lookup(self.links, inflows, [PROJECT]).select("target", amount)
-        arrivals = self.projects.select(PROJECT, F.lit(1.0).alias("amount")).union(direct)
-        if self.hub_entries is None:
-            return arrivals
-        paid = join_lookup(self.hub_entries, inflows, [PROJECT]).select(*_STEP, amount)
-        hubs = paid.groupBy(*_STEP).agg(F.sum("amount").alias("amount"))
-        return arrivals.union(join_lookup(self.hub_exits, hubs, _STEP).select(PROJECT, "amount"))
+    held = F.col("inflow") * F.col("dwell")
+    solved, total = materialize_measured(projects.join(inflows, PROJECT), held=F.sum(held))
+    return solved.select(PROJECT, "outflow", (held / F.lit(total.held)).alias("share"))
 
 
-def solve_shares(facts: DataFrame, max_direct_projects: int = MAX_DIRECT_PROJECTS) -> DataFrame:
-    """Each project's ``outflow``, and its ``share`` in the distribution that moves preserve."""
-    network = _build_network(facts, max_direct_projects)
-    inflows = network.projects.select(PROJECT, F.lit(1.0).alias("inflow"))
-    while True:
-        for _ in range(SWEEPS_PER_CHECKPOINT):
-            arrivals = network.arrivals(inflows)
-            inflows = arrivals.groupBy(PROJECT).agg(F.sum("amount").alias("inflow"))
-        inflows = materialize(inflows)
-        growth = network.arrivals(inflows).union(inflows.select(PROJECT, -F.col("inflow")))
-        growth = growth.groupBy(PROJECT).agg(F.sum("amount").alias("growth"))
-        if growth.where(F.col("growth") > TOLERANCE).isEmpty():
-            break
-
-    leaving = 1 - DAMPING * F.zeroifnull(F.try_divide("own_flow", "outflow"))
-    held = network.projects.join(inflows, PROJECT).withColumn("held", F.col("inflow") / leaving)
-    total = held.agg(F.sum("held")).first()[0]
-    return held.select(PROJECT, "outflow", (F.col("held") / F.lit(total)).alias("share"))
-
-
-def _build_network(facts: DataFrame, max_direct_projects: int) -> _Network:
-    visits = materialize(with_week(facts, PROJECT, AGENT).select(*_STEP, PROJECT).distinct())
+def _weekly_flows(visits: DataFrame, widest: int) -> tuple[DataFrame, DataFrame | None]:
+    """The ``flow`` from each project to a ``target`` or into a hub, and the exits of any hubs."""
     # One project beyond the limit is enough to recognise a hub, whose projects are looked up anew.
     weeks = (
-        top_rows(visits, _STEP, [PROJECT], max_direct_projects + 1)
+        top_rows(visits, _STEP, [PROJECT], widest + 1)
         .groupBy(*_STEP)
         .agg(F.collect_list(PROJECT).alias("visited"))
     )
     steps = with_previous_week(weeks, [AGENT], ["visited"]).where(F.isnotnull("visited_prev"))
-    steps = materialize(steps)
-    is_hub = F.greatest(F.size("visited"), F.size("visited_prev")) > max_direct_projects
-    direct = materialize(
+    is_hub = F.greatest(F.size("visited"), F.size("visited_prev")) > widest
+    steps, found = materialize_measured(steps, hubs=F.count_if(is_hub))
+    direct = (
         steps.where(~is_hub)
         .withColumn(PROJECT, F.explode("visited_prev"))
         .withColumn("target", F.explode("visited"))
         .groupBy(PROJECT, "target")
         .agg(F.count("*").alias("flow"))
     )
-    flows = visits.select(PROJECT).unionByName(direct, allowMissingColumns=True)
+    if not found.hubs:
+        return materialize(direct), None
+
+    exits = join_lookup(visits, steps.where(is_hub).select(*_STEP), _STEP)
+    widths = materialize(exits.groupBy(*_STEP).agg(F.count("*").alias("flow")))
+    entries = join_lookup(visits.withColumn(WEEK, F.date_add(WEEK, 7)), widths, _STEP)
+    flows = materialize(direct.unionByName(entries, allowMissingColumns=True))
+    return flows, join_lookup(visits, widths, _STEP).withColumn("rate", 1 / F.col("flow"))
+
+
+def _hops(moves: DataFrame, hub_exits: DataFrame | None) -> list[DataFrame]:
+    """The way from project to project: straight, or by a junction if some moves pass a hub."""
+    if hub_exits is None:
+        return [_links(moves, F.col(PROJECT), F.col("target"))]
+    direct_exits = moves.select("target").dropna().distinct().withColumn("rate", F.lit(1.0))
+    exits = hub_exits.withColumnRenamed(PROJECT, "target").unionByName(
+        direct_exits, allowMissingColumns=True
+    )
+    junction = F.struct(*_STEP, F.when(F.isnull(AGENT), F.col("target")).alias("target"))
+    return [_links(moves, F.col(PROJECT), junction), _links(exits, junction, F.col("target"))]
 
-    hubs, entries, exits = steps.where(is_hub).select(*_STEP), None, None
-    if not hubs.isEmpty():
-        exits = materialize(join_lookup(visits, hubs, _STEP))
-        widths = exits.groupBy(*_STEP).agg(F.count("*").alias("flow"))
-        entries = join_lookup(visits.withColumn(WEEK, F.date_add(WEEK, 7)), widths, _STEP)
-        flows = flows.unionByName(entries, allowMissingColumns=True)
 
-    stays = F.col("target") == F.col(PROJECT)
-    projects = materialize(
-        flows.groupBy(PROJECT).agg(
-            sum_or_zero("flow").alias("outflow"),
-            sum_or_zero(F.when(stays, F.col("flow"))).alias("own_flow"),
-        )
-    )
-    rate = DAMPING / (F.col("outflow") - DAMPING * F.col("own_flow"))
-    links = join_lookup(direct.where(~stays), projects, [PROJECT])
-    links = materialize(links.select(PROJECT, "target", (F.col("flow") * rate).alias("rate")))
-    if entries is not None:
-        entries = join_lookup(entries, projects, [PROJECT])
-        entries = materialize(entries.select(*_STEP, PROJECT, rate.alias("rate")))
-    return _Network(projects.count(), projects, links, entries, exits)
+def _links(rows: DataFrame, source: Column, target: Column) -> DataFrame:
+    return rows.select(source.alias("source"), target.alias("target"), "rate")
 
 
 def staffing_long_run_shares(spark: SparkSession, data_dir: str) -> DataFrame:

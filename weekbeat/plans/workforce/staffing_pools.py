@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import AGENT, DAY, PROJECT
+from weekbeat.columns import AGENT, PROJECT
+from weekbeat.operators.calendars import day_calendars
 from weekbeat.operators.components import connected_components
 from weekbeat.operators.joins import join_lookup
 from weekbeat.sources.tables import read_facts
@@ -18,15 +19,15 @@ def find_pools(facts: DataFrame) -> DataFrame:
     An agent belongs to the projects they worked on for ``MIN_DAYS`` days. Linking each of these to
     the smallest, the agent's home, connects them all without forming pairs.
     """
-    belongs = F.isnotnull(AGENT) & (F.count_distinct(DAY) >= MIN_DAYS)
     known = facts.where(F.isnotnull(PROJECT))
-    ties = materialize(known.groupBy(PROJECT, AGENT).agg(belongs.alias("belongs")))
-    members = ties.where("belongs")
+    ties = day_calendars(known.where(F.isnotnull(AGENT)), [PROJECT, AGENT]).groupBy(PROJECT, AGENT)
+    days = ties.agg(F.sum(F.bit_count("days")).alias("days"))
+    members = materialize(days.where(F.col("days") >= MIN_DAYS).drop("days"))
     homes = members.groupBy(AGENT).agg(F.min(PROJECT).alias("home"))
     components = connected_components(join_lookup(members, homes, [AGENT]), PROJECT, "home")
 
     projects = materialize(
-        ties.select(PROJECT)
+        known.select(PROJECT)
         .unionByName(homes.withColumnRenamed("home", PROJECT), allowMissingColumns=True)
         .groupBy(PROJECT)
         .agg(F.count(AGENT).alias("agents_at_home"))

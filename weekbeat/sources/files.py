@@ -57,6 +57,15 @@ def read_note(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new, uniquely named folder that is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new, uniquely named folder that is removed on success and kept for recovery on failure."""

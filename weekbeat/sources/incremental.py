@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weekbeat.sources.datasets import no_rows
 from weekbeat.sources.partitioned import Partition, PartitionedTable
-from weekbeat.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -41,11 +40,8 @@ class IncrementalSummary:
 
     def record(self, rows: DataFrame, step: int) -> set[Partition]:
         """Store the partials of one step and return the partitions they concern."""
-        with cached(self._summarize(rows).withColumn(STEP, F.lit(step))) as partials:
-            touched = self.partials.partitions_of(partials)
-            if touched:
-                self.partials.replace(partials)
-        return touched
+        self.partials.replace(self._summarize(rows).withColumn(STEP, F.lit(step)))
+        return self.partials.partitions(holding=f"{STEP}={step}")
 
     def add(self, rows: DataFrame, step: int) -> None:
         """Take in the rows of one step; partitions without new rows stay untouched."""

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from weekbeat.sources import files
 from weekbeat.sources.datasets import no_rows
@@ -33,6 +33,16 @@ class PartitionedTable:
     partition_by: str
     subpartition_by: tuple[str, ...] = ()
 
+    def partitions(self, holding: str | None = None) -> set[Partition]:
+        """The stored partitions, or only those ``holding`` a subfolder of that name."""
+        is_dated = self.schema[self.partition_by].dataType == DateType()
+        parse = date.fromisoformat if is_dated else int
+        return {
+            None if label == _NULL_LABEL else parse(label)
+            for label in self._stored_labels()
+            if not holding or files.exists(self.spark, f"{self._folder(label)}/{holding}")
+        }
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}

@@ -1,8 +1,8 @@
 """Each agent's unbroken stints on a project, kept current.
 
-An arriving day is a stint of its own until it is united with those near it, so a late row can
-lengthen a stint or bridge two. Stints are stored by the week of their last day, together with their
-dates, so that a date which arrives again is not counted again.
+The days that arrive for one week are a stint of their own until it is united with those near it,
+so a late row can lengthen a stint or bridge two. Stints are stored by the week of their last day,
+together with their dates, so that a date which arrives again is not counted again.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weekbeat.columns import AGENT, DAY, PROJECT, SUBMISSIONS, WEEK
 from weekbeat.functions.numbers import sum_or_zero
 from weekbeat.operators.weeks import with_week
+from weekbeat.periods import ONE_WEEK
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -21,16 +22,15 @@ MAX_GAP_DAYS = 7
 _POSTING = [AGENT, PROJECT]
 
 
-def single_day_stints(facts: DataFrame) -> DataFrame:
-    """One stint for each day of an agent on a project."""
-    days = with_week(facts, *_POSTING).groupBy(*_POSTING, DAY, WEEK)
-    return days.agg(sum_or_zero(SUBMISSIONS).alias("num_submissions")).select(
-        *_POSTING,
-        F.col(DAY).alias("first_day"),
-        F.col(DAY).alias("last_day"),
-        F.array(DAY).alias("days"),
-        "num_submissions",
-        WEEK,
+def weekly_stints(facts: DataFrame) -> DataFrame:
+    """One stint for each week of an agent on a project; no gap within a week can end a stint."""
+    dates = (F.max(F.when(F.weekday(DAY) == weekday, F.col(DAY))) for weekday in range(7))
+    weeks = with_week(facts, *_POSTING).groupBy(*_POSTING, WEEK)
+    return weeks.agg(
+        F.min(DAY).alias("first_day"),
+        F.max(DAY).alias("last_day"),
+        F.array(*dates).alias("days"),
+        sum_or_zero(SUBMISSIONS).alias("num_submissions"),
     )
 
 
@@ -45,7 +45,7 @@ def unite_stints(stints: DataFrame) -> DataFrame:
         .agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            F.array_compact(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
             F.sum("num_submissions").alias("num_submissions"),
             F.max(WEEK).alias(WEEK),
         )
@@ -53,10 +53,14 @@ def unite_stints(stints: DataFrame) -> DataFrame:
     )
 
 
-def _stints_near(stints: DataFrame, new_days: DataFrame) -> DataFrame:
-    days = new_days.select(*_POSTING, F.col("first_day").alias(DAY))
-    earliest, latest = F.date_sub("first_day", MAX_GAP_DAYS), F.date_add("last_day", MAX_GAP_DAYS)
-    return stints.join(days, _POSTING).where(F.col(DAY).between(earliest, latest))
+def _stints_near(stints: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stints that an arriving one overlaps or lies close to."""
+    reach = arrivals.select(
+        *_POSTING,
+        F.date_sub("first_day", MAX_GAP_DAYS).alias("earliest"),
+        F.date_add("last_day", MAX_GAP_DAYS).alias("latest"),
+    )
+    return stints.join(reach, _POSTING).where("first_day <= latest AND last_day >= earliest")
 
 
 def stream_agent_stints(
@@ -69,13 +73,15 @@ def stream_agent_stints(
     """Update ``agent_stints`` from arriving fact files; a gap of over a week ends a stint."""
     path = f"{output_folder(spark, output_dir)}/agent_stints"
     facts = stream_table(spark, data_dir, FACTS, files_per_batch)
-    table = PartitionedTable(spark, path, single_day_stints(facts).schema, WEEK)
+    table = PartitionedTable(spark, path, weekly_stints(facts).schema, WEEK)
 
     def merge(batch: DataFrame, number: int) -> None:
-        with cached(single_day_stints(batch)) as days:
-            affected = _stints_near(table.read(), days).select(WEEK).union(days.select(WEEK))
-            weeks = table.partitions_of(affected)
-            table.merge(number, weeks, lambda stored: unite_stints(stored.unionByName(days)))
+        with cached(weekly_stints(batch)) as arrivals:
+            weeks = table.partitions_of(arrivals)
+            if weeks:
+                within_reach = table.read().where(F.col(WEEK) >= min(weeks) - ONE_WEEK)
+                weeks |= table.partitions_of(_stints_near(within_reach, arrivals))
+            table.merge(number, weeks, lambda stored: unite_stints(stored.unionByName(arrivals)))
 
     catch_up(facts.select(*_POSTING, DAY, SUBMISSIONS), path, merge)
     active_days = F.size("days").alias("active_days")

@@ -9,13 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekbeat.columns import DAY, DELIVERY, WEEK
 from weekbeat.functions.dates import week_start
-from weekbeat.operators.joins import join_lookup
+from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
 from weekbeat.workspace import output_folder
 
 
+def unseen_deliveries(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each arriving delivery once, unless it is stored already.
+
+    The arrivals' hashes first narrow the stored rows down, so a small batch shuffles next to none
+    of them. Whole rows are then compared, so equal hashes cannot lose a delivery.
+    """
+    fingerprint = F.xxhash64(*DELIVERY).alias("fingerprint")
+    wanted = measured_lookup(arrivals.select(fingerprint).distinct())
+    suspects = join_lookup(stored.select("*", fingerprint), wanted, ["fingerprint"], "left_semi")
+    return join_lookup(arrivals.distinct(), suspects, DELIVERY, "left_anti")
+
+
 def stream_deduplicated_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -30,8 +42,11 @@ def stream_deduplicated_ingest(
     table = PartitionedTable(spark, path, deliveries.schema, WEEK)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        stored = table.read(table.partitions_of(batch))
-        table.append(join_lookup(batch.distinct(), stored, DELIVERY, "left_anti"))
+        stored_weeks = table.partitions()
+        if overlap := stored_weeks and stored_weeks & table.partitions_of(batch):
+            table.append(unseen_deliveries(batch, table.read(overlap)))
+        else:
+            table.append(batch.distinct())
 
     catch_up(deliveries, path, append_new)
     return table.read().drop(WEEK)

@@ -1,14 +1,16 @@
 """Standing alerts for workflows that reject too much of their work.
 
 Spark keeps the sums of every sliding window in the stream's state and emits those that a batch
-changed. Each replaces the alert for its window, or withdraws it if late rows have cleared it.
+changed. The seven windows that start in one week share a state row, so a fact row updates two rows
+and not seven. New sums replace the alerts of their windows, or withdraw those that no longer hold.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import DAY, REJECTIONS, SUBMISSIONS, WEEK, WORKFLOW
-from weekbeat.functions.dates import week_start
+from weekbeat.functions.numbers import sum_where
+from weekbeat.operators.weeks import with_week
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -21,30 +23,39 @@ TOLERATED_ONE_IN = 5
 
 
 def window_sums(facts: DataFrame) -> DataFrame:
-    """Each workflow's submissions and rejections in the windows that start on every day."""
-    rows = facts.where(F.col(SUBMISSIONS) > 0).dropna(subset=[WORKFLOW, DAY, REJECTIONS])
-    days = F.window(F.col(DAY).cast("timestamp_ntz"), f"{WINDOW_DAYS} days", "1 day")
-    sums = rows.groupBy(WORKFLOW, days).agg(
-        F.sum(SUBMISSIONS).alias("num_submissions"), F.sum(REJECTIONS).alias("num_rejections")
+    """Per workflow and week, the sums of the seven ``windows`` that start in that week."""
+    rows = with_week(facts.where(F.col(SUBMISSIONS) > 0), WORKFLOW, REJECTIONS)
+    reached = rows.withColumn(WEEK, F.explode(F.array(WEEK, F.date_sub(WEEK, 7))))
+    return reached.groupBy(WORKFLOW, WEEK).agg(F.array(*map(_window, range(7))).alias("windows"))
+
+
+def _window(weekday: int) -> Column:
+    inside = F.datediff(DAY, WEEK).between(weekday, weekday + WINDOW_DAYS - 1)
+    return F.struct(
+        sum_where(inside, SUBMISSIONS).alias("num_submissions"),
+        sum_where(inside, REJECTIONS).alias("num_rejections"),
     )
-    start = F.col("window.start").cast("date")
-    return sums.select(
+
+
+def raised_alerts(sums: DataFrame) -> DataFrame:
+    """The windows with enough submissions to judge by, and too many rejections."""
+    windows = sums.select(WORKFLOW, WEEK, F.posexplode("windows").alias("weekday", "sums"))
+    submissions, rejections = F.col("sums.num_submissions"), F.col("sums.num_rejections")
+    too_many = (submissions >= MIN_SUBMISSIONS) & (rejections * TOLERATED_ONE_IN > submissions)
+    start = F.date_add(WEEK, "weekday")
+    return windows.where(too_many).select(
         WORKFLOW,
         start.alias("window_start"),
         F.date_add(start, WINDOW_DAYS - 1).alias("window_end"),
-        "num_submissions",
-        "num_rejections",
-        (F.col("num_rejections") / F.col("num_submissions")).alias("rejection_rate"),
-        week_start(start).alias(WEEK),
+        "sums.*",
+        (rejections / submissions).alias("rejection_rate"),
+        WEEK,
     )
 
 
-def revise_alerts(alerts: DataFrame, windows: DataFrame) -> DataFrame:
-    """The alerts that stand once ``windows`` have got new sums."""
-    submissions = F.col("num_submissions")
-    too_many = F.col("num_rejections") * TOLERATED_ONE_IN > submissions
-    unchanged = alerts.join(windows, [WORKFLOW, "window_start"], "left_anti")
-    return unchanged.unionByName(windows.where((submissions >= MIN_SUBMISSIONS) & too_many))
+def revise_alerts(alerts: DataFrame, sums: DataFrame) -> DataFrame:
+    """The alerts that stand once some weeks have got new sums."""
+    return alerts.join(sums, [WORKFLOW, WEEK], "left_anti").unionByName(raised_alerts(sums))
 
 
 def stream_rejection_alerts(
@@ -56,13 +67,13 @@ def stream_rejection_alerts(
 ) -> DataFrame:
     """Keep in ``rejection_alerts`` every seven days in which a workflow rejected over a fifth."""
     path = f"{output_folder(spark, output_dir)}/rejection_alerts"
-    windows = window_sums(stream_table(spark, data_dir, FACTS, files_per_batch))
-    table = PartitionedTable(spark, path, windows.schema, WEEK)
+    sums = window_sums(stream_table(spark, data_dir, FACTS, files_per_batch))
+    table = PartitionedTable(spark, path, raised_alerts(sums).schema, WEEK)
 
     def merge(changed: DataFrame, number: int) -> None:
         with cached(changed):
             weeks = table.partitions_of(changed)
             table.merge(number, weeks, lambda alerts: revise_alerts(alerts, changed))
 
-    catch_up(windows, path, merge, output_mode="update")
+    catch_up(sums, path, merge, output_mode="update")
     return table.read().drop(WEEK)

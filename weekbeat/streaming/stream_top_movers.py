@@ -11,7 +11,7 @@ from weekbeat.periods import ONE_WEEK
 from weekbeat.sources.incremental import IncrementalSummary
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import output_folder
+from weekbeat.workspace import cached, output_folder
 
 
 def _weekly_sums(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def stream_top_movers(
         touched = leaders.record(batch, number)
         revised = touched | {week + ONE_WEEK for week in touched}
         sums = leaders.partials.read(revised | {week - ONE_WEEK for week in touched})
-        leaders.table.replace(_find_leaders(sums).where(F.col(WEEK).isin(*revised)), revised)
+        with cached(_find_leaders(sums).where(F.col(WEEK).isin(*revised))) as current:
+            leaders.table.replace(current, revised)
 
     catch_up(facts, path, revise)
     return leaders.table.read()

@@ -1,11 +1,13 @@
-"""The shared folder that holds checkpoints and the outputs of jobs given no folder of their own."""
+"""The shared folder that holds intermediate tables and the outputs of jobs given no folder."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+
+from weekbeat.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -14,13 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="weekbeat-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="weekbeat-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -31,9 +32,23 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Later plans see the table's true size. A checkpoint would hand on its query's estimates and
+    constraints, which pile up in a loop until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = f"{files.scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like ``materialize``, and also the named aggregates over all rows, from the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    stored = materialize(rows.observe(observation, *named))
+    return stored, Row(**observation.get)
 
 
 @contextmanager

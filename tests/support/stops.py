@@ -32,10 +32,10 @@ def stop_after_write(number: int) -> Iterator[None]:
             raise
 
 
-def run_with_stops(job: Callable[[], DataFrame]) -> DataFrame:
+def run_with_stops(job: Callable[..., DataFrame], *args, **options) -> DataFrame:
     """Stop a job after its first write, its rerun after the second, and so on until one ends."""
     for writes in count(1):
         with suppress(Stopped), stop_after_write(writes):
-            result = job()
+            result = job(*args, **options)
             assert writes > 1, "the job was never stopped"
             return result

@@ -60,24 +60,19 @@ class Tables:
         self.path = str(folder)
         for table in TABLES:
             self._folder(table).mkdir(parents=True)
-            self._write(table, [], 0)
-        self._files = dict.fromkeys(TABLES, 0)
+            self.add(table, [])
 
     def add(self, table: str, rows: Iterable[dict], files: int = 1) -> Self:
         """Deal rows out to new files of a table."""
-        rows = list(rows)
+        rows, folder = list(rows), self._folder(table)
         for start in range(files):
-            self._write(table, rows[start::files], self._files[table])
-            self._files[table] += 1
+            content = pa.Table.from_pylist(rows[start::files], _arrow_schema(table))
+            pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
         return self
 
     def _folder(self, table: str) -> Path:
         return Path(self.path, f"{table}.parquet")
 
-    def _write(self, table: str, rows: list[dict], number: int) -> None:
-        content = pa.Table.from_pylist(rows, _arrow_schema(table))
-        pq.write_table(content, self._folder(table) / f"part-{number:03d}.parquet")
-
 
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a folder. Spark never gives a rewritten file its old name."""

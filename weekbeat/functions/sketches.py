@@ -1,24 +1,9 @@
-"""Hashing for sketches and for repeatable random draws."""
-
-import math
-from itertools import accumulate
+"""Preparing values for distinct-count sketches."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DRAW_RANGE = 2**24
-_POISSON_BOUNDS = [
-    round(_DRAW_RANGE * chance)
-    for chance in accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-]
-
 
 def sketch_key(column: str) -> Column:
     """A value's hash, or null for null. Sketches would skip an empty string, but not its hash."""
     return F.when(F.isnotnull(column), F.xxhash64(column))
-
-
-def poisson_draw(*keys: Column | str) -> Column:
-    """A Poisson(1) number fixed by ``keys``, so a task that is run again draws the same one."""
-    uniform = F.xxhash64(*keys).bitwiseAND(_DRAW_RANGE - 1)
-    return sum((uniform >= bound).cast("int") for bound in _POISSON_BOUNDS)

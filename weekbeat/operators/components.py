@@ -44,5 +44,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

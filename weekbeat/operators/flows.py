@@ -8,38 +8,31 @@ from pyspark.sql import functions as F
 from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.workspace import materialize_measured
 
-SWEEPS_PER_TABLE = 7
+HOPS_PER_TABLE = 9
 
 
-def steady_inflows(nodes: DataFrame, hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
-    """The ``inflow`` of each node: 1 from outside, plus what reaches it from the other nodes.
+def steady_inflows(hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
+    """The ``inflow`` of each ``node``: 1 from outside, plus what reaches it from the other nodes.
 
-    ``nodes`` has a single column. A hop is a table of ``source``, ``target`` and the ``rate`` that
-    is passed on; the hops in turn lead from nodes to nodes and pass on less than everything.
+    A hop is a table of ``source``, ``target`` and the ``rate`` that is passed on. The hops in turn
+    lead from nodes to nodes and pass on less than everything. Each node needs a way to itself,
+    whose rate may be 0, so that it is in the result even if nothing else reaches it.
 
     Once a sweep adds at most ``tolerance`` to every inflow, none is short by more than that part.
     """
-    (key,) = nodes.columns
     links = [measured_lookup(hop) for hop in hops]
-    outside = nodes.select(F.col(key).alias("source"), F.lit(1.0).alias("inflow"))
-    state = outside.withColumn("growth", F.lit(1.0))
+    state = links[0].select("source").distinct().selectExpr("*", "1D AS inflow", "1D AS growth")
     while True:
-        for _ in range(SWEEPS_PER_TABLE):
-            for hop in links[:-1]:
-                state = _gathered(_passed_on(state, hop))
-            arrivals = _passed_on(state, links[-1])
-            state = _gathered(arrivals.unionByName(outside, allowMissingColumns=True))
+        for _ in range(HOPS_PER_TABLE // len(links)):
+            for hop in links:
+                state = _pass_on(state, hop, outside=int(hop is links[-1]))
         state, last_sweep = materialize_measured(state, growth=F.zeroifnull(F.max("growth")))
         if last_sweep.growth <= tolerance:
-            return state.select(F.col("source").alias(key), "inflow")
+            return state.selectExpr("source AS node", "inflow")
 
 
-def _passed_on(state: DataFrame, hop: DataFrame) -> DataFrame:
-    return join_lookup(hop, state, ["source"]).selectExpr(
-        "target AS source", "rate * inflow AS inflow", "rate * growth AS growth"
+def _pass_on(state: DataFrame, hop: DataFrame, outside: int) -> DataFrame:
+    by_target = join_lookup(hop, state, ["source"]).groupBy(F.expr("target AS source"))
+    return by_target.agg(
+        F.expr(f"{outside} + sum(rate * inflow) AS inflow"), F.expr("sum(rate * growth) AS growth")
     )
-
-
-def _gathered(arrivals: DataFrame) -> DataFrame:
-    by_node = arrivals.groupBy("source")
-    return by_node.agg(F.sum("inflow").alias("inflow"), F.sum("growth").alias("growth"))

@@ -28,4 +28,5 @@ def count_lines(blocks: DataFrame) -> DataFrame:
         F.max("last_line_no").alias("last_line_no"),
     ]
     merged = blocks.groupBy("batch_id", "block").agg(F.bit_or("bits").alias("bits"), *line_range)
-    return merged.groupBy("batch_id").agg(F.sum(F.bit_count("bits")).alias("num_lines"), *line_range)
+    num_lines = F.sum(F.bit_count("bits")).alias("num_lines")
+    return merged.groupBy("batch_id").agg(num_lines, *line_range)

@@ -4,7 +4,7 @@ Because the totals add up, the same definitions serve the report, the stream tha
 the analyses that reweight or swap parts of a project.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,16 @@ MEASURE_TOTALS = {
 }
 TOTALS = ("workflows", "agents", *MEASURE_TOTALS)
 
+# The name of a total, or a dividend and a divisor.
+type Formula = str | tuple[Formula, Formula]
+
+
+def evaluate(formula: Formula, total: Callable, divide: Callable):
+    """Work a formula out, given how to obtain a total from its name and how to divide."""
+    if isinstance(formula, str):
+        return total(formula)
+    return divide(*(evaluate(part, total, divide) for part in formula))
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -43,27 +53,23 @@ class Metric:
 
     name: str
     label: str
-    formula: str
+    formula: Formula
 
     def value(self, total: str = "{0}") -> Column:
         """The metric, where the SQL template ``total`` says how to obtain a total from its name."""
-        return F.expr(self.formula.format_map({name: total.format(name) for name in TOTALS}))
+        return F.expr(evaluate(self.formula, total.format, "try_divide({}, {})".format))
 
 
-def _mean(name: str) -> str:
-    return f"try_divide({{{name}_sum}}, {{{name}_rows}})"
+def _mean(name: str) -> Formula:
+    return f"{name}_sum", f"{name}_rows"
 
 
 # The report's metrics in its order. Readers match on the labels, so their spelling is fixed.
 METRICS = (
-    Metric("num_workflows", "Number of workflows", "{workflows}"),
-    Metric("num_agents", "Number of Agents", "{agents}"),
-    Metric("num_submissions", "Number of Submissions", "{submissions}"),
-    Metric(
-        "submission_rate_mins",
-        "Submission rate per minute",
-        f"try_divide({{submissions}}, {_mean('minutes')})",
-    ),
+    Metric("num_workflows", "Number of workflows", "workflows"),
+    Metric("num_agents", "Number of Agents", "agents"),
+    Metric("num_submissions", "Number of Submissions", "submissions"),
+    Metric("submission_rate_mins", "Submission rate per minute", ("submissions", _mean("minutes"))),
     Metric("avg_first_good_submission_rate", "Rate of first good submision %", _mean("first_good")),
     Metric("avg_rejection_rate", "Rejection rate %", _mean("rejection")),
     Metric("avg_quality_score", "Average quality score", _mean("score")),

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekbeat.columns import DAY, PROJECT, SUBMISSIONS, WEEK
+from weekbeat.columns import DAY, LOADED_AT, PROJECT, SUBMISSIONS, WEEK
 from weekbeat.functions.dates import week_start
-from weekbeat.periods import ONE_DAY, ONE_WEEK, monday_of
+from weekbeat.periods import ONE_DAY, ONE_WEEK, REPORT_HOUR, monday_of
 
 
 def delivered_in(first_day: date, end: date) -> Column:
@@ -16,6 +16,12 @@ def delivered_in(first_day: date, end: date) -> Column:
     return F.col(DAY).between(first_day, end - ONE_DAY)
 
 
+def seen_by_report(report_date: Column) -> Column:
+    """Whether a row had arrived when the report of a date was made."""
+    made_at = report_date.cast("timestamp_ntz") + F.expr(f"INTERVAL {REPORT_HOUR} HOURS")
+    return F.col(LOADED_AT) < made_at
+
+
 def report_rows(facts: DataFrame, report_date: date) -> DataFrame:
     """The rows of the fourteen days before a report; ``is_current`` marks the last seven."""
     rows = facts.where(delivered_in(report_date - 2 * ONE_WEEK, report_date))

@@ -7,6 +7,8 @@ from datetime import date, timedelta
 
 REPORT_DATE = date(2025, 3, 3)
 HISTORY_START = date(2024, 10, 14)
+# A report is made at this hour of its date.
+REPORT_HOUR = 6
 
 ONE_DAY = timedelta(days=1)
 ONE_WEEK = timedelta(days=7)

@@ -44,20 +44,21 @@ def clip_durations(facts: DataFrame, small_rows: int = SMALL_WORKFLOW_ROWS) -> D
     )
 
 
-def _clip_small(rows: DataFrame) -> DataFrame:
-    # Nested functions travel with their tasks, so executors need not have this package.
-    def clip(kept: np.ndarray) -> tuple[int, float, float]:
-        while True:
-            offsets = kept - kept[0]
-            centre, deviation = offsets.mean(), offsets.std()
-            stays = np.abs(offsets - centre) <= MAX_DEVIATIONS * deviation
-            if stays.all():
-                return len(kept), kept[0] + centre, deviation
-            kept = kept[stays]
+def _clip(kept: np.ndarray) -> tuple[int, float, float]:
+    while True:
+        # Offsets from one of the values make equal values give a deviation of exactly 0.
+        offsets = kept - kept[0]
+        centre, deviation = offsets.mean(), offsets.std()
+        extreme = np.abs(offsets - centre) > MAX_DEVIATIONS * deviation
+        if not extreme.any():
+            return len(kept), kept[0] + centre, deviation
+        kept = kept[~extreme]
 
+
+def _clip_small(rows: DataFrame) -> DataFrame:
     @F.pandas_udf("kept bigint, mean double, deviation double")
     def clip_each(durations: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, durations), columns=["kept", "mean", "deviation"])
+        return pd.DataFrame(map(_clip, durations), columns=["kept", "mean", "deviation"])
 
     workflows = rows.groupBy(WORKFLOW).agg(
         F.count("*").alias("rows"), clip_each(F.collect_list(MINUTES)).alias("clipped")

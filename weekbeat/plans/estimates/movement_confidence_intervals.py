@@ -5,55 +5,62 @@ workflows and agents themselves, so that only arrivals and departures add uncert
 
 Units are hashed into a fixed number of buckets per project, and a Poisson bootstrap gives every
 bucket a random weight in each resample. The buckets' totals scatter as much as the units do, so a
-project of any size is resampled from a few dozen rows. See Chamandy et al., "Estimating
+project of any size is resampled from a few dozen sums. See Chamandy et al., "Estimating
 Uncertainty for Massive Data Streams" (2012).
 """
 
 from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import AGENT, DAY, NAME, PROJECT, WORK_KEY, WORKFLOW
+from weekbeat.columns import AGENT, NAME, PROJECT, WORK_KEY, WORKFLOW
 from weekbeat.functions.numbers import movement
-from weekbeat.functions.sketches import poisson_draw
-from weekbeat.operators.metrics import MEASURE_TOTALS, METRIC_NAMES, METRICS, TOTALS
+from weekbeat.operators.metrics import MEASURE_TOTALS, METRICS, TOTALS, evaluate
 from weekbeat.operators.weeks import report_rows
 from weekbeat.periods import REPORT_DATE
 from weekbeat.sources.tables import read_facts
 
-# With fewer pieces of work in a week, resamples hardly differ and an interval proves nothing.
-MIN_PIECES = 5
 BUCKETS = 64
+# With fewer rows in a week, resamples hardly differ and an interval proves nothing.
+MIN_ROWS = 5
 
 _GROUP = [PROJECT, NAME]
-_WEIGHTED = ("pieces", *TOTALS)
+_WEEKLY_SUMS = ("rows", *TOTALS)
+_SUMS = [f"{name}{week}" for name in _WEEKLY_SUMS for week in ("", "_prev")]
+_FORMULAS = [metric.formula for metric in METRICS]
 
 
 def bootstrap_movements(
     facts: DataFrame, report_date: date, resamples: int, confidence: float, seed: int
 ) -> DataFrame:
-    """Per comparable project and metric, the unrounded ``movt`` and its percentile interval."""
-    movements = _resampled_movements(_bucket_totals(facts, report_date, seed), resamples, seed)
-    is_actual = F.col("resample") == 0
-    projects = movements.groupBy(*_GROUP).agg(
-        F.max(F.when(is_actual, F.col("pieces"))).alias("pieces"),
-        F.array(*(_distribution(name, is_actual) for name in METRIC_NAMES)).alias("metrics"),
-    )
-    size = F.size("draws")
-    tail = F.floor(size * (1 - confidence) / 2).cast("int")
-    low, high = F.get("draws", tail), F.get("draws", size - 1 - tail)
-    is_change = (F.col("pieces") >= MIN_PIECES) & ((low > 0) | (high < 0))
-    metrics = projects.where(F.isnotnull("pieces")).select(*_GROUP, "pieces", F.inline("metrics"))
-    return metrics.select(
-        *_GROUP,
-        "metric",
-        "movt",
-        low.alias("movt_low"),
-        high.alias("movt_high"),
-        size.alias("resamples"),
-        F.coalesce(is_change, F.lit(False)).alias("is_significant"),
+    """Per comparable project and metric, the unrounded ``movt`` and its percentile interval.
+
+    ``resamples`` in the result counts those in which the movement was defined.
+    """
+    if resamples < 1 or not 0 < confidence < 1:
+        raise ValueError("an interval needs a resample and a confidence between 0 and 1")
+    weights = np.random.default_rng(seed).poisson(size=(BUCKETS, resamples)).astype(float)
+
+    @F.pandas_udf("low array<double>, high array<double>, resamples array<bigint>")
+    def intervals_of(projects: pd.Series) -> pd.DataFrame:
+        intervals = (_resample(buckets, weights, confidence) for buckets in projects)
+        return pd.DataFrame(intervals, columns=["low", "high", "resamples"])
+
+    bucket = F.expr(f"array(bucket, {', '.join(f'zeroifnull({name})' for name in _SUMS)})")
+    projects = (
+        _bucket_totals(facts, report_date, seed)
+        .groupBy(*_GROUP)
+        .agg(
+            F.flatten(F.sort_array(F.collect_list(bucket))).alias("buckets"),
+            *(F.expr(f"sum({name}) AS {name}") for name in _SUMS),
+        )
+        .where("rows > 0 AND rows_prev > 0")
+        .withColumn("intervals", intervals_of("buckets"))
     )
+    return _per_metric(projects)
 
 
 def _bucket_totals(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
@@ -63,59 +70,76 @@ def _bucket_totals(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
         return F.pmod(F.xxhash64(F.lit(seed), *unit), BUCKETS)
 
     week = [*_GROUP, "is_current"]
-    rows = report_rows(facts, report_date).dropna(subset=_GROUP)
     kinds = ["piece_bucket", WORKFLOW, AGENT]
-    is_piece = "grouping(piece_bucket) = 0"
     units = (
-        rows.withColumn("piece_bucket", bucket(*WORK_KEY))
+        report_rows(facts, report_date)
+        .dropna(subset=_GROUP)
+        .withColumn("piece_bucket", bucket(*WORK_KEY))
         .groupingSets([[*week, kind] for kind in kinds], *week, *kinds)
         .agg(
             F.expr(f"int({WORKFLOW} IS NOT NULL) AS workflows"),
             F.expr(f"int({AGENT} IS NOT NULL) AS agents"),
             *(
-                F.expr(f"if({is_piece}, {aggregate}, NULL) AS {name}")
-                for name, aggregate in {"pieces": "count(*)", **MEASURE_TOTALS}.items()
+                F.expr(f"if(piece_bucket IS NULL, NULL, {aggregate}) AS {name}")
+                for name, aggregate in {"rows": "count(*)", **MEASURE_TOTALS}.items()
             ),
         )
         .withColumn("bucket", F.coalesce("piece_bucket", bucket(WORKFLOW, AGENT)))
     )
     return units.groupBy(*_GROUP, "bucket").agg(
-        *(F.expr(f"sum({name}) FILTER (WHERE is_current) AS {name}") for name in _WEIGHTED),
-        *(F.expr(f"sum({name}) FILTER (WHERE NOT is_current) AS {name}_prev") for name in _WEIGHTED),
+        *(
+            F.expr(f"sum({name}) FILTER (WHERE {in_week}) AS {name}{suffix}")
+            for name in _WEEKLY_SUMS
+            for in_week, suffix in (("is_current", ""), ("NOT is_current", "_prev"))
+        )
     )
 
 
-def _resampled_movements(buckets: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """The movements of each project and resample; resample 0 weighs every bucket once."""
-    # The work multiplies only after this shuffle, so its width must not shrink to fit its bytes.
-    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = poisson_draw(F.lit(seed), PROJECT, "bucket", "resample")
-    sums = [f"{name}{week}" for name in _WEIGHTED for week in ("", "_prev")]
-    totals = (
-        buckets.repartition(tasks, *_GROUP)
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("weight", F.when(F.col("resample") == 0, 1).otherwise(draw))
-        .where("weight > 0")
-        .groupBy(*_GROUP, "resample")
-        .agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in sums))
-    )
-    values = totals.where("pieces > 0 AND pieces_prev > 0").select(
-        *_GROUP,
-        "resample",
-        F.least("pieces", "pieces_prev").alias("pieces"),
-        *(metric.value().alias(metric.name) for metric in METRICS),
-        *(metric.value("{0}_prev").alias(f"{metric.name}_prev") for metric in METRICS),
-    )
-    return values.withColumns({name: movement(name) for name in METRIC_NAMES})
+def _resample(buckets: np.ndarray, weights: np.ndarray, confidence: float) -> tuple:
+    """One project's lower bounds, upper bounds and numbers of resamples, in metric order."""
+    table = buckets.reshape(-1, 1 + len(_SUMS))
+    sums = table[:, 1:].T @ weights[table[:, 0].astype(int)]
+    totals = dict(zip(_WEEKLY_SUMS, sums.reshape(len(_WEEKLY_SUMS), 2, -1)))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        values = [evaluate(formula, totals.get, _divide) for formula in _FORMULAS]
+        current, previous = np.stack(values, axis=1)
+        movements = (current - previous) / previous
+    draws = np.sort(np.where(totals["rows"].all(axis=0), movements, np.nan))
+    defined = np.count_nonzero(~np.isnan(draws), axis=1)
+    tail, metric = (defined * (1 - confidence) / 2).astype(int), np.arange(len(draws))
+    return draws[metric, tail], draws[metric, defined - 1 - tail], defined
+
+
+def _divide(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    return np.where(divisor == 0, np.nan, dividend / divisor)
 
 
-def _distribution(metric: str, is_actual: Column) -> Column:
-    """Aggregate: a metric's actual movement, and its sorted ``draws``, at most one per resample."""
-    movt = F.col(metric)
-    return F.struct(
-        F.lit(metric).alias("metric"),
-        F.max(F.when(is_actual, movt)).alias("movt"),
-        F.sort_array(F.collect_list(F.when(~is_actual & ~F.isnan(movt), movt))).alias("draws"),
+def _per_metric(projects: DataFrame) -> DataFrame:
+    actual = (
+        F.struct(
+            F.lit(metric.name).alias("metric"),
+            metric.value().cast("double").alias("value"),
+            metric.value("{0}_prev").cast("double").alias("value_prev"),
+        )
+        for metric in METRICS
+    )
+    metrics = projects.select("*", F.posexplode(F.array(*actual)).alias("place", "actual"))
+    resamples = F.get("intervals.resamples", "place")
+    movt = movement("actual.value")
+    # Rounding keeps summation noise around a movement of exactly 0 from counting as change.
+    low, high = (
+        F.when(movt.isNotNull() & (resamples > 0), F.round(F.get(bounds, "place"), 12))
+        for bounds in ("intervals.low", "intervals.high")
+    )
+    is_change = (F.least("rows", "rows_prev") >= MIN_ROWS) & ((low > 0) | (high < 0))
+    return metrics.select(
+        *_GROUP,
+        "actual.metric",
+        movt.alias("movt"),
+        low.alias("movt_low"),
+        high.alias("movt_high"),
+        resamples.alias("resamples"),
+        F.coalesce(is_change, F.lit(False)).alias("is_significant"),
     )
 
 
@@ -124,7 +148,7 @@ def movement_confidence_intervals(
     data_dir: str,
     *,
     report_date: date = REPORT_DATE,
-    resamples: int = 200,
+    resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:

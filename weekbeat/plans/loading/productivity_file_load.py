@@ -24,7 +24,7 @@ QUARANTINE_TYPES = {**_LINE_KEY, "line_text": "string", "reason": "string"}
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """Each line's typed values; one that does not fit has the first ``reason`` found and its text."""
+    """Each line's typed values; one that does not fit keeps its text and gets a ``reason``."""
     fields = F.col("fields")
     texts = {name: F.get(fields, place) for place, name in enumerate(DELIVERY_TYPES)}
     typed = split_lines(lines).withColumns(

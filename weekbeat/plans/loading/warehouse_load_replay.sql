@@ -35,6 +35,7 @@ applied AS (
         AND q.target_table = a.target_table
         AND q.turn = a.turn + 1
 )
-SELECT batch_id, target_dataset || '.' || target_table AS table_id, outcome, rows_written, target_rows
+SELECT
+    batch_id, target_dataset || '.' || target_table AS table_id, outcome, rows_written, target_rows
 FROM applied
 WHERE turn > 0

@@ -30,7 +30,7 @@ def header_columns(report_date: Column) -> list[Column]:
     return [
         F.concat(F.lit(SUBJECT), _spelled(report_date)).alias("subject"),
         F.format_string(f"{DETAILS}_%s.xlsx", stamp).alias("attachment_name"),
-        *(_spelled(F.date_sub(report_date, days)).alias(name) for name, days in WEEK_BOUNDS.items()),
+        *(_spelled(report_date - days).alias(name) for name, days in WEEK_BOUNDS.items()),
     ]
 
 

@@ -1,9 +1,10 @@
 WITH events AS (
     SELECT DISTINCT event_id, triggered_at, triggered_at::DATE AS as_of FROM report_requests
 ),
-projects AS (SELECT project_group_id AS id, min(loaded_at) AS seen FROM agent_productivity GROUP BY 1),
-workflows AS (SELECT project_id AS id, min(loaded_at) AS seen FROM agent_productivity GROUP BY 1),
-agents AS (SELECT user_employee_code AS id, min(loaded_at) AS seen FROM agent_productivity GROUP BY 1)
+facts AS (FROM agent_productivity),
+projects AS (SELECT project_group_id AS id, min(loaded_at) AS seen FROM facts GROUP BY 1),
+workflows AS (SELECT project_id AS id, min(loaded_at) AS seen FROM facts GROUP BY 1),
+agents AS (SELECT user_employee_code AS id, min(loaded_at) AS seen FROM facts GROUP BY 1)
 SELECT
     event_id,
     'Project Level Summary as at ' || strftime(as_of, '%d %b %Y') AS subject,

@@ -11,6 +11,6 @@ from weekbeat.sources.tables import read_facts
 
 
 def top_movers(spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
-    """Name, per metric, the project that rose most and the one that fell most, as nested records."""
+    """Name each metric's biggest riser and faller, as nested records."""
     summary = summarize_reports(read_facts(spark, data_dir), report_date, report_date)
     return report_movers(summary, [report_date]).drop("as_of")

@@ -22,6 +22,11 @@ from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import materialize, output_folder
 
 
+def report_header(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
+    """One row with the subject, attachment name, week bounds and all-time counts."""
+    return headline_counts(spark, data_dir).select(*header_columns(F.lit(report_date)), "*")
+
+
 def report_table(summary: DataFrame, report_date: date) -> DataFrame:
     """The sixteen rows that readers see, in metric order with the riser before the faller."""
     rows = flatten_movers(report_movers(summary, [report_date]), ["metric"])
@@ -43,10 +48,9 @@ def weekly_management_report(
     folder = output_folder(spark, output_dir)
     summary = materialize(summarize_reports(read_facts(spark, data_dir), report_date, report_date))
     movements = with_movements(summary.drop("as_of"))
-    header = headline_counts(spark, data_dir).select(*header_columns(F.lit(report_date)), "*")
 
     write_csv(movements, folder, dated(SUMMARY, report_date))
     write_csv(comparable_rows(movements), folder, dated(COMPARABLE, report_date))
     write_details(summary, folder, report_date)
-    write_csv(header, folder, dated("header", report_date))
+    write_csv(report_header(spark, data_dir, report_date), folder, dated("header", report_date))
     return write_csv(report_table(summary, report_date), folder, dated("top_movers", report_date))

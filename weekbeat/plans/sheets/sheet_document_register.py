@@ -10,7 +10,8 @@ from weekbeat.sources.tables import read_table
 
 def register_documents(responses: DataFrame) -> DataFrame:
     """Per document, its attempts, its fetches, those that never succeeded, and the last success."""
-    fetches = responses.groupBy(sheet_document_id("sheet_url").alias("document_id"), "fetch_id").agg(
+    document = sheet_document_id("sheet_url").alias("document_id")
+    fetches = responses.groupBy(document, "fetch_id").agg(
         F.count_distinct("attempt").alias("attempts"),
         F.max(F.when(succeeded(), F.col("fetched_at"))).alias("success_at"),
     )

@@ -2,8 +2,9 @@
 
 A slice fixes one, two or all of workflow, agent and weekday. It explains as much of a movement as
 would vanish had the slice stayed as it was the week before. Slices are chosen greedily: the best,
-then the best that does not overlap it, given that the first is undone, and so on. Wide slices pay
-for their share of the rows, since "nearly everything" explains any movement.
+then the best that does not overlap it, given that the first is undone, and so on. Since "nearly
+everything" explains any movement, a slice's merit also grows with how far its share of the movement
+exceeds its share of the rows.
 
 In the result a null dimension means any value, and '(none)' means rows without one. The search runs
 on at most sixteen movers, which bounds everything that is broadcast here.
@@ -28,7 +29,6 @@ from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import materialize
 
 MAX_SLICES = 3
-WIDTH_PENALTY = 0.5
 MIN_EXPLAINED_SHARE = 0.05
 
 _GROUP = [PROJECT, NAME]
@@ -84,6 +84,7 @@ def _slice_changes(cells: DataFrame) -> DataFrame:
     for column in _DIMENSIONS.values():
         subsets += [[*subset, column] for subset in subsets]
     grouped = cells.groupingSets([_GROUP + subset for subset in subsets], *_GROUP, *subsets[-1])
+    signs = {"prev": "if(is_current, 0, 1)", "change": "if(is_current, 1, -1)"}
     return grouped.agg(
         F.struct(*fixed).alias("slice"),
         (len(_DIMENSIONS) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -91,7 +92,7 @@ def _slice_changes(cells: DataFrame) -> DataFrame:
         *(
             F.expr(f"zeroifnull(sum({name} * {sign})) AS {name}_{part}")
             for name in TOTALS
-            for part, sign in (("prev", "if(is_current, 0, 1)"), ("change", "if(is_current, 1, -1)"))
+            for part, sign in signs.items()
         ),
     )
 
@@ -127,8 +128,9 @@ def _best_slices(search: DataFrame, slices: DataFrame) -> DataFrame:
             }
         )
     )
-    matters = F.col("explained_share") >= MIN_EXPLAINED_SHARE
-    merit = F.when(matters, F.col("explained_share") - WIDTH_PENALTY * F.col("row_share"))
+    explained = F.col("explained_share")
+    matters = explained >= MIN_EXPLAINED_SHARE
+    merit = F.when(matters, explained * F.log1p(explained / F.col("row_share")))
     best = first_row(candidates, ["metric", "extremum"], [merit.desc(), "depth", "slice"])
     return best.where(matters)
 

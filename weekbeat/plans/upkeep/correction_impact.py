@@ -15,7 +15,7 @@ _FIGURES = {"rows": "1", "submissions": SUBMISSIONS, "rejections": REJECTIONS}
 
 
 def measure_impact(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows, submissions and rejections before and after, for the project weeks that would change."""
+    """Rows, submissions and rejections before and after, for project weeks that would change."""
     winners = latest_changes(usable_changes(changes))
     changed_keys = winners.select(*WORK_KEY, F.lit("removed").alias("fate"))
     stored = join_lookup(facts, changed_keys, WORK_KEY, "left").fillna({"fate": "kept"})

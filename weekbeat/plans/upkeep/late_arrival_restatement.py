@@ -3,25 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import LOADED_AT, PROJECT, SUBMISSIONS, WEEK
+from weekbeat.columns import PROJECT, SUBMISSIONS, WEEK
 from weekbeat.functions.numbers import movement, sum_where
-from weekbeat.operators.weeks import with_previous_week, with_week
+from weekbeat.operators.weeks import seen_by_report, with_previous_week, with_week
 from weekbeat.sources.tables import read_facts
 
-REPORT_HOUR = 6
 
-
-def restate_weeks(facts: DataFrame, report_hour: int = REPORT_HOUR) -> DataFrame:
+def restate_weeks(facts: DataFrame) -> DataFrame:
     """Reported and final submissions and movement of each project week.
 
-    A week is reported on the next Monday at ``report_hour``. By then the week before it has had
-    seven more days to fill up, and the reported movement uses that later state.
+    A week is reported on the next Monday morning. By then the week before it has had seven more
+    days to fill up, and the reported movement uses that later state.
     """
-    monday = F.col(WEEK).cast("timestamp_ntz")
-    seen_by_own, seen_by_next = (
-        F.col(LOADED_AT) < monday + F.make_dt_interval(F.lit(days), F.lit(report_hour))
-        for days in (7, 14)
-    )
+    seen_by_own, seen_by_next = (seen_by_report(F.date_add(WEEK, days)) for days in (7, 14))
     weekly = (
         with_week(facts, PROJECT)
         .groupBy(PROJECT, WEEK)

@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import NAME, PROJECT
 from weekbeat.functions.text import name_key
-from weekbeat.operators.joins import join_lookup
 from weekbeat.operators.lists import ordered_list
 from weekbeat.sources.tables import read_facts
+from weekbeat.workspace import materialize
 
 
 def find_shared_names(facts: DataFrame) -> DataFrame:
     """Each name, ignoring case and spacing, that two or more projects have used, with their ids."""
-    names = (
-        facts.where(F.isnotnull(PROJECT) & F.isnotnull(NAME))
-        .select(PROJECT, NAME)
-        .distinct()
-        .withColumn("name_key", name_key(NAME))
-    )
+    # Storing the distinct names keeps Spark from normalising the name of every fact row.
+    names = materialize(facts.select(PROJECT, NAME).dropna().distinct())
+    names = names.withColumn("name_key", name_key(NAME))
     spellings = names.groupBy("name_key").agg(F.count_distinct(NAME).alias("spellings"))
     users = names.select("name_key", PROJECT).distinct()
     ids = ordered_list(users, ["name_key"], PROJECT, F.col(PROJECT).cast("string"))
-    shared = join_lookup(ids.where(F.col("size") > 1), spellings, ["name_key"])
+    shared = ids.where(F.col("size") > 1).join(spellings, "name_key")
     return shared.selectExpr("name_key", "size AS num_projects", "spellings", "list AS project_ids")
 
 

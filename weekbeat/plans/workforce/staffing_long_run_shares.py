@@ -8,7 +8,7 @@ The evenly spread part of each move only scales the solution. So every project i
 inflow of 1, flows that stay in a project are solved for directly, and shares are normalised last.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, PROJECT, WEEK
@@ -46,18 +46,21 @@ def solve_shares(facts: DataFrame, max_direct_projects: int = MAX_DIRECT_PROJECT
         )
         .withColumn("dwell", 1 / (1 - DAMPING * F.zeroifnull(F.try_divide("own_flow", "outflow"))))
     )
-    moves = join_lookup(flows.where(~stays), projects, [PROJECT]).withColumn(
-        "rate", DAMPING * F.col("dwell") * F.col("flow") / F.col("outflow")
+    moves = (
+        join_lookup(flows.where(~stays), projects, [PROJECT])
+        .withColumn("rate", DAMPING * F.col("dwell") * F.col("flow") / F.col("outflow"))
+        .unionByName(_to_itself(projects, rate=0.0), allowMissingColumns=True)
     )
-    inflows = steady_inflows(projects.select(PROJECT), _hops(moves, hub_exits), TOLERANCE)
+    inflows = steady_inflows(_hops(projects, moves, hub_exits), TOLERANCE)
 
     held = F.col("inflow") * F.col("dwell")
-    solved, total = materialize_measured(projects.join(inflows, PROJECT), held=F.sum(held))
-    return solved.select(PROJECT, "outflow", (held / F.lit(total.held)).alias("share"))
+    solved = projects.join(inflows.withColumnRenamed("node", PROJECT), PROJECT)
+    total = solved.agg(F.sum(held)).first()[0]
+    return solved.select(PROJECT, "outflow", (held / F.lit(total)).alias("share"))
 
 
 def _weekly_flows(visits: DataFrame, widest: int) -> tuple[DataFrame, DataFrame | None]:
-    """The ``flow`` from each project to a ``target`` or into a hub, and the exits of any hubs."""
+    """The ``flow`` from each project to a ``target`` or a ``hub``, and the exits of any hubs."""
     # One project beyond the limit is enough to recognise a hub, whose projects are looked up anew.
     weeks = (
         top_rows(visits, _STEP, [PROJECT], widest + 1)
@@ -77,27 +80,33 @@ def _weekly_flows(visits: DataFrame, widest: int) -> tuple[DataFrame, DataFrame
     if not found.hubs:
         return materialize(direct), None
 
-    exits = join_lookup(visits, steps.where(is_hub).select(*_STEP), _STEP)
-    widths = materialize(exits.groupBy(*_STEP).agg(F.count("*").alias("flow")))
-    entries = join_lookup(visits.withColumn(WEEK, F.date_add(WEEK, 7)), widths, _STEP)
-    flows = materialize(direct.unionByName(entries, allowMissingColumns=True))
-    return flows, join_lookup(visits, widths, _STEP).withColumn("rate", 1 / F.col("flow"))
+    hubs = materialize(
+        join_lookup(visits, steps.where(is_hub).select(*_STEP), _STEP)
+        .groupBy(*_STEP)
+        .agg(F.count("*").alias("flow"))
+        .withColumn("hub", F.monotonically_increasing_id())
+    )
+    entries = join_lookup(visits.withColumn(WEEK, F.date_add(WEEK, 7)), hubs, _STEP)
+    exits = join_lookup(visits, hubs, _STEP).selectExpr(
+        "hub", f"{PROJECT} AS target", "1 / flow AS rate"
+    )
+    return materialize(direct.unionByName(entries.drop(*_STEP), allowMissingColumns=True)), exits
 
 
-def _hops(moves: DataFrame, hub_exits: DataFrame | None) -> list[DataFrame]:
+def _hops(projects: DataFrame, moves: DataFrame, hub_exits: DataFrame | None) -> list[DataFrame]:
     """The way from project to project: straight, or by a junction if some moves pass a hub."""
     if hub_exits is None:
-        return [_links(moves, F.col(PROJECT), F.col("target"))]
-    direct_exits = moves.select("target").dropna().distinct().withColumn("rate", F.lit(1.0))
-    exits = hub_exits.withColumnRenamed(PROJECT, "target").unionByName(
-        direct_exits, allowMissingColumns=True
-    )
-    junction = F.struct(*_STEP, F.when(F.isnull(AGENT), F.col("target")).alias("target"))
-    return [_links(moves, F.col(PROJECT), junction), _links(exits, junction, F.col("target"))]
+        return [moves.selectExpr(f"{PROJECT} AS source", "target", "rate")]
+    exits = hub_exits.unionByName(_to_itself(projects, rate=1.0), allowMissingColumns=True)
+    junction = "nvl('hub ' || hub, string(target))"
+    return [
+        moves.selectExpr(f"{PROJECT} AS source", f"{junction} AS target", "rate"),
+        exits.selectExpr(f"{junction} AS source", "target", "rate"),
+    ]
 
 
-def _links(rows: DataFrame, source: Column, target: Column) -> DataFrame:
-    return rows.select(source.alias("source"), target.alias("target"), "rate")
+def _to_itself(projects: DataFrame, rate: float) -> DataFrame:
+    return projects.select(PROJECT, F.col(PROJECT).alias("target"), F.lit(rate).alias("rate"))
 
 
 def staffing_long_run_shares(spark: SparkSession, data_dir: str) -> DataFrame:

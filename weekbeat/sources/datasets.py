@@ -57,6 +57,12 @@ def read_dataset(
     return spark.read.schema(schema).parquet(path)
 
 
+def append_new(rows: DataFrame, folder: str, name: str, key: str) -> None:
+    """Add to a dataset the rows whose ``key`` it lacks, so offering them again does no harm."""
+    stored = read_dataset(rows.sparkSession, folder, name, rows.schema)
+    rows.join(stored, key, "left_anti").write.parquet(f"{folder}/{name}", mode="append")
+
+
 def write_record(spark: SparkSession, record: Mapping[str, object], folder: str, name: str) -> None:
     """Write named values, such as a model's parameters, as a dataset of one row."""
     write_dataset(literal_rows(spark, [record]), folder, name)

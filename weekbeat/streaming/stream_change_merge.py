@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekbeat.columns import DAY, DELIVERY, WEEK, WORK_KEY
 from weekbeat.functions.dates import week_start
 from weekbeat.operators.changes import DELETE, latest_changes, unusable_changes, usable_changes
-from weekbeat.sources.datasets import write_dataset
+from weekbeat.sources.datasets import append_new
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -41,12 +41,13 @@ def stream_change_merge(
 
     Those that cannot be applied go to ``work_states_quarantine``.
     """
-    path = f"{output_folder(spark, output_dir)}/work_states"
+    folder = output_folder(spark, output_dir)
+    path = f"{folder}/work_states"
     changes = stream_table(spark, data_dir, "productivity_changes", files_per_batch)
     table = PartitionedTable(spark, path, _as_states(changes).schema, WEEK)
 
     def merge(batch: DataFrame, number: int) -> None:
-        write_dataset(unusable_changes(batch), f"{path}_quarantine", f"batch={number}")
+        append_new(unusable_changes(batch), folder, "work_states_quarantine", "change_id")
         states = _as_states(batch)
         weeks = table.partitions_of(states)
         table.merge(number, weeks, lambda stored: latest_changes(stored.unionByName(states)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import PROJECT
 from weekbeat.operators.requests import resolve_requests
-from weekbeat.sources.datasets import write_dataset
+from weekbeat.sources.datasets import append_new
 from weekbeat.sources.incremental import IncrementalSummary
 from weekbeat.sources.tables import FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -41,13 +41,14 @@ def stream_report_triggers(
 
     Invalid events go to ``report_runs_quarantine``.
     """
-    path = f"{output_folder(spark, output_dir)}/report_runs"
+    folder = output_folder(spark, output_dir)
+    path = f"{folder}/report_runs"
     requests = resolve_requests(stream_table(spark, data_dir, "report_requests", files_per_batch))
     runs = IncrementalSummary(requests, path, MONTH, _valid_events, _runs)
 
     def register(batch: DataFrame, number: int) -> None:
         invalid = batch.where(F.isnotnull("reason")).distinct()
-        write_dataset(invalid, f"{path}_quarantine", f"batch={number}")
+        append_new(invalid, folder, "report_runs_quarantine", "event_id")
         runs.add(batch, number)
 
     catch_up(requests, path, register)

@@ -23,7 +23,11 @@ from weekbeat.plans.estimates.approx_busiest_workflows import (
     find_busy_workflows,
 )
 from weekbeat.plans.estimates.approx_headline_counts import approx_headline_counts, estimate_counts
-from weekbeat.plans.estimates.approx_metric_percentiles import approx_metric_percentiles
+from weekbeat.plans.estimates.approx_metric_percentiles import (
+    PROFILED,
+    approx_metric_percentiles,
+    estimate_percentiles,
+)
 from weekbeat.plans.estimates.approx_trailing_agents import (
     approx_trailing_agents,
     estimate_trailing,
@@ -109,6 +113,15 @@ def test_percentile_estimates_hold_a_rank_near_their_quantile(spark, data_dir):
             assert any(abs(rank - quantile * count) <= 0.01 * count + 1 for rank in ranks)
 
 
+def test_percentile_estimates_of_a_huge_project_are_close(spark):
+    rows = spark.range(0, 1_000_000, numPartitions=16).selectExpr(
+        "1L AS project_group_id", *(f"double(id * 7919 % 1000000) AS {name}" for name in PROFILED)
+    )
+
+    for row in estimate_percentiles(rows).collect():
+        assert row[2:] == pytest.approx((1_000_000, 100_000, 500_000, 950_000), abs=10_000)
+
+
 def test_trailing_agents_come_from_the_stored_sketches(spark, data_dir, output_dir):
     exact = sql_rows(
         data_dir,
@@ -177,6 +190,8 @@ def test_small_and_large_workflows_are_clipped_alike(facts_of, small_rows):
         "exactly three deviations": [5.1] * 9 + [5.3],
         "one outlier hides the next": [1.0] * 20 + [10.0**power for power in range(1, 6)],
         "outliers on both sides": [100.0, 101.0] * 20 + [1.0, 230.0],
+        "all in one band": [5 + dice.lognormvariate(0, 1) / 1e5 for _ in range(300)],
+        "all in one part of it": [1 + dice.lognormvariate(0, 1) / 1e8 for _ in range(300)],
         "long tail": [dice.lognormvariate(0, 0.7) for _ in range(3000)],
     }
     rows = [

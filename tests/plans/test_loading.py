@@ -30,9 +30,9 @@ def test_rejected_lines_are_quarantined_with_their_text_and_a_reason(spark, tabl
 
     productivity_file_load(spark, tables.path, output_dir=output_dir)
 
-    quarantine = spark.read.parquet(f"{output_dir}/quarantined_lines")
+    quarantine = spark.read.parquet(f"{output_dir}/loaded_lines/verdict=quarantined")
     assert_rows(quarantine.select("line_text", "reason"), reasons.items())
-    loaded = spark.read.parquet(f"{output_dir}/loaded_deliveries")
+    loaded = spark.read.parquet(f"{output_dir}/loaded_lines/verdict=accepted")
     assert_rows(loaded.select("project_group_name", "avg_score"), [('Alpha, "new"', None)])
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.stops import run_with_stops
+from tests.support.stops import Stopped, run_with_stops, stop_after_write
 from tests.support.tables import LAST_WEEK, THIS_WEEK, change, data_files, fact
 from weekbeat.columns import AGENT, DAY, SCORE, SUBMISSIONS, WORKFLOW
 from weekbeat.plans.upkeep.productivity_deduplicate import latest_versions
@@ -94,6 +94,17 @@ def test_stopped_refreshes_lose_nothing_and_count_nothing_twice(spark, awkward_d
     assert_matches_sql(result, "weekly_summary_refresh", awkward_dir)
 
 
+def test_a_stopped_refresh_keeps_its_cutoff_when_the_rerun_has_others(spark, tables, output_dir):
+    tables.add(FACTS, [fact(), fact(day=LAST_WEEK, loaded_at=datetime(2025, 2, 18))])
+    with pytest.raises(Stopped), stop_after_write(1):
+        weekly_summary_refresh(spark, tables.path, cutoffs=[], output_dir=output_dir)
+
+    earlier = [datetime(2025, 2, 20)]
+    summary = weekly_summary_refresh(spark, tables.path, cutoffs=earlier, output_dir=output_dir)
+
+    assert_rows(summary.select("num_rows", "last_refresh"), [(1, 1), (1, 1)])
+
+
 def test_a_late_row_refreshes_its_own_week_only(spark, tables, output_dir):
     tables.add(FACTS, [fact(), fact(day=LAST_WEEK)])
     weekly_summary_refresh(spark, tables.path, cutoffs=[], output_dir=output_dir)

@@ -57,3 +57,8 @@ PARSERS = {
     "date": parse_iso_date,
     "string": parse_string,
 }
+
+
+def narrowest_type(text: Column) -> Column:
+    """The name of the first type that a field can be read as; null for an empty field."""
+    return F.coalesce(*(F.when(parse(text).isNotNull(), kind) for kind, parse in PARSERS.items()))

@@ -1,9 +1,20 @@
-"""Preparing values for distinct-count sketches."""
+"""Expressions for building and merging sketches."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TASKS_PER_MERGE = 1024
+
 
 def sketch_key(column: str) -> Column:
     """A value's hash, or null for null. Sketches would skip an empty string, but not its hash."""
     return F.when(F.isnotnull(column), F.xxhash64(column))
+
+
+def merge_group() -> Column:
+    """An extra grouping key that neighbouring tasks share.
+
+    Every task of a scan emits a sketch for each large group. Merging them by this key first keeps
+    a million tasks from sending all their sketches to a single one.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)

@@ -28,10 +28,14 @@ def join_lookup(
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the memory that flat rows take, a word for each value plus the length of texts."""
-    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(_WORD_BYTES * (len(rows.columns) + 1)), *texts])
-    return F.expr(f"nvl(sum({row_bytes}), 0)")
+    """Aggregate: the memory that rows of numbers, dates, texts and arrays of numbers take."""
+    sizes = [str(_WORD_BYTES * (len(rows.columns) + 1))]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            sizes.append(f"nvl(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"{_WORD_BYTES} * nvl(array_size({name}), 0)")
+    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

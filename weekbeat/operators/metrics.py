@@ -84,33 +84,52 @@ def measure_totals() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURE_TOTALS.items()]
 
 
+def member_totals() -> list[Column]:
+    """What a row that stands for one workflow or one agent adds to the two distinct counts."""
+    return [
+        F.expr(f"bigint({WORKFLOW} IS NOT NULL) AS workflows"),
+        F.expr(f"bigint({AGENT} IS NOT NULL) AS agents"),
+    ]
+
+
+def sum_totals(names: Sequence[str] = TOTALS) -> list[Column]:
+    """Aggregates that add totals up under their own names."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def sum_both_weeks(names: Sequence[str] = TOTALS) -> list[Column]:
+    """Aggregates: each total where ``is_current``, and as ``<name>_prev`` where not."""
+    return [
+        F.expr(f"sum({name}) FILTER (WHERE {in_week}) AS {name}{suffix}")
+        for name in names
+        for in_week, suffix in (("is_current", ""), ("NOT is_current", "_prev"))
+    ]
+
+
 def metric_partials(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In one scan, reduce each group to a row per workflow, with totals, and a row per agent.
+    """In one scan, reduce each group to a row per workflow, with measures, and a row per agent.
 
     The shuffle is keyed by workflow or agent too, which spreads a dominant project over all tasks.
     """
     members = facts.groupingSets([[*keys, WORKFLOW], [*keys, AGENT]], *keys, WORKFLOW, AGENT)
     return members.agg(
+        *member_totals(),
         *(
             F.expr(f"if(grouping({AGENT}) = 1, {aggregate}, NULL) AS {name}")
             for name, aggregate in MEASURE_TOTALS.items()
-        )
+        ),
     )
 
 
 def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine partials of separate inputs into those of their union."""
     members = partials.groupBy(*keys, WORKFLOW, AGENT)
-    return members.agg(*(F.expr(f"sum({name}) AS {name}") for name in MEASURE_TOTALS))
+    return members.agg(*member_totals(), *sum_totals(list(MEASURE_TOTALS)))
 
 
 def finish_metrics(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The eight metrics of each group from its merged partials."""
-    totals = partials.groupBy(*keys).agg(
-        F.count(WORKFLOW).alias("workflows"),
-        F.count(AGENT).alias("agents"),
-        *(F.expr(f"sum({name}) AS {name}") for name in MEASURE_TOTALS),
-    )
+    totals = partials.groupBy(*keys).agg(*sum_totals())
     return totals.select(*keys, *(metric.value().alias(metric.name) for metric in METRICS))
 
 

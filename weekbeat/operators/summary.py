@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import DAY, NAME, PROJECT, WEEK
 from weekbeat.functions.numbers import movement, round_hundredths
-from weekbeat.operators.metrics import METRIC_NAMES, compute_metrics
-from weekbeat.operators.weeks import delivered_in, with_previous_week
+from weekbeat.operators.metrics import METRIC_NAMES, METRICS, metric_partials, sum_both_weeks
+from weekbeat.operators.weeks import delivered_in
 from weekbeat.periods import ONE_WEEK
 
-_VALUES = tuple(column for name in METRIC_NAMES for column in (name, f"{name}_prev"))
 _MOVEMENTS = tuple(f"{name}_movt" for name in METRIC_NAMES)
 
 
@@ -24,15 +23,24 @@ def summarize_reports(facts: DataFrame, first_report: date, last_report: date) -
     """
     days_into_week = F.pmod(F.datediff(DAY, F.lit(first_report)), 7)
     rows = facts.where(delivered_in(first_report - 2 * ONE_WEEK, last_report))
-    weekly = compute_metrics(
+    partials = metric_partials(
         rows.withColumn(WEEK, F.date_sub(DAY, days_into_week)), [PROJECT, NAME, WEEK]
     )
-    # Keying an unidentified group by its own week keeps it from meeting the week before.
-    keyed = weekly.withColumn("alone_in", F.when(F.isnull(PROJECT) | F.isnull(NAME), F.col(WEEK)))
+    # A week is the current one of the report that follows it, and the previous one of the next.
+    reports = F.expr(f"stack(2, {WEEK} + 7, true, {WEEK} + 14, false) AS (as_of, is_current)")
+    values = (
+        metric.value("{0}" + suffix).alias(metric.name + suffix)
+        for metric in METRICS
+        for suffix in ("", "_prev")
+    )
     return (
-        with_previous_week(keyed, [PROJECT, NAME, "alone_in"], METRIC_NAMES)
-        .select(F.date_add(WEEK, 7).alias("as_of"), PROJECT, NAME, *_VALUES)
+        partials.select("*", reports)
         .where(F.col("as_of").between(first_report, last_report))
+        .where(f"is_current OR ({PROJECT} IS NOT NULL AND {NAME} IS NOT NULL)")
+        .groupBy("as_of", PROJECT, NAME)
+        .agg(F.bool_or("is_current").alias("is_listed"), *sum_both_weeks())
+        .where("is_listed")
+        .select("as_of", PROJECT, NAME, *values)
     )
 
 

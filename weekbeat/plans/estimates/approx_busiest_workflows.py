@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import WEEK, WORKFLOW
+from weekbeat.columns import DAY, WEEK, WORKFLOW
+from weekbeat.functions.sketches import merge_group
 from weekbeat.operators.weeks import with_week
 from weekbeat.sources.tables import read_facts
 
@@ -15,11 +16,16 @@ TRACKED_WORKFLOWS = 10_000
 
 def find_busy_workflows(facts: DataFrame) -> DataFrame:
     """Every busy workflow of each week, and possibly some that fall just short."""
-    frequent = F.expr(f"approx_top_k({WORKFLOW}, {2 * BUSY_ONE_IN}, {TRACKED_WORKFLOWS})")
+    sketch = F.expr(f"approx_top_k_accumulate({WORKFLOW}, {TRACKED_WORKFLOWS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_WORKFLOWS})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {2 * BUSY_ONE_IN})")
     return (
-        with_week(facts, WORKFLOW)
+        with_week(facts.select(WORKFLOW, DAY), WORKFLOW)
+        .withColumn("merge_group", merge_group())
+        .groupBy(WEEK, "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy(WEEK)
-        .agg(frequent.alias("frequent"), F.count("*").alias("week_rows"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("week_rows"))
         .select(WEEK, F.inline("frequent").alias(WORKFLOW, "estimated_rows"), "week_rows")
         .where(F.col("estimated_rows") * BUSY_ONE_IN >= F.col("week_rows"))
     )

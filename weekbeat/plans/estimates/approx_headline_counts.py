@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.functions.sketches import sketch_key
+from weekbeat.functions.sketches import merge_group, sketch_key
 from weekbeat.operators.sightings import COUNTED
 from weekbeat.sources.tables import read_facts
 
 # 2**15 entries: exact up to that many values, and a standard error of 0.55% beyond.
 SKETCH_BITS = 15
-MERGE_GROUPS = 256
 
 
 def estimate_counts(facts: DataFrame) -> DataFrame:
     """Estimated distinct projects, workflows and agents.
 
     A theta sketch keeps the smallest hashes, so its estimate does not depend on the order of rows.
-    The tasks' sketches are merged in groups first, which bounds the input of the last task.
     """
-    group = F.pmod(F.spark_partition_id(), MERGE_GROUPS)
     sketches = (
         facts.select(*COUNTED.values())
-        .withColumn("merge_group", group)
+        .withColumn("merge_group", merge_group())
         .groupBy("merge_group")
         .agg(
             *(

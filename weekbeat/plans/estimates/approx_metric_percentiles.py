@@ -1,35 +1,42 @@
-"""The spread of the measures that the report reduces to a mean."""
+"""The spread of the measures that the report reduces to a mean, from KLL quantile sketches."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import MINUTES, PROJECT, REWORK, SCORE
+from weekbeat.functions.sketches import merge_group
 from weekbeat.sources.tables import read_facts
 
+PROFILED = (MINUTES, SCORE, REWORK)
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p95": 0.95}
-# The rank of an estimate is off by at most one part in this many.
-ACCURACY = 1000
+# A sketch is exact up to this many values. Beyond, ranks have a standard error of about 0.1%.
+SKETCH_SIZE = 1000
 
 
 def estimate_percentiles(facts: DataFrame) -> DataFrame:
     """Per project and measure, the exact number of values and three values near the quantiles."""
-    measures = F.array(*map(_distribution, (MINUTES, SCORE, REWORK)))
+    quantiles = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
+        for name, rank in QUANTILES.items()
+    }
     return (
-        facts.groupBy(PROJECT)
-        .agg(measures.alias("measures"))
+        facts.select(PROJECT, *PROFILED)
+        .withColumn("merge_group", merge_group())
+        .groupBy(PROJECT, "merge_group")
+        .agg(*(F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in PROFILED))
+        .groupBy(PROJECT)
+        .agg(F.array(*map(_merged, PROFILED)).alias("measures"))
         .select(PROJECT, F.inline("measures"))
+        .withColumn("num_values", F.kll_sketch_get_n_double("sketch"))
         .where("num_values > 0")
-        .withColumns({name: F.get("quantiles", place) for place, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .withColumns(quantiles)
+        .drop("sketch")
     )
 
 
-def _distribution(measure: str) -> Column:
-    return F.struct(
-        F.lit(measure).alias("measure"),
-        F.count(measure).alias("num_values"),
-        F.percentile_approx(measure, list(QUANTILES.values()), ACCURACY).alias("quantiles"),
-    )
+def _merged(measure: str) -> Column:
+    sketch = F.kll_merge_agg_double(measure, SKETCH_SIZE)
+    return F.struct(F.lit(measure).alias("measure"), sketch.alias("sketch"))
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

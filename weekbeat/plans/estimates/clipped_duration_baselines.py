@@ -1,27 +1,38 @@
 """Each workflow's normal minutes per submission, by sigma clipping.
 
 Durations more than three deviations from the mean are removed until none is left to remove. A
-workflow counted to be small is clipped to the end within one row. Larger ones stay spread over the
-cluster and take one aggregation per pass; what remains is always a range of durations, so two
-bounds per workflow are all that a pass hands to the next.
+workflow counted to be small is clipped to the end within one row.
+
+A large workflow would need dozens of passes over its rows. It is summed into narrow bands of
+durations instead, and whole bands are clipped. That is exact unless a cut runs through a band, so
+the bands around the cuts are split more finely until none does, which takes about three passes.
 """
 
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import MINUTES, WORKFLOW
 from weekbeat.operators.joins import broadcast_if_small, join_lookup, size_in_bytes
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import materialize, materialize_measured
+from weekbeat.workspace import materialize_measured
 
 # The margin keeps a value at exactly three deviations from being lost to rounding.
 MAX_DEVIATIONS = 3 + 1e-10
 SMALL_WORKFLOW_ROWS = 250_000
 
+# Each doubling of the duration has this many bands, and a split band as many parts. The parts of
+# a band on the last level are single values.
+BAND_PARTS = 1024
+BAND_LEVELS = 4
+# Splitting a band moves the later cuts a little, so bands within this many widths are split too.
+NEARBY_BANDS = 4
+
+_BASELINE = "kept bigint, mean double, deviation double"
+
 
 def clip_durations(facts: DataFrame, small_rows: int = SMALL_WORKFLOW_ROWS) -> DataFrame:
     """Per workflow, the rows kept and removed, and the mean and deviation of those kept."""
@@ -34,7 +45,7 @@ def clip_durations(facts: DataFrame, small_rows: int = SMALL_WORKFLOW_ROWS) -> D
 
     parts = [_clip_small(join_lookup(rows, large, [WORKFLOW], "left_anti"))]
     if found.workflows:
-        parts += _clip_large(materialize(join_lookup(rows, large, [WORKFLOW])))
+        parts += _clip_large(rows, large)
     return reduce(DataFrame.unionByName, parts).selectExpr(
         WORKFLOW,
         "kept AS kept_rows",
@@ -44,7 +55,18 @@ def clip_durations(facts: DataFrame, small_rows: int = SMALL_WORKFLOW_ROWS) -> D
     )
 
 
-def _clip(kept: np.ndarray) -> tuple[int, float, float]:
+def _clip_small(rows: DataFrame) -> DataFrame:
+    @F.pandas_udf(_BASELINE)
+    def clip_each(workflows: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_clip_values, workflows))
+
+    workflows = rows.groupBy(WORKFLOW).agg(
+        F.count("*").alias("rows"), clip_each(F.collect_list(MINUTES)).alias("clipped")
+    )
+    return workflows.select(WORKFLOW, "rows", "clipped.*")
+
+
+def _clip_values(kept: np.ndarray) -> tuple[int, float, float]:
     while True:
         # Offsets from one of the values make equal values give a deviation of exactly 0.
         offsets = kept - kept[0]
@@ -55,46 +77,76 @@ def _clip(kept: np.ndarray) -> tuple[int, float, float]:
         kept = kept[~extreme]
 
 
-def _clip_small(rows: DataFrame) -> DataFrame:
-    @F.pandas_udf("kept bigint, mean double, deviation double")
-    def clip_each(durations: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_clip, durations), columns=["kept", "mean", "deviation"])
-
-    workflows = rows.groupBy(WORKFLOW).agg(
-        F.count("*").alias("rows"), clip_each(F.collect_list(MINUTES)).alias("clipped")
-    )
-    return workflows.select(WORKFLOW, "rows", "clipped.*")
+def _clip_large(rows: DataFrame, workflows: DataFrame) -> list[DataFrame]:
+    """The workflows whose result becomes exact in each pass."""
 
+    @F.pandas_udf(f"{_BASELINE}, to_split array<bigint>")
+    def clip_each(histograms: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(_clip_bands(pd.DataFrame(list(bands))) for bands in histograms)
 
-def _clip_large(rows: DataFrame) -> list[DataFrame]:
-    """The workflows that settle in each pass."""
-    settled, kept = [], rows
+    settled = []
+    pending = workflows.select(WORKFLOW, F.array().cast("array<bigint>").alias("split"))
     while True:
-        states = _one_pass(kept)
-        states, found = materialize_measured(
-            states, open=F.count_if("goes_on"), bytes=size_in_bytes(states)
+        histograms = _histograms(join_lookup(rows, pending, [WORKFLOW])).join(pending, WORKFLOW)
+        clipped = histograms.withColumn("clipped", clip_each("bands"))
+        clipped = clipped.select(WORKFLOW, "rows", "split", "clipped.*")
+        is_exact = F.size("to_split") == 0
+        clipped, found = materialize_measured(
+            clipped, inexact=F.count_if(~is_exact), bytes=size_in_bytes(clipped)
         )
-        settled.append(states.where("NOT goes_on").drop("low", "high", "goes_on"))
-        if not found.open:
+        settled.append(clipped.where(is_exact).drop("split", "to_split"))
+        if not found.inexact:
             return settled
-        bounds = states.where("goes_on").select(WORKFLOW, "low", "high")
-        kept = join_lookup(rows, broadcast_if_small(bounds, found.bytes), [WORKFLOW])
-        kept = kept.where(f"{MINUTES} BETWEEN low AND high")
-
-
-def _one_pass(kept: DataFrame) -> DataFrame:
-    """The statistics of the kept durations, and the bounds of those that stay for the next pass."""
-    least, most, mean = F.min(MINUTES), F.max(MINUTES), F.avg(MINUTES)
-    deviation = F.when(least < most, F.stddev_pop(MINUTES)).otherwise(0.0)
-    low, high = mean - MAX_DEVIATIONS * deviation, mean + MAX_DEVIATIONS * deviation
-    return kept.groupBy(WORKFLOW, "rows").agg(
-        F.count("*").alias("kept"),
-        mean.alias("mean"),
-        deviation.alias("deviation"),
-        F.greatest(least, low).alias("low"),
-        F.least(most, high).alias("high"),
-        ((least < most) & ((least < low) | (most > high))).alias("goes_on"),
+        pending = clipped.where(~is_exact).selectExpr(WORKFLOW, "split || to_split AS split")
+        pending = broadcast_if_small(pending, found.bytes)
+
+
+def _histograms(rows: DataFrame) -> DataFrame:
+    """Each workflow's ``bands``. The range of a double bounds their number, whatever the rows."""
+    least, most = F.min(MINUTES), F.max(MINUTES)
+    bands = (
+        rows.withColumn("band", _finest_band())
+        .groupBy(WORKFLOW, "band", F.when(F.isnull("band"), F.col(MINUTES)))
+        .agg(
+            F.count("*").alias("rows"),
+            least.alias("least"),
+            most.alias("most"),
+            F.when(least < most, F.avg(MINUTES)).otherwise(least).alias("centre"),
+            F.when(least < most, F.var_pop(MINUTES)).otherwise(0.0).alias("variance"),
+        )
     )
+    # Single values are never split, and a null among the numbers would turn them into floats.
+    band = F.expr("struct(nvl(band, 0) AS number, rows, least, most, centre, variance)")
+    by_workflow = bands.groupBy(WORKFLOW)
+    return by_workflow.agg(F.sum("rows").alias("rows"), F.collect_list(band).alias("bands"))
+
+
+def _finest_band() -> Column:
+    """The number of a duration's widest band that is not ``split``; null if all of them are."""
+    numbers = (
+        F.floor(F.log2(MINUTES) * BAND_PARTS ** (level + 1)) * BAND_LEVELS + level
+        for level in range(BAND_LEVELS)
+    )
+    return F.coalesce(*(F.when(~F.array_contains("split", number), number) for number in numbers))
+
+
+def _clip_bands(kept: pd.DataFrame) -> tuple[int, float, float, list[int]]:
+    """Like ``_clip_values``, and the bands to split if some cut ran through a band."""
+    is_exact, nearby = True, set()
+    while True:
+        origin = kept.centre.iloc[0]
+        mean = origin + np.average(kept.centre - origin, weights=kept.rows)
+        deviation = np.average(kept.variance + (kept.centre - mean) ** 2, weights=kept.rows) ** 0.5
+        reach = MAX_DEVIATIONS * deviation
+        wide = kept[kept.least < kept.most]
+        for cut in (mean - reach, mean + reach):
+            widths_away = np.maximum(wide.least - cut, cut - wide.most) / (wide.most - wide.least)
+            is_exact &= not (widths_away <= 0).any()
+            nearby.update(wide.number[widths_away <= NEARBY_BANDS])
+        extreme = (kept.centre - mean).abs() > reach
+        if not extreme.any():
+            return kept.rows.sum(), mean, deviation, [] if is_exact else sorted(nearby)
+        kept = kept[~extreme]
 
 
 def clipped_duration_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

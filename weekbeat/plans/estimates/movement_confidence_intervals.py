@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, NAME, PROJECT, WORK_KEY, WORKFLOW
 from weekbeat.functions.numbers import movement
-from weekbeat.operators.metrics import MEASURE_TOTALS, METRICS, TOTALS, evaluate
+from weekbeat.operators.metrics import (
+    MEASURE_TOTALS,
+    METRICS,
+    TOTALS,
+    evaluate,
+    member_totals,
+    sum_both_weeks,
+    sum_totals,
+)
 from weekbeat.operators.weeks import report_rows
 from weekbeat.periods import REPORT_DATE
 from weekbeat.sources.tables import read_facts
@@ -53,10 +61,7 @@ def bootstrap_movements(
     projects = (
         _bucket_totals(facts, report_date, seed)
         .groupBy(*_GROUP)
-        .agg(
-            F.flatten(F.sort_array(F.collect_list(bucket))).alias("buckets"),
-            *(F.expr(f"sum({name}) AS {name}") for name in _SUMS),
-        )
+        .agg(F.flatten(F.sort_array(F.collect_list(bucket))).alias("buckets"), *sum_totals(_SUMS))
         .where("rows > 0 AND rows_prev > 0")
         .withColumn("intervals", intervals_of("buckets"))
     )
@@ -77,8 +82,7 @@ def _bucket_totals(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
         .withColumn("piece_bucket", bucket(*WORK_KEY))
         .groupingSets([[*week, kind] for kind in kinds], *week, *kinds)
         .agg(
-            F.expr(f"int({WORKFLOW} IS NOT NULL) AS workflows"),
-            F.expr(f"int({AGENT} IS NOT NULL) AS agents"),
+            *member_totals(),
             *(
                 F.expr(f"if(piece_bucket IS NULL, NULL, {aggregate}) AS {name}")
                 for name, aggregate in {"rows": "count(*)", **MEASURE_TOTALS}.items()
@@ -86,13 +90,7 @@ def _bucket_totals(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
         )
         .withColumn("bucket", F.coalesce("piece_bucket", bucket(WORKFLOW, AGENT)))
     )
-    return units.groupBy(*_GROUP, "bucket").agg(
-        *(
-            F.expr(f"sum({name}) FILTER (WHERE {in_week}) AS {name}{suffix}")
-            for name in _WEEKLY_SUMS
-            for in_week, suffix in (("is_current", ""), ("NOT is_current", "_prev"))
-        )
-    )
+    return units.groupBy(*_GROUP, "bucket").agg(*sum_both_weeks(_WEEKLY_SUMS))
 
 
 def _resample(buckets: np.ndarray, weights: np.ndarray, confidence: float) -> tuple:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekbeat.functions.csv_records import PARSERS
+from weekbeat.functions.csv_records import narrowest_type
 from weekbeat.operators.lines import split_lines
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import read_table
 from weekbeat.workspace import output_folder
 
+# The types narrower than a string, in order, each with the kinds of value that it can hold.
+_HOLDS = {"bigint": ["bigint"], "double": ["bigint", "double"], "date": ["date"]}
+
 
 def detect_schemas(lines: DataFrame) -> DataFrame:
     """Per batch and field, the narrowest type that fits all values, and whether any is missing."""
@@ -16,17 +19,22 @@ def detect_schemas(lines: DataFrame) -> DataFrame:
     cells = split_lines(lines.where(F.col("line_text") != "")).select(
         "batch_id", F.posexplode("fields").alias("place", "text")
     )
-    fields = cells.groupBy("batch_id", "place").agg(
-        F.count("*").alias("lines"),
-        *(F.count(parse(text)).alias(f"fit_{kind}") for kind, parse in PARSERS.items()),
+    fields = (
+        cells.withColumn("kind", narrowest_type(text))
+        .groupBy("batch_id", "place")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("kind").alias("values"),
+            *(F.count_if(F.col("kind").isin(*held)).alias(kind) for kind, held in _HOLDS.items()),
+        )
     )
-    values = F.col("fit_string")
-    narrowest = F.coalesce(*(F.when(F.col(f"fit_{kind}") == values, kind) for kind in PARSERS))
+    values = F.col("values")
+    fitting = (F.when((values > 0) & (F.col(kind) == values), kind) for kind in _HOLDS)
     batch_lines = F.max("lines").over(Window.partitionBy("batch_id"))
     return fields.select(
         "batch_id",
         (F.col("place") + 1).alias("field_no"),
-        F.when(values > 0, narrowest).otherwise("string").alias("detected_type"),
+        F.coalesce(*fitting, F.lit("string")).alias("detected_type"),
         (values < batch_lines).alias("is_nullable"),
         values.alias("value_count"),
     )

@@ -1,8 +1,9 @@
 """Loading raw delivery lines into a typed table.
 
-Lines that fit go to ``loaded_deliveries`` and the rest to ``quarantined_lines``. Both keep batch
-and line number, and a run adds only lines that neither holds yet. So a batch may be offered again,
-and a run that stopped between its two writes is completed by the next.
+Lines that fit are appended to the table ``loaded_lines/verdict=accepted``, and the rest, with
+their text and a reason, to ``loaded_lines/verdict=quarantined``. One write fills both. They keep
+batch and line number, and a run adds only lines that neither holds yet, so a batch may be offered
+again and a stopped run is completed by the next.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,18 @@ from weekbeat.operators.lines import split_lines
 from weekbeat.sources.datasets import read_dataset
 from weekbeat.sources.schemas import DELIVERY_TYPES, ddl
 from weekbeat.sources.tables import read_table
-from weekbeat.workspace import materialize, output_folder
+from weekbeat.workspace import output_folder
 
-ACCEPTED = "loaded_deliveries"
-QUARANTINE = "quarantined_lines"
+TABLE = "loaded_lines"
 
 _LINE_KEY = {"batch_id": "bigint", "line_no": "bigint"}
-ACCEPTED_TYPES = {**_LINE_KEY, **DELIVERY_TYPES}
-QUARANTINE_TYPES = {**_LINE_KEY, "line_text": "string", "reason": "string"}
+_STORED_TYPES = {
+    **_LINE_KEY,
+    **DELIVERY_TYPES,
+    "line_text": "string",
+    "reason": "string",
+    "verdict": "string",
+}
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
@@ -37,32 +42,29 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     )
     for name, text in texts.items():
         reason = reason.when(F.isnull(name) & (text != ""), f"bad_{name}")
+    fits = F.isnull("reason")
     return typed.withColumn("reason", reason).select(
-        *ACCEPTED_TYPES,
-        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        *_LINE_KEY,
+        *(F.when(fits, F.col(name)).alias(name) for name in DELIVERY_TYPES),
+        F.when(~fits, F.col("line_text")).alias("line_text"),
         "reason",
+        F.when(fits, "accepted").otherwise("quarantined").alias("verdict"),
     )
 
 
 def load_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     """Load the lines that are new, and return the verdict on every line loaded so far."""
     spark = lines.sparkSession
-    new_lines = lines.join(_verdicts(spark, folder), list(_LINE_KEY), "left_anti")
-    parsed = materialize(parse_deliveries(new_lines))
-    if not parsed.isEmpty():
-        accepted = parsed.where(F.isnull("reason")).select(*ACCEPTED_TYPES)
-        accepted.write.parquet(f"{folder}/{ACCEPTED}", mode="append")
-        rejected = parsed.where(F.isnotnull("reason")).select(*QUARANTINE_TYPES)
-        rejected.write.parquet(f"{folder}/{QUARANTINE}", mode="append")
-    return _verdicts(spark, folder)
+    if not lines.isEmpty():
+        new_lines = lines.join(_loaded(spark, folder), list(_LINE_KEY), "left_anti")
+        writer = parse_deliveries(new_lines).write.partitionBy("verdict")
+        writer.parquet(f"{folder}/{TABLE}", mode="append")
+    return _loaded(spark, folder)
 
 
-def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = read_dataset(spark, folder, ACCEPTED, ddl(ACCEPTED_TYPES))
-    rejected = read_dataset(spark, folder, QUARANTINE, ddl(QUARANTINE_TYPES))
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(
-        *_LINE_KEY, F.isnull("reason").alias("accepted"), *DELIVERY_TYPES
-    )
+def _loaded(spark: SparkSession, folder: str) -> DataFrame:
+    stored = read_dataset(spark, folder, TABLE, ddl(_STORED_TYPES))
+    return stored.selectExpr(*_LINE_KEY, "verdict = 'accepted' AS accepted", *DELIVERY_TYPES)
 
 
 def productivity_file_load(

@@ -1,7 +1,7 @@
 """Carrying out a whole queue of table loads at once.
 
 The loads depend on each other in order, but need not run one by one. A batch without rows changes
-nothing, so a target is empty until its first effective batch and never again. That settles every
+nothing, so a target is empty until its first sound batch and never again. That settles every
 only-if-empty load. A target's size is then a running sum that restarts at each truncation, and only
 the batches since the last truncation have to be written at all.
 """
@@ -20,49 +20,54 @@ from weekbeat.workspace import materialize, output_folder
 TARGET = ("target_dataset", "target_table")
 QUEUE_ORDER = ("submitted_at", "batch_id")
 ERRORS = ("no_disposition", "bad_disposition", "refused")
-_LOG = ("batch_id", "table_id", "outcome", "rows_written", "target_rows")
 
 
-def replay_queue(batches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each batch's outcome, its target's size after it, and whether its rows last to the end."""
-    truncates = (F.col("outcome") == "loaded") & (F.col("write_disposition") == TRUNCATE)
-    decided = _with_outcomes(batches, lines).withColumn("truncations", truncates.cast("int"))
-    queue = running_sums(decided, TARGET, QUEUE_ORDER, ["rows_written", "truncations"])
-
-    era = [*TARGET, "truncations_so_far"]
-    discarded = queue.groupBy(*era).agg(
-        F.expr("min(rows_written_so_far - rows_written)").alias("rows_discarded")
-    )
-    return join_lookup(queue, discarded, era).select(
-        "batch_id",
-        *TARGET,
-        F.concat_ws(".", *TARGET).alias("table_id"),
-        "outcome",
-        "rows_written",
-        F.expr("rows_written_so_far - rows_discarded").alias("target_rows"),
-        F.expr("outcome = 'loaded' AND truncations_so_far = truncations_overall").alias("lasts"),
-    )
-
-
-def _with_outcomes(batches: DataFrame, lines: DataFrame) -> DataFrame:
+def decide_queue(batches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each batch's ``outcome`` and ``rows_written``, and its ``era`` between two truncations."""
     disposition = F.col("write_disposition")
     defect = (
         F.when(disposition.isNull() | (disposition == ""), "no_disposition")
         .when(F.isnull("num_lines"), "empty")
         .when(~disposition.isin(*DISPOSITIONS), "bad_disposition")
     )
-    sizes = count_lines(line_blocks(lines)).select("batch_id", "num_lines")
-    checked = materialize(batches.join(sizes, "batch_id", "left").withColumn("defect", defect))
-    openers = (
-        checked.where(F.isnull("defect"))
-        .groupBy(*TARGET)
-        .agg(F.min_by("batch_id", F.struct(*QUEUE_ORDER)).alias("opener"))
-    )
-    refused = (disposition == ONLY_IF_EMPTY) & (F.col("batch_id") != F.col("opener"))
+    is_sound, is_guarded = F.isnull("defect"), disposition == ONLY_IF_EMPTY
+    counters = {
+        "sound_batches": is_sound.cast("int"),
+        "truncations": (is_sound & (disposition == TRUNCATE)).cast("int"),
+        "unguarded_rows": F.when(is_sound & ~is_guarded, F.col("num_lines")).otherwise(0),
+    }
+    sized = batches.join(count_lines(line_blocks(lines)), "batch_id", "left")
+    checked = sized.withColumn("defect", defect).withColumns(counters)
+
+    is_refused = is_guarded & (F.col("sound_batches_so_far") > 1)
+    outcome = F.coalesce("defect", F.when(is_refused, "refused").otherwise("loaded"))
     return (
-        join_lookup(checked, openers, TARGET, "left")
-        .withColumn("outcome", F.coalesce("defect", F.when(refused, "refused").otherwise("loaded")))
+        running_sums(checked, TARGET, QUEUE_ORDER, list(counters))
+        .withColumn("outcome", outcome)
         .withColumn("rows_written", F.expr("if(outcome = 'loaded', num_lines, 0)"))
+        .withColumnsRenamed({"truncations_so_far": "era", "truncations_overall": "last_era"})
+    )
+
+
+def final_rows(queue: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that each target holds once the whole queue is through."""
+    lasting = queue.where("outcome = 'loaded' AND era = last_era").select("batch_id", *TARGET)
+    return join_lookup(lines, lasting, ["batch_id"]).distinct()
+
+
+def load_log(queue: DataFrame) -> DataFrame:
+    """Each batch's outcome, and the size of its target just after it."""
+    # An era drops the rows before it. The first may instead open with an only-if-empty load.
+    opening = "sum(rows_written - unguarded_rows) - min(unguarded_rows_so_far - unguarded_rows)"
+    eras = queue.groupBy(*TARGET, "era").agg(F.expr(opening).alias("opening_balance"))
+    size = F.col("opening_balance") + F.col("unguarded_rows_so_far")
+    return join_lookup(queue, eras, [*TARGET, "era"]).select(
+        "batch_id",
+        F.concat_ws(".", *TARGET).alias("table_id"),
+        "outcome",
+        "rows_written",
+        F.when(F.col("sound_batches_so_far") > 0, size).otherwise(0).alias("target_rows"),
+        F.col("outcome").isin(*ERRORS).alias("is_error"),
     )
 
 
@@ -76,9 +81,6 @@ def warehouse_load_replay(
     """
     folder = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "load_lines")
-    queue = materialize(replay_queue(read_table(spark, data_dir, "load_batches"), lines))
-
-    lasting = queue.where("lasts").select("batch_id", *TARGET)
-    write_dataset(join_lookup(lines, lasting, ["batch_id"]).distinct(), folder, "targets", TARGET)
-    log = queue.select(*_LOG, F.col("outcome").isin(*ERRORS).alias("is_error"))
-    return write_dataset(log, folder, "load_log").select(*_LOG)
+    queue = materialize(decide_queue(read_table(spark, data_dir, "load_batches"), lines))
+    write_dataset(final_rows(queue, lines), folder, "targets", TARGET)
+    return write_dataset(load_log(queue), folder, "load_log").drop("is_error")

@@ -1,5 +1,7 @@
 """The top movers of past reports, rebuilt into a history table with one partition per date."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -22,6 +24,12 @@ HISTORY_TYPES = {"as_of": "date", "metric": "string", "data_max": _MOVER, "data_
 FIRST_REPORT = HISTORY_START + 2 * ONE_WEEK
 
 
+def _rebuild(history: PartitionedTable, facts: DataFrame, dates: Sequence[date]) -> None:
+    # As a merge, a stop cannot lose the records of a finished date that is being redone.
+    records = report_movers(summarize_reports(facts, dates[0], dates[-1]), dates)
+    history.merge(uuid.uuid4().hex, dates, lambda _: records)
+
+
 def top_movers_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -45,7 +53,7 @@ def top_movers_backfill(
     finished = set(map(date.fromisoformat, files.list_names(spark, f"{path}/_finished")))
     pending = [day for day in report_dates if redo or day not in finished]
     for dates in batched(pending, reports_per_pass):
-        history.replace(report_movers(summarize_reports(facts, dates[0], dates[-1]), dates))
+        _rebuild(history, facts, dates)
         for day in set(dates) - finished:
             files.write_note(spark, f"{path}/_finished/{day}")
     return history.read(report_dates)

@@ -1,7 +1,8 @@
 """A stored weekly summary that follows the fact table by arrival time.
 
-Each refresh takes the rows loaded since the one before, updates only the weeks they belong to, and
-then notes how far it came. Rows must not appear with a ``loaded_at`` that a refresh has passed.
+Each refresh takes the rows loaded since the one before and updates only the weeks they belong to.
+It notes its cutoff before and after, so one that was stopped is finished as it was begun. Rows must
+not appear with a ``loaded_at`` that a refresh has passed.
 """
 
 from collections.abc import Sequence
@@ -33,26 +34,36 @@ class WeeklySummary:
         """The summary as stored."""
         return self._summary.table.read()
 
-    def progress(self) -> tuple[int, datetime | None]:
-        """The number of the last finished refresh, and the arrival time that it stopped before."""
-        spark = self._facts.sparkSession
-        finished = files.list_names(spark, self._progress)
-        if not finished:
+    def progress(self, stage: str = "finished") -> tuple[int, datetime | None]:
+        """The number of the last 'begun' or 'finished' refresh, and its cutoff."""
+        spark, folder = self._facts.sparkSession, f"{self._progress}/{stage}"
+        notes = files.list_names(spark, folder)
+        if not notes:
             return 0, None
-        note = files.read_note(spark, f"{self._progress}/{finished[-1]}")
+        note = files.read_note(spark, f"{folder}/{notes[-1]}")
         return note["refresh"], datetime.fromisoformat(note["loaded_before"])
 
     def refresh(self, loaded_before: datetime | None = None) -> None:
         """Take in the new rows loaded before a moment, or all new rows if none is given."""
-        last_refresh, reached = self.progress()
-        new_rows = self._facts.where(~_arrived_before(reached)) if reached else self._facts
-        end = loaded_before or _just_after_last(new_rows)
-        if end is None or (reached and end <= reached):
-            return
-        number = last_refresh + 1
-        self._summary.add(new_rows.where(_arrived_before(end)), number)
-        note = f"{self._progress}/{number:09d}.json"
-        files.write_note(new_rows.sparkSession, note, refresh=number, loaded_before=end.isoformat())
+        self._finish_begun()
+        number, reached = self.progress()
+        cutoff = loaded_before or _just_after_last(self._rows_from(reached))
+        if cutoff and (reached is None or cutoff > reached):
+            self._note("begun", number + 1, cutoff)
+            self._finish_begun()
+
+    def _finish_begun(self) -> None:
+        (finished, reached), (begun, cutoff) = self.progress(), self.progress("begun")
+        if begun > finished:
+            self._summary.add(self._rows_from(reached).where(_arrived_before(cutoff)), begun)
+            self._note("finished", begun, cutoff)
+
+    def _rows_from(self, moment: datetime | None) -> DataFrame:
+        return self._facts.where(~_arrived_before(moment)) if moment else self._facts
+
+    def _note(self, stage: str, number: int, cutoff: datetime) -> None:
+        spark, path = self._facts.sparkSession, f"{self._progress}/{stage}/{number:09d}.json"
+        files.write_note(spark, path, refresh=number, loaded_before=cutoff.isoformat())
 
 
 def _arrived_before(moment: datetime) -> Column:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("weekbeat tests", settings)
+    # Workers that start outside the repository cannot import the package, like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("weekbeat tests", settings)
     yield session
     session.stop()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.tables import LAST_WEEK, THIS_WEEK, fact
 from weekbeat.columns import DAY, SCORE, SUBMISSIONS
-from weekbeat.plans.models.agent_attrition_risk import agent_attrition_risk
+from weekbeat.plans.models.agent_attrition_risk import agent_attrition_risk, fit_attrition
 from weekbeat.plans.models.difficulty_adjusted_scores import difficulty_adjusted_scores
 from weekbeat.plans.models.project_peer_clusters import TRAITS, project_peer_clusters
 from weekbeat.plans.models.quality_score_imputation import quality_score_imputation
@@ -141,6 +141,19 @@ def test_attrition_risk_ranks_leavers_first_without_seeing_them_leave(
     assert {row[0]: row.risk for row in blind.collect()} == {row[0]: row.risk for row in risks}
 
 
+def test_attrition_model_holds_up_with_millions_of_agents(spark):
+    examples = spark.range(3_000_000).selectExpr(
+        "1 + id % 5 AS active_days",
+        "id % 2 AS last_week_days",
+        "id % 13 AS idle_days",
+        "double(pmod(hash(id), 1000) < 1000 / (1 + exp(4 - 0.5 * (id % 13)))) AS label",
+    )
+
+    regression = fit_attrition(examples).stages[-1]
+
+    assert list(regression.coefficients) == pytest.approx([0, 0, 0.5], abs=0.02)
+
+
 def test_imputation_covers_every_recent_piece_of_work(spark, data_dir):
     expected = sql_rows(
         data_dir,

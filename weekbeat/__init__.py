@@ -4,6 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The two NumPy helpers that run inside tasks travel with them, so executors need not have this
+# The few NumPy helpers that run inside tasks travel with them, so executors need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,9 +23,9 @@ MAX_PASSES = 500
 _STEERING = {
     "worst": "nvl(max(abs(residual)), 0)",
     "curvature": "sum(direction * response)",
-    "norm": "sum(residual * residual / scale)",
-    "mixed": "sum(residual * response / scale)",
-    "response_norm": "sum(response * response / scale)",
+    "norm": "sum(residual * residual / diagonal)",
+    "mixed": "sum(residual * response / diagonal)",
+    "response_norm": "sum(response * response / diagonal)",
 }
 
 
@@ -58,10 +58,11 @@ def refine_effects(cells: DataFrame, penalty: float) -> Iterator[Effects]:
         residual = F.col("residual") - step * F.col("response")
         state = state.select(
             WORKFLOW,
-            "scale",
+            "weight",
+            "diagonal",
             (F.col("effect") + step * F.col("direction")).alias("effect"),
             residual.alias("residual"),
-            (residual / F.col("scale") + momentum * F.col("direction")).alias("direction"),
+            (residual / F.col("diagonal") + momentum * F.col("direction")).alias("direction"),
         )
     raise ArithmeticError(f"the effects did not settle in {MAX_PASSES} passes")
 
@@ -74,13 +75,20 @@ class _System:
         self._shrunken_rows = F.sum("rows") + penalty
         self._unexplained = F.expr("sum(excess - rows * effect)")
 
-        agents = cells.groupBy(AGENT).agg((F.sum("excess") / self._shrunken_rows).alias("effect"))
+        weight = self._shrunken_rows
+        agents = cells.groupBy(AGENT).agg(
+            (F.sum("excess") / weight).alias("effect"), weight.alias("agent_weight")
+        )
         agents, self._agent_size = materialize_measured(agents, bytes=size_in_bytes(agents))
         state = (
             self._with_agents(agents)
             .groupBy(WORKFLOW)
-            .agg(self._shrunken_rows.alias("scale"), self._unexplained.alias("residual"))
-            .withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / scale")})
+            .agg(
+                weight.alias("weight"),
+                (weight - F.expr("sum(rows / agent_weight * rows)")).alias("diagonal"),
+                self._unexplained.alias("residual"),
+            )
+            .withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / diagonal")})
         )
         self.initial_state, self._state_size = materialize_measured(
             state, bytes=size_in_bytes(state)
@@ -97,7 +105,7 @@ class _System:
         direction = state.select(WORKFLOW, F.col("direction").alias("effect"))
         agents = self.agent_effects(self._cells.withColumn("excess", F.lit(0.0)), direction)
         through_agents = self._with_agents(agents).selectExpr(WORKFLOW, "rows * effect AS response")
-        own = state.withColumn("response", F.expr("scale * direction"))
+        own = state.withColumn("response", F.expr("weight * direction"))
         parts = own.unionByName(through_agents, allowMissingColumns=True).groupBy(WORKFLOW)
         return parts.agg(*(F.sum(name).alias(name) for name in own.columns if name != WORKFLOW))
 

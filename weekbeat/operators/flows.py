@@ -18,7 +18,7 @@ def steady_inflows(hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
     lead from nodes to nodes and pass on less than everything. Each node needs a way to itself,
     whose rate may be 0, so that it is in the result even if nothing else reaches it.
 
-    Once a sweep adds at most ``tolerance`` to every inflow, none is short by more than that part.
+    Once a sweep moves no inflow by more than ``tolerance``, none is off by more than that part.
     """
     links = [measured_lookup(hop) for hop in hops]
     state = links[0].select("source").distinct().selectExpr("*", "1D AS inflow", "1D AS growth")
@@ -26,9 +26,22 @@ def steady_inflows(hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
         for _ in range(HOPS_PER_TABLE // len(links)):
             for hop in links:
                 state = _pass_on(state, hop, outside=int(hop is links[-1]))
-        state, last_sweep = materialize_measured(state, growth=F.zeroifnull(F.max("growth")))
-        if last_sweep.growth <= tolerance:
+        state, growth = materialize_measured(
+            state, largest=F.zeroifnull(F.max(F.abs("growth"))), mean=F.avg("growth")
+        )
+        if growth.largest <= tolerance:
             return state.selectExpr("source AS node", "inflow")
+        state = _filled_up(state, growth.mean)
+
+
+def _filled_up(state: DataFrame, mean_growth: float) -> DataFrame:
+    """The state had the last sweep begun with inflows scaled so that as much leaves as enters.
+
+    Sweeps find the proportions quickly but the total only slowly, so this saves most of them.
+    """
+    factor = 1 / (1 - mean_growth)
+    scaled = {name: 1 + factor * (F.col(name) - 1) for name in ("inflow", "growth")}
+    return state.withColumns(scaled)
 
 
 def _pass_on(state: DataFrame, hop: DataFrame, outside: int) -> DataFrame:

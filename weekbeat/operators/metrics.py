@@ -37,7 +37,7 @@ MEASURE_TOTALS = {
 TOTALS = ("workflows", "agents", *MEASURE_TOTALS)
 
 # The name of a total, or a dividend and a divisor.
-type Formula = str | tuple[Formula, Formula]
+Formula = str | tuple["Formula", "Formula"]
 
 
 def evaluate(formula: Formula, total: Callable, divide: Callable):

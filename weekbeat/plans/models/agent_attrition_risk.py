@@ -8,9 +8,10 @@ training labels come from the weeks before that.
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +66,8 @@ def fit_attrition(examples: DataFrame) -> PipelineModel:
     labelled = labelled.unionByName(literal_rows(examples.sparkSession, _PRIOR))
     patterns = labelled.groupBy(*labelled.columns).count()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, predictionCol="risk"
-    )
+    # Unlike the generalised linear model, this solver does not diverge when the counts are large.
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3)
     # A fixed order makes the fit repeatable to the last digit.
     ordered = materialize(patterns.coalesce(1).sortWithinPartitions(*labelled.columns))
     return Pipeline(stages=[assembler, regression]).fit(ordered)
@@ -90,7 +90,8 @@ def agent_attrition_risk(
     model.write().overwrite().save(f"{folder}/attrition_model")
 
     rated = model.transform(examples_at(calendars, [FORTNIGHT]))
-    risks = rated.select(AGENT, "active_days", "has_left", "risk")
+    risk = vector_to_array(F.col("probability"))[1]
+    risks = rated.select(AGENT, "active_days", "has_left", risk.alias("risk"))
     risks = write_dataset(risks, folder, "attrition_risks")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(risks.withColumn("label", F.col("has_left").cast("double")))

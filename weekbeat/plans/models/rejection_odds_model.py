@@ -7,8 +7,8 @@ and all but equal duration, a bounded table whose likelihood has the same maximu
 import math
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ DURATION_STEPS = 2**15
 
 
 def rejection_cells(facts: DataFrame) -> DataFrame:
-    """Each cell's features, its submissions as ``trials`` and their rejected share as ``label``."""
+    """Each cell's features, and its numbers of ``accepted`` and ``rejected`` submissions."""
     rows = plausible_rows(facts).dropna(subset=[AGENT, DAY])
     agents = rows.groupBy(AGENT).agg(
         F.min(DAY).alias("first_day"), F.min(MINUTES).alias("least"), F.max(MINUTES).alias("most")
@@ -43,22 +43,22 @@ def rejection_cells(facts: DataFrame) -> DataFrame:
         (F.weekday(DAY) >= 5).alias("weekend"),
         F.rint(F.ln(MINUTES) / step).alias("duration_step"),
     )
-    trials = F.sum(SUBMISSIONS)
     return cells.agg(
-        (F.sum(F.ln(MINUTES) * F.col(SUBMISSIONS)) / trials).alias("log_minutes"),
-        trials.alias("trials"),
-        F.least(F.sum(REJECTIONS) / trials, F.lit(1.0)).alias("label"),
+        (F.sum(F.ln(MINUTES) * F.col(SUBMISSIONS)) / F.sum(SUBMISSIONS)).alias("log_minutes"),
+        F.sum(F.col(SUBMISSIONS) - F.col(REJECTIONS)).alias("accepted"),
+        F.sum(REJECTIONS).alias("rejected"),
     )
 
 
 def fit_log_odds(cells: DataFrame) -> dict[str, float]:
-    """The unpenalised maximum-likelihood coefficient of each term; all 0 without any trials."""
+    """The unpenalised maximum-likelihood coefficient of each term; all 0 without any cells."""
     terms = ["intercept", *FEATURES]
     cells, found = materialize_measured(cells, cells=F.count("*"))
     if not found.cells:
         return dict.fromkeys(terms, 0.0)
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cells)
-    model = GeneralizedLinearRegression(family="binomial", weightCol="trials").fit(examples)
+    outcomes = cells.selectExpr(*FEATURES, "stack(2, 0, accepted, 1, rejected) AS (label, count)")
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(outcomes)
+    model = LogisticRegression(weightCol="count", tol=1e-12, maxIter=500).fit(examples)
     return dict(zip(terms, [model.intercept, *map(float, model.coefficients)]))
 
 

@@ -51,7 +51,8 @@ def solve_shares(facts: DataFrame, max_direct_projects: int = MAX_DIRECT_PROJECT
         .withColumn("rate", DAMPING * F.col("dwell") * F.col("flow") / F.col("outflow"))
         .unionByName(_to_itself(projects, rate=0.0), allowMissingColumns=True)
     )
-    inflows = steady_inflows(_hops(projects, moves, hub_exits), TOLERANCE)
+    # Dividing by the total can double an error.
+    inflows = steady_inflows(_hops(projects, moves, hub_exits), TOLERANCE / 2)
 
     held = F.col("inflow") * F.col("dwell")
     solved = projects.join(inflows.withColumnRenamed("node", PROJECT), PROJECT)

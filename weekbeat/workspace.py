@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from weekbeat.sources import files
 
@@ -44,11 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """Like ``materialize``, and also the named aggregates over all rows, from the same pass."""
-    observation = Observation()
+    """Like ``materialize``, and also the named aggregates over the stored rows."""
+    # An Observation would save this read, but leaves the session unable to ship MLlib models.
+    stored = materialize(rows)
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    stored = materialize(rows.observe(observation, *named))
-    return stored, Row(**observation.get)
+    return stored, stored.agg(*named).first()
 
 
 @contextmanager

@@ -1,24 +1,45 @@
 """What holds for every job: it agrees with its plain SQL, and copes with empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import Tables
 from weekbeat.jobs import all_jobs, plain_sql
 
 JOBS = all_jobs()
+ROWS_WITHOUT_INPUT = {"approx_headline_counts": 1, "rejection_odds_model": 4}
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if plain_sql(name)])
-def test_job_agrees_with_its_plain_sql(spark, job, data_dir):
-    assert_matches_sql(JOBS[job](spark, data_dir), job, data_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty = Tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty.path}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The runs that the selected tests need, started side by side since each leaves cores idle."""
 
+    def run(job: str, inputs: str) -> DataFrame:
+        return JOBS[job](spark, folders[inputs]).checkpoint()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["inputs"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", [name for name in JOBS if plain_sql(name)])
+def test_job_agrees_with_its_plain_sql(runs, folders, job, inputs):
+    assert_matches_sql(runs[job, inputs].result(), job, folders[inputs])
 
-@pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables(spark, job, tables):
-    result = JOBS[job](spark, tables.path)
 
-    if plain_sql(job):
-        assert_matches_sql(result, job, tables.path)
-    else:
-        fixed_rows = {"approx_headline_counts": 1, "rejection_odds_model": 4}
-        assert len(result.collect()) == fixed_rows.get(job, 0)
+@pytest.mark.parametrize("inputs", ["empty"])
+@pytest.mark.parametrize("job", [name for name in JOBS if not plain_sql(name)])
+def test_job_without_plain_sql_needs_no_rows(runs, job, inputs):
+    assert runs[job, inputs].result().count() == ROWS_WITHOUT_INPUT.get(job, 0)

@@ -10,26 +10,21 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, DAY, PROJECT
 from weekbeat.functions.numbers import sum_or_zero
-from weekbeat.operators.calendars import BLOCK, BLOCK_DAYS, first_place
+from weekbeat.operators.calendars import BLOCK, first_place, with_each_day
 
 
 def daily_attendance(calendars: DataFrame, longest_window: int) -> DataFrame:
     """The ``agents`` of each project and day, by the ``gap`` to their next day on the project."""
     by_block = Window.partitionBy(PROJECT, AGENT).orderBy(BLOCK)
     first_day = F.date_add(BLOCK, first_place(F.col("days")))
+    linked = calendars.withColumn("day_in_later_block", F.lead(first_day).over(by_block))
     gap = F.least(
-        first_place(F.expr("shiftright(days, place + 1)")) + 1,
+        first_place(F.expr(f"shiftright(days, datediff({DAY}, {BLOCK}) + 1)")) + 1,
         F.datediff("day_in_later_block", DAY),
         F.lit(longest_window),
     )
-    return (
-        calendars.withColumn("day_in_later_block", F.lead(first_day).over(by_block))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
-        .where("bit_get(days, place) = 1")
-        .withColumn(DAY, F.date_add(BLOCK, "place"))
-        .groupBy(PROJECT, DAY, gap.alias("gap"))
-        .agg(F.count("*").alias("agents"))
-    )
+    by_gap = with_each_day(linked).groupBy(PROJECT, DAY, gap.alias("gap"))
+    return by_gap.agg(F.count("*").alias("agents"))
 
 
 def agents_between(first_day: Column, end: Column) -> Column:

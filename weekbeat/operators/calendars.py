@@ -14,13 +14,19 @@ BLOCK_DAYS = 56
 _ANY_MONDAY = date(2024, 1, 1)
 
 
-def day_calendars(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and block of eight calendar weeks, its ``days``: bit n is the block's day n."""
+def day_calendars(rows: DataFrame, keys: Sequence[str], **marked: Column) -> DataFrame:
+    """Per group and block of eight calendar weeks, its ``days``: bit n is the block's day n.
+
+    Each ``marked`` condition gives one more such set, of the days on which some row meets it.
+    """
     dated = rows.where(F.isnotnull(DAY)).withColumn(
         "place", F.pmod(F.datediff(DAY, F.lit(_ANY_MONDAY)), BLOCK_DAYS)
     )
-    blocks = dated.groupBy(*keys, F.date_sub(DAY, "place").alias(BLOCK))
-    return blocks.agg(F.expr("bit_or(shiftleft(1L, place))").alias("days"))
+    bit = F.expr("shiftleft(1L, place)")
+    return dated.groupBy(*keys, F.date_sub(DAY, "place").alias(BLOCK)).agg(
+        F.bit_or(bit).alias("days"),
+        *(F.bit_or(F.when(meets, bit).otherwise(0)).alias(name) for name, meets in marked.items()),
+    )
 
 
 def unite_calendars(calendars: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,8 +39,20 @@ def first_place(days: Column) -> Column:
     return F.when(days != 0, F.bit_count(days.bitwiseAND(-days) - 1))
 
 
+def with_each_day(calendars: DataFrame) -> DataFrame:
+    """Repeat each calendar for every ``delivery_date`` in it."""
+    return _with_each_period(calendars, DAY, days=1)
+
+
 def with_each_week(calendars: DataFrame) -> DataFrame:
     """Repeat each calendar for every ``week_start`` in which it has a day."""
-    mondays = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1), F.lit(7)))
-    weeks = calendars.withColumn("place", mondays).where("shiftright(days, place) & 127 != 0")
-    return weeks.withColumn(WEEK, F.date_add(BLOCK, "place")).drop("place")
+    return _with_each_period(calendars, WEEK, days=7)
+
+
+def _with_each_period(calendars: DataFrame, start: str, days: int) -> DataFrame:
+    return (
+        calendars.withColumn("place", F.expr(f"explode(sequence(0, {BLOCK_DAYS - 1}, {days}))"))
+        .where(f"shiftright(days, place) & {2**days - 1} != 0")
+        .withColumn(start, F.date_add(BLOCK, "place"))
+        .drop("place")
+    )

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.workspace import materialize_measured
 
-HOPS_PER_TABLE = 9
+# Filling up can double the error, and this many sweeps shrink it to less than a third.
+SWEEPS_PER_TABLE = 8
 
 
 def steady_inflows(hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
     """The ``inflow`` of each ``node``: 1 from outside, plus what reaches it from the other nodes.
 
     A hop is a table of ``source``, ``target`` and the ``rate`` that is passed on. The hops in turn
-    lead from nodes to nodes and pass on less than everything. Each node needs a way to itself,
-    whose rate may be 0, so that it is in the result even if nothing else reaches it.
+    lead from nodes to nodes and pass on at most 85%. Each node needs a way to itself, whose rate
+    may be 0, so that it is in the result even if nothing else reaches it.
 
     Once a sweep moves no inflow by more than ``tolerance``, none is off by more than that part.
     """
     links = [measured_lookup(hop) for hop in hops]
     state = links[0].select("source").distinct().selectExpr("*", "1D AS inflow", "1D AS growth")
     while True:
-        for _ in range(HOPS_PER_TABLE // len(links)):
+        for _ in range(SWEEPS_PER_TABLE):
             for hop in links:
                 state = _pass_on(state, hop, outside=int(hop is links[-1]))
         state, growth = materialize_measured(

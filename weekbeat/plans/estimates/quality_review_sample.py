@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import AGENT, PROJECT, SCORE, WEEK, WORK_KEY, WORKFLOW
+from weekbeat.columns import AGENT, DAY, PROJECT, SCORE, WEEK, WORK_KEY, WORKFLOW
+from weekbeat.functions.dates import week_start
+from weekbeat.operators.calendars import day_calendars, with_each_day
 from weekbeat.operators.ranking import top_rows
-from weekbeat.operators.weeks import with_week
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import output_folder
 
+_POSTING = [PROJECT, WORKFLOW, AGENT]
 _WORK = (PROJECT, *WORK_KEY)
 
 
@@ -19,12 +21,9 @@ def draw_sample(facts: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     Each piece is ranked by a hash of its key, so neither copies nor row order affect its chance.
     """
     stratum = [PROJECT, WEEK]
-    candidates = (
-        with_week(facts, PROJECT, WORKFLOW, AGENT)
-        .groupBy(*_WORK, WEEK)
-        .agg(F.count(SCORE).alias("scores"))
-        .where("scores = 0")
-    )
+    calendars = day_calendars(facts.dropna(subset=_POSTING), _POSTING, scored=F.isnotnull(SCORE))
+    unscored = calendars.withColumn("days", F.expr("days & ~scored"))
+    candidates = with_each_day(unscored).withColumn(WEEK, week_start(DAY))
     strata = candidates.groupBy(*stratum).agg(F.count("*").alias("num_candidates"))
     drawn = top_rows(candidates, stratum, [F.xxhash64(F.lit(seed), *_WORK), *WORK_KEY], size)
     weight = F.col("num_candidates") / F.least("num_candidates", F.lit(size))

@@ -63,7 +63,7 @@ class WeeklySummary:
 
     def _note(self, stage: str, number: int, cutoff: datetime) -> None:
         spark, path = self._facts.sparkSession, f"{self._progress}/{stage}/{number:09d}.json"
-        files.write_note(spark, path, refresh=number, loaded_before=cutoff.isoformat())
+        files.write_note(spark, path, {"refresh": number, "loaded_before": cutoff.isoformat()})
 
 
 def _arrived_before(moment: datetime) -> Column:

@@ -43,7 +43,8 @@ def write_dataset(
     path = f"{folder}/{name}"
     # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = arranged.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -34,13 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_note(spark: SparkSession, path: str, **content) -> None:
+def write_note(spark: SparkSession, path: str, content: dict | None = None) -> None:
     """Create a small JSON file that appears whole or not at all. A note is written only once."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(json.dumps(content or {}).encode())
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

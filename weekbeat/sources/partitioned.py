@@ -1,7 +1,12 @@
-"""Parquet tables that are updated one partition at a time."""
+"""Parquet tables that are updated one partition at a time.
+
+Spark's dynamic partition overwrite does the writing. Two hidden folders make it safe to stop:
+``_staging`` holds the new rows of a merge until they are in place, and ``_steps`` has a note for
+each merge that is done.
+"""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,14 +17,25 @@ from weekbeat.sources import files
 from weekbeat.sources.datasets import no_rows
 
 Partition = date | int | None
+Step = int | str
 
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _labels(partitions: Collection[Partition]) -> set[str]:
+    """The partitions as they are spelled in the names of their folders."""
     return {_NULL_LABEL if value is None else str(value) for value in partitions}
 
 
+@dataclass(frozen=True)
+class _StagedMerge:
+    """The rows at ``path`` are to replace the partitions with these ``labels``."""
+
+    step: Step
+    path: str
+    labels: list[str]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """An ordinary partitioned Parquet folder, which any reader can open, with one writer.
@@ -50,7 +66,7 @@ class PartitionedTable:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some or all partitions, as if an interrupted merge had been completed."""
         merge = self._interrupted_merge()
-        staged = set(merge["labels"]) if merge else set()
+        staged = set(merge.labels) if merge else set()
         stored = self._stored_labels() - staged
         wanted = stored | staged if partitions is None else _labels(partitions)
         rows = self._read_stored(stored & wanted)
@@ -71,19 +87,16 @@ class PartitionedTable:
         """
         self._replace(rows, _labels(partitions))
 
-    def create(self, rows: DataFrame, step: int | str = "create") -> bool:
-        """Fill a table that has no rows yet, or finish doing so. Says whether it wrote anything."""
-        if not self._noted(step, "creates") and not self._stored_labels():
+    def create(self, rows: DataFrame, step: Step = "create") -> None:
+        """Fill a new table, or finish filling it after a stop. Any other table is left alone."""
+        if self._is_new(step):
             self._note(step, "creates")
-        if self._noted(step, "done") or not self._noted(step, "creates"):
-            return False
-        self.replace(rows)
-        self._note(step, "done")
-        return True
+            self.replace(rows)
+            self._note(step, "done")
 
     def merge(
         self,
-        step: int | str,
+        step: Step,
         partitions: Collection[Partition],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
@@ -96,25 +109,31 @@ class PartitionedTable:
             self._publish(interrupted)
         if not partitions or self._noted(step, "done"):
             return
-        if self._noted(step, "creates") or not self._stored_labels():
+        if self._is_new(step):
             self.create(combine(no_rows(self.spark, self.schema)), step)
             return
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staging:
-            merge = {"step": step, "rows": f"{staging}/rows", "labels": list(_labels(partitions))}
-            combine(self.read(partitions)).write.parquet(merge["rows"])
-            files.write_note(self.spark, f"{staging}/merge.json", **merge)
+            merge = _StagedMerge(step, f"{staging}/rows", sorted(_labels(partitions)))
+            combine(self.read(partitions)).write.parquet(merge.path)
+            files.write_note(self.spark, f"{staging}/merge.json", asdict(merge))
             self._publish(merge)
 
-    def _publish(self, merge: dict) -> None:
-        self._replace(self._read_staged(merge), set(merge["labels"]))
-        self._note(merge["step"], "done")
+    def _is_new(self, step: Step) -> bool:
+        """Whether the table holds nothing but what an unfinished ``step`` has put there."""
+        if self._noted(step, "creates"):
+            return not self._noted(step, "done")
+        return not self._stored_labels()
+
+    def _publish(self, merge: _StagedMerge) -> None:
+        self._replace(self._read_staged(merge), set(merge.labels))
+        self._note(merge.step, "done")
 
-    def _interrupted_merge(self) -> dict | None:
+    def _interrupted_merge(self) -> _StagedMerge | None:
         for name in files.list_names(self.spark, f"{self.path}/_staging"):
             note = f"{self.path}/_staging/{name}/merge.json"
             if files.exists(self.spark, note):
-                merge = files.read_note(self.spark, note)
-                if not self._noted(merge["step"], "done"):
+                merge = _StagedMerge(**files.read_note(self.spark, note))
+                if not self._noted(merge.step, "done"):
                     return merge
         return None
 
@@ -138,8 +157,8 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, sorted(labels))).select(*self.schema.names)
 
-    def _read_staged(self, merge: dict) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(merge["rows"])
+    def _read_staged(self, merge: _StagedMerge) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(merge.path)
 
     def _stored_labels(self) -> set[str]:
         return {name.partition("=")[2] for name in files.list_names(self.spark, self.path)}
@@ -147,8 +166,9 @@ class PartitionedTable:
     def _folder(self, label: str) -> str:
         return f"{self.path}/{self.partition_by}={label}"
 
-    def _note(self, step: int | str, fact: str) -> None:
-        files.write_note(self.spark, f"{self.path}/_steps/{step}.{fact}")
+    def _note(self, step: Step, fact: str) -> None:
+        if not self._noted(step, fact):
+            files.write_note(self.spark, f"{self.path}/_steps/{step}.{fact}")
 
-    def _noted(self, step: int | str, fact: str) -> bool:
+    def _noted(self, step: Step, fact: str) -> bool:
         return files.exists(self.spark, f"{self.path}/_steps/{step}.{fact}")

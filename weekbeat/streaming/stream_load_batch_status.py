@@ -14,7 +14,7 @@ from weekbeat.streaming.runner import catch_up
 from weekbeat.workspace import output_folder
 
 BUCKET = "batch_bucket"
-BUCKETS = 32
+BUCKETS = 256
 # Ids are handed out in rising order, so batches that are open together share a few buckets.
 NEIGHBOUR_BITS = 12
 

@@ -6,7 +6,7 @@ from tests.support.compare import assert_rows
 from tests.support.stops import Stopped, stop_after_write
 from tests.support.tables import data_files
 from weekbeat.sources.incremental import IncrementalSummary
-from weekbeat.sources.partitioned import PartitionedTable
+from weekbeat.sources.partitioned import NULL_PARTITION, PartitionedTable
 
 SCHEMA = "bucket int, amount long"
 ROWS = [(1, 10), (2, 20), (None, 30)]
@@ -27,14 +27,14 @@ def doubled(rows: DataFrame) -> DataFrame:
 def test_a_merge_rewrites_only_its_partitions(table):
     untouched = data_files(f"{table.path}/bucket=2")
 
-    table.merge("first", {1, None}, doubled)
+    table.merge("first", {"1", NULL_PARTITION}, doubled)
 
     assert_rows(table.read(), [(1, 20), (2, 20), (None, 60)])
     assert data_files(f"{table.path}/bucket=2") == untouched
 
 
 def test_a_merge_can_empty_a_partition_for_any_reader(spark, table):
-    table.merge("first", {1, 2}, lambda rows: rows.where("bucket = 2"))
+    table.merge("first", {"1", "2"}, lambda rows: rows.where("bucket = 2"))
 
     assert_rows(spark.read.parquet(table.path).select("bucket", "amount"), ROWS[1:])
 
@@ -48,22 +48,22 @@ def test_a_filled_table_is_not_created_again(spark, table):
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_stopped_merge_is_applied_once_by_its_reruns(table, writes):
     with pytest.raises(Stopped), stop_after_write(writes):
-        table.merge(7, {1, 2}, doubled)
+        table.merge(7, {"1", "2"}, doubled)
 
-    table.merge(7, {1, 2}, doubled)
-    table.merge(7, {1, 2}, doubled)
+    table.merge(7, {"1", "2"}, doubled)
+    table.merge(7, {"1", "2"}, doubled)
 
     assert_rows(table.read(), [(1, 20), (2, 40), (None, 30)])
 
 
 def test_a_partition_lost_in_the_middle_of_an_overwrite_is_restored(table):
     with pytest.raises(Stopped), stop_after_write(2):
-        table.merge("first", {1, 2}, doubled)
+        table.merge("first", {"1", "2"}, doubled)
     for file in data_files(f"{table.path}/bucket=1"):
         file.unlink()
 
     assert_rows(table.read(), [(1, 20), (2, 40), (None, 30)])
-    table.merge("second", {2}, doubled)
+    table.merge("second", {"2"}, doubled)
     assert_rows(table.read(), [(1, 20), (2, 80), (None, 30)])
 
 

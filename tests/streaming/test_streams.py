@@ -40,6 +40,14 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, output_d
     assert_matches_sql(result, stream, awkward_dir)
 
 
+@pytest.mark.parametrize("stream", ["stream_agent_stints", "stream_top_movers"])
+def test_dates_at_the_ends_of_the_calendar_do_no_harm(deliver, tables, stream):
+    rows = [fact(day=day) for day in (date.min, date(1, 1, 8), date.max, LAST_WEEK, THIS_WEEK)]
+    deliver(stream, rows)
+
+    assert_matches_sql(deliver(stream, rows), stream, tables.path)
+
+
 def test_a_late_day_unites_two_stints(deliver):
     first, between, last = (date(2025, 1, 1) + timedelta(weeks=weeks) for weeks in range(3))
     assert deliver("stream_agent_stints", [fact(day=first), fact(day=last)]).count() == 2

@@ -1,11 +1,9 @@
 """Ridge regression of a value on one effect per agent and one per workflow.
 
 Given the workflow effects, the best agent effects are shrunken means. Substituting them leaves a
-linear system in the workflow effects alone, which preconditioned conjugate gradients solve in
-about ten passes. Alternating between the two kinds of means needs several times as many, and
-stalls when one agent and one workflow share most of their rows.
-
-All vectors are tables. Only the five sums that steer a pass leave the cluster.
+linear system in the workflow effects alone, which conjugate gradients solve in about ten passes.
+Simply alternating between the two kinds of means would stall when one agent and one workflow share
+most of their rows.
 """
 
 from collections.abc import Iterator
@@ -15,23 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, WORKFLOW
-from weekbeat.operators.joins import broadcast_if_small, join_lookup, size_in_bytes
-from weekbeat.workspace import materialize_measured
-
-MAX_PASSES = 500
-
-_STEERING = {
-    "worst": "nvl(max(abs(residual)), 0)",
-    "curvature": "sum(direction * response)",
-    "norm": "sum(residual * residual / diagonal)",
-    "mixed": "sum(residual * response / diagonal)",
-    "response_norm": "sum(response * response / diagonal)",
-}
+from weekbeat.operators.joins import broadcast_if_small, join_lookup, materialize_sized
+from weekbeat.operators.linear import conjugate_gradients
 
 
 @dataclass(frozen=True)
 class Effects:
-    """The ``effect`` of every agent and of every workflow; none is off by more than ``error``."""
+    """A ``value`` for every agent and every workflow; none is off by more than ``error``."""
 
     agents: DataFrame
     workflows: DataFrame
@@ -39,75 +27,38 @@ class Effects:
 
 
 def refine_effects(cells: DataFrame, penalty: float) -> Iterator[Effects]:
-    """Ever closer solutions, one for each pass, until the caller has seen one that is good enough.
+    """Ever closer effects, until the caller has seen some that are good enough.
 
     ``cells`` is stored and has one row per agent and workflow: its number of ``rows`` and their
     summed ``excess`` over the overall mean.
     """
-    system = _System(cells, penalty)
-    state = system.initial_state
-    steering = {name: F.expr(aggregate) for name, aggregate in _STEERING.items()}
-    for _ in range(MAX_PASSES):
-        state, sums = materialize_measured(system.with_response(state), **steering)
-        workflows = state.select(WORKFLOW, "effect")
-        # The diagonal dominates by the penalty, so no effect is off by more than worst / penalty.
-        yield Effects(system.agent_effects(cells, workflows), workflows, sums.worst / penalty)
-
-        step = sums.norm / sums.curvature
-        momentum = (sums.norm - 2 * step * sums.mixed + step**2 * sums.response_norm) / sums.norm
-        residual = F.col("residual") - step * F.col("response")
-        state = state.select(
-            WORKFLOW,
-            "weight",
-            "diagonal",
-            (F.col("effect") + step * F.col("direction")).alias("effect"),
-            residual.alias("residual"),
-            (residual / F.col("diagonal") + momentum * F.col("direction")).alias("direction"),
+    weight = F.sum("rows") + penalty
+    # Every later vector has the keys of one of these two tables, which so bound its size.
+    agents, agent_bytes = materialize_sized(
+        cells.groupBy(AGENT).agg(weight.alias("weight"), (F.sum("excess") / weight).alias("alone"))
+    )
+    equations, workflow_bytes = materialize_sized(
+        join_lookup(cells, broadcast_if_small(agents, agent_bytes), [AGENT])
+        .groupBy(WORKFLOW)
+        .agg(
+            (weight - F.expr("sum(rows / weight * rows)")).alias("diagonal"),
+            F.expr("sum(excess - rows * alone)").alias("right_side"),
         )
-    raise ArithmeticError(f"the effects did not settle in {MAX_PASSES} passes")
-
+    )
 
-class _System:
-    """The equations of the workflow effects. Vectors keep their size, so each is measured once."""
-
-    def __init__(self, cells: DataFrame, penalty: float) -> None:
-        self._cells = cells
-        self._shrunken_rows = F.sum("rows") + penalty
-        self._unexplained = F.expr("sum(excess - rows * effect)")
-
-        weight = self._shrunken_rows
-        agents = cells.groupBy(AGENT).agg(
-            (F.sum("excess") / weight).alias("effect"), weight.alias("agent_weight")
-        )
-        agents, self._agent_size = materialize_measured(agents, bytes=size_in_bytes(agents))
-        state = (
-            self._with_agents(agents)
-            .groupBy(WORKFLOW)
-            .agg(
-                weight.alias("weight"),
-                (weight - F.expr("sum(rows / agent_weight * rows)")).alias("diagonal"),
-                self._unexplained.alias("residual"),
-            )
-            .withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / diagonal")})
-        )
-        self.initial_state, self._state_size = materialize_measured(
-            state, bytes=size_in_bytes(state)
-        )
+    def with_values(workflows: DataFrame) -> DataFrame:
+        return join_lookup(cells, broadcast_if_small(workflows, workflow_bytes), [WORKFLOW])
 
-    def agent_effects(self, cells: DataFrame, workflows: DataFrame) -> DataFrame:
-        """The best effects of the agents, given those of the workflows."""
-        lookup = broadcast_if_small(workflows, self._state_size.bytes)
-        by_agent = join_lookup(cells, lookup, [WORKFLOW]).groupBy(AGENT)
-        return by_agent.agg((self._unexplained / self._shrunken_rows).alias("effect"))
+    def shrunken_means(valued_cells: DataFrame, amount: str, name: str) -> DataFrame:
+        return valued_cells.groupBy(AGENT).agg((F.sum(F.expr(amount)) / weight).alias(name))
 
-    def with_response(self, state: DataFrame) -> DataFrame:
-        """Add the system's matrix times ``direction``, as ``response``."""
-        direction = state.select(WORKFLOW, F.col("direction").alias("effect"))
-        agents = self.agent_effects(self._cells.withColumn("excess", F.lit(0.0)), direction)
-        through_agents = self._with_agents(agents).selectExpr(WORKFLOW, "rows * effect AS response")
-        own = state.withColumn("response", F.expr("weight * direction"))
-        parts = own.unionByName(through_agents, allowMissingColumns=True).groupBy(WORKFLOW)
-        return parts.agg(*(F.sum(name).alias(name) for name in own.columns if name != WORKFLOW))
+    def multiply(workflows: DataFrame) -> DataFrame:
+        valued = with_values(workflows)
+        absorbed = broadcast_if_small(shrunken_means(valued, "rows * value", "part"), agent_bytes)
+        terms = join_lookup(valued, absorbed, [AGENT]).selectExpr(WORKFLOW, "rows * (value - part)")
+        return terms.union(workflows.select(WORKFLOW, penalty * F.col("value")))
 
-    def _with_agents(self, agents: DataFrame) -> DataFrame:
-        return join_lookup(self._cells, broadcast_if_small(agents, self._agent_size.bytes), [AGENT])
+    for workflows, residual in conjugate_gradients(equations, WORKFLOW, multiply):
+        agent_effects = shrunken_means(with_values(workflows), "excess - rows * value", "value")
+        # The diagonal dominates by the penalty, which turns the residual into a bound on errors.
+        yield Effects(agent_effects, workflows, residual / penalty)

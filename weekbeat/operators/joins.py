@@ -43,7 +43,12 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as stored, and their ``size_in_bytes``."""
+    stored, size = materialize_measured(rows, bytes=size_in_bytes(rows))
+    return stored, size.bytes
+
+
 def measured_lookup(rows: DataFrame) -> DataFrame:
     """Store and measure a lookup first, so that a small one spares the other side its shuffle."""
-    stored, size = materialize_measured(rows, bytes=size_in_bytes(rows))
-    return broadcast_if_small(stored, size.bytes)
+    return broadcast_if_small(*materialize_sized(rows))

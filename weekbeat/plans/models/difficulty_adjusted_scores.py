@@ -55,7 +55,7 @@ def _scores(cells: DataFrame, effects: Effects, mean: float) -> DataFrame:
             F.col(column).cast("string").alias("member"),
             F.col("rows").alias("scored_rows"),
             (F.col("total") / F.col("rows")).alias("raw_score"),
-            (mean + F.col("effect")).alias("adjusted_score"),
+            (mean + F.col("value")).alias("adjusted_score"),
         )
 
     agents = members("agent", AGENT, effects.agents)

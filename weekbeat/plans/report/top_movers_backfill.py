@@ -27,7 +27,7 @@ FIRST_REPORT = HISTORY_START + 2 * ONE_WEEK
 def _rebuild(history: PartitionedTable, facts: DataFrame, dates: Sequence[date]) -> None:
     # As a merge, a stop cannot lose the records of a finished date that is being redone.
     records = report_movers(summarize_reports(facts, dates[0], dates[-1]), dates)
-    history.merge(uuid.uuid4().hex, dates, lambda _: records)
+    history.merge(uuid.uuid4().hex, set(map(str, dates)), lambda _: records)
 
 
 def top_movers_backfill(
@@ -56,4 +56,4 @@ def top_movers_backfill(
         _rebuild(history, facts, dates)
         for day in set(dates) - finished:
             files.write_note(spark, f"{path}/_finished/{day}")
-    return history.read(report_dates)
+    return history.read(set(map(str, report_dates)))

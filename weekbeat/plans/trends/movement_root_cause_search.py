@@ -12,6 +12,7 @@ on at most sixteen movers, which bounds everything that is broadcast here.
 
 from datetime import date
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ _DIMENSIONS = {"workflow": WORKFLOW, "agent": AGENT, "weekday": "day_name"}
 def explain_movers(facts: DataFrame, report_date: date, max_slices: int = MAX_SLICES) -> DataFrame:
     """Up to ``max_slices`` disjoint slices per top mover, with the share that each explains."""
     summary = summarize_reports(facts, report_date, report_date)
-    movers = materialize(flatten_movers(report_movers(summary, [report_date]), ["metric"]))
+    extremes = flatten_movers(report_movers(summary, [report_date]), ["metric"])
+    movers = materialize(extremes.where("movt != 0"))
     rows = report_rows(facts, report_date).join(F.broadcast(movers), _GROUP, "left_semi")
     slices = materialize(_slice_changes(_cells(rows)))
 
@@ -80,10 +82,9 @@ def _slice_changes(cells: DataFrame) -> DataFrame:
         F.expr(f"if(grouping({column}) = 0, nvl(string({column}), '(none)'), NULL) AS {dimension}")
         for dimension, column in _DIMENSIONS.items()
     )
-    subsets = [[]]
-    for column in _DIMENSIONS.values():
-        subsets += [[*subset, column] for subset in subsets]
-    grouped = cells.groupingSets([_GROUP + subset for subset in subsets], *_GROUP, *subsets[-1])
+    columns = list(_DIMENSIONS.values())
+    subsets = (chosen for size in range(len(columns) + 1) for chosen in combinations(columns, size))
+    grouped = cells.groupingSets([[*_GROUP, *subset] for subset in subsets], *_GROUP, *columns)
     signs = {"prev": "if(is_current, 0, 1)", "change": "if(is_current, 1, -1)"}
     return grouped.agg(
         F.struct(*fixed).alias("slice"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.sources.datasets import no_rows
-from weekbeat.sources.partitioned import Partition, PartitionedTable
+from weekbeat.sources.partitioned import PartitionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +38,7 @@ class IncrementalSummary:
         self._summarize = summarize
         self._finish = finish
 
-    def record(self, rows: DataFrame, step: int) -> set[Partition]:
+    def record(self, rows: DataFrame, step: int) -> set[str]:
         """Store the partials of one step and return the partitions they concern."""
         self.partials.replace(self._summarize(rows).withColumn(STEP, F.lit(step)))
         return self.partials.partitions(holding=f"{STEP}={step}")

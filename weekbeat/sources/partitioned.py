@@ -7,40 +7,34 @@ each merge that is done.
 
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from weekbeat.sources import files
 from weekbeat.sources.datasets import no_rows
 
-Partition = date | int | None
 Step = int | str
 
-_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _labels(partitions: Collection[Partition]) -> set[str]:
-    """The partitions as they are spelled in the names of their folders."""
-    return {_NULL_LABEL if value is None else str(value) for value in partitions}
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class _StagedMerge:
-    """The rows at ``path`` are to replace the partitions with these ``labels``."""
+    """The rows at ``path`` are to replace these ``partitions``."""
 
     step: Step
     path: str
-    labels: list[str]
+    partitions: list[str]
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """An ordinary partitioned Parquet folder, which any reader can open, with one writer.
 
-    Partitions are dates or a fixed number of buckets, so a list of them is always small.
+    Partitions are dates or a fixed number of buckets, so a list of them is always small. They are
+    named by their value as text, like their folders.
     """
 
     spark: SparkSession
@@ -49,43 +43,48 @@ class PartitionedTable:
     partition_by: str
     subpartition_by: tuple[str, ...] = ()
 
-    def partitions(self, holding: str | None = None) -> set[Partition]:
+    def partitions(self, holding: str | None = None) -> set[str]:
         """The stored partitions, or only those ``holding`` a subfolder of that name."""
-        is_dated = self.schema[self.partition_by].dataType == DateType()
-        parse = date.fromisoformat if is_dated else int
         return {
-            None if label == _NULL_LABEL else parse(label)
-            for label in self._stored_labels()
-            if not holding or files.exists(self.spark, f"{self._folder(label)}/{holding}")
+            name.partition("=")[2]
+            for name in files.list_names(self.spark, self.path)
+            if not holding or files.exists(self.spark, f"{self.path}/{name}/{holding}")
         }
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        values = rows.select(self.partition_by).distinct()
+        return {row[0] for row in values.select(self._partition()).collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions, as if an interrupted merge had been completed."""
         merge = self._interrupted_merge()
-        staged = set(merge.labels) if merge else set()
-        stored = self._stored_labels() - staged
-        wanted = stored | staged if partitions is None else _labels(partitions)
+        staged = set(merge.partitions) if merge else set()
+        stored = self.partitions() - staged
+        wanted = stored | staged if partitions is None else set(partitions)
         rows = self._read_stored(stored & wanted)
         if staged & wanted:
-            label = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_LABEL))
-            rows = rows.unionByName(self._read_staged(merge).where(label.isin(*wanted)))
+            rows = rows.unionByName(self._read_staged(merge).where(self._partition().isin(*wanted)))
         return rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Overwrite the partitions that ``rows`` fall into.
 
         Those of ``partitions`` that get no row are emptied. The rows must not be read from this
         table, so that a stopped call can simply be repeated; use ``merge`` if they are.
         """
-        self._replace(rows, _labels(partitions))
+        stale = self.partitions().intersection(partitions)
+        if stale:
+            stale -= self.partitions_of(rows)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        for partition in stale:
+            emptied = no_rows(self.spark, self.schema).drop(self.partition_by)
+            emptied.write.mode("overwrite").parquet(self._folder(partition))
 
     def create(self, rows: DataFrame, step: Step = "create") -> None:
         """Fill a new table, or finish filling it after a stop. Any other table is left alone."""
@@ -95,10 +94,7 @@ class PartitionedTable:
             self._note(step, "done")
 
     def merge(
-        self,
-        step: Step,
-        partitions: Collection[Partition],
-        combine: Callable[[DataFrame], DataFrame],
+        self, step: Step, partitions: Collection[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace ``partitions`` by ``combine(their rows)``, exactly once for each ``step``.
 
@@ -113,7 +109,7 @@ class PartitionedTable:
             self.create(combine(no_rows(self.spark, self.schema)), step)
             return
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staging:
-            merge = _StagedMerge(step, f"{staging}/rows", sorted(_labels(partitions)))
+            merge = _StagedMerge(step, f"{staging}/rows", sorted(partitions))
             combine(self.read(partitions)).write.parquet(merge.path)
             files.write_note(self.spark, f"{staging}/merge.json", asdict(merge))
             self._publish(merge)
@@ -122,10 +118,10 @@ class PartitionedTable:
         """Whether the table holds nothing but what an unfinished ``step`` has put there."""
         if self._noted(step, "creates"):
             return not self._noted(step, "done")
-        return not self._stored_labels()
+        return not self.partitions()
 
     def _publish(self, merge: _StagedMerge) -> None:
-        self._replace(self._read_staged(merge), set(merge.labels))
+        self.replace(self._read_staged(merge), merge.partitions)
         self._note(merge.step, "done")
 
     def _interrupted_merge(self) -> _StagedMerge | None:
@@ -137,34 +133,24 @@ class PartitionedTable:
                     return merge
         return None
 
-    def _replace(self, rows: DataFrame, labels: set[str]) -> None:
-        stale = labels & self._stored_labels()
-        if stale:
-            stale -= _labels(self.partitions_of(rows))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for label in stale:
-            emptied = no_rows(self.spark, self.schema).drop(self.partition_by)
-            emptied.write.mode("overwrite").parquet(self._folder(label))
+    def _partition(self) -> Column:
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         arranged = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
         return arranged.write.partitionBy(self.partition_by, *self.subpartition_by)
 
-    def _read_stored(self, labels: set[str]) -> DataFrame:
-        if not labels:
+    def _read_stored(self, partitions: set[str]) -> DataFrame:
+        if not partitions:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(labels))).select(*self.schema.names)
+        return reader.parquet(*map(self._folder, sorted(partitions))).select(*self.schema.names)
 
     def _read_staged(self, merge: _StagedMerge) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(merge.path)
 
-    def _stored_labels(self) -> set[str]:
-        return {name.partition("=")[2] for name in files.list_names(self.spark, self.path)}
-
-    def _folder(self, label: str) -> str:
-        return f"{self.path}/{self.partition_by}={label}"
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_by}={partition}"
 
     def _note(self, step: Step, fact: str) -> None:
         if not self._noted(step, fact):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from weekbeat.columns import AGENT, DAY, PROJECT, SUBMISSIONS, WEEK
 from weekbeat.functions.numbers import sum_or_zero
 from weekbeat.operators.weeks import with_week
-from weekbeat.periods import ONE_WEEK
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -79,7 +78,7 @@ def stream_agent_stints(
         with cached(weekly_stints(batch)) as arrivals:
             weeks = table.partitions_of(arrivals)
             if weeks:
-                within_reach = table.read().where(F.col(WEEK) >= min(weeks) - ONE_WEEK)
+                within_reach = table.read().where(F.date_add(WEEK, 7) >= min(weeks))
                 weeks |= table.partitions_of(_stints_near(within_reach, arrivals))
             table.merge(number, weeks, lambda stored: unite_stints(stored.unionByName(arrivals)))
 

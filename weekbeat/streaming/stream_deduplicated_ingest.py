@@ -43,9 +43,8 @@ def stream_deduplicated_ingest(
     table = PartitionedTable(spark, path, deliveries.schema, WEEK)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        stored_weeks = table.partitions()
-        if overlap := stored_weeks and stored_weeks & table.partitions_of(batch):
-            table.append(unseen_deliveries(batch, table.read(overlap)))
+        if table.partitions():
+            table.append(unseen_deliveries(batch, table.read(table.partitions_of(batch))))
         else:
             table.append(batch.distinct())
 

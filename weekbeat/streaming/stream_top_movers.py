@@ -1,5 +1,6 @@
 """Each week's biggest riser and faller in submissions, kept current."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +8,6 @@ from weekbeat.columns import NAME, PROJECT, SUBMISSIONS, WEEK
 from weekbeat.functions.numbers import movement, round_hundredths
 from weekbeat.operators.movers import CURRENT, PREVIOUS, extreme_movers, flatten_movers
 from weekbeat.operators.weeks import with_previous_week, with_week
-from weekbeat.periods import ONE_WEEK
 from weekbeat.sources.incremental import IncrementalSummary
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -31,6 +31,11 @@ def _find_leaders(partials: DataFrame) -> DataFrame:
     return flatten_movers(extreme_movers(details, [WEEK]).where(F.isnotnull("data_max")), [WEEK])
 
 
+def _shifted(weeks: set[str], days: int) -> set[str]:
+    # Python's own dates would overflow next to a placeholder such as 9999-12-31.
+    return {str(np.datetime64(week) + days) for week in weeks}
+
+
 def stream_top_movers(
     spark: SparkSession,
     data_dir: str,
@@ -48,8 +53,8 @@ def stream_top_movers(
 
     def revise(batch: DataFrame, number: int) -> None:
         touched = leaders.record(batch, number)
-        revised = touched | {week + ONE_WEEK for week in touched}
-        sums = leaders.partials.read(revised | {week - ONE_WEEK for week in touched})
+        revised = touched | _shifted(touched, 7)
+        sums = leaders.partials.read(revised | _shifted(touched, -7))
         with cached(_find_leaders(sums).where(F.col(WEEK).isin(*revised))) as current:
             leaders.table.replace(current, revised)
 

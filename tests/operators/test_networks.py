@@ -1,11 +1,15 @@
 import random
-from itertools import pairwise
+from itertools import islice, pairwise
 
+import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows
+from weekbeat.columns import AGENT, WORKFLOW
 from weekbeat.operators.components import connected_components
+from weekbeat.operators.effects import refine_effects
 from weekbeat.operators.flows import steady_inflows
+from weekbeat.workspace import materialize
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -26,3 +30,22 @@ def test_inflows_settle_around_a_cycle(spark):
     inflows = dict(steady_inflows([hop], tolerance=0.001).collect())
 
     assert inflows == pytest.approx({1: 11 / 3, 2: 17 / 6, 3: 1}, rel=0.001)
+
+
+def test_unfinished_effects_are_within_the_error_that_they_claim(spark):
+    dice = np.random.default_rng(0)
+    rows = dice.poisson(0.6, size=(30, 12)) ** 3
+    rows[0, 0] = 100_000
+    excess = rows * dice.normal(0, 10, size=rows.shape)
+    weights = np.diag(np.concatenate([rows.sum(axis=1), rows.sum(axis=0)]) + 10.0)
+    links = np.block([[np.zeros((30, 30)), rows], [rows.T, np.zeros((12, 12))]])
+    totals = np.concatenate([excess.sum(axis=1), excess.sum(axis=0)])
+    exact = np.linalg.solve(weights + links, totals)
+    cells = spark.createDataFrame(
+        [(a, 30 + w, int(rows[a, w]), float(excess[a, w])) for a, w in np.argwhere(rows).tolist()],
+        [AGENT, WORKFLOW, "rows", "excess"],
+    )
+
+    for effects in islice(refine_effects(materialize(cells), 10.0), 5):
+        found = effects.agents.union(effects.workflows).collect()
+        assert max(abs(value - exact[member]) for member, value in found) <= effects.error

@@ -3,7 +3,7 @@ from pyspark.errors import DateTimeException
 
 from tests.support.compare import assert_rows
 from tests.support.tables import LAST_WEEK, THIS_WEEK, fact
-from weekbeat.sources.catalogue import run_stored_query
+from weekbeat.sources.catalogue import run_query, run_stored_query
 from weekbeat.sources.tables import FACTS
 
 
@@ -15,6 +15,13 @@ def test_a_stored_query_runs_by_name_with_typed_parameters(spark, tables):
     assert_rows(counts, [("current", 1, 1, 2, 2)])
 
 
+def test_sql_text_runs_on_the_tables_that_it_names(spark, tables):
+    tables.add(FACTS, [fact(name="O'Neil"), fact(2)])
+    text = "SELECT project_group_id FROM {agent_productivity} WHERE project_group_name = :wanted"
+
+    assert_rows(run_query(spark, tables.path, text, wanted="O'Neil"), [(1,)])
+
+
 def test_a_parameter_is_never_run_as_sql(spark, tables):
     tables.add(FACTS, [fact()])
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -42,6 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or print its first rows."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save_to = options.pop("job"), options.pop("data_dir"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = all_jobs()[name](build_session(f"weekbeat {name}"), data_dir, **options)
     if save_to:
         result.write.parquet(save_to)

@@ -1,11 +1,15 @@
 """Corrections to the fact table: which can be applied, and which of several wins."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, DAY, DELIVERY, LOADED_AT, WORK_KEY, WORKFLOW
-from weekbeat.operators.joins import join_lookup
+from weekbeat.operators.joins import broadcast_if_small, join_lookup, size_in_bytes
 from weekbeat.operators.ranking import first_row
+from weekbeat.workspace import materialize_measured
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -32,13 +36,25 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_row(changes, WORK_KEY, [F.desc("changed_at"), F.desc("change_id")])
 
 
-def upserted_rows(winners: DataFrame) -> DataFrame:
-    """The fact rows that winning upserts put into the table."""
-    upserts = winners.where(F.col("change_kind") == UPSERT)
-    return upserts.select(*DELIVERY, F.col("changed_at").alias(LOADED_AT))
-
-
-def apply_changes(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The facts without any row of a changed key, plus one row per upsert. Idempotent."""
-    untouched = join_lookup(facts, winners.select(*WORK_KEY), WORK_KEY, "left_anti")
-    return untouched.unionByName(upserted_rows(winners))
+@dataclass(frozen=True)
+class Corrections:
+    """What a set of changes amounts to: all rows of ``keys`` go, and ``rows`` come in."""
+
+    keys: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def from_changes(cls, changes: DataFrame) -> Self:
+        """Let the latest usable change of each work key decide."""
+        winners, size = materialize_measured(
+            latest_changes(usable_changes(changes)), keys=size_in_bytes(changes.select(*WORK_KEY))
+        )
+        upserts = winners.where(F.col("change_kind") == UPSERT)
+        return cls(
+            broadcast_if_small(winners.select(*WORK_KEY), size.keys),
+            upserts.select(*DELIVERY, F.col("changed_at").alias(LOADED_AT)),
+        )
+
+    def apply(self, facts: DataFrame) -> DataFrame:
+        """The corrected facts. Applying the same corrections again changes nothing."""
+        return join_lookup(facts, self.keys, WORK_KEY, "left_anti").unionByName(self.rows)

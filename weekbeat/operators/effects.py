@@ -42,6 +42,7 @@ def refine_effects(cells: DataFrame, penalty: float) -> Iterator[Effects]:
         .groupBy(WORKFLOW)
         .agg(
             (weight - F.expr("sum(rows / weight * rows)")).alias("diagonal"),
+            (penalty * F.expr("1 + sum(rows / weight)")).alias("row_sum"),
             F.expr("sum(excess - rows * alone)").alias("right_side"),
         )
     )
@@ -58,7 +59,6 @@ def refine_effects(cells: DataFrame, penalty: float) -> Iterator[Effects]:
         terms = join_lookup(valued, absorbed, [AGENT]).selectExpr(WORKFLOW, "rows * (value - part)")
         return terms.union(workflows.select(WORKFLOW, penalty * F.col("value")))
 
-    for workflows, residual in conjugate_gradients(equations, WORKFLOW, multiply):
+    for workflows, error in conjugate_gradients(equations, WORKFLOW, multiply):
         agent_effects = shrunken_means(with_values(workflows), "excess - rows * value", "value")
-        # The diagonal dominates by the penalty, which turns the residual into a bound on errors.
-        yield Effects(agent_effects, workflows, residual / penalty)
+        yield Effects(agent_effects, workflows, error)

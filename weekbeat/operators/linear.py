@@ -1,5 +1,6 @@
 """Solving a linear system whose vectors are tables, by preconditioned conjugate gradients."""
 
+import logging
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -11,33 +12,38 @@ MAX_PASSES = 500
 
 # These five numbers steer a pass, and are all that leaves the cluster.
 _SUMS = {
-    "worst": "nvl(max(abs(residual)), 0)",
+    "error": "nvl(max(abs(residual) / row_sum), 0)",
     "curvature": "sum(direction * response)",
     "norm": "sum(residual * residual / diagonal)",
     "mixed": "sum(residual * response / diagonal)",
     "response_norm": "sum(response * response / diagonal)",
 }
 
+log = logging.getLogger(__name__)
+
 
 def conjugate_gradients(
     equations: DataFrame, key: str, multiply: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[DataFrame, float]]:
-    """Ever closer solutions, each with its largest residual, until the caller has enough.
+    """Ever closer solutions, each with the most that any of its values can be off by.
+
+    The matrix is symmetric, with positive row sums and nothing positive off its diagonal. Its
+    inverse then has no negative entry, which turns residuals into a bound on the errors.
 
-    ``equations`` has the ``diagonal`` and the ``right_side`` for each key. A vector is a ``value``
-    for each key. ``multiply`` gives the symmetric, positive definite matrix times a vector, as
-    terms that are still to be summed by key.
+    ``equations`` has the ``diagonal``, ``row_sum`` and ``right_side`` for each key, and a vector a
+    ``value``. ``multiply`` gives the matrix times a vector, as terms still to be summed by key.
     """
     state = equations.selectExpr(
-        key, "diagonal", "0D AS value", "right_side AS residual", "residual / diagonal AS direction"
-    )
+        key, "diagonal", "row_sum", "0D AS value", "right_side AS residual"
+    ).withColumn("direction", F.expr("residual / diagonal"))
     aggregates = {name: F.expr(aggregate) for name, aggregate in _SUMS.items()}
-    for _ in range(MAX_PASSES):
+    for number in range(1, MAX_PASSES + 1):
         terms = multiply(state.selectExpr(key, "direction AS value")).toDF(key, "response")
         united = state.unionByName(terms, allowMissingColumns=True)
         by_key = (F.expr(f"sum({name}) AS {name}") for name in united.columns if name != key)
         state, sums = materialize_measured(united.groupBy(key).agg(*by_key), **aggregates)
-        yield state.select(key, "value"), sums.worst
+        log.info("pass %d: errors are at most %.3g", number, sums.error)
+        yield state.select(key, "value"), sums.error
 
         step = sums.norm / sums.curvature
         next_norm = sums.norm - 2 * step * sums.mixed + step**2 * sums.response_norm

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import PROJECT, REJECTIONS, SUBMISSIONS, WEEK, WORK_KEY
 from weekbeat.functions.numbers import sum_or_zero
-from weekbeat.operators.changes import latest_changes, upserted_rows, usable_changes
+from weekbeat.operators.changes import Corrections
 from weekbeat.operators.joins import join_lookup
 from weekbeat.operators.weeks import with_week
 from weekbeat.sources.tables import read_facts, read_table
@@ -16,10 +16,10 @@ _FIGURES = {"rows": "1", "submissions": SUBMISSIONS, "rejections": REJECTIONS}
 
 def measure_impact(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows, submissions and rejections before and after, for project weeks that would change."""
-    winners = latest_changes(usable_changes(changes))
-    changed_keys = winners.select(*WORK_KEY, F.lit("removed").alias("fate"))
+    corrections = Corrections.from_changes(changes)
+    changed_keys = corrections.keys.withColumn("fate", F.lit("removed"))
     stored = join_lookup(facts, changed_keys, WORK_KEY, "left").fillna({"fate": "kept"})
-    added = upserted_rows(winners).withColumn("fate", F.lit("added"))
+    added = corrections.rows.withColumn("fate", F.lit("added"))
     totals = (
         with_week(stored.unionByName(added))
         .groupBy(PROJECT, WEEK)

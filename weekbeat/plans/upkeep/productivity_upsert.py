@@ -5,13 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbeat.columns import DAY
-from weekbeat.operators.changes import (
-    apply_changes,
-    latest_changes,
-    unusable_changes,
-    usable_changes,
-)
-from weekbeat.operators.joins import measured_lookup
+from weekbeat.operators.changes import Corrections, unusable_changes, usable_changes
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, read_facts, read_table, table_path
@@ -20,9 +14,8 @@ from weekbeat.workspace import output_folder
 
 def merge_changes(table: PartitionedTable, changes: DataFrame) -> None:
     """Apply the winning change of each work key, rewriting only the days that have one."""
-    winners = measured_lookup(latest_changes(usable_changes(changes)))
-    days = table.partitions_of(winners)
-    table.merge(uuid.uuid4().hex, days, lambda stored: apply_changes(stored, winners))
+    corrections = Corrections.from_changes(changes)
+    table.merge(uuid.uuid4().hex, table.partitions_of(usable_changes(changes)), corrections.apply)
 
 
 def productivity_upsert(

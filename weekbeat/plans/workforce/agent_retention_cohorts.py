@@ -22,6 +22,7 @@ def follow_cohorts(facts: DataFrame, last_week: date) -> DataFrame:
     calendars = day_calendars(facts.dropna(subset=posting), posting).withColumn(
         "cohort_week", week_start(F.min(first_day).over(Window.partitionBy(*posting)))
     )
+    # The map has one entry per week, whatever the size of the cohort.
     cohorts = (
         with_each_week(calendars)
         .groupBy(*_COHORT, _weeks_since_start(F.col(WEEK)).alias("weeks_since"))

@@ -20,14 +20,14 @@ def stored_queries() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
-def run_query(spark: SparkSession, data_dir: str, text: str, **parameters) -> DataFrame:
+def run_query(spark: SparkSession, data_dir: str, text: str, /, **parameters) -> DataFrame:
     """Run a query on the tables in ``data_dir``, each under its declared schema."""
     used = [table for table in TABLES if f"{{{table}}}" in text]
     tables = {table: read_table(spark, data_dir, table) for table in used}
     return spark.sql(text, args=parameters, **tables)
 
 
-def run_stored_query(spark: SparkSession, data_dir: str, name: str, **parameters) -> DataFrame:
+def run_stored_query(spark: SparkSession, data_dir: str, name: str, /, **parameters) -> DataFrame:
     """Run a stored query on the tables in ``data_dir``."""
     if name not in stored_queries():
         raise KeyError(f"no stored query {name!r}; there are {stored_queries()}")

@@ -1,5 +1,6 @@
 """A stored summary that takes in new rows without being rebuilt."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 STEP = "step"
 
+log = logging.getLogger(__name__)
+
 
 class IncrementalSummary:
     """The table ``path``, kept current from partial aggregates stored in ``<path>_partials``.
@@ -41,7 +44,9 @@ class IncrementalSummary:
     def record(self, rows: DataFrame, step: int) -> set[str]:
         """Store the partials of one step and return the partitions they concern."""
         self.partials.replace(self._summarize(rows).withColumn(STEP, F.lit(step)))
-        return self.partials.partitions(holding=f"{STEP}={step}")
+        touched = self.partials.partitions(holding=f"{STEP}={step}")
+        log.info("step %d concerns %d partitions of %s", step, len(touched), self.table.path)
+        return touched
 
     def add(self, rows: DataFrame, step: int) -> None:
         """Take in the rows of one step; partitions without new rows stay untouched."""

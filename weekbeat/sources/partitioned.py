@@ -5,6 +5,7 @@ Spark's dynamic partition overwrite does the writing. Two hidden folders make it
 each merge that is done.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,8 @@ Step = int | str
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _StagedMerge:
@@ -102,9 +105,11 @@ class PartitionedTable:
         before a stored file is touched, and the next call completes a merge that was stopped.
         """
         if interrupted := self._interrupted_merge():
+            log.warning("completing the interrupted merge %s of %s", interrupted.step, self.path)
             self._publish(interrupted)
         if not partitions or self._noted(step, "done"):
             return
+        log.info("merging step %s into %d partitions of %s", step, len(partitions), self.path)
         if self._is_new(step):
             self.create(combine(no_rows(self.spark, self.schema)), step)
             return

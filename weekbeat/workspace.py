@@ -1,5 +1,6 @@
 """The shared folder that holds intermediate tables and the outputs of jobs given no folder."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from weekbeat.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without it."""
@@ -26,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir`` if there is one, otherwise a new folder under the shared folder."""
-    if output_dir:
-        return output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/weekbeat-{uuid.uuid4().hex}"
+    folder = output_dir or f"{shared_folder(spark)}/weekbeat-{uuid.uuid4().hex}"
+    log.info("outputs go to %s", folder)
+    return folder.rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

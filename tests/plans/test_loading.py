@@ -5,10 +5,12 @@ from pathlib import Path
 
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.stops import run_with_stops
-from tests.support.tables import data_files, row_of
+from tests.support.tables import data_files, fact, row_of
+from weekbeat.plans.loading.load_reconciliation import load_reconciliation
 from weekbeat.plans.loading.load_schema_detection import load_schema_detection
 from weekbeat.plans.loading.productivity_file_load import productivity_file_load
 from weekbeat.plans.loading.warehouse_load_replay import warehouse_load_replay
+from weekbeat.sources.tables import FACTS
 from weekbeat.sources.warehouse import APPEND, ONLY_IF_EMPTY, TRUNCATE
 
 GOOD_LINE = '1,"Alpha, ""new""",10,ann,2025-02-24,8,1,2.5,90,,1e0'
@@ -95,3 +97,11 @@ def test_a_replayed_queue_leaves_the_rows_since_the_last_truncation(spark, table
     expected = [(batch_id, *entry[2:]) for batch_id, entry in enumerate(queue)]
     assert_rows(log.select("batch_id", "outcome", "target_rows"), expected)
     assert_rows(log.where("is_error").select("batch_id"), [(0,), (2,), (5,)])
+
+
+def test_each_line_gets_one_verdict_however_many_fact_rows_it_meets(spark, tables):
+    edits = [("", ""), (",ann,", ",,"), (",8,", ",7,"), (",ann,", ",Ann,"), (",8,", ",,")]
+    tables.add("load_lines", lines(1, *(GOOD_LINE.replace(*edit) for edit in edits)))
+    tables.add(FACTS, [fact(), fact(), fact(submissions=9), fact(agent=None)])
+
+    assert_rows(load_reconciliation(spark, tables.path), [(1, False, 2, 1, 1, 1)])

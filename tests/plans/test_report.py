@@ -1,15 +1,19 @@
 """The files that the weekly report leaves, and how it behaves when run again."""
 
 import csv
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.support.stops import Stopped, stop_after_write
-from tests.support.tables import LAST_WEEK, THIS_WEEK, data_files, fact
+from tests.support.tables import LAST_WEEK, REPORT_MORNING, THIS_WEEK, data_files, fact, row_of
 from weekbeat.operators.metrics import METRIC_LABELS
+from weekbeat.periods import REPORT_DATE
 from weekbeat.plans.report.project_week_summary import project_week_summary
+from weekbeat.plans.report.report_headers import report_headers
+from weekbeat.plans.report.requested_project_reports import requested_project_reports
 from weekbeat.plans.report.top_movers_backfill import FIRST_REPORT, top_movers_backfill
 from weekbeat.plans.report.weekly_management_report import weekly_management_report
 from weekbeat.sources.tables import FACTS
@@ -109,3 +113,27 @@ def test_redoing_one_report_leaves_the_others_untouched(spark, awkward_dir, outp
     top_movers_backfill(spark, awkward_dir, **dates, redo=True, output_dir=output_dir)
 
     assert {file.parent.name for file in before ^ data_files(output_dir)} == {f"as_of={LAST_WEEK}"}
+
+
+def test_a_header_counts_what_was_loaded_up_to_the_moment_of_its_trigger(spark, two_projects):
+    moments = [REPORT_MORNING - timedelta(microseconds=1), REPORT_MORNING]
+    events = [row_of("report_requests", *event, None, None, None) for event in enumerate(moments)]
+
+    headers = report_headers(spark, two_projects.add("report_requests", events * 2).path)
+
+    assert_rows(headers.select("event_id", "num_projects"), [(0, 0), (1, 2)])
+
+
+def test_each_request_is_answered_with_its_own_parameters(spark, two_projects):
+    cases = {
+        (1, None, None): ("ok", REPORT_DATE, 1, 1, 9, 8, 0.125),
+        (None, None, 14): ("ok", REPORT_DATE, 2, 0, 25, None, None),
+        (99, "2025-02-24", 366): ("ok", THIS_WEEK, 0, 0, None, None, None),
+        (1, "2025-02-30", 7): ("rejected", *[None] * 6),
+        (1, None, 367): ("rejected", *[None] * 6),
+    }
+    events = [row_of("report_requests", n, REPORT_MORNING, *asks) for n, asks in enumerate(cases)]
+
+    answers = requested_project_reports(spark, two_projects.add("report_requests", events).path)
+
+    assert_rows(answers, [(number, *answer) for number, answer in enumerate(cases.values())])

@@ -13,10 +13,13 @@ from weekbeat.plans.trends.movement_root_cause_search import (
     explain_movers,
     movement_root_cause_search,
 )
+from weekbeat.plans.trends.project_week_status import classify_weeks
 from weekbeat.plans.trends.rejection_mix_rate_split import split_rejection_change
 from weekbeat.plans.trends.score_movement_significance import weigh_score_changes
+from weekbeat.plans.trends.submission_change_by_staffing import split_by_staffing
 from weekbeat.plans.trends.submission_decline_streaks import find_declines
 from weekbeat.plans.trends.submission_level_shifts import find_level_shifts
+from weekbeat.plans.trends.unusual_project_weeks import score_weeks
 
 
 def week(number: int):
@@ -125,3 +128,37 @@ def test_scores_without_scatter_have_no_t_value(facts_of):
     (change,) = weigh_score_changes(facts_of(rows).repartition(3)).collect()
 
     assert (change.standard_error, change.t_value) == (0, None)
+
+
+def test_a_project_passes_through_every_status(facts_of):
+    names = {0: "A", 1: "A", 2: "a", 5: "a"}
+
+    statuses = classify_weeks(facts_of(fact(name=names[n], day=week(n)) for n in names))
+
+    assert_rows(
+        statuses.select("week_start", "status", "idle_weeks"),
+        [
+            (week(0), "new", 0),
+            (week(1), "continued", 0),
+            (week(2), "renamed", 0),
+            (week(3), "stopped", 0),
+            (week(5), "returned", 2),
+            (week(6), "stopped", 0),
+        ],
+    )
+
+
+def test_a_weekly_change_is_split_by_who_came_went_and_stayed(facts_of):
+    before, after = {"gone": 1, "stays": 20, None: 300}, {"new": 4000, "stays": 50}
+    rows = [fact(agent=agent, day=LAST_WEEK, submissions=total) for agent, total in before.items()]
+    rows += [fact(agent=agent, submissions=total) for agent, total in after.items()]
+
+    assert_rows(
+        split_by_staffing(facts_of(rows)), [(1, THIS_WEEK, 1, 1, 1, 4000, -1, 30, -300, 3729)]
+    )
+
+
+def test_one_earlier_outlier_does_not_hide_the_next(facts_of):
+    weeks = score_weeks(facts_of(series(1, 10, 12, 900, 14, 24)))
+
+    assert_rows(weeks, [(1, week(4), 24, 13, 2, 5.5, True)])

@@ -9,9 +9,12 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.stops import Stopped, run_with_stops, stop_after_write
 from tests.support.tables import LAST_WEEK, THIS_WEEK, change, data_files, fact
 from weekbeat.columns import AGENT, DAY, SCORE, SUBMISSIONS, WORKFLOW
+from weekbeat.plans.upkeep.agent_code_variants import find_variants
+from weekbeat.plans.upkeep.late_arrival_restatement import restate_weeks
 from weekbeat.plans.upkeep.productivity_deduplicate import latest_versions
 from weekbeat.plans.upkeep.productivity_upsert import productivity_upsert
 from weekbeat.plans.upkeep.productivity_validation import RULES, productivity_validation
+from weekbeat.plans.upkeep.project_name_history import name_versions
 from weekbeat.plans.upkeep.weekly_summary_refresh import WeeklySummary, weekly_summary_refresh
 from weekbeat.sources.schemas import SchemaMismatch
 from weekbeat.sources.tables import FACTS, read_facts, table_path
@@ -118,3 +121,40 @@ def test_a_late_row_refreshes_its_own_week_only(spark, tables, output_dir):
     assert untouched and data_files(other_week) == untouched
     progress = WeeklySummary(read_facts(spark, tables.path), output_dir).progress()
     assert progress == (2, datetime(2025, 3, 9, microsecond=1))
+
+
+def test_a_report_sees_late_rows_of_the_week_before_but_none_from_its_own_hour(facts_of):
+    rows = [
+        fact(day=LAST_WEEK, submissions=6, loaded_at=datetime(2025, 2, 18)),
+        fact(day=LAST_WEEK, submissions=4, loaded_at=datetime(2025, 2, 26)),
+        fact(submissions=15, loaded_at=datetime(2025, 3, 3, 5, 59)),
+        fact(submissions=5, loaded_at=datetime(2025, 3, 3, 6)),
+    ]
+
+    assert_rows(
+        restate_weeks(facts_of(rows)),
+        [(1, LAST_WEEK, 1, 6, 10, None, None), (1, THIS_WEEK, 1, 15, 20, 0.5, 1.0)],
+    )
+
+
+def test_a_name_that_comes_back_is_a_new_version_and_a_stray_one_is_none(facts_of):
+    names = {1: "A", 2: "AAB", 5: "B", 9: "BA"}
+    days = {number: date(2025, 1, number) for number in names}
+    rows = [fact(name=name, day=days[number]) for number in names for name in names[number]]
+
+    assert_rows(
+        name_versions(facts_of(rows)),
+        [
+            (1, 1, "A", days[1], days[5], False),
+            (1, 2, "B", days[5], days[9], False),
+            (1, 3, "A", days[9], None, True),
+        ],
+    )
+
+
+def test_stray_spellings_point_to_the_most_used_code(facts_of):
+    rows = [fact(agent=code) for code in ("E1", "E1", "e1", "E1 ", "E2", None)]
+
+    variants = find_variants(facts_of(rows)).select(AGENT, "usual_code")
+
+    assert_rows(variants, [("e1", "E1"), ("E1 ", "E1")])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.operators.joins import join_lookup
-from weekbeat.workspace import materialize
+from weekbeat.workspace import materialize, supersede
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 

@@ -57,13 +57,19 @@ def read_note(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def scratch_folder(spark: SparkSession, parent: str) -> str:
-    """A new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new, uniquely named folder that is removed on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 @contextmanager

@@ -4,7 +4,9 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -14,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_folders: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without it."""
@@ -41,9 +46,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     constraints, which pile up in a loop until planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = f"{files.scratch_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.ScratchFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing reads any more; other tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then free the ``table`` that held the last one."""
+    stored = materialize(rows)
+    discard(table)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, every table that this thread materializes within it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:

@@ -140,7 +140,8 @@ def _spaced_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _wins(ranks: np.ndarray) -> np.ndarray:
     """In how many stretches of consecutive windows each is the leftmost of the rarest."""
-    best, span = ranks.astype(np.int64) << 32 | np.arange(len(ranks)), 1
+    padded = np.pad(ranks.astype(np.int64), (0, WINDOW_BYTES - 1), constant_values=ENTROPY_CLASSES)
+    best, span = padded << 32 | np.arange(len(padded)), 1
     while span < WINDOW_BYTES:
         best, span = np.minimum(best[:-span], best[span:]), 2 * span
     return np.bincount(best & 0xFFFFFFFF, minlength=len(ranks))

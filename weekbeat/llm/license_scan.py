@@ -79,7 +79,7 @@ def _matches(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _numbered(pattern: str) -> str:
     """The pattern for whole words that are written as ``number:word``."""
-    return f" (?:{pattern})".replace(" ", r" \d++:") + "(?![^ ])"
+    return f" (?:{pattern})".replace(" ", r"(?: \d++:)") + "(?![^ ])"
 
 
 def _word_number(end: int) -> Column:

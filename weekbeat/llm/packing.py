@@ -22,6 +22,7 @@ from weekbeat.workspace import discard, materialize, supersede
 
 SEQUENCE_TOKENS = 4096
 
+_FEW_SEATS = 2
 _RUN = ("block", "size", "is_gap")
 
 log = logging.getLogger(__name__)
@@ -122,6 +123,9 @@ def _sequences_lacking(runs: dict[str, np.ndarray], capacity: int) -> int:
         np.bincount(runs["size"][kind], runs["rows"][kind], capacity + 1).astype(np.int64)
         for kind in (runs["is_gap"], ~runs["is_gap"])
     )
+    # Sequences that are opened early for shorter pieces would leave long ones poor partners.
+    if (seats := capacity // _waiting_lengths(runs)[0]) <= _FEW_SEATS:
+        pieces[: capacity // (seats + 1) + 1] = 0
     sizes, lacking = np.arange(capacity + 1), 0
     for length in np.flatnonzero(pieces):
         surplus = pieces[length:] - gaps[length:]

@@ -122,6 +122,15 @@ def running_hashes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct_within(
+    hashes: np.ndarray, segments: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first occurrences of hashes within each of ``count`` segments, and their offsets."""
+    codes = pa.array(hashes + mix(np.arange(count))[segments]).dictionary_encode().indices
+    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes.to_numpy()), prepend=-1))
+    return hashes[firsts], np.searchsorted(segments[firsts], np.arange(count + 1))
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in the sorted ``keys``; -1 if it is absent."""
     if not len(keys):

@@ -114,12 +114,10 @@ def digests(texts: pa.Array, ranks: Sequence[int]) -> pa.Array:
     chosen = np.flatnonzero(inside & (_wins(ranked) >= LEAST_WINS))
     hashes = arrays.hash_rows(sliding_window_view(data, WINDOW_BYTES)[chosen].view(np.uint64))
     documents = np.searchsorted(starts, chosen, side="right") - 1
-    firsts = np.sort(np.unique(hashes + arrays.mix(documents), return_index=True)[1])
-    hashes, documents = hashes[firsts], documents[firsts]
+    hashes, features = arrays.distinct_within(hashes, documents, len(texts))
 
-    features = np.bincount(documents, minlength=len(texts))
-    chains = arrays.offsets_of(-(-features // FILTER_FEATURES))
-    filters = chains[documents] + arrays.places(arrays.offsets_of(features)) // FILTER_FEATURES
+    chains = arrays.offsets_of(-(-np.diff(features) // FILTER_FEATURES))
+    filters = chains[arrays.owners(features)] + arrays.places(features) // FILTER_FEATURES
     bits = np.zeros((chains[-1], FILTER_BITS), bool)
     for digit in range(FEATURE_BITS):
         bits[filters, hashes // FILTER_BITS**digit % FILTER_BITS] = True

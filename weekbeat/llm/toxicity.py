@@ -102,9 +102,8 @@ def _telling_terms(examples: DataFrame, drawn: list[int], most_terms: int) -> np
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         hashes, documents, _ = _terms(texts)
-        distinct = np.sort(np.unique(hashes + arrays.mix(documents), return_index=True)[1])
-        offsets = np.searchsorted(documents[distinct], np.arange(len(texts) + 1))
-        return arrays.cut_items(hashes[distinct].view(np.int64), offsets)
+        hashes, offsets = arrays.distinct_within(hashes, documents, len(texts))
+        return arrays.cut_items(hashes.view(np.int64), offsets)
 
     def likelihood(clean: Column, toxic: Column) -> Column:
         parts = (F.when(n > 0, n * F.ln(n / (clean + toxic))).otherwise(0) for n in (clean, toxic))

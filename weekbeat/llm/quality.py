@@ -102,8 +102,8 @@ def pool_evidence(scored: DataFrame) -> DataFrame:
     path_score = F.coalesce(_shrunk(*others, F.col("host_score"), path_spread), F.lit(overall))
     rows = rows.select(*scored.columns, "host_score", path_score.alias("path_score"))
     log_odds = _logit(F.col("text_score")) + _logit(F.col("path_score")) - _logit(F.lit(overall))
-    rows = rows.withColumn("score", _sigmoid(log_odds))
-    return rows.withColumn("predicted", F.expr("int(score >= 0.5)"))
+    verdict = ("doc_id", "score", "int(score >= 0.5) AS predicted")
+    return rows.withColumn("score", _sigmoid(log_odds)).selectExpr(*verdict, *rows.columns[1:])
 
 
 def _fit_classifier(examples: DataFrame) -> Column:

@@ -72,7 +72,8 @@ def write_corpus(
     folder: Path, rows: Iterable[tuple], labels: Iterable[tuple] = (), extra: Iterable[str] = ()
 ) -> str:
     """Write ``documents`` and ``labels`` in three files each; missing trailing values are null."""
-    for name, values, types in (("documents", rows, DOCUMENT_TYPES), ("labels", labels, LABEL_TYPES)):
+    tables = {"documents": (rows, DOCUMENT_TYPES), "labels": (labels, LABEL_TYPES)}
+    for name, (values, types) in tables.items():
         table = pa.Table.from_pylist([dict(zip(types, row)) for row in values], pa.schema(types))
         for column in extra:
             table = table.append_column(column, pa.array([column] * len(table), pa.string()))

@@ -47,7 +47,7 @@ def test_a_saved_history_wins_and_strangers_group_among_themselves(documents_of,
     history = documents_of((number, f"old {number % 100}") for number in range(200))
     DigestIndex.build(history, shard_digests=16).save(output_dir)
     index = DigestIndex.load(history, output_dir)
-    batch = documents_of([(900, "OLD 7"), (901, "old 7"), (902, "new"), (903, "NEW"), (904, "rare")])
+    batch = documents_of(enumerate(["OLD 7", "old 7", "new", "NEW", "rare"], 900))
 
     decisions = exact_duplicates(batch, index).select(*DECISION)
 
@@ -76,7 +76,8 @@ def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(documents_of,
 
 def test_a_batch_far_larger_than_the_index_with_a_dominant_text(spark, documents_of):
     index = DigestIndex.build(documents_of([(-1, "text 1"), (-2, "text 50000")]))
-    batch = spark.range(60_000).selectExpr("id doc_id", "if(id % 3 = 0, 'same', 'text ' || id) text")
+    text = "if(id % 3 = 0, 'same', 'text ' || id) AS text"
+    batch = spark.range(60_000).selectExpr("id AS doc_id", text)
 
     kept = drop_exact_duplicates(batch, index)
 

@@ -80,9 +80,10 @@ def test_every_row_gets_a_verdict_and_only_those_without_letters_none(spark, cor
 
 def test_held_out_languages_are_predicted_but_never_learned_from(spark, sample_dir, tmp_path):
     rows = read_documents(spark, sample_dir).select("doc_id", "text", "lang").collect()
-    hidden = [(doc_id, text, "hidden" if is_held_out(doc_id) else lang) for doc_id, text, lang in rows]
+    hidden = [(*row[:2], "hidden" if is_held_out(row.doc_id) else row.lang) for row in rows]
+    folder = write_corpus(tmp_path, hidden)
 
-    verdicts = language_predictions(spark, write_corpus(tmp_path, hidden)).where("held_out").collect()
+    verdicts = language_predictions(spark, folder).where("held_out").collect()
 
     truth = {row.doc_id: row.lang for row in rows}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in verdicts]) > 0.99
@@ -91,7 +92,7 @@ def test_held_out_languages_are_predicted_but_never_learned_from(spark, sample_d
 
 def test_foreign_texts_are_rejected_and_unseen_native_ones_kept(documents_of):
     def native(seeds: range) -> list[tuple]:
-        return [(seed, prose(seed, 40, SYLLABLES[name]), name) for seed in seeds for name in SYLLABLES]
+        return [(n, prose(n, 40, SYLLABLES[name]), name) for n in seeds for name in SYLLABLES]
 
     model = fit_languages(documents_of(native(range(200))))
     foreign = [prose(0, 40, "ak ol im en us at ir"), prose(0, 40, "да нет при вет"), "123", None]

@@ -78,7 +78,9 @@ def test_groups_are_those_of_plain_sql(spark, corpus_dir):
 def test_no_borderline_link_is_lost_or_invented(documents_of, width):
     texts = drifting_families(width) + [text or "" for text in ODD_TEXTS]
 
-    assert_rows(found_groups(documents_of(enumerate(texts)), width), groups_by_all_pairs(texts, width))
+    groups = found_groups(documents_of(enumerate(texts)), width)
+
+    assert_rows(groups, groups_by_all_pairs(texts, width))
 
 
 def test_links_between_members_are_found_when_the_hub_is_unlike_them(documents_of, monkeypatch):
@@ -107,9 +109,8 @@ def test_large_families_and_shared_boilerplate_cost_few_comparisons(documents_of
 
     groups = found_groups(documents_of(enumerate(texts)), 2)
 
-    assert_rows(
-        groups.selectExpr("count_if(component_id = 0)", "count(DISTINCT component_id)"), [(4000, 2001)]
-    )
+    sizes = groups.selectExpr("count_if(component_id = 0)", "count(DISTINCT component_id)")
+    assert_rows(sizes, [(4000, 2001)])
     assert sum(comparisons) < 10 * 4000
 
 

@@ -14,7 +14,7 @@ FILTERS = [name for name, _ in corpus_pipeline.STAGES[:-1]]
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, output_dir):
     clean = {number: prose(number, 150) for number in range(300)}
     planted = {
-        "toxicity": {1000 + number: f"Zorg! {prose(-number - 1, 150)} zorg" for number in range(60)},
+        "toxicity": {number: f"Zorg! {prose(number, 150)} zorg" for number in range(1000, 1060)},
         "language_id": {2000: prose(0, 150, "да нет при вет"), 2001: "12 345", 2002: None},
         "exact_dedup": {-1: clean[1].upper(), -2: clean[1]},
         "near_dedup": {3000: f"{clean[2]} One more line.", 3001: clean[3].replace(" ", "\n")},

@@ -89,8 +89,9 @@ def test_urls_give_host_and_section_and_one_kind_of_label_a_flat_score(spark, do
     urls = ["https://WWW.Example.test/news/1?x=/y/", "http://example.test/top.html", "no url", None]
     documents = documents_of((number, "text", None, url) for number, url in enumerate(urls))
     labels = spark.sql("SELECT 0 AS doc_id, 1 AS quality")
+    url = F.col("source")
 
-    scores = score_quality(documents, labels, url_host(F.col("source")), url_section(F.col("source")))
+    scores = score_quality(documents, labels, url_host(url), url_section(url))
 
     sites = [("example.test", "news"), ("example.test", ""), (None, None), (None, None)]
     assert_rows(scores.select("host", "path", "score"), [(*site, 2 / 3) for site in sites])

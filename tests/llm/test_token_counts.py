@@ -49,7 +49,7 @@ def test_counts_are_the_librarys(spark, corpus_dir):
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoding_word_by_word_changes_no_id(documents_of, name):
     dice = random.Random(0)
-    parts = [*"'  \n\t  \x85stAJ1.,!é́̌Σß語", "re", "<|endoftext|>"]
+    parts = [*"'  \n\t  \x85stAJ1.,!ÉŸÿé́̌Σß語", "re", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(16))) for _ in range(20_000)]
     path = vocabulary_path(name)
 
@@ -65,7 +65,9 @@ def test_any_other_tokenizer_sees_whole_texts_and_does_not_truncate(documents_of
     truncating.write_text(json.dumps(settings))
     texts = ["one, two.\nthree"]
 
-    assert own_ids(documents_of(enumerate(texts)), str(truncating)) == library_ids(str(plain), texts)
+    ids = own_ids(documents_of(enumerate(texts)), str(truncating))
+
+    assert ids == library_ids(str(plain), texts)
 
 
 def test_only_distinct_new_texts_are_encoded_and_appended(spark, documents_of, output_dir):

@@ -6,6 +6,7 @@ share passages share features, and so bits. See Roussev, "Data Fingerprinting wi
 Digests" (2010).
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,7 +27,7 @@ FILTER_FEATURES = 160
 FEATURE_BITS = 5
 
 # c * log2(c) in fixed point, so that a rolling sum is exact wherever a text stands in its chunk.
-_CROWDING = np.round(1024 * np.log2([float(c**c) for c in range(WINDOW_BYTES + 1)])).astype(np.int32)
+_CROWDING = np.array([round(1024 * math.log2(c**c)) for c in range(WINDOW_BYTES + 1)], np.int32)
 _FILTER_PAIRS_AT_ONCE = 2**15
 
 

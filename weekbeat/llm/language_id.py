@@ -110,7 +110,9 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.where(~model.verdict(whole_text())["rejected"])
 
 
-def _calibrated(model: LanguageModel, examples: DataFrame, false_rejections: float) -> LanguageModel:
+def _calibrated(
+    model: LanguageModel, examples: DataFrame, false_rejections: float
+) -> LanguageModel:
     languages = constant(list(model.models), "array<string>")
     examples = examples.where(F.array_contains(languages, F.col("lang")))
     judged = examples.select("lang", model.verdict(F.col("text")).alias("verdict"))

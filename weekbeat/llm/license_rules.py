@@ -1,7 +1,7 @@
 """Signatures of software, content, data and model licenses, in order of priority.
 
 A pattern is matched against whole words in lower case with single spaces between them, so "GPL-2.0"
-reads ``gpl 2 0``. A space must not stand in a character class; ``\\S+`` is any one word. Every match
+reads ``gpl 2 0``. A space must not stand in a character class; ``\\S+`` is any one word. A match
 must hold one of the rule's keywords, and the rarer that word is, the less often the rule runs.
 """
 
@@ -92,7 +92,7 @@ _WORDINGS = (
     ("mit", "portions", "included in all copies or substantial portions of the software"),
     ("x11", "consortium", "name of the x consortium shall not be used in advertising"),
     ("bsl-1.0", "hereby", "hereby granted free of charge to any person or organization obtaining"),
-    ("ncsa", "sublicense", r"to deal with the software without restriction(?: \S+){1,14} sublicense"),
+    ("ncsa", "sublicense", r"deal with the software without restriction(?: \S+){1,14} sublicense"),
     ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby"),
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
@@ -223,7 +223,7 @@ _NAMES = (
     ("cc-by-nd", "attribution", f"{_CC} {_ND}"),
     ("cc-by-sa", "attribution", f"(?:creative commons )?attribution {_SA}"),
     ("cc-by", "attribution", _CC),
-    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
+    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle)"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "commerciale", "attribution pas d(?: |’)utilisation commerciale"),
     ("cc-by-sa", "partage", "attribution partage dans les mêmes conditions"),
@@ -263,7 +263,7 @@ _NOTICES = (
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
     ("no-redistribution", "redistributed", r"may not be(?: \S+){0,4} redistributed"),
     ("no-ai-training", "train", "(?:may|must) not be used to train (?:ai|machine learning)"),
-    ("no-ai-training", "mining", "text and data mining (?:rights )?(?:is|are) (?:reserved|prohibited)"),
+    ("no-ai-training", "mining", "text and data mining (?:is|rights are) (?:reserved|prohibited)"),
 )
 
 # Short forms, which also occur in talk about licenses.

@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or fit no learned language, whatever their ``lang``."""
+    """Drop documents that have no letters or fit no learned language, whatever their ``lang``."""
     return drop_unidentified(docs, language_model(spark, sf_dir))
 
 

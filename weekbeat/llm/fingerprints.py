@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from weekbeat.llm import arrays
 from weekbeat.llm.batches import CHUNK_BYTES, chunks, in_chunks

@@ -1,9 +1,11 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows
+from weekbeat.sources.schemas import SchemaMismatch
 from weekbeat.sources.warehouse import (
     APPEND,
     ONLY_IF_EMPTY,
@@ -52,3 +54,63 @@ def test_a_schema_picks_orders_and_casts_the_columns(spark, table):
 
     assert spark.table(table).dtypes == [("second", "double"), ("name", "string")]
     assert_rows(spark.table(table), [(2.0, "a")])
+
+
+@pytest.fixture
+def partitioned(spark, table) -> str:
+    rows = spark.sql("FROM VALUES (1, 'a'), (2, 'b') AS (id, part)")
+    rows.write.saveAsTable(table, partitionBy="part")
+    return table
+
+
+def failing_rows(spark):
+    return spark.range(4).selectExpr("int(if(id < 3, id, raise_error('lost'))) id", "'a' part")
+
+
+def test_a_target_keeps_its_partitioning_and_takes_columns_by_name(spark, partitioned, configure):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+
+    load_table(spark.sql("SELECT 'c' AS part, 3 AS id"), partitioned, APPEND)
+    assert_rows(spark.table(partitioned), [(1, "a"), (2, "b"), (3, "c")])
+
+    load_table(spark.table(partitioned).where("id = 2"), partitioned, TRUNCATE)
+    assert_rows(spark.table(partitioned), [(2, "b")])
+    assert_rows(spark.sql(f"SHOW PARTITIONS {partitioned}"), [("part=b",)])
+
+
+@pytest.mark.parametrize("disposition", [APPEND, TRUNCATE])
+def test_rows_that_fail_halfway_leave_the_target_as_it_was(spark, partitioned, disposition):
+    with pytest.raises(Exception, match="lost"):
+        load_table(failing_rows(spark), partitioned, disposition)
+
+    assert_rows(spark.table(partitioned), [(1, "a"), (2, "b")])
+
+
+def test_a_failure_within_the_overwrite_brings_the_old_rows_back(spark, partitioned, monkeypatch):
+    def fail_once(_, *arguments, **options) -> None:
+        monkeypatch.undo()
+        failing_rows(spark).write.insertInto(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", fail_once)
+    with pytest.raises(Exception, match="lost"):
+        load_table(spark.sql("SELECT 3 AS id, 'c' AS part"), partitioned, TRUNCATE)
+
+    assert_rows(spark.table(partitioned), [(1, "a"), (2, "b")])
+
+
+@pytest.mark.parametrize(
+    "columns, schema, complaint",
+    [
+        ("1 id", None, "lack part"),
+        ("1 id", "id int, part string", "lack part"),
+        ("1 id, 'a' part, 0 more", None, "no column more"),
+        ("1 id, 'a' part", "id double, part string", "id should be double"),
+    ],
+)
+def test_columns_that_do_not_match_are_refused(spark, partitioned, columns, schema, complaint):
+    rows = spark.sql(f"SELECT {columns}")
+
+    with pytest.raises(SchemaMismatch, match=complaint):
+        load_table(rows, partitioned, TRUNCATE, schema and StructType.fromDDL(schema))
+
+    assert spark.table(partitioned).count() == 2

@@ -4,6 +4,7 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from weekbeat.operators.summary import summarize_reports, with_movements
 from weekbeat.periods import REPORT_DATE
@@ -19,15 +20,18 @@ def summary_table_load(
     report_date: date = REPORT_DATE,
     table: str | None = None,
     disposition: str = ONLY_IF_EMPTY,
+    schema: str | None = None,
 ) -> DataFrame:
     """Load a report's movement summary into a catalog table and return that table.
 
-    Without a ``table``, a new one is made in the shared folder. A summary without rows loads
-    nothing and is returned as it is.
+    Without a ``table``, a new one is made in the shared folder. A ``schema`` such as "as_of date,
+    num_agents int" picks and casts columns. A summary without rows loads nothing and is returned as
+    it is.
     """
     summary = summarize_reports(read_facts(spark, data_dir), report_date, report_date)
     movements = materialize(with_movements(summary))
     location = None if table else output_folder(spark, None)
     table = table or table_name(f"project_movements_{uuid.uuid4().hex}")
-    loaded = load_table(movements, table, disposition, location=location)
+    fields = StructType.fromDDL(schema) if schema else None
+    loaded = load_table(movements, table, disposition, fields, location)
     return spark.table(table) if loaded else movements

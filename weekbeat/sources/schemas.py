@@ -74,8 +74,15 @@ def struct_type(types: Mapping[str, str]) -> StructType:
     return StructType.fromDDL(ddl(types))
 
 
-def require_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The declared columns of ``rows``; raises ``SchemaMismatch`` naming all that do not fit."""
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Pick, order and cast the schema's columns; raises ``SchemaMismatch`` for missing ones."""
+    if missing := [name for name in schema.names if name not in rows.columns]:
+        raise SchemaMismatch(f"the rows lack {', '.join(missing)}")
+    return rows.to(schema)
+
+
+def require_columns(rows: DataFrame, types: Mapping[str, str], origin: str) -> None:
+    """Raise ``SchemaMismatch`` for all declared columns that ``rows`` lack or have another type."""
     found = dict(rows.dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -83,5 +90,4 @@ def require_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if found.get(name) != kind
     ]
     if problems:
-        raise SchemaMismatch("; ".join(problems))
-    return rows.select(*types)
+        raise SchemaMismatch(f"in {origin}, {'; '.join(problems)}")

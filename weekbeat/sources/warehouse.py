@@ -1,13 +1,23 @@
 """Loading a DataFrame into a catalog table under an explicit write disposition."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from weekbeat.session import changed_settings
+from weekbeat.sources import files
+from weekbeat.sources.datasets import write_dataset
+from weekbeat.sources.schemas import SchemaMismatch, conform, require_columns
+from weekbeat.workspace import materialize, scratch_scope, shared_folder
+
 APPEND = "WRITE_APPEND"
 TRUNCATE = "WRITE_TRUNCATE"
 ONLY_IF_EMPTY = "WRITE_EMPTY"
 DISPOSITIONS = (APPEND, TRUNCATE, ONLY_IF_EMPTY)
 
+log = logging.getLogger(__name__)
+
 
 class TableNotEmpty(RuntimeError):
     """A ``WRITE_EMPTY`` load met a table that holds rows."""
@@ -18,6 +28,12 @@ def table_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def require_disposition(disposition: str | None) -> None:
+    """Raise ``ValueError`` unless this is one of ``DISPOSITIONS``."""
+    if disposition not in DISPOSITIONS:
+        raise ValueError(f"write disposition must be one of {DISPOSITIONS}, not {disposition!r}")
+
+
 def load_table(
     rows: DataFrame,
     table: str,
@@ -28,19 +44,48 @@ def load_table(
     """Load ``rows`` into ``table`` and say whether anything was written.
 
     Without rows nothing happens, so an empty input never truncates a table. A ``schema`` picks,
-    orders and casts the columns; without one they are stored as they are. ``location`` keeps the
+    orders and casts the columns; without one they are stored as they are. ``location`` keeps a new
     table's files outside the warehouse folder.
+
+    An existing table is never dropped, so it keeps its partitioning, and a failed load leaves it
+    its rows. It must have the same columns, and with a ``schema`` the same types.
     """
-    if disposition not in DISPOSITIONS:
-        raise ValueError(f"write disposition must be one of {DISPOSITIONS}, not {disposition!r}")
+    require_disposition(disposition)
+    spark = rows.sparkSession
+    rows = conform(rows, schema) if schema else rows
     if rows.isEmpty():
         return False
-    spark = rows.sparkSession
-    guarded = disposition == ONLY_IF_EMPTY and spark.catalog.tableExists(table)
-    if guarded and not spark.table(table).isEmpty():
+    if not spark.catalog.tableExists(table):
+        writer = rows.write.option("path", location) if location else rows.write
+        writer.saveAsTable(table, format="parquet")
+        return True
+
+    target = spark.table(table)
+    if schema:
+        require_columns(target, dict(rows.dtypes), table)
+    if unknown := [name for name in rows.columns if name not in target.columns]:
+        raise SchemaMismatch(f"{table} has no column {', '.join(unknown)}")
+    rows = conform(rows, target.schema)
+    if disposition == APPEND or target.isEmpty():
+        rows.write.insertInto(table)
+    elif disposition == TRUNCATE:
+        _replace_rows(rows, table)
+    else:
         raise TableNotEmpty(f"{table} already holds rows")
-    writer = (rows.to(schema) if schema else rows).write.format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(table, mode="overwrite" if disposition == TRUNCATE else "append")
     return True
+
+
+def _replace_rows(rows: DataFrame, table: str) -> None:
+    """Spark empties a file table before it overwrites it, so both versions are stored first."""
+    spark = rows.sparkSession
+    whole_table = {"spark.sql.sources.partitionOverwriteMode": "static"}
+    with scratch_scope(), changed_settings(spark, whole_table):
+        staged = materialize(rows)
+        with files.staging_folder(spark, shared_folder(spark)) as folder:
+            earlier = write_dataset(spark.table(table), folder, "earlier_rows")
+            log.info("until %s is loaded, its earlier rows are kept in %s", table, folder)
+            try:
+                staged.write.insertInto(table, overwrite=True)
+            except BaseException:
+                earlier.write.insertInto(table, overwrite=True)
+                raise

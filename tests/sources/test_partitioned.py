@@ -1,3 +1,6 @@
+from dataclasses import replace
+from itertools import count
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -5,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.stops import Stopped, stop_after_write
 from tests.support.tables import data_files
+from weekbeat.sources import files
 from weekbeat.sources.incremental import IncrementalSummary
-from weekbeat.sources.partitioned import NULL_PARTITION, PartitionedTable
+from weekbeat.sources.partitioned import NULL_PARTITION, SPARE_FILES, PartitionedTable
 
 SCHEMA = "bucket int, amount long"
 ROWS = [(1, 10), (2, 20), (None, 30)]
@@ -67,12 +71,59 @@ def test_a_partition_lost_in_the_middle_of_an_overwrite_is_restored(table):
     assert_rows(table.read(), [(1, 20), (2, 80), (None, 30)])
 
 
-def test_a_summary_counts_a_repeated_step_once(spark, output_dir):
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket").agg(F.sum("amount").alias("amount"))
+@pytest.mark.parametrize("renames", range(5))
+def test_a_merge_stopped_between_two_renames_reads_whole_and_is_completed(
+    spark, table, monkeypatch, renames
+):
+    def move_or_stop(*arguments) -> None:
+        if next(moves) == renames:
+            raise Stopped
+        move(*arguments)
+
+    def double_and_drop(rows: DataFrame) -> DataFrame:
+        return doubled(rows.where("amount != 20"))
+
+    table, move, moves = replace(table, keeps_replaced=True), files.move, count()
+    monkeypatch.setattr(files, "move", move_or_stop)
+    with pytest.raises(Stopped):
+        table.merge("first", table.partitions(), double_and_drop)
+
+    assert_rows(table.read(), [(1, 20), (None, 60)])
+    assert table.merge("first", set(), double_and_drop) == {"1", "2", NULL_PARTITION}
+    assert_rows(spark.read.parquet(table.path).select("amount"), [(20,), (60,)])
+    replaced = spark.read.parquet(f"{table.path}/_replaced/first")
+    assert_rows(replaced.select("bucket", "amount"), ROWS)
+
+
+def test_only_partitions_crowded_with_small_files_are_compacted(spark, table):
+    untouched = data_files(f"{table.path}/bucket=2")
+    for step in range(SPARE_FILES + 2):
+        table.compact(step, {"1", "2"})
+        table.append(spark.sql("SELECT 1 AS bucket, 1L AS amount"))
+        assert len(data_files(f"{table.path}/bucket=1")) <= SPARE_FILES
+
+    assert_rows(table.read(), ROWS + [(1, 1)] * (SPARE_FILES + 2))
+    assert data_files(f"{table.path}/bucket=2") == untouched
+
+
+def totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket").agg(F.sum("amount").alias("amount"))
+
+
+def test_partials_do_not_grow_with_the_number_of_steps(spark, output_dir):
+    row = spark.sql("SELECT 1 AS bucket, 1L AS amount")
+    summary = IncrementalSummary(row, output_dir, "bucket", totals, totals, totals)
 
+    for step in range(30):
+        summary.record(row, step)
+
+    assert_rows(summary.partials.read(), [(1, 30)])
+    assert len(data_files(summary.partials.path)) == 1
+
+
+def test_a_summary_counts_a_repeated_step_once(spark, output_dir):
     rows = spark.createDataFrame(ROWS, SCHEMA)
-    summary = IncrementalSummary(rows, output_dir, "bucket", totals, totals)
+    summary = IncrementalSummary(rows, output_dir, "bucket", totals, totals, totals)
     summary.add(rows, 0)
     untouched = data_files(f"{output_dir}/bucket=1")
 

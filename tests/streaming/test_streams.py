@@ -17,6 +17,8 @@ from tests.support.tables import (
 )
 from weekbeat.jobs import all_jobs
 from weekbeat.sources.tables import FACTS
+from weekbeat.streaming.stream_report_triggers import BUCKETS
+from weekbeat.workspace import SHARED_FOLDER_SETTING
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -135,3 +137,42 @@ def test_a_batch_becomes_complete_whichever_part_comes_last(deliver):
     assert status("load_lines", 2, "second") == "unregistered"
     assert status("load_batches", "ops", "daily", None, REPORT_MORNING) == "gaps"
     assert status("load_lines", 1, "first") == "complete"
+
+
+@pytest.mark.parametrize(
+    "stream, partition",
+    [
+        ("stream_agent_stints", "agent_stints/week_start=2025-01-06"),
+        ("stream_deduplicated_ingest", "deliveries/delivery_date=2025-01-06"),
+        ("stream_headline_growth", "headline_growth_sightings/week_start=2025-01-06"),
+        ("stream_weekly_project_metrics", "weekly_metrics_partials/week_start=2025-01-06"),
+    ],
+)
+def test_a_batch_with_a_placeholder_date_opens_only_what_it_concerns_and_leaves_no_scratch(
+    deliver, output_dir, configure, tmp_path, stream, partition
+):
+    configure({SHARED_FOLDER_SETTING: str(tmp_path / "shared")})
+    deliver(stream, [fact(), fact(day=date(2025, 1, 6), loaded_at=datetime(2025, 1, 7))])
+    (file,) = data_files(f"{output_dir}/{partition}")
+    file.write_text("spoiled by the test, so that opening it would fail")
+
+    deliver(stream, [fact(), fact(agent="bo"), fact(day=date(1970, 1, 1))])
+
+    assert file.exists() and not data_files(tmp_path / "shared")
+
+
+def test_a_late_day_reaches_a_long_stint_that_is_stored_weeks_later(deliver):
+    days = [date(2025, 1, 1) + timedelta(weeks=weeks) for weeks in range(8)]
+    deliver("stream_agent_stints", [fact(day=day) for day in days[1:]])
+
+    stints = deliver("stream_agent_stints", [fact(day=days[0])])
+
+    assert_rows(stints, [("ann", 1, days[0], days[-1], 8, 64)])
+
+
+def test_requested_dates_cannot_multiply_the_partitions(deliver, output_dir):
+    dates = {year: f"{year}-06-01" for year in range(1000, 2000)}
+    events = [row_of("report_requests", n, REPORT_MORNING, 1, text, 7) for n, text in dates.items()]
+
+    assert deliver("stream_report_triggers", events, "report_requests").count() == 1000
+    assert len(data_files(f"{output_dir}/report_runs")) <= BUCKETS

@@ -1,6 +1,6 @@
 """The raw lines of delivery files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.functions.csv_records import split_record
@@ -21,12 +21,20 @@ def line_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def unite_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
+    """One row for each block that is given several times, with further ``keys`` kept apart."""
+    same_block = blocks.groupBy("batch_id", "block", *keys)
+    return same_block.agg(F.bit_or("bits").alias("bits"), *_line_range())
+
+
 def count_lines(blocks: DataFrame) -> DataFrame:
-    """Each batch's number of distinct lines and their range, from blocks that may overlap."""
-    line_range = [
+    """Each batch's number of distinct lines and their range, from one row per block."""
+    num_lines = F.sum(F.bit_count("bits")).alias("num_lines")
+    return blocks.groupBy("batch_id").agg(num_lines, *_line_range())
+
+
+def _line_range() -> list[Column]:
+    return [
         F.min("first_line_no").alias("first_line_no"),
         F.max("last_line_no").alias("last_line_no"),
     ]
-    merged = blocks.groupBy("batch_id", "block").agg(F.bit_or("bits").alias("bits"), *line_range)
-    num_lines = F.sum(F.bit_count("bits")).alias("num_lines")
-    return merged.groupBy("batch_id").agg(num_lines, *line_range)

@@ -1,12 +1,15 @@
 """Default dates of the jobs, and the calendar arithmetic on them.
 
-No job reads the clock: a run depends only on its tables and the dates it is given.
+No job reads the clock: a run depends only on its tables and the dates it is given. It is the
+command line that gives it today's date.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 REPORT_DATE = date(2025, 3, 3)
 HISTORY_START = date(2024, 10, 14)
+# Earlier dates are placeholders for an unknown day.
+FIRST_REAL_DAY = date(2000, 1, 1)
 # A report is made at this hour of its date.
 REPORT_HOUR = 6
 
@@ -14,6 +17,11 @@ ONE_DAY = timedelta(days=1)
 ONE_WEEK = timedelta(days=7)
 
 
+def today() -> date:
+    """The current date in UTC, the zone of all stored times."""
+    return datetime.now(UTC).date()
+
+
 def monday_of(day: date) -> date:
     """The Monday on or before ``day``."""
     return day - timedelta(days=day.weekday())

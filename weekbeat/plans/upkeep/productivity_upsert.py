@@ -24,13 +24,15 @@ def productivity_upsert(
     """Merge the corrections into a stored copy of the fact table and return the whole table.
 
     The first run makes the copy, laid out so that ``output_dir`` can be another job's ``data_dir``.
+    A corrected day is written once, and its earlier rows stay in the table's ``_replaced`` folder.
     Changes that cannot be applied go to ``quarantined_changes``.
     """
     folder = output_folder(spark, output_dir)
     facts = read_facts(spark, data_dir)
     changes = read_table(spark, data_dir, "productivity_changes")
 
-    table = PartitionedTable(spark, table_path(folder, FACTS), facts.schema, DAY)
+    path = table_path(folder, FACTS)
+    table = PartitionedTable(spark, path, facts.schema, DAY, keeps_replaced=True)
     table.create(facts)
     write_dataset(unusable_changes(changes), folder, "quarantined_changes")
     merge_changes(table, changes)

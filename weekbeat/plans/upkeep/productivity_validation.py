@@ -1,6 +1,6 @@
 """Separating fact rows that would break a division or distort a metric from the clean ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import (
@@ -16,6 +16,7 @@ from weekbeat.columns import (
     SUBMISSIONS,
     WORKFLOW,
 )
+from weekbeat.periods import FIRST_REAL_DAY
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import FACTS, read_verified_table
 from weekbeat.workspace import output_folder
@@ -23,7 +24,7 @@ from weekbeat.workspace import output_folder
 # Each rule with the condition that breaks it. A condition that is null breaks nothing.
 RULES = {
     "missing_key": " OR ".join(f"{name} IS NULL" for name in (PROJECT, NAME, WORKFLOW, DAY)),
-    "bad_date": f"{DAY} < DATE '2000-01-01' OR {DAY} > date({LOADED_AT})",
+    "bad_date": f"{DAY} < DATE '{FIRST_REAL_DAY}' OR {DAY} > date({LOADED_AT})",
     "zero_divisor": f"{SUBMISSIONS} = 0 OR {MINUTES} = 0",
     "negative": " OR ".join(f"{name} < 0" for name in MEASURES),
     "excess_rejections": f"{REJECTIONS} > {SUBMISSIONS}",
@@ -31,10 +32,15 @@ RULES = {
 }
 
 
+def broken_rules() -> list[Column]:
+    """For each rule, its name where a row breaks it and null where not."""
+    return [F.when(F.expr(test), rule) for rule, test in RULES.items()]
+
+
 def split_by_rules(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean rows, and all others with their ``broken_rules`` separated by commas."""
     is_broken = F.expr(f"({' OR '.join(RULES.values())}) IS TRUE")
-    names = F.concat_ws(",", *(F.when(F.expr(test), rule) for rule, test in RULES.items()))
+    names = F.concat_ws(",", *broken_rules())
     return facts.where(~is_broken), facts.where(is_broken).withColumn("broken_rules", names)
 
 

@@ -1,78 +1,51 @@
-"""A stored weekly summary that follows the fact table by arrival time.
+"""A stored weekly summary that follows the fact table file by file.
 
-Each refresh takes the rows loaded since the one before and updates only the weeks they belong to.
-It notes its cutoff before and after, so one that was stopped is finished as it was begun. Rows must
-not appear with a ``loaded_at`` that a refresh has passed.
+A run opens only the files that no earlier run has taken in, whatever the ``loaded_at`` of their
+rows, and updates only the weeks they belong to. Its cutoffs divide those rows into numbered
+refreshes. They are noted first, so that a stopped run is finished as it was begun.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, LOADED_AT, PROJECT, SCORE, SUBMISSIONS, WEEK
+from weekbeat.operators.metrics import sum_totals
 from weekbeat.operators.weeks import with_week
 from weekbeat.sources import files
-from weekbeat.sources.incremental import STEP, IncrementalSummary
-from weekbeat.sources.tables import read_facts
+from weekbeat.sources.incremental import IncrementalSummary
+from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
+from weekbeat.streaming.runner import catch_up
 from weekbeat.workspace import output_folder
 
 CUTOFFS = (datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 3))
 
 
-class WeeklySummary:
-    """The table ``weekly_summary`` in a folder, and how much of ``facts`` it holds."""
+@dataclass(frozen=True)
+class _Refreshes:
+    """A run's refreshes, numbered from ``first``: one before each cutoff, and one for the rest."""
 
-    def __init__(self, facts: DataFrame, folder: str) -> None:
-        path = f"{folder}/weekly_summary"
-        self._facts = facts
-        self._summary = IncrementalSummary(facts, path, WEEK, _agent_weeks, _project_weeks)
-        self._progress = f"{path}/_refreshes"
+    first: int = 0
+    cutoffs: list[str] = field(default_factory=list)
+    latest_cutoff: str = ""
 
-    def read(self) -> DataFrame:
-        """The summary as stored."""
-        return self._summary.table.read()
+    def followed_by(self, cutoffs: Sequence[datetime]) -> Self:
+        moments = {cutoff.isoformat() for cutoff in cutoffs}
+        pending = sorted(moment for moment in moments if moment > self.latest_cutoff)
+        latest = max(pending, default=self.latest_cutoff)
+        return type(self)(self.first + len(self.cutoffs) + 1, pending, latest)
 
-    def progress(self, stage: str = "finished") -> tuple[int, datetime | None]:
-        """The number of the last 'begun' or 'finished' refresh, and its cutoff."""
-        spark, folder = self._facts.sparkSession, f"{self._progress}/{stage}"
-        notes = files.list_names(spark, folder)
-        if not notes:
-            return 0, None
-        note = files.read_note(spark, f"{folder}/{notes[-1]}")
-        return note["refresh"], datetime.fromisoformat(note["loaded_before"])
+    def number(self) -> Column:
+        passed = (F.col(LOADED_AT) >= F.lit(each).cast("timestamp_ntz") for each in self.cutoffs)
+        return sum((each.cast("int") for each in passed), F.lit(self.first))
 
-    def refresh(self, loaded_before: datetime | None = None) -> None:
-        """Take in the new rows loaded before a moment, or all new rows if none is given."""
-        self._finish_begun()
-        number, reached = self.progress()
-        cutoff = loaded_before or _just_after_last(self._rows_from(reached))
-        if cutoff and (reached is None or cutoff > reached):
-            self._note("begun", number + 1, cutoff)
-            self._finish_begun()
 
-    def _finish_begun(self) -> None:
-        (finished, reached), (begun, cutoff) = self.progress(), self.progress("begun")
-        if begun > finished:
-            self._summary.add(self._rows_from(reached).where(_arrived_before(cutoff)), begun)
-            self._note("finished", begun, cutoff)
-
-    def _rows_from(self, moment: datetime | None) -> DataFrame:
-        return self._facts.where(~_arrived_before(moment)) if moment else self._facts
-
-    def _note(self, stage: str, number: int, cutoff: datetime) -> None:
-        spark, path = self._facts.sparkSession, f"{self._progress}/{stage}/{number:09d}.json"
-        files.write_note(spark, path, {"refresh": number, "loaded_before": cutoff.isoformat()})
-
-
-def _arrived_before(moment: datetime) -> Column:
-    return F.col(LOADED_AT) < F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def _just_after_last(rows: DataFrame) -> datetime | None:
-    last = rows.agg(F.max(LOADED_AT)).first()[0]
-    return last + timedelta(microseconds=1) if last else None
+def _refresh_range(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_refresh"), F.max(last).alias("last_refresh")]
 
 
 def _agent_weeks(facts: DataFrame) -> DataFrame:
@@ -82,30 +55,58 @@ def _agent_weeks(facts: DataFrame) -> DataFrame:
         F.sum(SUBMISSIONS).alias("submissions"),
         F.sum(SCORE).alias("score_sum"),
         F.count(SCORE).alias("score_rows"),
+        *_refresh_range("refresh", "refresh"),
+    )
+
+
+def _unite(agent_weeks: DataFrame) -> DataFrame:
+    return agent_weeks.groupBy(PROJECT, WEEK, AGENT).agg(
+        *sum_totals(["rows", "submissions", "score_sum", "score_rows"]),
+        *_refresh_range("first_refresh", "last_refresh"),
     )
 
 
 def _project_weeks(agent_weeks: DataFrame) -> DataFrame:
     return agent_weeks.groupBy(PROJECT, WEEK).agg(
         F.sum("rows").alias("num_rows"),
-        F.count_distinct(AGENT).alias("num_agents"),
+        F.count(AGENT).alias("num_agents"),
         F.sum("submissions").alias("num_submissions"),
         F.try_divide(F.sum("score_sum"), F.sum("score_rows")).alias("avg_quality_score"),
-        F.min(STEP).alias("first_refresh"),
-        F.max(STEP).alias("last_refresh"),
+        *_refresh_range("first_refresh", "last_refresh"),
     )
 
 
+def _due_refreshes(spark: SparkSession, notes: str, cutoffs: Sequence[datetime]) -> _Refreshes:
+    """Those of a run that was stopped, or else the ones after the last that was finished."""
+    last = max(map(int, files.list_names(spark, f"{notes}/begun")), default=None)
+    if last is None:
+        return _Refreshes().followed_by(cutoffs)
+    begun = _Refreshes(**files.read_note(spark, f"{notes}/begun/{last}"))
+    return begun.followed_by(cutoffs) if files.exists(spark, f"{notes}/finished/{last}") else begun
+
+
 def weekly_summary_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
     cutoffs: Sequence[datetime] = CUTOFFS,
+    files_per_batch: int = FILES_PER_BATCH,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bring ``weekly_summary`` up to date: one refresh per cutoff not yet passed, then the rest."""
-    summary = WeeklySummary(read_facts(spark, data_dir), output_folder(spark, output_dir))
-    for cutoff in sorted(cutoffs):
-        summary.refresh(cutoff)
-    summary.refresh()
-    return summary.read()
+    path = f"{output_folder(spark, output_dir)}/weekly_summary"
+    refreshes = _due_refreshes(spark, f"{path}/_refreshes", cutoffs)
+    begun, finished = (f"{path}/_refreshes/{x}/{refreshes.first}" for x in ("begun", "finished"))
+    facts = stream_table(spark, data_dir, FACTS, files_per_batch)
+    facts = facts.withColumn("refresh", refreshes.number())
+    summary = IncrementalSummary(facts, path, WEEK, _agent_weeks, _unite, _project_weeks)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        if not files.exists(spark, begun):
+            files.write_note(spark, begun, asdict(refreshes))
+        summary.add(batch, number)
+
+    catch_up(facts, path, take_in)
+    if files.exists(spark, begun):
+        files.write_note(spark, finished)
+    return summary.table.read()

@@ -1,17 +1,11 @@
 """A stored summary that takes in new rows without being rebuilt."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weekbeat.sources.datasets import no_rows
-from weekbeat.sources.partitioned import PartitionedTable
-
-Transform = Callable[[DataFrame], DataFrame]
-
-STEP = "step"
+from weekbeat.sources.partitioned import PartitionedTable, Transform
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +13,10 @@ log = logging.getLogger(__name__)
 class IncrementalSummary:
     """The table ``path``, kept current from partial aggregates stored in ``<path>_partials``.
 
-    ``summarize`` reduces rows shaped like ``source`` to partial aggregates, and ``finish`` turns
-    the partials of whole partitions into result rows. Every step has its own folders of partials,
-    so repeating a step after a stop overwrites them and counts nothing twice.
+    ``summarize`` reduces rows shaped like ``source`` to partial aggregates, ``combine`` unites
+    those with equal keys, and ``finish`` turns the partials of whole partitions into result rows.
+    Each step is merged into the partials exactly once, so they do not grow with the number of steps
+    and repeating one after a stop counts nothing twice.
     """
 
     def __init__(
@@ -30,21 +25,20 @@ class IncrementalSummary:
         path: str,
         partition_by: str,
         summarize: Transform,
+        combine: Transform,
         finish: Transform,
     ) -> None:
         spark = source.sparkSession
-        shape = summarize(no_rows(spark, source.schema)).withColumn(STEP, F.lit(0))
-        self.partials = PartitionedTable(
-            spark, f"{path}_partials", shape.schema, partition_by, (STEP,)
-        )
+        shape = summarize(no_rows(spark, source.schema))
+        self.partials = PartitionedTable(spark, f"{path}_partials", shape.schema, partition_by)
         self.table = PartitionedTable(spark, path, finish(shape).schema, partition_by)
         self._summarize = summarize
+        self._combine = combine
         self._finish = finish
 
     def record(self, rows: DataFrame, step: int) -> set[str]:
-        """Store the partials of one step and return the partitions they concern."""
-        self.partials.replace(self._summarize(rows).withColumn(STEP, F.lit(step)))
-        touched = self.partials.partitions(holding=f"{STEP}={step}")
+        """Merge the rows of one step into the partials and return the partitions they concern."""
+        touched = self.partials.absorb(step, self._summarize(rows), self._combine)
         log.info("step %d concerns %d partitions of %s", step, len(touched), self.table.path)
         return touched
 

@@ -1,35 +1,56 @@
 """Parquet tables that are updated one partition at a time.
 
-Spark's dynamic partition overwrite does the writing. Two hidden folders make it safe to stop:
-``_staging`` holds the new rows of a merge until they are in place, and ``_steps`` has a note for
-each merge that is done.
+Hidden folders make that safe to stop: ``_staging`` holds the new partitions of a merge until they
+are in place, and ``_steps`` has a note for each merge that is done.
 """
 
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekbeat.sources import files
 from weekbeat.sources.datasets import no_rows
+from weekbeat.workspace import cached
 
 Step = int | str
+Transform = Callable[[DataFrame], DataFrame]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition is compacted when it has this many files beyond one for every so many bytes.
+SPARE_FILES = 8
+FILE_BYTES = 4 * 2**20
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _StagedMerge:
-    """The rows at ``path`` are to replace these ``partitions``."""
+class StagedMerge:
+    """The rows at ``path`` are to replace these ``partitions``, and lie in those ``filled``."""
 
     step: Step
     path: str
+    partition_by: str
     partitions: list[str]
+    filled: list[str]
+
+
+def interrupted_merge(spark: SparkSession, path: str) -> StagedMerge | None:
+    """The merge into the table at ``path`` that was staged in full but not completed, if any."""
+    for name in files.list_names(spark, f"{path}/_staging"):
+        note = f"{path}/_staging/{name}/merge.json"
+        if files.exists(spark, note):
+            merge = StagedMerge(**files.read_note(spark, note))
+            if not files.exists(spark, _step_note(path, merge.step, "done")):
+                return merge
+    return None
+
+
+def _step_note(path: str, step: Step, fact: str) -> str:
+    return f"{path}/_steps/{step}.{fact}"
 
 
 @dataclass(frozen=True)
@@ -38,37 +59,35 @@ class PartitionedTable:
 
     Partitions are dates or a fixed number of buckets, so a list of them is always small. They are
     named by their value as text, like their folders.
+
+    A table that ``keeps_replaced`` partitions writes a merge once and renames it into place. What
+    it replaces stays under ``_replaced/<step>`` for as long as its owner wants. In any other table,
+    Spark overwrites the partitions with a copy of the staged ones.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str
-    subpartition_by: tuple[str, ...] = ()
+    keeps_replaced: bool = False
 
-    def partitions(self, holding: str | None = None) -> set[str]:
-        """The stored partitions, or only those ``holding`` a subfolder of that name."""
-        return {
-            name.partition("=")[2]
-            for name in files.list_names(self.spark, self.path)
-            if not holding or files.exists(self.spark, f"{self.path}/{name}/{holding}")
-        }
+    def partitions(self) -> set[str]:
+        """The stored partitions."""
+        return self._partitions_in(self.path)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        values = rows.select(self.partition_by).distinct()
-        return {row[0] for row in values.select(self._partition()).collect()}
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return {row[0] for row in rows.select(self.partition_by).distinct().select(name).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions, as if an interrupted merge had been completed."""
-        merge = self._interrupted_merge()
-        staged = set(merge.partitions) if merge else set()
-        stored = self.partitions() - staged
+        merge = interrupted_merge(self.spark, self.path)
+        staged, outdated = self._outstanding(merge) if merge else (set(), set())
+        stored = self.partitions() - outdated
         wanted = stored | staged if partitions is None else set(partitions)
-        rows = self._read_stored(stored & wanted)
-        if staged & wanted:
-            rows = rows.unionByName(self._read_staged(merge).where(self._partition().isin(*wanted)))
-        return rows
+        rows = self._read(self.path, stored & wanted)
+        return rows.unionByName(self._read(merge.path, staged & wanted)) if merge else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -83,83 +102,111 @@ class PartitionedTable:
         stale = self.partitions().intersection(partitions)
         if stale:
             stale -= self.partitions_of(rows)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for partition in stale:
-            emptied = no_rows(self.spark, self.schema).drop(self.partition_by)
-            emptied.write.mode("overwrite").parquet(self._folder(partition))
+        self._overwrite(self._writer(rows), stale)
 
     def create(self, rows: DataFrame, step: Step = "create") -> None:
         """Fill a new table, or finish filling it after a stop. Any other table is left alone."""
         if self._is_new(step):
             self._note(step, "creates")
             self.replace(rows)
-            self._note(step, "done")
+            self._note(step, "done", self.partitions())
 
-    def merge(
-        self, step: Step, partitions: Collection[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, step: Step, partitions: Collection[str], combine: Transform) -> set[str]:
         """Replace ``partitions`` by ``combine(their rows)``, exactly once for each ``step``.
 
-        Overwriting several partitions is not atomic. The new rows are therefore staged in full
-        before a stored file is touched, and the next call completes a merge that was stopped.
+        Replacing several partitions is not atomic. The new ones are therefore staged in full before
+        a stored file is touched, and the next call completes a merge that was stopped. Returns the
+        partitions that the step has replaced, now or in an earlier call.
         """
-        if interrupted := self._interrupted_merge():
+        if interrupted := interrupted_merge(self.spark, self.path):
             log.warning("completing the interrupted merge %s of %s", interrupted.step, self.path)
             self._publish(interrupted)
-        if not partitions or self._noted(step, "done"):
-            return
-        log.info("merging step %s into %d partitions of %s", step, len(partitions), self.path)
-        if self._is_new(step):
+        if self._noted(step, "done"):
+            return set(files.read_note(self.spark, _step_note(self.path, step, "done"))["replaced"])
+        if partitions and self._is_new(step):
             self.create(combine(no_rows(self.spark, self.schema)), step)
-            return
-        with files.staging_folder(self.spark, f"{self.path}/_staging") as staging:
-            merge = _StagedMerge(step, f"{staging}/rows", sorted(partitions))
-            combine(self.read(partitions)).write.parquet(merge.path)
-            files.write_note(self.spark, f"{staging}/merge.json", asdict(merge))
-            self._publish(merge)
+        elif partitions:
+            log.info("merging step %s into %d partitions of %s", step, len(partitions), self.path)
+            with files.staging_folder(self.spark, f"{self.path}/_staging") as staging:
+                path = f"{staging}/rows"
+                self._writer(combine(self.read(partitions))).parquet(path)
+                filled = sorted(self._partitions_in(path))
+                merge = StagedMerge(step, path, self.partition_by, sorted(partitions), filled)
+                files.write_note(self.spark, f"{staging}/merge.json", asdict(merge))
+                self._publish(merge)
+        return set(partitions)
+
+    def absorb(self, step: Step, rows: DataFrame, combine: Transform) -> set[str]:
+        """Merge aggregates into the partitions they fall into; ``combine`` unites old and new."""
+        if self._is_new(step):
+            self.create(rows, step)
+            return self.partitions()
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            return self.merge(step, touched, lambda stored: combine(stored.unionByName(rows)))
+
+    def compact(self, step: Step, partitions: Collection[str]) -> None:
+        """Rewrite those of the partitions in which appends have left many small files."""
+        crowded = set()
+        for partition in self.partitions().intersection(partitions):
+            count, size = files.measure(self.spark, self._folder(self.path, partition))
+            if count >= SPARE_FILES + size // FILE_BYTES:
+                crowded.add(partition)
+        self.merge(step, crowded, lambda stored: stored)
 
     def _is_new(self, step: Step) -> bool:
         """Whether the table holds nothing but what an unfinished ``step`` has put there."""
         if self._noted(step, "creates"):
             return not self._noted(step, "done")
-        return not self.partitions()
-
-    def _publish(self, merge: _StagedMerge) -> None:
-        self.replace(self._read_staged(merge), merge.partitions)
-        self._note(merge.step, "done")
-
-    def _interrupted_merge(self) -> _StagedMerge | None:
-        for name in files.list_names(self.spark, f"{self.path}/_staging"):
-            note = f"{self.path}/_staging/{name}/merge.json"
-            if files.exists(self.spark, note):
-                merge = _StagedMerge(**files.read_note(self.spark, note))
-                if not self._noted(merge.step, "done"):
-                    return merge
-        return None
-
-    def _partition(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return not self.partitions() and not interrupted_merge(self.spark, self.path)
+
+    def _outstanding(self, merge: StagedMerge) -> tuple[set[str], set[str]]:
+        """The partitions that are still staged, and the stored ones that have yet to give way."""
+        staged = self._partitions_in(merge.path)
+        emptied = set(merge.partitions).difference(merge.filled)
+        return staged, self.partitions() & (staged | emptied)
+
+    def _publish(self, merge: StagedMerge) -> None:
+        staged, outdated = self._outstanding(merge)
+        if self.keeps_replaced:
+            self._move(outdated, self.path, f"{self.path}/_replaced/{merge.step}")
+            self._move(staged, merge.path, self.path)
+        else:
+            copy = self._read(merge.path, staged).write.partitionBy(self.partition_by)
+            self._overwrite(copy, outdated - staged)
+        self._note(merge.step, "done", merge.partitions)
+
+    def _move(self, partitions: set[str], source: str, target: str) -> None:
+        for partition in sorted(partitions):
+            files.move(self.spark, self._folder(source, partition), self._folder(target, partition))
+
+    def _overwrite(self, writer: DataFrameWriter, emptied: set[str]) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        for partition in emptied:
+            nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
+            nothing.write.mode("overwrite").parquet(self._folder(self.path, partition))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         arranged = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-        return arranged.write.partitionBy(self.partition_by, *self.subpartition_by)
+        return arranged.write.partitionBy(self.partition_by)
+
+    def _partitions_in(self, root: str) -> set[str]:
+        return {name.partition("=")[2] for name in files.list_names(self.spark, root)}
 
-    def _read_stored(self, partitions: set[str]) -> DataFrame:
+    def _read(self, root: str, partitions: set[str]) -> DataFrame:
         if not partitions:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(partitions))).select(*self.schema.names)
-
-    def _read_staged(self, merge: _StagedMerge) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(merge.path)
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        folders = (self._folder(root, partition) for partition in sorted(partitions))
+        return reader.parquet(*folders).select(*self.schema.names)
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partition_by}={partition}"
+    def _folder(self, root: str, partition: str) -> str:
+        return f"{root}/{self.partition_by}={partition}"
 
-    def _note(self, step: Step, fact: str) -> None:
+    def _note(self, step: Step, fact: str, replaced: Collection[str] = ()) -> None:
         if not self._noted(step, fact):
-            files.write_note(self.spark, f"{self.path}/_steps/{step}.{fact}")
+            path = _step_note(self.path, step, fact)
+            files.write_note(self.spark, path, {"replaced": sorted(replaced)})
 
     def _noted(self, step: Step, fact: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/_steps/{step}.{fact}")
+        return files.exists(self.spark, _step_note(self.path, step, fact))

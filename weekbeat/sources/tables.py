@@ -1,22 +1,42 @@
-"""The input tables: ``<data_dir>/<table>.parquet``, each one file or a folder of files."""
+"""The input tables, from wherever a job's ``data_dir`` says.
+
+- A folder holds each as ``<table>.parquet``, one file or a folder of files.
+- ``catalog:<database>`` holds each as a catalog table of the same name.
+- ``table:<name>`` is a catalog table of facts under any name, for jobs that read nothing else.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekbeat.sources import files
-from weekbeat.sources.schemas import TABLES, ddl, require_columns
+from weekbeat.sources.footers import one_file_per_schema
+from weekbeat.sources.partitioned import PartitionedTable, interrupted_merge
+from weekbeat.sources.schemas import TABLES, conform, ddl, require_columns, struct_type
 
 FACTS = "agent_productivity"
 FILES_PER_BATCH = 10_000
 
+# By default a stream passes over a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "100000d"
+
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a table is stored."""
+    """Where a table is stored in a folder."""
     return f"{data_dir}/{table}.parquet"
 
 
+def facts_in_table(name: str) -> str:
+    """The ``data_dir`` that stands for a catalog table of facts."""
+    return f"table:{name}"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table under its declared schema."""
-    return spark.read.schema(ddl(TABLES[table])).parquet(table_path(data_dir, table))
+    """A table under its declared schema, whole even if a merge into it was stopped."""
+    if name := _catalog_name(data_dir, table):
+        return conform(spark.table(name), struct_type(TABLES[table]))
+    path = table_path(data_dir, table)
+    if merge := interrupted_merge(spark, path):
+        return PartitionedTable(spark, path, struct_type(TABLES[table]), merge.partition_by).read()
+    return spark.read.schema(ddl(TABLES[table])).parquet(path)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +45,37 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_verified_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table whose files must hold the declared columns; ``read_table`` would fill in nulls."""
-    return require_columns(spark.read.parquet(table_path(data_dir, table)), TABLES[table])
+    """A table whose every file must hold the declared columns; ``read_table`` would fill in nulls.
+
+    For a catalog table, the catalog's schema is checked.
+    """
+    path = table_path(data_dir, table)
+    if name := _catalog_name(data_dir, table):
+        require_columns(spark.table(name), TABLES[table], name)
+    elif files.is_file(spark, path):
+        require_columns(spark.read.parquet(path), TABLES[table], path)
+    else:
+        for file in one_file_per_schema(spark, path):
+            require_columns(spark.read.option("basePath", path).parquet(file), TABLES[table], file)
+    return read_table(spark, data_dir, table)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    if name := _catalog_name(data_dir, table):
+        return conform(reader.table(name), struct_type(TABLES[table]))
     path = table_path(data_dir, table)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.schema(ddl(TABLES[table])).parquet(path)
+
+
+def _catalog_name(data_dir: str, table: str) -> str | None:
+    kind, _, name = str(data_dir).partition(":")
+    if kind == "table" and table != FACTS:
+        raise ValueError(f"{data_dir} holds facts only, but this job reads {table} too")
+    return {"catalog": f"{name}.{table}", "table": name}.get(kind)

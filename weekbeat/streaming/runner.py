@@ -4,6 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from weekbeat.session import changed_settings
+from weekbeat.workspace import scratch_scope
+
 # Keyed state lives on the executors' disks and is checkpointed as a log of changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,23 +25,24 @@ def catch_up(
     """Hand every batch not yet finished to ``handle_batch``, which maintains the table.
 
     Progress is checkpointed beside the table. After a stop, the last batch comes again with the
-    same rows and the same number, so a handler must be safe to repeat.
+    same rows and the same number, so a handler must be safe to repeat. Tables that it materializes
+    are freed when it returns.
     """
-    settings = stream.sparkSession.conf
-    unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
-    try:
-        for key in unset:
-            settings.set(key, STATE_SETTINGS[key])
+
+    def handle_and_free(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, number)
+
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    with changed_settings(spark, settings):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(handle_batch)
+            .foreachBatch(handle_and_free)
             .option("checkpointLocation", f"{table_path}_checkpoint")
             .trigger(availableNow=True)
             .start()
         )
-    finally:
-        for key in unset:
-            settings.unset(key)
     try:
         query.awaitTermination()
     finally:

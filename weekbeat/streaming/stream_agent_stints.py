@@ -2,15 +2,18 @@
 
 The days that arrive for one week are a stint of their own until it is united with those near it,
 so a late row can lengthen a stint or bridge two. Stints are stored by the week of their last day,
-together with their dates, so that a date which arrives again is not counted again.
+together with their dates, so that a date which arrives again is not counted again. A note on how
+far back each stored week's stints reach lets a batch pass over the weeks that cannot concern it.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, DAY, PROJECT, SUBMISSIONS, WEEK
 from weekbeat.functions.numbers import sum_or_zero
 from weekbeat.operators.weeks import with_week
+from weekbeat.sources import files
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -62,6 +65,21 @@ def _stints_near(stints: DataFrame, arrivals: DataFrame) -> DataFrame:
     return stints.join(reach, _POSTING).where("first_day <= latest AND last_day >= earliest")
 
 
+def _weeks_within_reach(earliest_days: dict[str, str], weeks: set[str]) -> set[str]:
+    """The stored weeks whose stints may come close to one of the arriving weeks."""
+    mondays, reach = np.array(list(weeks), "datetime64[D]"), 6 + MAX_GAP_DAYS
+    return {
+        week
+        for week, day in earliest_days.items()
+        if any((mondays >= np.datetime64(day) - reach) & (mondays <= np.datetime64(week) + reach))
+    }
+
+
+def _earliest_days(stints: DataFrame) -> dict[str, str]:
+    weeks = stints.groupBy(F.col(WEEK).cast("string"))
+    return dict(weeks.agg(F.min("first_day").cast("string")).collect())
+
+
 def stream_agent_stints(
     spark: SparkSession,
     data_dir: str,
@@ -75,12 +93,15 @@ def stream_agent_stints(
     table = PartitionedTable(spark, path, weekly_stints(facts).schema, WEEK)
 
     def merge(batch: DataFrame, number: int) -> None:
+        before, after = (f"{path}/_earliest_days/{step}.json" for step in (number - 1, number))
+        earliest_days = files.read_note(spark, before) if number else {}
         with cached(weekly_stints(batch)) as arrivals:
             weeks = table.partitions_of(arrivals)
-            if weeks:
-                within_reach = table.read().where(F.date_add(WEEK, 7) >= min(weeks))
-                weeks |= table.partitions_of(_stints_near(within_reach, arrivals))
-            table.merge(number, weeks, lambda stored: unite_stints(stored.unionByName(arrivals)))
+            nearby = table.read(_weeks_within_reach(earliest_days, weeks) - weeks)
+            weeks |= table.partitions_of(_stints_near(nearby, arrivals))
+            weeks = table.merge(number, weeks, lambda old: unite_stints(old.unionByName(arrivals)))
+        if not files.exists(spark, after):
+            files.write_note(spark, after, earliest_days | _earliest_days(table.read(weeks)))
 
     catch_up(facts.select(*_POSTING, DAY, SUBMISSIONS), path, merge)
     active_days = F.size("days").alias("active_days")

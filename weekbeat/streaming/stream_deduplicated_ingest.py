@@ -1,32 +1,38 @@
 """Ingesting fact rows exactly once, however often and however late they are sent again.
 
 Remembering every row in the stream's state would duplicate the table. The table itself is the
-memory: a batch is checked against the stored rows of its own weeks only, and a batch that is
-repeated after a stop finds its rows there already.
+memory: it stores a fingerprint of each row, and a batch is checked against that one column of its
+own days. A batch that is repeated after a stop finds its rows there already.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import DAY, DELIVERY, WEEK
-from weekbeat.functions.dates import week_start
+from weekbeat.columns import DAY, DELIVERY
 from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import output_folder
+from weekbeat.workspace import cached, output_folder
 
+FINGERPRINT = "fingerprint"
 
-def unseen_deliveries(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each arriving delivery once, unless it is stored already.
 
-    The arrivals' hashes first narrow the stored rows down, so a small batch shuffles next to none
-    of them. Whole rows are then compared, so equal hashes cannot lose a delivery.
+def unseen_deliveries(arrivals: DataFrame, table: PartitionedTable, days: set[str]) -> DataFrame:
+    """Those of the distinct arrivals, which fall on ``days``, that are not stored already.
+
+    Whole rows are read only for the days on which a fingerprint recurs, and shuffled only where it
+    does. They are then compared, so equal fingerprints cannot lose a delivery.
     """
-    fingerprint = F.xxhash64(*DELIVERY).alias("fingerprint")
-    wanted = measured_lookup(arrivals.select(fingerprint).distinct())
-    suspects = join_lookup(stored.select("*", fingerprint), wanted, ["fingerprint"], "left_semi")
-    return join_lookup(arrivals.distinct(), suspects, DELIVERY, "left_anti")
+    if days.isdisjoint(table.partitions()):
+        return arrivals
+    wanted = measured_lookup(arrivals.select(FINGERPRINT))
+
+    def suspects(among: set[str]) -> DataFrame:
+        return join_lookup(table.read(among), wanted, [FINGERPRINT], "left_semi")
+
+    days_with_repeats = table.partitions_of(suspects(days))
+    return join_lookup(arrivals, suspects(days_with_repeats), DELIVERY, "left_anti")
 
 
 def stream_deduplicated_ingest(
@@ -39,14 +45,14 @@ def stream_deduplicated_ingest(
     """Append to ``deliveries`` the arriving rows that it lacks, whatever their time of loading."""
     path = f"{output_folder(spark, output_dir)}/deliveries"
     facts = stream_table(spark, data_dir, FACTS, files_per_batch)
-    deliveries = facts.select(*DELIVERY, week_start(DAY).alias(WEEK))
-    table = PartitionedTable(spark, path, deliveries.schema, WEEK)
+    deliveries = facts.select(*DELIVERY, F.xxhash64(*DELIVERY).alias(FINGERPRINT))
+    table = PartitionedTable(spark, path, deliveries.schema, DAY)
 
-    def append_new(batch: DataFrame, _: int) -> None:
-        if table.partitions():
-            table.append(unseen_deliveries(batch, table.read(table.partitions_of(batch))))
-        else:
-            table.append(batch.distinct())
+    def append_new(batch: DataFrame, number: int) -> None:
+        with cached(batch.distinct()) as arrivals:
+            days = table.partitions_of(arrivals)
+            table.compact(number, days)
+            table.append(unseen_deliveries(arrivals, table, days))
 
     catch_up(deliveries, path, append_new)
-    return table.read().drop(WEEK)
+    return table.read().drop(FINGERPRINT)

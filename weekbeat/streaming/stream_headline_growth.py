@@ -1,29 +1,61 @@
 """The headline counts day by day, kept current.
 
 The stream's state is the earliest arrival of each project, workflow and agent, which exact counts
-need anyway. A file that comes out of order can move such an arrival back and so change every later
-day, which is why each batch recounts the days from that state.
+need anyway. A batch emits only the values that it holds, and of these only those first seen on one
+of its own days can be news. They are stored by the week of that day. A file that comes out of order
+can move a value out of a later week, and the weeks that gain or lose are all that is counted again.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekbeat.columns import LOADED_AT
+from weekbeat.columns import LOADED_AT, WEEK
+from weekbeat.functions.dates import week_start
+from weekbeat.operators.joins import join_lookup, measured_lookup
 from weekbeat.operators.sightings import COUNTED, count_sightings, first_sightings
-from weekbeat.sources.datasets import no_rows, read_dataset, write_dataset
+from weekbeat.sources.datasets import read_dataset, write_dataset
+from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import output_folder
+from weekbeat.workspace import cached, output_folder
 
 TABLE = "headline_growth"
 
+_VALUES = (*COUNTED.values(), "day")
 
-def _daily_growth(sightings: DataFrame) -> DataFrame:
-    load_date = F.col("first_seen").cast("date").alias("load_date")
-    days = sightings.groupBy(load_date).agg(*count_sightings())
+
+def _first_days(facts: DataFrame) -> DataFrame:
+    # Tracking the days themselves keeps those on which nothing new was seen.
+    sightings = first_sightings(facts.withColumn("day", F.col(LOADED_AT).cast("date")), "day")
+    dated = sightings.select(*_VALUES, F.col("first_seen").cast("date").alias("load_date"))
+    return dated.withColumn(WEEK, week_start("load_date"))
+
+
+def _store_news(sightings: PartitionedTable, updated: DataFrame, number: int) -> set[str]:
+    """Merge the batch's news into the stored sightings and return the weeks that changed."""
+    days = updated.where("day IS NOT NULL").select("load_date")
+    news = updated.join(F.broadcast(days), "load_date", "left_semi")
+    weeks = sightings.partitions_of(news)
+    if not weeks:
+        return weeks
+    values = measured_lookup(news.select(*_VALUES))
+    later = sightings.read({week for week in sightings.partitions() - weeks if week > min(weeks)})
+    weeks |= sightings.partitions_of(join_lookup(later, values, _VALUES, "left_semi"))
+
+    def revise(stored: DataFrame) -> DataFrame:
+        return join_lookup(stored, values, _VALUES, "left_anti").unionByName(news)
+
+    return sightings.merge(number, weeks, revise)
+
+
+def _daily_counts(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(WEEK, "load_date").agg(*count_sightings())
+
+
+def _growth(counts: DataFrame) -> DataFrame:
     # One row per calendar day, so a single window is safe.
     to_date = Window.orderBy("load_date")
-    return days.select(
+    return counts.select(
         "load_date",
         *(F.col(kind).alias(f"new_{kind}") for kind in COUNTED),
         *(F.sum(kind).over(to_date).alias(f"num_{kind}") for kind in COUNTED),
@@ -39,13 +71,17 @@ def stream_headline_growth(
 ) -> DataFrame:
     """Update ``headline_growth``: new and total projects, workflows and agents per load day."""
     folder = output_folder(spark, output_dir)
-    facts = stream_table(spark, data_dir, FACTS, files_per_batch)
-    # Tracking the days themselves keeps those on which nothing new was seen.
-    sightings = first_sightings(facts.withColumn("day", F.col(LOADED_AT).cast("date")), "day")
+    path = f"{folder}/{TABLE}"
+    first_days = _first_days(stream_table(spark, data_dir, FACTS, files_per_batch))
+    sightings = PartitionedTable(spark, f"{path}_sightings", first_days.schema, WEEK)
+    counts = PartitionedTable(spark, f"{path}_counts", _daily_counts(first_days).schema, WEEK)
 
-    def recount(state: DataFrame, _: int) -> None:
-        write_dataset(_daily_growth(state), folder, TABLE)
+    def recount(updated: DataFrame, number: int) -> None:
+        with cached(updated):
+            weeks = _store_news(sightings, updated.dropna("all", subset=_VALUES), number)
+        if weeks:
+            counts.replace(_daily_counts(sightings.read(weeks)))
+            write_dataset(_growth(counts.read()), folder, TABLE)
 
-    catch_up(sightings, f"{folder}/{TABLE}", recount, output_mode="complete")
-    schema = _daily_growth(no_rows(spark, sightings.schema)).schema
-    return read_dataset(spark, folder, TABLE, schema)
+    catch_up(first_days, path, recount, output_mode="update")
+    return read_dataset(spark, folder, TABLE, _growth(counts.read(())).schema)

@@ -7,7 +7,7 @@ to registrations and bitmaps of line numbers, which combine in any order.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.operators.lines import count_lines, line_blocks
+from weekbeat.operators.lines import count_lines, line_blocks, unite_blocks
 from weekbeat.sources.incremental import IncrementalSummary
 from weekbeat.sources.tables import FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
@@ -30,6 +30,10 @@ def _summarize(arrivals: DataFrame) -> DataFrame:
     return blocks.unionByName(registrations, allowMissingColumns=True).select("*", _bucket())
 
 
+def _combine(partials: DataFrame) -> DataFrame:
+    return unite_blocks(partials, "table_id", BUCKET)
+
+
 def _statuses(partials: DataFrame) -> DataFrame:
     is_block = F.isnotnull("block")
     registrations = partials.where(~is_block).select("batch_id", "table_id").distinct()
@@ -65,6 +69,6 @@ def stream_load_batch_status(
     arrivals = batches.select("batch_id", table_id).unionByName(
         lines.select("batch_id", "line_no"), allowMissingColumns=True
     )
-    statuses = IncrementalSummary(arrivals, path, BUCKET, _summarize, _statuses)
+    statuses = IncrementalSummary(arrivals, path, BUCKET, _summarize, _combine, _statuses)
     catch_up(arrivals, path, statuses.add)
     return statuses.table.read().drop(BUCKET)

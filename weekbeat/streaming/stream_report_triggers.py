@@ -1,4 +1,8 @@
-"""Exactly one report run per set of parameters, from events that are delivered at least once."""
+"""Exactly one report run per set of parameters, from events that are delivered at least once.
+
+The stream's state remembers the ids of events, so a batch holds new events only and its runs can
+simply be added to the stored ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,27 +10,35 @@ from pyspark.sql import functions as F
 from weekbeat.columns import PROJECT
 from weekbeat.operators.requests import resolve_requests
 from weekbeat.sources.datasets import append_new
-from weekbeat.sources.incremental import IncrementalSummary
+from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import output_folder
+from weekbeat.workspace import cached, output_folder
+
+# Report dates go round a fixed ring of weeks: a batch touches few, and no request can add one.
+BUCKET = "week_bucket"
+BUCKETS = 256
 
-MONTH = "report_month"
 _RUN = (PROJECT, "as_of", "window_days")
 
 
-def _valid_events(requests: DataFrame) -> DataFrame:
-    month = F.trunc("as_of", "month").alias(MONTH)
-    valid = requests.where(F.isnull("reason"))
-    return valid.select(month, *_RUN, "event_id", "triggered_at").distinct()
+def _runs_of(requests: DataFrame) -> DataFrame:
+    single_runs = requests.where(F.isnull("reason")).selectExpr(
+        *_RUN,
+        f"int(pmod(unix_date(as_of) div 7, {BUCKETS})) AS {BUCKET}",
+        "event_id AS first_event_id",
+        "triggered_at AS first_triggered_at",
+        "1 AS num_events",
+    )
+    return _unite(single_runs)
 
 
-def _runs(events: DataFrame) -> DataFrame:
-    once_each = events.select(MONTH, *_RUN, "event_id", "triggered_at").distinct()
-    return once_each.groupBy(MONTH, *_RUN).agg(
-        F.min_by("event_id", F.struct("triggered_at", "event_id")).alias("first_event_id"),
-        F.min("triggered_at").alias("first_triggered_at"),
-        F.count("*").alias("num_events"),
+def _unite(runs: DataFrame) -> DataFrame:
+    earliest = F.struct("first_triggered_at", "first_event_id")
+    return runs.groupBy(BUCKET, *_RUN).agg(
+        F.min_by("first_event_id", earliest).alias("first_event_id"),
+        F.min("first_triggered_at").alias("first_triggered_at"),
+        F.sum("num_events").alias("num_events"),
     )
 
 
@@ -43,13 +55,14 @@ def stream_report_triggers(
     """
     folder = output_folder(spark, output_dir)
     path = f"{folder}/report_runs"
-    requests = resolve_requests(stream_table(spark, data_dir, "report_requests", files_per_batch))
-    runs = IncrementalSummary(requests, path, MONTH, _valid_events, _runs)
+    events = stream_table(spark, data_dir, "report_requests", files_per_batch)
+    requests = resolve_requests(events.dropDuplicates(["event_id"]))
+    runs = PartitionedTable(spark, path, _runs_of(requests).schema, BUCKET)
 
     def register(batch: DataFrame, number: int) -> None:
-        invalid = batch.where(F.isnotnull("reason")).distinct()
-        append_new(invalid, folder, "report_runs_quarantine", "event_id")
-        runs.add(batch, number)
+        with cached(batch):
+            append_new(batch.dropna(subset="reason"), folder, "report_runs_quarantine", "event_id")
+            runs.absorb(number, _runs_of(batch), _unite)
 
     catch_up(requests, path, register)
-    return runs.table.read().drop(MONTH)
+    return runs.read().drop(BUCKET)

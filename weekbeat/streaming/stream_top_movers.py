@@ -24,7 +24,7 @@ def _summarize(facts: DataFrame) -> DataFrame:
 
 def _find_leaders(partials: DataFrame) -> DataFrame:
     details = (
-        with_previous_week(_weekly_sums(partials), [PROJECT, NAME], [SUBMISSIONS])
+        with_previous_week(partials, [PROJECT, NAME], [SUBMISSIONS])
         .withColumnsRenamed({SUBMISSIONS: CURRENT, f"{SUBMISSIONS}_prev": PREVIOUS})
         .withColumn("movt", round_hundredths(movement(CURRENT, PREVIOUS)))
     )
@@ -49,7 +49,7 @@ def stream_top_movers(
     """
     path = f"{output_folder(spark, output_dir)}/weekly_leaders"
     facts = stream_table(spark, data_dir, FACTS, files_per_batch)
-    leaders = IncrementalSummary(facts, path, WEEK, _summarize, _find_leaders)
+    leaders = IncrementalSummary(facts, path, WEEK, _summarize, _weekly_sums, _find_leaders)
 
     def revise(batch: DataFrame, number: int) -> None:
         touched = leaders.record(batch, number)

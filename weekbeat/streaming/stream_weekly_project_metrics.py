@@ -17,8 +17,12 @@ def _summarize(facts: DataFrame) -> DataFrame:
     return metric_partials(with_week(facts), _GROUP)
 
 
+def _combine(partials: DataFrame) -> DataFrame:
+    return merge_partials(partials, _GROUP)
+
+
 def _finish(partials: DataFrame) -> DataFrame:
-    return finish_metrics(merge_partials(partials, _GROUP), _GROUP)
+    return finish_metrics(partials, _GROUP)
 
 
 def stream_weekly_project_metrics(
@@ -31,6 +35,6 @@ def stream_weekly_project_metrics(
     """Update ``weekly_metrics`` from arriving fact files, rewriting only the weeks they touch."""
     path = f"{output_folder(spark, output_dir)}/weekly_metrics"
     facts = stream_table(spark, data_dir, FACTS, files_per_batch)
-    metrics = IncrementalSummary(facts, path, WEEK, _summarize, _finish)
+    metrics = IncrementalSummary(facts, path, WEEK, _summarize, _combine, _finish)
     catch_up(facts, path, metrics.add)
     return metrics.table.read()

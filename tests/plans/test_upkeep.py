@@ -1,22 +1,31 @@
 """Jobs that maintain stored tables: what they rewrite, what they spare, and how they resume."""
 
+import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.support.stops import Stopped, run_with_stops, stop_after_write
 from tests.support.tables import LAST_WEEK, THIS_WEEK, change, data_files, fact
 from weekbeat.columns import AGENT, DAY, SCORE, SUBMISSIONS, WORKFLOW
+from weekbeat.operators import repeats
 from weekbeat.plans.upkeep.agent_code_variants import find_variants
 from weekbeat.plans.upkeep.late_arrival_restatement import restate_weeks
 from weekbeat.plans.upkeep.productivity_deduplicate import latest_versions
 from weekbeat.plans.upkeep.productivity_upsert import productivity_upsert
 from weekbeat.plans.upkeep.productivity_validation import RULES, productivity_validation
+from weekbeat.plans.upkeep.productivity_version_history import (
+    facts_as_of,
+    productivity_version_history,
+)
 from weekbeat.plans.upkeep.project_name_history import name_versions
-from weekbeat.plans.upkeep.weekly_summary_refresh import WeeklySummary, weekly_summary_refresh
-from weekbeat.sources.schemas import SchemaMismatch
+from weekbeat.plans.upkeep.weekly_summary_refresh import weekly_summary_refresh
+from weekbeat.sources import files
+from weekbeat.sources.partitioned import PartitionedTable
+from weekbeat.sources.schemas import TABLES, SchemaMismatch, struct_type
 from weekbeat.sources.tables import FACTS, read_facts, table_path
 
 QUIET_DAY = date(2025, 1, 6)
@@ -119,8 +128,24 @@ def test_a_late_row_refreshes_its_own_week_only(spark, tables, output_dir):
 
     assert_rows(summary, [(1, THIS_WEEK, 1, 1, 8, 80, 1, 1), (1, LAST_WEEK, 2, 1, 16, 70, 1, 2)])
     assert untouched and data_files(other_week) == untouched
-    progress = WeeklySummary(read_facts(spark, tables.path), output_dir).progress()
-    assert progress == (2, datetime(2025, 3, 9, microsecond=1))
+
+
+def test_later_files_count_once_whatever_their_stamps_and_old_ones_stay_closed(
+    spark, tables, output_dir
+):
+    weekly_summary_refresh(spark, tables.add(FACTS, [fact()]).path, output_dir=output_dir)
+    taken_in = data_files(table_path(tables.path, FACTS))
+    for file in taken_in:
+        file.write_text("spoiled by the test, so that opening it again would fail")
+    tables.add(FACTS, [fact(), fact(agent="bo", loaded_at=datetime(2024, 1, 1))], files=2)
+    for file in data_files(table_path(tables.path, FACTS)) - taken_in:
+        os.utime(file, (1, 1))
+
+    summary = run_with_stops(
+        weekly_summary_refresh, spark, tables.path, files_per_batch=1, output_dir=output_dir
+    )
+
+    assert_rows(summary, [(1, THIS_WEEK, 3, 2, 24, 80, 4, 5)])
 
 
 def test_a_report_sees_late_rows_of_the_week_before_but_none_from_its_own_hour(facts_of):
@@ -158,3 +183,76 @@ def test_stray_spellings_point_to_the_most_used_code(facts_of):
     variants = find_variants(facts_of(rows)).select(AGENT, "usual_code")
 
     assert_rows(variants, [("e1", "E1"), ("E1 ", "E1")])
+
+
+def test_other_jobs_read_a_whole_table_while_a_merge_is_half_published(
+    spark, corrected, output_dir, monkeypatch
+):
+    def move_and_stop(*arguments) -> None:
+        monkeypatch.undo()
+        files.move(*arguments)
+        raise Stopped
+
+    monkeypatch.setattr(files, "move", move_and_stop)
+    with pytest.raises(Stopped):
+        productivity_upsert(spark, corrected.path, output_dir=output_dir)
+
+    assert_matches_sql(read_facts(spark, output_dir), "productivity_upsert", corrected.path)
+    path = table_path(output_dir, FACTS)
+    staged = {file.name for file in data_files(f"{path}/_staging")}
+    PartitionedTable(spark, path, struct_type(TABLES[FACTS]), DAY, True).merge("next", (), None)
+    assert {file.name for file in data_files(f"{path}/{DAY}={THIS_WEEK}")} == staged
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_deduplication_sorts_only_the_rows_whose_key_recurs(
+    spark, sample_dir, configure, monkeypatch, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(repeats, "BROADCAST_BYTES", broadcast_bytes)
+
+    kept = latest_versions(read_facts(spark, sample_dir))
+
+    alone, _, shared = executed_plan(kept).partition("SortAggregate")
+    assert "HashJoin" in alone and "Sort" not in alone
+    assert "Sort" not in shared.partition("HashJoin")[2] and "ReusedExchange" in alone + shared
+    assert_matches_sql(kept, "productivity_deduplicate", sample_dir)
+
+
+@pytest.mark.parametrize("last_columns", ["", f", float({SCORE}) AS {SCORE}"])
+def test_validation_checks_every_file_before_it_writes(spark, tables, output_dir, last_columns):
+    folder = table_path(tables.add(FACTS, [fact()] * 6, files=6).path, FACTS)
+    odd = read_facts(spark, tables.path).selectExpr(f"struct(* EXCEPT ({SCORE}){last_columns}) odd")
+    pq.write_table(odd.select("odd.*").toArrow(), f"{folder}/the last.parquet")
+
+    with pytest.raises(SchemaMismatch, match=f"the last.parquet, {SCORE} should be double"):
+        productivity_validation(spark, tables.path, output_dir=output_dir)
+
+    assert not data_files(output_dir)
+
+
+def test_history_follows_loads_until_a_correction_and_can_be_read_at_any_moment(
+    spark, tables, output_dir
+):
+    day = {number: datetime(2025, 3, number) for number in range(1, 9)}
+    loads = [(1, 5), (1, None), (2, 5), (3, 6), (5, 99)]
+    tables.add(FACTS, [fact(submissions=count, loaded_at=day[when]) for when, count in loads])
+    tables.add(FACTS, [fact(agent=None), fact(agent="bo", loaded_at=day[8])])
+    changes = [("delete", 4), ("upsert", 4), ("delete", 6), ("touch", 6), ("upsert", 7)]
+    changes = [change(number, kind, day[when]) for number, (kind, when) in enumerate(changes)]
+    tables.add("productivity_changes", changes * 2)
+
+    history = productivity_version_history(spark, tables.path, output_dir=output_dir)
+
+    assert_rows(
+        history.select(AGENT, SUBMISSIONS, "version", "valid_from", "valid_to"),
+        [
+            ("ann", 5, 1, day[1], day[3]),
+            ("ann", 6, 2, day[3], day[4]),
+            ("ann", 8, 3, day[4], day[6]),
+            ("ann", 8, 4, day[7], None),
+            ("bo", 8, 1, day[8], None),
+        ],
+    )
+    for when, counts in {3: [(6,)], 6: [], 8: [(8,), (8,)]}.items():
+        assert_rows(facts_as_of(spark, output_dir, day[when]).select(SUBMISSIONS), counts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.columns import DELIVERY, LOADED_AT, WORK_KEY
+from weekbeat.operators.repeats import split_repeated
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import output_folder
@@ -15,15 +16,14 @@ def latest_versions(facts: DataFrame) -> DataFrame:
     Rows loaded together are ranked by their other columns, so the choice is repeatable. Rows with
     a gap in their key cannot be matched and all stay.
     """
-    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in WORK_KEY))
+    alone, shared = split_repeated(facts, WORK_KEY)
     version = F.struct(LOADED_AT, *(name for name in DELIVERY if name not in WORK_KEY))
     latest = (
-        facts.where(has_key)
-        .groupBy(*WORK_KEY)
+        shared.groupBy(*WORK_KEY)
         .agg(F.max(version).alias("latest"), F.count("*").alias("versions"))
         .select(*WORK_KEY, "latest.*", "versions")
     )
-    return facts.where(~has_key).withColumn("versions", F.lit(1)).unionByName(latest)
+    return alone.withColumn("versions", F.lit(1)).unionByName(latest)
 
 
 def productivity_deduplicate(

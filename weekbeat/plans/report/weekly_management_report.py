@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from weekbeat.operators.metrics import METRIC_LABELS
 from weekbeat.operators.movers import flatten_movers, report_movers
 from weekbeat.operators.summary import comparable_rows, summarize_reports, with_movements
-from weekbeat.periods import REPORT_DATE
+from weekbeat.periods import REPORT_DATE, today
 from weekbeat.plans.report.headline_counts import headline_counts
 from weekbeat.plans.report.layout import COMPARABLE, SUMMARY, dated, header_columns
 from weekbeat.plans.report.metric_detail_export import write_details
 from weekbeat.sources.datasets import write_csv
-from weekbeat.sources.tables import read_facts
+from weekbeat.sources.tables import facts_in_table, read_facts
 from weekbeat.workspace import materialize, output_folder
 
 
@@ -54,3 +54,12 @@ def weekly_management_report(
     write_details(summary, folder, report_date)
     write_csv(report_header(spark, data_dir, report_date), folder, dated("header", report_date))
     return write_csv(report_table(summary, report_date), folder, dated("top_movers", report_date))
+
+
+def report_on_table(
+    spark: SparkSession, table: str, report_date: date | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The weekly run on a catalog table of facts, for today unless a date is given."""
+    return weekly_management_report(
+        spark, facts_in_table(table), report_date=report_date or today(), output_dir=output_dir
+    )

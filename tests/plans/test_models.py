@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -230,9 +230,10 @@ def test_forecast_rivals_last_week_without_seeing_the_report_week(
     assert_rows(submission_forecast(spark, blind).drop("actual_submissions"), expected)
 
 
-def test_forecast_learns_steady_growth(spark, tables):
+@pytest.mark.parametrize("growth", [0.75, 1.06, 1.3])
+def test_forecast_learns_steady_growth(spark, tables, growth):
     rows = [
-        fact(day=THIS_WEEK - timedelta(weeks=weeks), submissions=1000 / 1.06**weeks)
+        fact(day=THIS_WEEK - timedelta(weeks=weeks), submissions=1000 / growth**weeks)
         for weeks in range(1, 20)
     ]
 
@@ -241,6 +242,27 @@ def test_forecast_learns_steady_growth(spark, tables):
     assert project.forecast_submissions == pytest.approx(1000, rel=0.01)
 
 
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        (submission_forecast, "forecast_submissions"),
+        (agent_attrition_risk, "risk"),
+        (submission_nowcast, "expected_submissions"),
+    ],
+)
+def test_the_oldest_of_sixty_weeks_still_shape_a_fit(spark, tables, job, column):
+    def row(weeks: int, days_late: int, **values) -> dict:
+        day = THIS_WEEK - timedelta(weeks=weeks)
+        return fact(day=day, loaded_at=datetime.fromordinal(day.toordinal() + days_late), **values)
+
+    recent = job(spark, tables.add(FACTS, [row(weeks, 1) for weeks in range(50)]).path).first()
+    oldest = [row(n, 20, project=2, agent="bo", submissions=1e9 / 1.2**n) for n in range(50, 60)]
+
+    whole = job(spark, tables.add(FACTS, oldest).path).first()
+
+    assert whole[column] != pytest.approx(recent[column], rel=0.05)
+
+
 def test_nowcast_comes_closer_to_the_final_total_than_the_report_did(spark, sample_dir):
     ((final,),) = sql_rows(
         sample_dir,

@@ -2,10 +2,10 @@
 
 A logistic regression predicts, from an agent's attendance in one fortnight, that they deliver
 nothing in the next. The fortnight before the report date is held out to measure the model, and the
-training labels come from the weeks before that.
+training labels come from all weeks before that.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, DAY
 from weekbeat.operators.weeks import delivered_in
-from weekbeat.periods import REPORT_DATE
+from weekbeat.periods import FIRST_REAL_DAY, REPORT_DATE
 from weekbeat.sources.datasets import literal_rows, write_dataset, write_record
 from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import materialize, output_folder
 
 FEATURES = ["active_days", "last_week_days", "idle_days"]
 FORTNIGHT = 14
-# The last 63 days fit one 64-bit number. Cutoffs are in days before the report date.
-CALENDAR_DAYS = 63
-TRAINING_CUTOFFS = [28, 35, 42, 49]
+CALENDAR_STEP = 28
 
 # Two notional agents, who keep the fit defined when the history has no leavers or no stayers.
 _PRIOR = [
@@ -36,25 +34,38 @@ _PRIOR = [
 
 
 def attendance_calendars(facts: DataFrame, report_date: date) -> DataFrame:
-    """Each agent's ``calendar``: bit n is set if they delivered n + 1 days before the report."""
-    recent = facts.where(delivered_in(report_date - timedelta(days=CALENDAR_DAYS), report_date))
-    days = recent.dropna(subset=[AGENT]).withColumn("age", F.datediff(F.lit(report_date), DAY) - 1)
-    return days.groupBy(AGENT).agg(F.expr("bit_or(shiftleft(1L, age))").alias("calendar"))
+    """Each agent's days in calendars: bit n is the day ``start`` + n + 1 days before the report.
 
+    A calendar starts every four weeks and spans eight, so any two fortnights in a row are in one.
+    """
+    days = facts.where(delivered_in(FIRST_REAL_DAY, report_date)).dropna(subset=[AGENT])
+    start = F.col("age") - F.col("age") % CALENDAR_STEP
+    return (
+        days.withColumn("age", F.datediff(F.lit(report_date), DAY) - 1)
+        .withColumn("start", F.explode(F.array(start, start - CALENDAR_STEP)))
+        .where("start >= 0")
+        .groupBy(AGENT, "start")
+        .agg(F.expr("bit_or(shiftleft(1L, age - start))").alias("calendar"))
+    )
 
-def examples_at(calendars: DataFrame, cutoffs: list[int]) -> DataFrame:
-    """Agents active in the fortnight before a cutoff, and whether they were gone in the next."""
+
+def weekly_examples(calendars: DataFrame) -> DataFrame:
+    """Agents active in the fortnight before a cutoff, and whether they were gone in the next.
+
+    There is a ``cutoff`` for every week of the history, in days before the report date.
+    """
     fortnight, week = 2**FORTNIGHT - 1, 2**7 - 1
     return (
-        calendars.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .withColumn("days", F.expr(f"shiftright(calendar, cutoff) & {fortnight}"))
+        calendars.withColumn("shift", F.explode(F.lit(list(range(0, CALENDAR_STEP, 7)))))
+        .withColumn("days", F.expr(f"shiftright(calendar, shift + {FORTNIGHT}) & {fortnight}"))
         .where("days != 0")
         .selectExpr(
             AGENT,
+            f"start + shift + {FORTNIGHT} AS cutoff",
             "bit_count(days) AS active_days",
             f"bit_count(days & {week}) AS last_week_days",
             "bit_count((days & -days) - 1) AS idle_days",
-            f"(shiftright(calendar, cutoff - {FORTNIGHT}) & {fortnight}) = 0 AS has_left",
+            f"(shiftright(calendar, shift) & {fortnight}) = 0 AS has_left",
         )
         .withColumn("label", F.col("has_left").cast("double"))
     )
@@ -86,10 +97,11 @@ def agent_attrition_risk(
     """
     folder = output_folder(spark, output_dir)
     calendars = materialize(attendance_calendars(read_facts(spark, data_dir), report_date))
-    model = fit_attrition(examples_at(calendars, TRAINING_CUTOFFS))
+    examples = weekly_examples(calendars)
+    model = fit_attrition(examples.where(F.col("cutoff") >= 2 * FORTNIGHT))
     model.write().overwrite().save(f"{folder}/attrition_model")
 
-    rated = model.transform(examples_at(calendars, [FORTNIGHT]))
+    rated = model.transform(examples.where(F.col("cutoff") == FORTNIGHT))
     risk = vector_to_array(F.col("probability"))[1]
     risks = rated.select(AGENT, "active_days", "has_left", risk.alias("risk"))
     risks = write_dataset(risks, folder, "attrition_risks")

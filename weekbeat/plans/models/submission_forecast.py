@@ -8,21 +8,20 @@ measure that holidays and projects that stop disturb far less than squared error
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekbeat.columns import DAY, PROJECT, SUBMISSIONS
 from weekbeat.functions.numbers import sum_or_zero
 from weekbeat.operators.weeks import delivered_in
-from weekbeat.periods import ONE_WEEK, REPORT_DATE
+from weekbeat.periods import FIRST_REAL_DAY, REPORT_DATE
 from weekbeat.sources.datasets import write_dataset, write_record
 from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import materialize, output_folder
 
 LAGS = 4
-TRAINING_WEEKS = 15
 DECAYS = [step / 20 for step in range(1, 21)]
-GROWTHS = [percent / 100 for percent in range(90, 111)]
+GROWTH_STEP = 0.001
 
 
 @dataclass(frozen=True)
@@ -38,11 +37,10 @@ def weekly_examples(facts: DataFrame, report_date: date) -> DataFrame:
 
     ``weeks_ago`` is 0 for the report week.
     """
-    first_day = report_date - (1 + TRAINING_WEEKS + LAGS) * ONE_WEEK
     weeks_ago = F.floor((F.datediff(F.lit(report_date), DAY) - 1) / 7)
     lag = F.col("lag")
     return (
-        facts.where(delivered_in(first_day, report_date) & F.isnotnull(PROJECT))
+        facts.where(delivered_in(FIRST_REAL_DAY, report_date) & F.isnotnull(PROJECT))
         .groupBy(PROJECT, weeks_ago.alias("age"))
         .agg(F.sum(SUBMISSIONS).alias("total"))
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(LAGS))))
@@ -54,26 +52,36 @@ def weekly_examples(facts: DataFrame, report_date: date) -> DataFrame:
                 for weeks in range(LAGS + 1)
             ),
         )
-        .where(F.col("has_past") & F.col("weeks_ago").between(0, TRAINING_WEEKS))
+        .where("has_past AND weeks_ago >= 0")
     )
 
 
 def fit_smoothing(examples: DataFrame) -> Smoothing:
-    """Try all decays and growths on the weeks before the report week, in one aggregation."""
-    levels = (
+    """Try all decays, each with its best growth, on all weeks before the report week.
+
+    The growth with the least absolute error is the median of the weeks' ratios to their level,
+    weighted by that level. Ratios are counted in fine relative steps, so the windows see few rows.
+    """
+    ratio = F.try_divide("lag_0", "level")
+    stepped = F.exp(F.rint(F.ln(ratio) / GROWTH_STEP) * GROWTH_STEP)
+    ratios = (
         examples.where("weeks_ago > 0")
         .withColumn("decay", F.explode(F.lit(DECAYS)))
         .withColumn("level", _level(F.col("decay")))
+        .groupBy("decay", F.zeroifnull(stepped).alias("ratio"))
+        .agg(F.sum("level").alias("level"), F.sum("lag_0").alias("actual"))
     )
-    errors = levels.groupBy("decay").agg(
-        *(F.expr(f"sum(abs(lag_0 - {growth}D * level))") for growth in GROWTHS)
+    trial = Window.partitionBy("decay")
+    past_half = 2 * F.sum("level").over(trial.orderBy("ratio")) > F.sum("level").over(trial)
+    growth = F.min(F.when(F.col("past_half"), F.col("ratio"))).over(trial)
+    trials = (
+        ratios.withColumn("past_half", past_half)
+        .withColumn("growth", F.coalesce(growth, F.lit(Smoothing.growth)))
+        .groupBy("decay", "growth")
+        .agg(F.expr("sum(abs(actual - growth * level)) AS error"))
     )
-    trials = [
-        (error, decay, growth)
-        for decay, *by_growth in errors.collect()
-        for growth, error in zip(GROWTHS, by_growth)
-    ]
-    return Smoothing(*min(trials)[1:]) if trials else Smoothing()
+    best = trials.orderBy("error", "decay").first()
+    return Smoothing(best.decay, best.growth) if best else Smoothing()
 
 
 def forecast(examples: DataFrame, model: Smoothing) -> DataFrame:

@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 from weekbeat.columns import DAY, PROJECT, SUBMISSIONS
 from weekbeat.functions.numbers import movement, sum_where
 from weekbeat.operators.weeks import delivered_in, report_rows, seen_by_report
-from weekbeat.periods import ONE_WEEK, REPORT_DATE
+from weekbeat.periods import FIRST_REAL_DAY, ONE_WEEK, REPORT_DATE
 from weekbeat.sources.tables import read_facts
 
-# Days older than this many weeks count as complete, and so many weeks of them are learned from.
+# Days older than this many weeks count as complete, and all of them are learned from.
 SETTLING_WEEKS = 4
-LEARNING_WEEKS = 12
 
 
-def arrival_shares(facts: DataFrame, report_date: date) -> DataFrame:
+def arrival_shares(facts: DataFrame, report_date: date, settling_weeks: int) -> DataFrame:
     """For each ``age`` of 1 to 14 days, the ``share`` of submissions that earlier reports saw."""
-    settled = report_date - SETTLING_WEEKS * ONE_WEEK
+    settled = report_date - settling_weeks * ONE_WEEK
     first_age = 7 - F.pmod(F.datediff(DAY, F.lit(report_date)), 7)
     seen = sum_where(seen_by_report(F.date_add(DAY, "age")), SUBMISSIONS)
     return (
-        facts.where(delivered_in(settled - LEARNING_WEEKS * ONE_WEEK, settled))
+        facts.where(delivered_in(FIRST_REAL_DAY, settled))
         .where(F.col(SUBMISSIONS) > 0)
         .withColumn("age", F.explode(F.array(first_age, first_age + 7)))
         .groupBy("age")
@@ -35,15 +34,15 @@ def arrival_shares(facts: DataFrame, report_date: date) -> DataFrame:
     )
 
 
-def complete_report(facts: DataFrame, report_date: date) -> DataFrame:
+def complete_report(facts: DataFrame, report_date: date, settling_weeks: int) -> DataFrame:
     """Each project's submissions and movement as the report sees them, and as they are expected."""
     known = facts.where(seen_by_report(F.lit(report_date)))
     rows = report_rows(known, report_date).where(F.isnotnull(PROJECT))
     is_current = F.col("is_current")
     projects = (
         rows.withColumn("age", F.datediff(F.lit(report_date), DAY))
-        .join(F.broadcast(arrival_shares(known, report_date)), "age", "left")
-        .withColumn("expected", F.col(SUBMISSIONS) / F.coalesce("share", F.lit(1)))
+        .join(F.broadcast(arrival_shares(known, report_date, settling_weeks)), "age", "left")
+        .withColumn("expected", F.col(SUBMISSIONS) / F.coalesce(F.nullifzero("share"), F.lit(1)))
         .groupBy(PROJECT)
         .agg(
             sum_where(is_current, SUBMISSIONS).alias("seen_submissions"),
@@ -62,7 +61,11 @@ def complete_report(facts: DataFrame, report_date: date) -> DataFrame:
 
 
 def submission_nowcast(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    settling_weeks: int = SETTLING_WEEKS,
 ) -> DataFrame:
     """Correct each project's submissions in the report week for the rows that are still to come."""
-    return complete_report(read_facts(spark, data_dir), report_date)
+    return complete_report(read_facts(spark, data_dir), report_date, settling_weeks)

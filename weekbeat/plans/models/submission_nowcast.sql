@@ -14,7 +14,7 @@ shares AS (
         sum(submissions) FILTER (loaded_at < delivery_date + age::INT + INTERVAL 6 HOUR)
             / sum(submissions) AS share
     FROM known JOIN range(1, 15) AS ages(age) ON age % 7 = days_back % 7
-    WHERE days_back BETWEEN 29 AND 112 AND submissions > 0
+    WHERE days_back > 28 AND year(delivery_date) >= 2000 AND submissions > 0
     GROUP BY age
 ),
 weeks AS (

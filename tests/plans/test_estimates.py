@@ -9,6 +9,7 @@ from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.tables import LAST_WEEK, THIS_WEEK, fact
@@ -37,6 +38,7 @@ from weekbeat.plans.estimates.clipped_duration_baselines import clip_durations
 from weekbeat.plans.estimates.movement_confidence_intervals import (
     bootstrap_movements,
     movement_confidence_intervals,
+    student_quantile,
 )
 from weekbeat.plans.estimates.quality_review_sample import draw_sample, quality_review_sample
 from weekbeat.plans.estimates.workflow_duration_percentiles import weighted_percentiles
@@ -284,3 +286,48 @@ def test_intervals_cover_the_true_change_and_narrow_as_teams_grow(facts_of):
     assert by_size.is_significant.mean()[20] < 0.5 < 0.95 < by_size.is_significant.mean()[300]
     unchanged = intervals[intervals.metric.isin(["num_agents", "avg_rework_time"])]
     assert not unchanged.is_significant.any()
+
+
+def test_pure_noise_in_small_teams_is_rarely_called_change(facts_of):
+    dice = random.Random(0)
+    sizes = [(2, 2), (3, 3), (5, 5), (7, 7), (10, 10), (2, 10)]
+    rows = [
+        fact(project, str(counts), agent=f"a{agent}", day=day, score=dice.gauss(60, 8))
+        for counts in sizes
+        for project in range(500)
+        for day, count in zip((LAST_WEEK, THIS_WEEK), counts)
+        for agent in range(count)
+    ]
+
+    intervals = bootstrap_movements(facts_of(rows), REPORT_DATE, 1000, 0.95, seed=0)
+
+    scores = intervals.where("metric = 'avg_quality_score'").groupBy("project_group_name")
+    flagged = dict(scores.agg(F.expr("avg(int(is_significant))")).collect())
+    assert max(flagged.values()) <= 0.06 and flagged["(10, 10)"] > 0.015
+
+
+def test_a_large_projects_interval_has_the_analytic_width_whatever_the_seed_or_parts(facts_of):
+    dice = random.Random(0)
+    weeks = {day: [dice.gauss(60, 8) for _ in range(5000)] for day in (LAST_WEEK, THIS_WEEK)}
+    facts = facts_of(
+        fact(agent=f"a{agent}", day=day, score=score)
+        for day, scores in weeks.items()
+        for agent, score in enumerate(scores)
+    )
+
+    def width(seed: int, units_per_part: int = 512) -> float:
+        intervals = bootstrap_movements(facts, REPORT_DATE, 4000, 0.95, seed, units_per_part)
+        row = intervals.where("metric = 'avg_quality_score'").first()
+        return row.movt_high - row.movt_low
+
+    widths = [width(seed) for seed in range(3)]
+
+    error = math.hypot(*(statistics.stdev(scores) / 60 for scores in weeks.values())) / 5000**0.5
+    assert widths == pytest.approx([2 * 1.96 * error] * 3, rel=0.05)
+    assert width(0, units_per_part=3000) == pytest.approx(widths[0])
+
+
+def test_student_quantiles_are_those_of_the_tables():
+    found = [student_quantile(freedom, 0.95) for freedom in (1, 2, 9, 10**9)]
+
+    assert found == pytest.approx([12.706, 4.303, 2.262, 1.960], abs=1e-3)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekbeat.columns import AGENT, PROJECT, WEEK
-from weekbeat.functions.sketches import sketch_key
+from weekbeat.functions.sketches import merge_group, sketch_key
 from weekbeat.operators.weeks import with_week
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import read_facts
@@ -16,8 +16,15 @@ SKETCH_BITS = 14
 
 def sketch_agents(facts: DataFrame) -> DataFrame:
     """A ``sketch`` of the agents of each project in each week with rows."""
-    project_weeks = with_week(facts, PROJECT).groupBy(PROJECT, WEEK)
-    return project_weeks.agg(F.hll_sketch_agg(sketch_key(AGENT), SKETCH_BITS).alias("sketch"))
+    return (
+        with_week(facts, PROJECT)
+        .select(PROJECT, WEEK, AGENT)
+        .withColumn("merge_group", merge_group())
+        .groupBy(PROJECT, WEEK, "merge_group")
+        .agg(F.hll_sketch_agg(sketch_key(AGENT), SKETCH_BITS).alias("sketch"))
+        .groupBy(PROJECT, WEEK)
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def estimate_trailing(sketches: DataFrame) -> DataFrame:

@@ -3,25 +3,31 @@
 The units of chance are pieces of work for sums and means. For the two distinct counts they are the
 workflows and agents themselves, so that only arrivals and departures add uncertainty.
 
-Units are hashed into a fixed number of buckets per project, and a Poisson bootstrap gives every
-bucket a random weight in each resample. The buckets' totals scatter as much as the units do, so a
-project of any size is resampled from a few dozen sums. See Chamandy et al., "Estimating
-Uncertainty for Massive Data Streams" (2012).
+A Poisson bootstrap gives every unit a random weight of its own in each resample. Weighted totals
+add up, so a project of any size is resampled in parts. See Chamandy et al., "Estimating Uncertainty
+for Massive Data Streams" (2012). Resamples of a few units scatter too little, so each week's
+deviations are stretched by the ratio of Student's interval to the normal one.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekbeat.columns import AGENT, NAME, PROJECT, WORK_KEY, WORKFLOW
+from weekbeat.columns import AGENT, DAY, MEASURES, NAME, PROJECT, WORKFLOW
 from weekbeat.functions.numbers import movement
+from weekbeat.operators.joins import join_lookup
 from weekbeat.operators.metrics import (
     MEASURE_TOTALS,
     METRICS,
     TOTALS,
+    Formula,
     evaluate,
     member_totals,
     sum_both_weeks,
@@ -30,82 +36,169 @@ from weekbeat.operators.metrics import (
 from weekbeat.operators.weeks import report_rows
 from weekbeat.periods import REPORT_DATE
 from weekbeat.sources.tables import read_facts
+from weekbeat.workspace import materialize
 
-BUCKETS = 64
-# With fewer rows in a week, resamples hardly differ and an interval proves nothing.
-MIN_ROWS = 5
+UNITS_PER_PART = 512
 
 _GROUP = [PROJECT, NAME]
-_WEEKLY_SUMS = ("rows", *TOTALS)
+_WEEKLY_SUMS = ("pieces", *TOTALS)
 _SUMS = [f"{name}{week}" for name in _WEEKLY_SUMS for week in ("", "_prev")]
 _FORMULAS = [metric.formula for metric in METRICS]
+_INTERVALS = "low array<double>, high array<double>, resamples array<bigint>"
+# The Poisson distribution of mean 1, laid out over the values of 16 random bits.
+_POISSON = np.searchsorted(np.cumsum(2**16 / np.e / np.cumprod([1, *range(1, 12)])), range(2**16))
+
+
+@dataclass(frozen=True)
+class _Bootstrap:
+    resamples: int
+    confidence: float
+
+    def totals(self, seeds: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Each of ``_SUMS`` as it is, followed by its value in every resample."""
+        words = self.resamples // 4 + 1
+        bits = np.stack([np.random.SFC64(seed).random_raw(words) for seed in seeds.view(np.uint64)])
+        weights = self._weights[bits.view(np.uint16)[:, : 1 + self.resamples]]
+        weights[:, 0] = 1
+        table = units.reshape(len(seeds), -1)
+        weeks = (table[:, 0] == 1, table[:, 0] == 0)
+        return np.stack([table[week, 1:].T @ weights[week] for week in weeks], axis=1).ravel()
+
+    def intervals(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One project's lower bounds, upper bounds and numbers of resamples, in metric order."""
+        totals = dict(zip(_WEEKLY_SUMS, sums.reshape(len(_WEEKLY_SUMS), 2, -1)))
+        counts = np.stack([_units_behind(formula, totals) for formula in _FORMULAS], axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            values = np.stack([evaluate(each, totals.get, _divide) for each in _FORMULAS], axis=1)
+            actual, resampled = values[..., :1], values[..., 1:]
+            stretch = np.interp(1 / np.maximum(counts, 2), *self._stretches)
+            current, previous = actual + stretch * (resampled - actual)
+            change = current - previous
+            movements = np.where(change == 0, 0, change / np.copysign(previous, actual[1]))
+        draws = np.sort(np.where(totals["pieces"][:, 1:].all(axis=0), movements, np.nan))
+        defined = np.count_nonzero(~np.isnan(draws), axis=1)
+        tail, metric = (defined * (1 - self.confidence) / 2).astype(int), np.arange(len(draws))
+        # A single unit says nothing about scatter: Student's interval is then the whole line.
+        unknown = counts.min(axis=0)[:, 0] < 2
+        low = np.where(unknown, -np.inf, draws[metric, tail])
+        return low, np.where(unknown, np.inf, draws[metric, defined - 1 - tail]), defined
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        return _POISSON.astype(float)
+
+    @cached_property
+    def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The stretch at rising values of one over the number of units."""
+        counts = np.array([10**9, 1000, 200, 100, 50, *range(30, 1, -1)])
+        quantiles = np.array([student_quantile(count - 1, self.confidence) for count in counts])
+        normal = NormalDist().inv_cdf((1 + self.confidence) / 2)
+        return 1 / counts, quantiles / normal * np.sqrt(counts / (counts - 1))
+
+
+def student_quantile(freedom: int, confidence: float) -> float:
+    """The half-width of the central interval of Student's distribution that has this chance."""
+    # With t = sqrt(freedom) * tan(angle), the density of the angle is a power of its cosine.
+    edges = np.linspace(0, min(np.pi / 2, 12 / freedom**0.5), 10_001)
+    mass = np.cumsum(np.cos((edges[:-1] + edges[1:]) / 2) ** (freedom - 1))
+    return freedom**0.5 * np.tan(np.interp(confidence * mass[-1], mass, edges[1:]))
 
 
 def bootstrap_movements(
-    facts: DataFrame, report_date: date, resamples: int, confidence: float, seed: int
+    facts: DataFrame,
+    report_date: date,
+    resamples: int,
+    confidence: float,
+    seed: int,
+    units_per_part: int = UNITS_PER_PART,
 ) -> DataFrame:
-    """Per comparable project and metric, the unrounded ``movt`` and its percentile interval.
+    """Per comparable project and metric, the unrounded ``movt`` and its interval.
 
-    ``resamples`` in the result counts those in which the movement was defined.
+    ``resamples`` in the result counts those in which the movement was defined. ``units_per_part``
+    bounds the work that is done in one piece and does not affect the result.
     """
     if resamples < 1 or not 0 < confidence < 1:
         raise ValueError("an interval needs a resample and a confidence between 0 and 1")
-    weights = np.random.default_rng(seed).poisson(size=(BUCKETS, resamples)).astype(float)
-
-    @F.pandas_udf("low array<double>, high array<double>, resamples array<bigint>")
-    def intervals_of(projects: pd.Series) -> pd.DataFrame:
-        intervals = (_resample(buckets, weights, confidence) for buckets in projects)
-        return pd.DataFrame(intervals, columns=["low", "high", "resamples"])
-
-    bucket = F.expr(f"array(bucket, {', '.join(f'zeroifnull({name})' for name in _SUMS)})")
-    projects = (
-        _bucket_totals(facts, report_date, seed)
-        .groupBy(*_GROUP)
-        .agg(F.flatten(F.sort_array(F.collect_list(bucket))).alias("buckets"), *sum_totals(_SUMS))
-        .where("rows > 0 AND rows_prev > 0")
-        .withColumn("intervals", intervals_of("buckets"))
-    )
-    return _per_metric(projects)
+    bootstrap = _Bootstrap(resamples, confidence)
+
+    def as_frame(sums: Iterable[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame(map(bootstrap.intervals, sums), columns=["low", "high", "resamples"])
+
+    @F.pandas_udf(_INTERVALS)
+    def intervals_of_units(seeds: pd.Series, units: pd.Series) -> pd.DataFrame:
+        return as_frame(map(bootstrap.totals, seeds, units))
 
+    @F.pandas_udf("array<double>")
+    def totals_of_units(seeds: pd.Series, units: pd.Series) -> pd.Series:
+        return pd.Series(map(bootstrap.totals, seeds, units))
 
-def _bucket_totals(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
-    """Per project and bucket, what its units add to each total in either week."""
+    @F.pandas_udf(_INTERVALS)
+    def intervals_of_totals(sums: pd.Series) -> pd.DataFrame:
+        return as_frame(sums)
 
-    def bucket(*unit: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), *unit), BUCKETS)
+    parts = materialize(_parts(_units(facts, report_date, seed), units_per_part))
+    whole = parts.where("parts = 1").withColumn("intervals", intervals_of_units("seeds", "units"))
+    divided = parts.where("parts > 1").withColumn("totals", totals_of_units("seeds", "units"))
+    divided = _add_parts(divided).withColumn("intervals", intervals_of_totals("totals"))
+    columns = [*_GROUP, *_SUMS, "intervals"]
+    return _per_metric(whole.select(*columns).union(divided.select(*columns)))
 
-    week = [*_GROUP, "is_current"]
-    kinds = ["piece_bucket", WORKFLOW, AGENT]
-    units = (
+
+def _units(facts: DataFrame, report_date: date, seed: int) -> DataFrame:
+    """What each unit adds to a week's totals, and the ``seed`` of its weights in both weeks."""
+    # Rows that lack a workflow or an agent are one piece of work only if they are copies.
+    unattributed = F.when(F.isnull(WORKFLOW) | F.isnull(AGENT), F.xxhash64(*MEASURES))
+    week, kinds = [*_GROUP, "is_current"], ["piece", WORKFLOW, AGENT]
+    return (
         report_rows(facts, report_date)
         .dropna(subset=_GROUP)
-        .withColumn("piece_bucket", bucket(*WORK_KEY))
+        .withColumn("piece", F.xxhash64(WORKFLOW, AGENT, DAY, unattributed))
         .groupingSets([[*week, kind] for kind in kinds], *week, *kinds)
         .agg(
             *member_totals(),
             *(
-                F.expr(f"if(piece_bucket IS NULL, NULL, {aggregate}) AS {name}")
-                for name, aggregate in {"rows": "count(*)", **MEASURE_TOTALS}.items()
+                F.expr(f"if(piece IS NULL, NULL, {aggregate}) AS {name}")
+                for name, aggregate in {"pieces": "1", **MEASURE_TOTALS}.items()
             ),
         )
-        .withColumn("bucket", F.coalesce("piece_bucket", bucket(WORKFLOW, AGENT)))
+        .withColumn("seed", F.xxhash64(F.lit(seed), PROJECT, *kinds))
+    )
+
+
+def _parts(units: DataFrame, units_per_part: int) -> DataFrame:
+    """The units of every comparable project, dealt to as many ``parts`` as their number needs."""
+    units = materialize(units)
+    sizes = units.groupBy(*_GROUP).agg(
+        F.ceil(F.count("*") / units_per_part).alias("parts"),
+        F.expr("min(is_current) != max(is_current) AS is_comparable"),
+    )
+    values = F.array(F.col("is_current").cast("double"), *map(F.zeroifnull, _WEEKLY_SUMS))
+    listed = F.sort_array(F.collect_list(F.struct("seed", values.alias("values")))).alias("listed")
+    return (
+        join_lookup(units, sizes.where("is_comparable"), _GROUP)
+        .groupBy(*_GROUP, "parts", F.pmod("seed", "parts"))
+        .agg(listed, *sum_both_weeks(_WEEKLY_SUMS))
+        .withColumns({"seeds": F.col("listed.seed"), "units": F.flatten("listed.values")})
+        .select(*_GROUP, "parts", *_SUMS, "seeds", "units")
     )
-    return units.groupBy(*_GROUP, "bucket").agg(*sum_both_weeks(_WEEKLY_SUMS))
 
 
-def _resample(buckets: np.ndarray, weights: np.ndarray, confidence: float) -> tuple:
-    """One project's lower bounds, upper bounds and numbers of resamples, in metric order."""
-    table = buckets.reshape(-1, 1 + len(_SUMS))
-    sums = table[:, 1:].T @ weights[table[:, 0].astype(int)]
-    totals = dict(zip(_WEEKLY_SUMS, sums.reshape(len(_WEEKLY_SUMS), 2, -1)))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        values = [evaluate(formula, totals.get, _divide) for formula in _FORMULAS]
-        current, previous = np.stack(values, axis=1)
-        movements = (current - previous) / previous
-    draws = np.sort(np.where(totals["rows"].all(axis=0), movements, np.nan))
-    defined = np.count_nonzero(~np.isnan(draws), axis=1)
-    tail, metric = (defined * (1 - confidence) / 2).astype(int), np.arange(len(draws))
-    return draws[metric, tail], draws[metric, defined - 1 - tail], defined
+def _add_parts(parts: DataFrame) -> DataFrame:
+    """Each project's ``totals``, summed resample by resample before they are shuffled."""
+    cells = parts.select(*_GROUP, F.posexplode_outer("totals").alias("place", "total"))
+    cells = cells.groupBy(*_GROUP, "place").agg(*sum_totals(["total"]))
+    totals = F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("totals")
+    actual = parts.groupBy(*_GROUP).agg(*sum_totals(_SUMS))
+    return cells.groupBy(*_GROUP).agg(totals).join(actual, _GROUP)
+
+
+def _units_behind(formula: Formula, totals: dict[str, np.ndarray]) -> np.ndarray:
+    """How many units a metric rests on in either week."""
+    last = evaluate(formula, str, lambda _, divisor: divisor)
+    if last in ("workflows", "agents"):
+        return totals[last][:, :1]
+    pieces = totals["pieces"][:, :1]
+    return np.minimum(pieces, totals[last][:, :1]) if last.endswith("_rows") else pieces
 
 
 def _divide(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
@@ -129,7 +222,6 @@ def _per_metric(projects: DataFrame) -> DataFrame:
         F.when(movt.isNotNull() & (resamples > 0), F.round(F.get(bounds, "place"), 12))
         for bounds in ("intervals.low", "intervals.high")
     )
-    is_change = (F.least("rows", "rows_prev") >= MIN_ROWS) & ((low > 0) | (high < 0))
     return metrics.select(
         *_GROUP,
         "actual.metric",
@@ -137,7 +229,7 @@ def _per_metric(projects: DataFrame) -> DataFrame:
         low.alias("movt_low"),
         high.alias("movt_high"),
         resamples.alias("resamples"),
-        F.coalesce(is_change, F.lit(False)).alias("is_significant"),
+        F.coalesce((low > 0) | (high < 0), F.lit(False)).alias("is_significant"),
     )
 
 
@@ -146,7 +238,7 @@ def movement_confidence_intervals(
     data_dir: str,
     *,
     report_date: date = REPORT_DATE,
-    resamples: int = 1000,
+    resamples: int = 4000,
     confidence: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:

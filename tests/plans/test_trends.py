@@ -1,5 +1,6 @@
 """Trend analyses on series whose answer is known because it was planted."""
 
+from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations, groupby
 
@@ -7,6 +8,9 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.tables import LAST_WEEK, THIS_WEEK, fact
+from weekbeat.functions.dates import WEEKDAYS
+from weekbeat.operators.metrics import METRIC_LABELS, compute_metrics
+from weekbeat.operators.weeks import report_rows
 from weekbeat.periods import HISTORY_START, REPORT_DATE
 from weekbeat.plans.trends.daily_rolling_movement import roll_daily
 from weekbeat.plans.trends.movement_root_cause_search import (
@@ -20,6 +24,7 @@ from weekbeat.plans.trends.submission_change_by_staffing import split_by_staffin
 from weekbeat.plans.trends.submission_decline_streaks import find_declines
 from weekbeat.plans.trends.submission_level_shifts import find_level_shifts
 from weekbeat.plans.trends.unusual_project_weeks import score_weeks
+from weekbeat.sources.tables import read_facts
 
 
 def week(number: int):
@@ -79,6 +84,47 @@ def test_root_causes_of_a_mover_are_disjoint_and_add_up(spark, data_dir):
             assert any(len(pair - {None}) == 2 for pair in values)
 
 
+def test_a_new_agent_and_not_a_busier_weekday_explains_more_agents(facts_of):
+    rows = [fact(agent=agent, day=LAST_WEEK) for agent in ("ann", "bo")]
+    for agent, weekdays in {"ann": (0, 1), "bo": (0, 1), "new": (2, 3, 4)}.items():
+        rows += [fact(agent=agent, day=THIS_WEEK + timedelta(days=day)) for day in weekdays]
+
+    causes = explain_movers(facts_of(rows), REPORT_DATE)
+
+    agents = causes.where("metric = 'Number of Agents' AND extremum = 'max'")
+    assert_rows(agents.select("agent", "weekday", "explained_share"), [("new", None, 1.0)])
+
+
+def test_explained_shares_are_those_of_undoing_the_slices_and_counting_again(spark, data_dir):
+    def is_within(row, cause) -> bool:
+        own = (row.project_id, row.user_employee_code, WEEKDAYS[row.delivery_date.weekday()])
+        spelled = ("(none)" if value is None else str(value) for value in own)
+        fixed = (cause.workflow, cause.agent, cause.weekday)
+        return all(wanted in (None, value) for wanted, value in zip(fixed, spelled))
+
+    causes = sorted(movement_root_cause_search(spark, data_dir).collect(), key=lambda row: row[:6])
+    fortnight = report_rows(read_facts(spark, data_dir), REPORT_DATE)
+    rows, variants = fortnight.collect(), []
+    for number, cause in enumerate(causes):
+        chosen = causes[number + 1 - cause.place : number + 1]
+        for row in (row for row in rows if row[:2] == cause[2:4]):
+            variants.append((*row, number, "current" if row.is_current else "previous"))
+            if row.is_current != any(is_within(row, each) for each in chosen):
+                variants.append((*row, number, "undone"))
+    schema = fortnight.selectExpr("*", "0 AS number", "'' AS variant").schema
+    recounted = compute_metrics(spark.createDataFrame(variants, schema), ["number", "variant"])
+    values = defaultdict(lambda: dict.fromkeys(METRIC_LABELS[:3], 0))
+    values |= {row[:2]: dict(zip(METRIC_LABELS, row[2:])) for row in recounted.collect()}
+
+    assert {cause.metric for cause in causes} >= set(METRIC_LABELS[1:])
+    for number, cause in enumerate(causes):
+        current, previous, undone = (
+            values[number, variant][cause.metric] for variant in ("current", "previous", "undone")
+        )
+        share = 1 - abs(undone - previous) / abs(current - previous)
+        assert cause.cumulative_share == pytest.approx(share, abs=1e-6), cause
+
+
 def test_a_rolling_window_counts_an_agent_once_on_each_of_seven_dates(facts_of):
     days = [HISTORY_START + timedelta(days=project) for project in range(60)]
     rows = [fact(project, day=day) for project, day in enumerate(days)] * 2

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from weekbeat.columns import AGENT, DAY, NAME, PROJECT, WORKFLOW
 from weekbeat.functions.dates import weekday_name
 from weekbeat.operators.joins import join_lookup
-from weekbeat.operators.metrics import METRICS, TOTALS, measure_totals
-from weekbeat.operators.movers import flatten_movers, report_movers
+from weekbeat.operators.metrics import MEASURE_TOTALS, METRICS, evaluate, measure_totals
+from weekbeat.operators.movers import CURRENT, PREVIOUS, flatten_movers, report_movers
 from weekbeat.operators.ranking import first_row
 from weekbeat.operators.summary import summarize_reports
 from weekbeat.operators.weeks import report_rows
 from weekbeat.periods import REPORT_DATE
 from weekbeat.sources.tables import read_facts
-from weekbeat.workspace import materialize
+from weekbeat.workspace import discard, materialize
 
 MAX_SLICES = 3
 MIN_EXPLAINED_SHARE = 0.05
@@ -35,6 +35,9 @@ MIN_EXPLAINED_SHARE = 0.05
 _GROUP = [PROJECT, NAME]
 _MOVER = ["metric", "extremum", *_GROUP, "movt"]
 _DIMENSIONS = {"workflow": WORKFLOW, "agent": AGENT, "weekday": "day_name"}
+# The two distinct counts. A mover concerns at most one of them, which is then its ``members``.
+_MEMBERS = {"workflows": WORKFLOW, "agents": AGENT}
+_TOTALS = ("members", *MEASURE_TOTALS)
 
 
 def explain_movers(facts: DataFrame, report_date: date, max_slices: int = MAX_SLICES) -> DataFrame:
@@ -43,14 +46,16 @@ def explain_movers(facts: DataFrame, report_date: date, max_slices: int = MAX_SL
     extremes = flatten_movers(report_movers(summary, [report_date]), ["metric"])
     movers = materialize(extremes.where("movt != 0"))
     rows = report_rows(facts, report_date).join(F.broadcast(movers), _GROUP, "left_semi")
-    slices = materialize(_slice_changes(_cells(rows)))
+    cells = materialize(_cells(rows))
+    slices = materialize(_slice_changes(cells))
 
     search = _start_search(movers, slices.where("depth = 0"))
     causes = []
     for _ in range(max_slices):
-        causes.append(materialize(_best_slices(search, slices.where("depth > 0"))))
-        undone = {name: F.expr(f"{name} - {name}_change") for name in TOTALS}
+        causes.append(materialize(_best_slices(search, slices.where("depth > 0"), cells)))
+        undone = {name: F.expr(f"{name} - {name}_change") for name in _TOTALS}
         search = causes[-1].withColumns(undone).select(*search.columns)
+    discard(movers, cells, slices)
     return reduce(DataFrame.unionByName, causes).select(
         *_MOVER,
         F.size("chosen").alias("place"),
@@ -62,48 +67,76 @@ def explain_movers(facts: DataFrame, report_date: date, max_slices: int = MAX_SL
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """Totals of the finest slices. Each workflow and agent counts 1, spread over its cells."""
-    week = [*_GROUP, "is_current"]
-    base = materialize(
-        rows.withColumn("day_name", weekday_name(DAY))
-        .groupBy(*week, *_DIMENSIONS.values())
-        .agg(F.count("*").alias("rows"), *measure_totals())
-    )
-    cells = base
-    for total, member in (("workflows", WORKFLOW), ("agents", AGENT)):
-        share = F.try_divide(F.lit(1), F.count(member)).alias(total)
-        cells = join_lookup(cells, base.groupBy(*week, member).agg(share), [*week, member])
-    return cells
+    """Either week's totals of the finest slices."""
+    dated = rows.withColumn("day_name", weekday_name(DAY))
+    cells = dated.groupBy(*_GROUP, "is_current", *_DIMENSIONS.values())
+    return cells.agg(F.count("*").alias("rows"), *measure_totals())
 
 
-def _slice_changes(cells: DataFrame) -> DataFrame:
-    """Every slice's totals of the previous week and their change; ``depth`` 0 is the project."""
+def _spelled(column: str) -> str:
+    return f"nvl(string({column}), '(none)')"
+
+
+def _per_slice(cells: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Aggregate cells over every ``slice`` they belong to; ``depth`` 0 is the whole."""
     fixed = (
-        F.expr(f"if(grouping({column}) = 0, nvl(string({column}), '(none)'), NULL) AS {dimension}")
+        F.expr(f"if(grouping({column}) = 0, {_spelled(column)}, NULL) AS {dimension}")
         for dimension, column in _DIMENSIONS.items()
     )
     columns = list(_DIMENSIONS.values())
     subsets = (chosen for size in range(len(columns) + 1) for chosen in combinations(columns, size))
-    grouped = cells.groupingSets([[*_GROUP, *subset] for subset in subsets], *_GROUP, *columns)
+    grouped = cells.groupingSets([[*keys, *subset] for subset in subsets], *keys, *columns)
+    depth = len(_DIMENSIONS) - F.bit_count(F.grouping_id())
+    return grouped.agg(F.struct(*fixed).alias("slice"), depth.alias("depth"), *aggregates)
+
+
+def _slice_changes(cells: DataFrame) -> DataFrame:
+    """Every slice's measures of the previous week and their change."""
     signs = {"prev": "if(is_current, 0, 1)", "change": "if(is_current, 1, -1)"}
-    return grouped.agg(
-        F.struct(*fixed).alias("slice"),
-        (len(_DIMENSIONS) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("rows").alias("rows"),
+    totals = (
+        F.expr(f"zeroifnull(sum({name} * {sign})) AS {name}_{part}")
+        for name in MEASURE_TOTALS
+        for part, sign in signs.items()
+    )
+    return _per_slice(cells, _GROUP, F.sum("rows").alias("rows"), *totals)
+
+
+def _member_changes(search: DataFrame, cells: DataFrame) -> DataFrame:
+    """By how much a mover's distinct count would fall if a slice were undone after those chosen.
+
+    Counts do not add up over slices: a workflow or agent goes only with the last of its cells, and
+    comes back with the first.
+    """
+    member = F.coalesce(
         *(
-            F.expr(f"zeroifnull(sum({name} * {sign})) AS {name}_{part}")
-            for name in TOTALS
-            for part, sign in signs.items()
-        ),
+            F.when(F.col("metric") == metric.label, F.col(_MEMBERS[metric.formula]).cast("string"))
+            for metric in METRICS
+            if metric.formula in _MEMBERS
+        )
+    )
+    within = " AND ".join(
+        f"(earlier.{name} = {_spelled(column)}) IS NOT FALSE"
+        for name, column in _DIMENSIONS.items()
+    )
+    movers = F.broadcast(search.select(*_MOVER, "chosen"))
+    owned = cells.join(movers, _GROUP).withColumn("member", member).dropna(subset="member")
+    keys = ["metric", "extremum", "member"]
+    standing = F.expr(f"count_if(is_current != exists(chosen, earlier -> {within})) AS standing")
+    lost = _per_slice(owned, keys, F.expr("sum(if(is_current, 1, -1)) AS lost")).where("lost != 0")
+    return (
+        join_lookup(lost, owned.groupBy(*keys).agg(standing), keys)
+        .groupBy("metric", "extremum", "slice")
+        .agg(F.expr("sum(int(standing > 0) - int(standing > lost)) AS members_change"))
     )
 
 
 def _start_search(movers: DataFrame, projects: DataFrame) -> DataFrame:
     """Each mover with its current totals and their ``gap`` to the previous week's ``baseline``."""
     baseline, actual = _metric_value("{0}_prev"), _metric_value("({0}_prev + {0}_change)")
-    return projects.join(F.broadcast(movers), _GROUP).select(
+    counts = {"members_prev": F.col(PREVIOUS), "members_change": F.col(CURRENT) - F.col(PREVIOUS)}
+    return projects.join(F.broadcast(movers.withColumns(counts)), _GROUP).select(
         *_MOVER,
-        *(F.expr(f"{name}_prev + {name}_change AS {name}") for name in TOTALS),
+        *(F.expr(f"{name}_prev + {name}_change AS {name}") for name in _TOTALS),
         baseline.alias("baseline"),
         F.abs(actual - baseline).alias("gap"),
         F.col("rows").alias("project_rows"),
@@ -112,7 +145,7 @@ def _start_search(movers: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def _best_slices(search: DataFrame, slices: DataFrame) -> DataFrame:
+def _best_slices(search: DataFrame, slices: DataFrame, cells: DataFrame) -> DataFrame:
     """Per mover, the slice that closes most of the remaining gap and overlaps none ``chosen``."""
     differs = " OR ".join(f"earlier.{name} != slice.{name}" for name in _DIMENSIONS)
     remaining = F.abs(_metric_value("({0} - {0}_change)") - F.col("baseline"))
@@ -120,6 +153,8 @@ def _best_slices(search: DataFrame, slices: DataFrame) -> DataFrame:
     candidates = (
         slices.join(F.broadcast(search), _GROUP)
         .where(f"forall(chosen, earlier -> ({differs}) IS TRUE)")
+        .join(_member_changes(search, cells), ["metric", "extremum", "slice"], "left")
+        .fillna(0, "members_change")
         .withColumns(
             {
                 "row_share": F.col("rows") / F.col("project_rows"),
@@ -138,9 +173,12 @@ def _best_slices(search: DataFrame, slices: DataFrame) -> DataFrame:
 
 def _metric_value(total: str) -> Column:
     """The value of each row's own ``metric``."""
-    return F.coalesce(
-        *(F.when(F.col("metric") == metric.label, metric.value(total)) for metric in METRICS)
-    )
+
+    def obtain(name: str) -> Column:
+        return F.expr(total.format("members" if name in _MEMBERS else name))
+
+    values = {metric.label: evaluate(metric.formula, obtain, F.try_divide) for metric in METRICS}
+    return F.coalesce(*(F.when(F.col("metric") == label, value) for label, value in values.items()))
 
 
 def movement_root_cause_search(

@@ -55,3 +55,16 @@ def test_an_address_keeps_its_first_place_in_each_line(spark, tables):
     tables.add("report_recipients", subscriptions(*((None, *entry) for entry in entries)))
 
     assert_rows(report_mail_lists(spark, tables.path), [(1, "b@x.test, a@x.test", "", 2, 0)])
+
+
+def test_mails_carry_their_header_field_and_an_attachment_that_exists(spark, tables):
+    entries = [("a@x.test", "cc"), ("A@x.test", "to"), ("b@x.test", "CC"), ("c@x.test", None)]
+    tables.add("report_recipients", subscriptions(*((None, *entry) for entry in entries)))
+
+    mails = report_mail_outbox(spark, tables.add(FACTS, [fact()]).path)
+
+    expected = [("a@x.test", "to"), ("b@x.test", "cc"), ("c@x.test", "to")]
+    assert_rows(mails.select("address", "header_field"), expected)
+    mail = mails.first()
+    assert spark.read.parquet(mail.attachment_path).count() == len(METRIC_LABELS)
+    assert f"in {mail.attachment_path.rpartition('/')[2]}. " in mail.html_body

@@ -13,15 +13,16 @@ from weekbeat.columns import NAME, PROJECT
 from weekbeat.functions.html import element, escape, table_row
 from weekbeat.functions.text import ascii_lower, greeting, is_valid_address
 from weekbeat.operators.movers import CURRENT, PREVIOUS
-from weekbeat.operators.ranking import first_row
 from weekbeat.operators.summary import summarize_reports
 from weekbeat.periods import REPORT_DATE
-from weekbeat.plans.report.layout import dated
+from weekbeat.plans.report.layout import DETAILS, dated
+from weekbeat.plans.report.metric_detail_export import write_details
 from weekbeat.plans.report.weekly_management_report import report_header, report_table
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.sources.tables import read_facts, read_table
-from weekbeat.workspace import output_folder
+from weekbeat.workspace import materialize, output_folder
 
+_SHARED_FIELDS = ("subject", "attachment_name", "attachment_path")
 _HEADINGS = {
     "metric": "Metric",
     "extremum": "Extreme",
@@ -48,14 +49,20 @@ def render_report(header: dict, table: DataFrame) -> str:
 
 
 def address_mails(recipients: DataFrame, header: dict, report: str) -> DataFrame:
-    """One mail per valid address, in whichever case it was typed, named as it first subscribed."""
+    """One mail per valid address, in whichever case it was typed, named as it first subscribed.
+
+    Its ``header_field`` is 'cc' if all of its subscriptions ask for a copy, and 'to' otherwise.
+    """
     reachable = recipients.where(is_valid_address(F.col("address")))
-    mailboxes = reachable.withColumn("mailbox", ascii_lower("address"))
-    opening = element("p", escape(greeting(F.col("display_name"))))
-    return first_row(mailboxes, ["mailbox"], ["recipient_id"]).select(
-        "address",
-        F.lit(header["subject"]).alias("subject"),
-        F.lit(header["attachment_name"]).alias("attachment_name"),
+    mailboxes = reachable.groupBy(ascii_lower("address")).agg(
+        F.min_by(F.struct("address", "display_name"), "recipient_id").alias("first"),
+        F.every(ascii_lower("header_field").eqNullSafe("cc")).alias("is_copy"),
+    )
+    opening = element("p", escape(greeting(F.col("first.display_name"))))
+    return mailboxes.select(
+        "first.address",
+        F.expr("if(is_copy, 'cc', 'to') AS header_field"),
+        *(F.lit(header[name]).alias(name) for name in _SHARED_FIELDS),
         element("html", element("body", opening, F.lit(report))).alias("html_body"),
     )
 
@@ -67,9 +74,15 @@ def report_mail_outbox(
     report_date: date = REPORT_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the report as one HTML mail per subscriber to ``outbox_<date>``. Nothing is sent."""
+    """Write the report as one HTML mail per subscriber to ``outbox_<date>``. Nothing is sent.
+
+    The detail datasets that the mails have as their attachment are written first.
+    """
+    folder, details = output_folder(spark, output_dir), dated(DETAILS, report_date)
+    summary = materialize(summarize_reports(read_facts(spark, data_dir), report_date, report_date))
+    write_details(summary, folder, report_date)
     header = report_header(spark, data_dir, report_date).first().asDict()
-    summary = summarize_reports(read_facts(spark, data_dir), report_date, report_date)
+    header |= {"attachment_name": details, "attachment_path": f"{folder}/{details}"}
     report = render_report(header, report_table(summary, report_date))
     mails = address_mails(read_table(spark, data_dir, "report_recipients"), header, report)
-    return write_dataset(mails, output_folder(spark, output_dir), dated("outbox", report_date))
+    return write_dataset(mails, folder, dated("outbox", report_date))

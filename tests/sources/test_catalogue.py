@@ -32,3 +32,11 @@ def test_a_parameter_is_never_run_as_sql(spark, tables):
 def test_only_names_in_the_catalogue_can_be_run(spark, tables):
     with pytest.raises(KeyError, match="headline_counts"):
         run_stored_query(spark, tables.path, "../../plans/dated_facts")
+
+
+def test_braces_other_than_a_tables_are_plain_text(spark, tables):
+    tables.add(FACTS, [fact(agent="ann"), fact(agent="a")])
+    text = "SELECT '{}{{x}}' FROM {agent_productivity} WHERE user_employee_code RLIKE '[a-z]{2,}'"
+
+    assert_rows(run_query(spark, tables.path, text), [("{}{{x}}",)])
+    assert_rows(run_query(spark, tables.path, "SELECT '{x}'"), [("{x}",)])

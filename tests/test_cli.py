@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support.compare import assert_rows
@@ -26,3 +28,11 @@ def test_an_impossible_date_is_refused(capsys):
         main(["project_week_summary", "tables", "--report-date", "2025-02-30"])
 
     assert "--report-date" in capsys.readouterr().err
+
+
+def test_a_report_date_that_is_not_given_is_today():
+    before = datetime.now(UTC).date()
+
+    options = build_parser().parse_args(["weekly_management_report", "tables"])
+
+    assert before <= options.report_date <= datetime.now(UTC).date()

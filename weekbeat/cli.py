@@ -1,12 +1,16 @@
-"""The command line. Each job is a command, and its keyword parameters are its options."""
+"""The command line. Each job is a command, and its keyword parameters are its options.
+
+A report date that is not given is today's.
+"""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from weekbeat.jobs import all_jobs
+from weekbeat.jobs import Job, all_jobs
+from weekbeat.periods import REPORT_DATE, today
 from weekbeat.session import build_session
 
 _OPTION_KINDS = {
@@ -18,34 +22,35 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The arguments of all jobs."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The arguments of the given jobs, by default all reporting jobs."""
     parser = argparse.ArgumentParser(prog="weekbeat", description="Weekly productivity reporting.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.add_argument("data_dir", help="folder of tables, catalog:DATABASE or table:FACTS")
         command.add_argument("--save", metavar="FOLDER", help="new Parquet folder for the result")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
+                    default=today() if parameter.default is REPORT_DATE else parameter.default,
                     help="default: %(default)s",
                     **_OPTION_KINDS.get(parameter.annotation, {}),
                 )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save its result or print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, save_to = options.pop("job"), options.pop("data_dir"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(f"weekbeat {name}"), data_dir, **options)
+    result = jobs[name](build_session(f"weekbeat {name}"), data_dir, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -1,9 +1,10 @@
 """Spark SQL over the input tables, given as text or stored as files and run by name.
 
 A query writes tables as ``{table}`` and parameters as ``:name``. Parameters are bound as
-typed values and never become part of the query's text.
+typed values and never become part of the query's text. All other braces are taken literally.
 """
 
+import re
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ def run_query(spark: SparkSession, data_dir: str, text: str, /, **parameters) ->
     """Run a query on the tables in ``data_dir``, each under its declared schema."""
     used = [table for table in TABLES if f"{{{table}}}" in text]
     tables = {table: read_table(spark, data_dir, table) for table in used}
+    if tables:
+        # Given tables, Spark treats the text as a format string.
+        text = text.replace("{", "{{").replace("}", "}}")
+        text = re.sub(r"\{(\{(?:" + "|".join(used) + r")\})\}", r"\1", text)
     return spark.sql(text, args=parameters, **tables)
 
 

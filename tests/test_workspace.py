@@ -3,7 +3,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from weekbeat.workspace import SHARED_FOLDER_SETTING, materialize_measured, shared_folder
+from weekbeat.sources import files
+from weekbeat.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_measured,
+    scratch_scope,
+    shared_folder,
+    supersede,
+)
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -22,3 +30,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(session)
+
+
+def test_only_intermediate_tables_that_are_done_with_are_freed(spark, output_dir):
+    def stored() -> list[bool]:
+        return [files.exists(spark, each.inputFiles()[0]) for each in (given, first, second, third)]
+
+    spark.range(3).write.parquet(output_dir)
+    given = spark.read.parquet(output_dir)
+    first = supersede(given, given)
+    second = supersede(first, first)
+    with scratch_scope():
+        third = materialize(second)
+        assert stored() == [True, False, True, True]
+
+    assert stored() == [True, False, True, False]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekbeat.operators.joins import join_lookup, measured_lookup
-from weekbeat.workspace import materialize_measured
+from weekbeat.workspace import discard, materialize_measured
 
 # Filling up can double the error, and this many sweeps shrink it to less than a third.
 SWEEPS_PER_TABLE = 8
@@ -23,6 +23,7 @@ def steady_inflows(hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
     """
     links = [measured_lookup(hop) for hop in hops]
     state = links[0].select("source").distinct().selectExpr("*", "1D AS inflow", "1D AS growth")
+    stored = state
     while True:
         for _ in range(SWEEPS_PER_TABLE):
             for hop in links:
@@ -30,6 +31,8 @@ def steady_inflows(hops: Sequence[DataFrame], tolerance: float) -> DataFrame:
         state, growth = materialize_measured(
             state, largest=F.zeroifnull(F.max(F.abs("growth"))), mean=F.avg("growth")
         )
+        discard(stored)
+        stored = state
         if growth.largest <= tolerance:
             return state.selectExpr("source AS node", "inflow")
         state = _filled_up(state, growth.mean)

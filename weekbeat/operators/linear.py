@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekbeat.workspace import materialize_measured
+from weekbeat.workspace import discard, materialize_measured
 
 MAX_PASSES = 500
 
@@ -31,9 +31,10 @@ def conjugate_gradients(
     inverse then has no negative entry, which turns residuals into a bound on the errors.
 
     ``equations`` has the ``diagonal``, ``row_sum`` and ``right_side`` for each key, and a vector a
-    ``value``. ``multiply`` gives the matrix times a vector, as terms still to be summed by key.
+    ``value``. ``multiply`` gives the matrix times a vector, as terms still to be summed by key. A
+    solution can be read until the next one is asked for.
     """
-    state = equations.selectExpr(
+    state = stored = equations.selectExpr(
         key, "diagonal", "row_sum", "0D AS value", "right_side AS residual"
     ).withColumn("direction", F.expr("residual / diagonal"))
     aggregates = {name: F.expr(aggregate) for name, aggregate in _SUMS.items()}
@@ -42,6 +43,8 @@ def conjugate_gradients(
         united = state.unionByName(terms, allowMissingColumns=True)
         by_key = (F.expr(f"sum({name}) AS {name}") for name in united.columns if name != key)
         state, sums = materialize_measured(united.groupBy(key).agg(*by_key), **aggregates)
+        discard(stored)
+        stored = state
         log.info("pass %d: errors are at most %.3g", number, sums.error)
         yield state.select(key, "value"), sums.error
 

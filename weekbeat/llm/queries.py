@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weekbeat.llm.byte_bpe import round_trip_documents
 from weekbeat.llm.corpus import read_documents, read_labels
 from weekbeat.llm.exact_dedup import exact_duplicates
+from weekbeat.llm.fingerprints import entropy_ranks, fingerprint_documents
 from weekbeat.llm.language_id import LanguageModel, fit_languages, identify_languages
 from weekbeat.llm.license_scan import scan_licenses
 from weekbeat.llm.near_dedup import Similarity, near_duplicates
@@ -100,6 +101,12 @@ def packed_pieces(
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a similarity digest, by how rare each entropy is in the whole table."""
+    documents = read_documents(spark, data_dir)
+    return fingerprint_documents(documents, entropy_ranks(documents))
+
+
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,

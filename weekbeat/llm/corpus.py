@@ -1,11 +1,11 @@
 """Reading documents, and finding their rows again after narrow keys have been worked on."""
 
 import json
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekbeat.functions.text import ascii_lower
 from weekbeat.sources.tables import table_path
 
 LOCATOR_TYPE = "struct<doc_id:bigint,text_hash:bigint>"
@@ -30,9 +30,9 @@ def whole_text(name: str = "text") -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """The text with A to Z in lower case and all other characters as they are."""
-    any_script = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(any_script)
+    """Like ``ascii_lower``, but much faster on long texts that are all ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
 
 
 def sha256(text: Column) -> Column:

@@ -18,7 +18,7 @@ from tests.support.tables import (
 from weekbeat.jobs import all_jobs
 from weekbeat.sources.tables import FACTS
 from weekbeat.streaming.stream_report_triggers import BUCKETS
-from weekbeat.workspace import SHARED_FOLDER_SETTING
+from weekbeat.workspace import shared_folder
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -149,16 +149,16 @@ def test_a_batch_becomes_complete_whichever_part_comes_last(deliver):
     ],
 )
 def test_a_batch_with_a_placeholder_date_opens_only_what_it_concerns_and_leaves_no_scratch(
-    deliver, output_dir, configure, tmp_path, stream, partition
+    spark, deliver, output_dir, stream, partition
 ):
-    configure({SHARED_FOLDER_SETTING: str(tmp_path / "shared")})
+    scratch = data_files(shared_folder(spark))
     deliver(stream, [fact(), fact(day=date(2025, 1, 6), loaded_at=datetime(2025, 1, 7))])
     (file,) = data_files(f"{output_dir}/{partition}")
     file.write_text("spoiled by the test, so that opening it would fail")
 
     deliver(stream, [fact(), fact(agent="bo"), fact(day=date(1970, 1, 1))])
 
-    assert file.exists() and not data_files(tmp_path / "shared")
+    assert file.exists() and data_files(shared_folder(spark)) == scratch
 
 
 def test_a_late_day_reaches_a_long_stint_that_is_stored_weeks_later(deliver):

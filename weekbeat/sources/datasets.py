@@ -60,6 +60,8 @@ def read_dataset(
 
 def append_new(rows: DataFrame, folder: str, name: str, key: str) -> None:
     """Add to a dataset the rows whose ``key`` it lacks, so offering them again does no harm."""
+    if files.exists(rows.sparkSession, f"{folder}/{name}") and rows.isEmpty():
+        return
     stored = read_dataset(rows.sparkSession, folder, name, rows.schema)
     rows.join(stored, key, "left_anti").write.parquet(f"{folder}/{name}", mode="append")
 

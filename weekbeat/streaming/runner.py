@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from weekbeat.session import changed_settings
-from weekbeat.workspace import scratch_scope
+from weekbeat.workspace import materialize, scratch_scope
 
 # Keyed state lives on the executors' disks and is checkpointed as a log of changes.
 STATE_SETTINGS = {
@@ -20,24 +20,28 @@ def catch_up(
     stream: DataFrame,
     table_path: str,
     handle_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    *,
+    has_state: bool = False,
 ) -> None:
     """Hand every batch not yet finished to ``handle_batch``, which maintains the table.
 
     Progress is checkpointed beside the table. After a stop, the last batch comes again with the
     same rows and the same number, so a handler must be safe to repeat. Tables that it materializes
     are freed when it returns.
+
+    A stream that ``has_state`` emits what a batch has changed in it. Spark runs such a stream
+    without adaptive execution, so the batch is stored and handed over in the caller's session.
     """
+    spark = stream.sparkSession
 
     def handle_and_free(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle_batch(batch, number)
+            handle_batch(materialize(batch, spark) if has_state else batch, number)
 
-    spark = stream.sparkSession
     settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
     with changed_settings(spark, settings):
         query = (
-            stream.writeStream.outputMode(output_mode)
+            stream.writeStream.outputMode("update" if has_state else "append")
             .foreachBatch(handle_and_free)
             .option("checkpointLocation", f"{table_path}_checkpoint")
             .trigger(availableNow=True)

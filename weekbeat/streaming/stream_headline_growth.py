@@ -17,7 +17,7 @@ from weekbeat.sources.datasets import read_dataset, write_dataset
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import cached, output_folder
+from weekbeat.workspace import output_folder
 
 TABLE = "headline_growth"
 
@@ -77,11 +77,9 @@ def stream_headline_growth(
     counts = PartitionedTable(spark, f"{path}_counts", _daily_counts(first_days).schema, WEEK)
 
     def recount(updated: DataFrame, number: int) -> None:
-        with cached(updated):
-            weeks = _store_news(sightings, updated.dropna("all", subset=_VALUES), number)
-        if weeks:
+        if weeks := _store_news(sightings, updated.dropna("all", subset=_VALUES), number):
             counts.replace(_daily_counts(sightings.read(weeks)))
             write_dataset(_growth(counts.read()), folder, TABLE)
 
-    catch_up(first_days, path, recount, output_mode="update")
+    catch_up(first_days, path, recount, has_state=True)
     return read_dataset(spark, folder, TABLE, _growth(counts.read(())).schema)

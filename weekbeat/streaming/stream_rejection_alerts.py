@@ -14,7 +14,7 @@ from weekbeat.operators.weeks import with_week
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FACTS, FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import cached, output_folder
+from weekbeat.workspace import output_folder
 
 WINDOW_DAYS = 7
 MIN_SUBMISSIONS = 100
@@ -71,9 +71,8 @@ def stream_rejection_alerts(
     table = PartitionedTable(spark, path, raised_alerts(sums).schema, WEEK)
 
     def merge(changed: DataFrame, number: int) -> None:
-        with cached(changed):
-            weeks = table.partitions_of(changed)
-            table.merge(number, weeks, lambda alerts: revise_alerts(alerts, changed))
+        weeks = table.partitions_of(changed)
+        table.merge(number, weeks, lambda alerts: revise_alerts(alerts, changed))
 
-    catch_up(sums, path, merge, output_mode="update")
+    catch_up(sums, path, merge, has_state=True)
     return table.read().drop(WEEK)

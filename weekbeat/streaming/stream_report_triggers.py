@@ -13,7 +13,7 @@ from weekbeat.sources.datasets import append_new
 from weekbeat.sources.partitioned import PartitionedTable
 from weekbeat.sources.tables import FILES_PER_BATCH, stream_table
 from weekbeat.streaming.runner import catch_up
-from weekbeat.workspace import cached, output_folder
+from weekbeat.workspace import output_folder
 
 # Report dates go round a fixed ring of weeks: a batch touches few, and no request can add one.
 BUCKET = "week_bucket"
@@ -60,9 +60,8 @@ def stream_report_triggers(
     runs = PartitionedTable(spark, path, _runs_of(requests).schema, BUCKET)
 
     def register(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            append_new(batch.dropna(subset="reason"), folder, "report_runs_quarantine", "event_id")
-            runs.absorb(number, _runs_of(batch), _unite)
+        append_new(batch.dropna(subset="reason"), folder, "report_runs_quarantine", "event_id")
+        runs.absorb(number, _runs_of(batch), _unite)
 
-    catch_up(requests, path, register)
+    catch_up(requests, path, register, has_state=True)
     return runs.read().drop(BUCKET)

@@ -39,13 +39,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Later plans see the table's true size. A checkpoint would hand on its query's estimates and
-    constraints, which pile up in a loop until planning takes longer than the work.
+    constraints, which pile up in a loop until planning takes longer than the work. The result
+    belongs to the session ``reader``, by default that of the rows.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = files.ScratchFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)

@@ -315,7 +315,7 @@ def test_a_large_projects_interval_has_the_analytic_width_whatever_the_seed_or_p
         for agent, score in enumerate(scores)
     )
 
-    def width(seed: int, units_per_part: int = 512) -> float:
+    def width(seed: int, units_per_part: int = 30_000) -> float:
         intervals = bootstrap_movements(facts, REPORT_DATE, 4000, 0.95, seed, units_per_part)
         row = intervals.where("metric = 'avg_quality_score'").first()
         return row.movt_high - row.movt_low
@@ -324,7 +324,7 @@ def test_a_large_projects_interval_has_the_analytic_width_whatever_the_seed_or_p
 
     error = math.hypot(*(statistics.stdev(scores) / 60 for scores in weeks.values())) / 5000**0.5
     assert widths == pytest.approx([2 * 1.96 * error] * 3, rel=0.05)
-    assert width(0, units_per_part=3000) == pytest.approx(widths[0])
+    assert width(0, units_per_part=6000) == pytest.approx(widths[0])
 
 
 def test_student_quantiles_are_those_of_the_tables():

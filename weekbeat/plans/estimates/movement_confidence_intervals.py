@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import batched
 from statistics import NormalDist
 
 import numpy as np
@@ -38,8 +39,9 @@ from weekbeat.periods import REPORT_DATE
 from weekbeat.sources.tables import read_facts
 from weekbeat.workspace import materialize
 
-UNITS_PER_PART = 512
+UNITS_PER_PART = 8192
 
+_UNITS_AT_ONCE = 256
 _GROUP = [PROJECT, NAME]
 _WEEKLY_SUMS = ("pieces", *TOTALS)
 _SUMS = [f"{name}{week}" for name in _WEEKLY_SUMS for week in ("", "_prev")]
@@ -56,13 +58,13 @@ class _Bootstrap:
 
     def totals(self, seeds: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Each of ``_SUMS`` as it is, followed by its value in every resample."""
-        words = self.resamples // 4 + 1
-        bits = np.stack([np.random.SFC64(seed).random_raw(words) for seed in seeds.view(np.uint64)])
-        weights = self._weights[bits.view(np.uint16)[:, : 1 + self.resamples]]
-        weights[:, 0] = 1
         table = units.reshape(len(seeds), -1)
-        weeks = (table[:, 0] == 1, table[:, 0] == 0)
-        return np.stack([table[week, 1:].T @ weights[week] for week in weeks], axis=1).ravel()
+        sums = np.zeros((len(_WEEKLY_SUMS), 2, 1 + self.resamples))
+        for week, is_current in enumerate((1, 0)):
+            own = np.flatnonzero(table[:, 0] == is_current)
+            for block in map(list, batched(own, _UNITS_AT_ONCE)):
+                sums[:, week] += table[block, 1:].T @ self._weights(seeds[block])
+        return sums.ravel()
 
     def intervals(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One project's lower bounds, upper bounds and numbers of resamples, in metric order."""
@@ -83,9 +85,12 @@ class _Bootstrap:
         low = np.where(unknown, -np.inf, draws[metric, tail])
         return low, np.where(unknown, np.inf, draws[metric, defined - 1 - tail]), defined
 
-    @cached_property
-    def _weights(self) -> np.ndarray:
-        return _POISSON.astype(float)
+    def _weights(self, seeds: np.ndarray) -> np.ndarray:
+        words = self.resamples // 4 + 1
+        bits = np.stack([np.random.SFC64(seed).random_raw(words) for seed in seeds.view(np.uint64)])
+        weights = _POISSON.astype(float)[bits.view(np.uint16)[:, : 1 + self.resamples]]
+        weights[:, 0] = 1
+        return weights
 
     @cached_property
     def _stretches(self) -> tuple[np.ndarray, np.ndarray]:

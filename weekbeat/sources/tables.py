@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if name := _catalog_name(data_dir, table):
         return conform(spark.table(name), struct_type(TABLES[table]))
     path = table_path(data_dir, table)
-    if merge := interrupted_merge(spark, path):
+    if not files.is_file(spark, path) and (merge := interrupted_merge(spark, path)):
         return PartitionedTable(spark, path, struct_type(TABLES[table]), merge.partition_by).read()
     return spark.read.schema(ddl(TABLES[table])).parquet(path)
 

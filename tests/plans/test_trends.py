@@ -113,6 +113,8 @@ def test_explained_shares_are_those_of_undoing_the_slices_and_counting_again(spa
                 variants.append((*row, number, "undone"))
     schema = fortnight.selectExpr("*", "0 AS number", "'' AS variant").schema
     recounted = compute_metrics(spark.createDataFrame(variants, schema), ["number", "variant"])
+    # For the search, work that is left without any count has no submissions.
+    recounted = recounted.fillna(0, ["num_submissions", "submission_rate_mins"])
     values = defaultdict(lambda: dict.fromkeys(METRIC_LABELS[:3], 0))
     values |= {row[:2]: dict(zip(METRIC_LABELS, row[2:])) for row in recounted.collect()}
 

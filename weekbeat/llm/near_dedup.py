@@ -8,13 +8,16 @@ Duplicate Detection", 2008), and further stars follow until no such bucket is le
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekbeat.llm.corpus import located_rows, located_texts, locator, sha256, whole_text
-from weekbeat.llm.shingles import banded_signature, shingle_set, spaced_words
+from weekbeat.llm.shingles import banded_signature, hashed_shingles, shared_shingles
 from weekbeat.operators.components import connected_components
 from weekbeat.operators.joins import join_lookup
 from weekbeat.operators.ranking import first_row, top_rows
@@ -43,7 +46,8 @@ class Similarity:
 
     def suffices(self, shared: str, size: str, other_size: str) -> Column:
         """Whether so many shared shingles link two sets of these sizes."""
-        return F.expr(f"{100 + self.percent}L * {shared} >= {self.percent} * ({size} + {other_size})")
+        both = f"({size} + {other_size})"
+        return F.expr(f"{100 + self.percent}L * {shared} >= {self.percent} * {both}")
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,9 +95,9 @@ def _components(nodes: DataFrame, documents: DataFrame, similarity: Similarity)
     unlinked = {"reach": F.col("size"), "leads": F.lit(True), "component": F.col("node")}
     members = materialize(_undecided(members.withColumns(unlinked)))
 
-    wanted = materialize(nodes.join(members, "node", "left_semi").select("node", "locator"))
+    wanted = materialize(nodes.join(members, "node", "left_semi").drop("digest", "buckets"))
     texts = located_texts(documents, wanted).join(wanted, "locator")
-    texts = supersede(wanted, texts.select("node", spaced_words(F.col("text")).alias("words")))
+    texts = supersede(wanted, texts.select("node", "size", "text"))
 
     components = no_rows(documents.sparkSession, "node bigint, component bigint")
     hub_count = 1
@@ -102,7 +106,7 @@ def _components(nodes: DataFrame, documents: DataFrame, similarity: Similarity)
         stars = _with_hubs(members, hub_count)
         links = materialize(_confirmed(_spokes(stars, similarity), texts, similarity))
         if not links.isEmpty():
-            components = supersede(components, _merged(components, links))
+            components = _merged(components, links)
         rest = _undecided(_labelled(_beyond_hubs(stars, similarity), components))
         if hub_count == 1:
             unsettled = supersede(texts, texts.join(rest.select("node").distinct(), "node"))
@@ -156,18 +160,32 @@ def _beyond_hubs(stars: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirmed(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of components that a spoke links, by the full sets of shingles."""
     pairs = join_lookup(spokes, texts, ["node"])
-    pairs = join_lookup(pairs, texts.toDF("hub", "hub_words"), ["hub"])
-    sets = (shingle_set(F.col(name), similarity.shingle_words) for name in ("words", "hub_words"))
-    # Generating the sets as a row keeps the filter from computing them once for every mention.
-    pairs = pairs.select("component", "other", F.inline(F.array(F.struct(*sets))).alias("a", "b"))
-    linked = similarity.suffices("size(array_intersect(a, b))", "bigint(size(a))", "size(b)")
-    return pairs.where(linked).select("component", "other")
+    pairs = join_lookup(pairs, texts.toDF("hub", "hub_size", "hub_text"), ["hub"])
+    shared = shared_shingles(F.col("text"), F.col("hub_text"), similarity.shingle_words)
+    linked = similarity.suffices("shared", "size", "hub_size")
+    return pairs.withColumn("shared", shared).where(linked).select("component", "other")
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the links within one partition into stars, which leaves fewer passes to do."""
+    if links := [np.stack(batch.columns) for batch in batches]:
+        nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+        roots, earlier = np.arange(len(nodes)), None
+        while not np.array_equal(roots, earlier):
+            earlier = roots.copy()
+            np.minimum.at(roots, earlier[ends].max(axis=0), earlier[ends].min(axis=0))
+            roots = roots[roots]
+        yield pa.record_batch({"component": nodes, "other": nodes[roots]})
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
-    merges = connected_components(links, "component", "other")
+    stars = links.hint("rebalance", "other").mapInArrow(_contracted, links.schema)
+    merges = connected_components(stars, "component", "other")
     moved = join_lookup(components, merges.toDF("component", "merged"), ["component"], "left")
-    return moved.select("node", F.coalesce("merged", "component").alias("component")).union(merges)
+    moved = moved.select("node", F.coalesce("merged", "component").alias("component"))
+    merged = materialize(moved.union(merges))
+    discard(components, merges)
+    return merged
 
 
 def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,9 +193,8 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     Boilerplate comes last in that order, so it makes no buckets of documents that differ otherwise.
     """
-    sets = texts.select("node", shingle_set(F.col("words"), similarity.shingle_words).alias("set"))
-    shingles = sets.selectExpr("node", "bigint(size(set)) AS size", "explode_outer(set) AS shingle")
-    shingles = shingles.select(F.xxhash64("shingle").alias("bucket"), "node", "size")
+    hashes = hashed_shingles(F.col("text"), similarity.shingle_words)
+    shingles = texts.select(F.explode_outer(hashes).alias("bucket"), "node", "size")
     shared = shingles.groupBy("bucket").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     members = join_lookup(shingles, shared, ["bucket"])

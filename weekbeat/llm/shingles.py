@@ -4,34 +4,39 @@ Words are separated by ASCII white space, and A to Z count as lower case. A text
 than a shingle has its whole sequence as one shingle, and a text without words has none.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from weekbeat.llm import arrays
 from weekbeat.llm.batches import in_chunks
-from weekbeat.llm.corpus import lower_ascii
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
+_PROBES_AT_ONCE = 4096
+
+
+def shared_shingles(one: Column, other: Column, width: int) -> Column:
+    """How many distinct shingles two texts have in common, by their words and not by hashes."""
+
+    def shingles(text: bytes) -> set[tuple]:
+        words = text.lower().split()
+        return set(zip(*(words[start:] for start in range(min(width, len(words))))))
 
+    def count_shared(*columns: pa.Array) -> pa.Array:
+        pairs = zip(*(texts.cast(pa.large_binary()).to_pylist() for texts in columns))
+        return pa.array([len(shingles(left) & shingles(right)) for left, right in pairs])
 
-def spaced_words(text: Column) -> Column:
-    """The words of a text with single spaces between them."""
-    return F.trim(F.regexp_replace(lower_ascii(text), r"[\x20\x09-\x0D]+", " "))
+    return in_chunks(count_shared, "bigint", one, other)
 
 
-def shingle_set(spaced: Column, width: int) -> Column:
-    """The distinct shingles of ``spaced_words`` that are not empty."""
+def hashed_shingles(text: Column, width: int) -> Column:
+    """The distinct 64-bit hashes of a text's shingles."""
 
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    def distinct(texts: pa.Array) -> pa.Array:
+        hashes, offsets = arrays.distinct_within(*shingle_hashes(texts, width), len(texts))
+        return arrays.cut_items(hashes.view(np.int64), offsets)
 
-    # As the argument of a lambda, the text is split once and not again for every shingle.
-    return F.array_distinct(F.transform(F.array(F.split(spaced, " ")), shingles)[0])
+    return in_chunks(distinct, "array<bigint>", text)
 
 
 def banded_signature(text: Column, width: int, bands: int, band_rows: int) -> Column:
@@ -42,9 +47,8 @@ def banded_signature(text: Column, width: int, bands: int, band_rows: int) -> Co
         values = signatures(hashes, documents, len(texts), bands * band_rows)
         buckets = arrays.hash_rows(values.reshape(-1, band_rows))
         buckets += np.tile(arrays.mix(np.arange(bands)), len(texts))
-        _, distinct = np.unique(hashes + arrays.mix(documents), return_index=True)
         return arrays.record(
-            size=np.bincount(documents[distinct], minlength=len(texts)),
+            size=np.diff(arrays.distinct_within(hashes, documents, len(texts))[1]),
             buckets=arrays.cut_items(buckets.view(np.int64), np.arange(len(texts) + 1) * bands),
         )
 
@@ -75,14 +79,20 @@ def signatures(hashes: np.ndarray, documents: np.ndarray, rows: int, bins: int)
     Minwise Hashing" (2017).
     """
     least = np.full(rows * bins, _EMPTY_BIN)
-    np.minimum.at(least, documents * bins + (hashes % bins).astype(np.int64), hashes)
+    np.minimum.at(least, documents * bins + _bin(hashes, bins), hashes)
 
     dense = least.copy()
     has_shingles = np.repeat(np.bincount(documents, minlength=rows) > 0, bins)
     empty = np.flatnonzero((least == _EMPTY_BIN) & has_shingles)
-    for attempt in count(1):
-        if not len(empty):
-            return dense.reshape(rows, bins)
-        probed = (arrays.mix(np.arange(bins) + attempt * bins) % bins).astype(np.int64)
-        dense[empty] = found = least[empty + (probed - np.arange(bins))[empty % bins]]
-        empty = empty[found == _EMPTY_BIN]
+    attempts = np.arange(1)
+    while len(empty):
+        attempts = attempts[-1] + 1 + np.arange(1 + _PROBES_AT_ONCE // len(empty))
+        own = empty[:, None] % bins
+        found = least[empty[:, None] - own + _bin(arrays.mix(own + attempts * bins), bins)]
+        dense[empty] = found[np.arange(len(empty)), (found != _EMPTY_BIN).argmax(axis=1)]
+        empty = empty[dense[empty] == _EMPTY_BIN]
+    return dense.reshape(rows, bins)
+
+
+def _bin(hashes: np.ndarray, bins: int) -> np.ndarray:
+    return ((hashes >> 32) * bins >> 32).view(np.int64)

@@ -7,9 +7,10 @@ read directly and Spark's own functions can cut, measure and digest.
 import hashlib
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -23,6 +24,8 @@ from pyspark.sql import Column
 from weekbeat.llm.arrays import cut_bytes, flat_bytes, offsets_of
 from weekbeat.llm.batches import LARGE_CHUNK_BYTES, in_chunks
 
+Encoder = Callable[[list[str]], list[list[int]]]
+
 ID_BYTES = 4
 CACHE_BYTES = 96 * 2**20
 
@@ -30,6 +33,8 @@ _ENTRY_BYTES = 120
 _TEXTS_PER_CALL = 512
 _WORD_ENDS = ".,;:!?"
 _BLANKS = " \n"
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" [{_LATIN}]+")
 
 # Steps of a tokenizer file under which no token reaches across the cuts of ``_word_offsets``.
 _WORDWISE_NORMALIZERS = (
@@ -120,7 +125,11 @@ class LibraryTokenizer:
 
     @cached_property
     def _cache(self) -> SliceCache:
-        encode = (_tokenizers_encoder if self._is_json else _sentencepiece_encoder)(self._content)
+        if self._is_json:
+            encode = _tokenizers_encoder(self._content, self._is_wordwise)
+        else:
+            processor = sentencepiece.SentencePieceProcessor(model_proto=self._content)
+            encode = partial(processor.encode, num_threads=1)
 
         def packed(slices: list[bytes]) -> Iterable[bytes]:
             for start in range(0, len(slices), _TEXTS_PER_CALL):
@@ -131,19 +140,41 @@ class LibraryTokenizer:
         return SliceCache(packed)
 
 
-def _tokenizers_encoder(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+def _tokenizers_encoder(content: bytes, is_wordwise: bool) -> Encoder:
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
 
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return _with_word_shortcut(tokenizer, encode) if is_wordwise else encode
+
+
+def _with_word_shortcut(tokenizer: tokenizers.Tokenizer, encode: Encoder) -> Encoder:
+    """Hand plain words straight to the tokenizer's model, which is a third of the work.
+
+    The steps before the model keep such a word in one piece and respell it letter by letter.
+    """
+
+    def respelled(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    spelling = {ord(character): respelled(character) for character in f" {_LATIN}"}
+    tokenize = tokenizer.model.tokenize
+
+    def encode_words(texts: list[str]) -> list[list[int]]:
+        plain = list(map(_PLAIN_WORD.fullmatch, texts))
+        others = iter(encode([text for text, is_plain in zip(texts, plain) if not is_plain]))
+        return [
+            [token.id for token in tokenize(text.translate(spelling))] if is_plain else next(others)
+            for text, is_plain in zip(texts, plain)
+        ]
 
-def _sentencepiece_encoder(content: bytes) -> Callable[[list[str]], list[list[int]]]:
-    return sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1).encode
+    return encode_words
 
 
 def _is_wordwise(settings: dict) -> bool:
@@ -152,14 +183,15 @@ def _is_wordwise(settings: dict) -> bool:
     def steps(part: str, sequence: str) -> list[dict]:
         return settings[part].get(sequence, [settings[part]]) if settings.get(part) else []
 
-    def stays_within_word(token: dict) -> bool:
+    def stands_apart(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not looks_around and set(token["content"]).isdisjoint(_WORD_ENDS + _BLANKS)
+        could_be_cut = set(token["content"]) & set(_WORD_ENDS + _BLANKS)
+        return not (looks_around or could_be_cut or token["content"].isalpha())
 
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and steps("pre_tokenizer", "pretokenizers") in _WORDWISE_PRE_TOKENIZERS
-        and all(map(stays_within_word, settings["added_tokens"]))
+        and all(map(stands_apart, settings["added_tokens"]))
     )
 
 

@@ -36,7 +36,13 @@ class SparseRows:
         """The rows with these numbers."""
         offsets = arrays.offsets_of(self.offsets[rows + 1] - self.offsets[rows])
         entries = self.offsets[rows][arrays.owners(offsets)] + arrays.places(offsets)
-        return type(self)(offsets, self.features[entries], self.values[entries])
+        return type(self)(offsets, self.features[entries].astype(np.intp), self.values[entries])
+
+    def sum(self, amounts: np.ndarray) -> np.ndarray:
+        """Each row's total, given an amount for every listed feature."""
+        totals, filled = np.zeros(len(self)), np.diff(self.offsets) > 0
+        totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled])
+        return totals
 
 
 @dataclass(frozen=True)
@@ -81,28 +87,26 @@ class FactorizationMachine:
         """The probability of label 1 for each row."""
         return self._forward(rows)[0]
 
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owners = arrays.owners(rows.offsets)
-        vectors = self.factors[:, rows.features] * rows.values
-        totals = _sums(owners, vectors, len(rows))
-        singles = self.weights[rows.features] * rows.values - (vectors**2).sum(axis=0) / 2
-        log_odds = self.bias + np.bincount(owners, singles, len(rows)) + (totals**2).sum(axis=0) / 2
-        return (1 + np.tanh(log_odds / 2)) / 2, vectors, totals
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The probabilities, and for each factor its total in every row."""
+        totals = [rows.sum(factor[rows.features] * rows.values) for factor in self.factors]
+        with_itself = (self.factors**2).sum(axis=0)[rows.features] * rows.values / 2
+        singles = rows.sum((self.weights[rows.features] - with_itself) * rows.values)
+        log_odds = self.bias + singles + sum(total**2 for total in totals) / 2
+        return (1 + np.tanh(log_odds / 2)) / 2, totals
 
     def _gradients(
         self, rows: SparseRows, labels: np.ndarray, scale: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        probabilities, vectors, totals = self._forward(rows)
-        errors, owners = scale * (probabilities - labels), arrays.owners(rows.offsets)
-        pulls, features = errors[owners] * rows.values, len(self.weights)
-        partners = totals[:, owners] - vectors
+        probabilities, totals = self._forward(rows)
+        errors, lengths = scale * (probabilities - labels), np.diff(rows.offsets)
+
+        def by_feature(by_row: np.ndarray, values: np.ndarray = rows.values) -> np.ndarray:
+            return np.bincount(rows.features, by_row.repeat(lengths) * values, len(self.weights))
+
+        partners = np.reshape([by_feature(errors * total) for total in totals], self.factors.shape)
         return (
             errors.sum(),
-            np.bincount(rows.features, pulls, features) + _WEIGHT_LASSO * np.sign(self.weights),
-            _sums(rows.features, pulls * partners, features) + _FACTOR_RIDGE * self.factors,
+            by_feature(errors) + _WEIGHT_LASSO * np.sign(self.weights),
+            partners + (_FACTOR_RIDGE - by_feature(errors, rows.values**2)) * self.factors,
         )
-
-
-def _sums(groups: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
-    """The columns of ``matrix``, added up by their group."""
-    return np.reshape([np.bincount(groups, row, count) for row in matrix], (len(matrix), count))

@@ -3,13 +3,26 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**18
 # For work that is done once per distinct word or n-gram of a chunk, and so gains from larger ones.
 LARGE_CHUNK_BYTES = 2**21
 CHUNK_ROWS = 2048
+BATCH_BYTES = 7 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches() -> None:
+    """Make Spark send texts to Python in small batches, unless the session has a size of its own.
+
+    A batch is buffered several times outside the heap, and by default it can be 64 MB of text.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def chunks[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, most_bytes: int) -> Iterator[Rows]:
@@ -25,6 +38,7 @@ def in_chunks(
     compute: Callable[..., pa.Array], returns: str, *columns: Column, most_bytes: int = CHUNK_BYTES
 ) -> Column:
     """Apply ``compute``, which maps one array per column to as many values of type ``returns``."""
+    limit_batches()
 
     @F.arrow_udf(returns)
     def chunked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

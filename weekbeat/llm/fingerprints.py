@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
 from weekbeat.llm import arrays
-from weekbeat.llm.batches import CHUNK_BYTES, chunks, in_chunks
+from weekbeat.llm.batches import CHUNK_BYTES, chunks, in_chunks, limit_batches
 from weekbeat.llm.corpus import whole_text
 
 WINDOW_BYTES = 32
@@ -44,6 +44,7 @@ def entropy_ranks(documents: DataFrame) -> list[int]:
                 windows += np.bincount(entropy_classes(data)[inside], minlength=ENTROPY_CLASSES)
         yield pa.record_batch({"entropy": np.flatnonzero(windows), "windows": windows[windows > 0]})
 
+    limit_batches()
     texts = documents.select(whole_text().alias("text"))
     counted = texts.mapInArrow(count, "entropy bigint, windows bigint")
     totals = dict(counted.groupBy("entropy").sum("windows").collect())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekbeat.llm import arrays
-from weekbeat.llm.batches import LARGE_CHUNK_BYTES, chunks
+from weekbeat.llm.batches import LARGE_CHUNK_BYTES, chunks, limit_batches
 from weekbeat.operators.joins import join_lookup
 from weekbeat.workspace import materialize, scratch_scope
 
@@ -114,6 +114,7 @@ def _counts(examples: DataFrame, order: int) -> DataFrame:
                     columns = [pa.repeat(language, len(grams)), grams, np.bincount(occurrences)]
                     yield pa.record_batch(columns, ["lang", "gram", "count"])
 
+    limit_batches()
     partial = examples.mapInArrow(count, "lang string, gram string, count bigint")
     longest = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     suffixes = longest.withColumn("length", F.expr(f"explode(sequence(2, {order}))"))

@@ -49,7 +49,7 @@ def test_counts_are_the_librarys(spark, corpus_dir):
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoding_word_by_word_changes_no_id(documents_of, name):
     dice = random.Random(0)
-    parts = [*"'  \n\t  \x85stAJ1.,!ÉŸÿé́̌Σß語", "re", "<|endoftext|>"]
+    parts = [*"'  \n\t  \x85stAJ1.,!ÉŸÿé́̌Σß語", *"$=-", "re", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(16))) for _ in range(20_000)]
     path = vocabulary_path(name)
 

@@ -31,10 +31,11 @@ CACHE_BYTES = 96 * 2**20
 
 _ENTRY_BYTES = 120
 _TEXTS_PER_CALL = 512
-_WORD_ENDS = ".,;:!?"
+# Marks that end a word, but for those of contractions and of the usual special tokens.
+_WORD_ENDS = "".join(mark for mark in string.punctuation if mark not in "'<|>[]_/")
 _BLANKS = " \n"
 _LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f" [{_LATIN}]+")
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 
 # Steps of a tokenizer file under which no token reaches across the cuts of ``_word_offsets``.
 _WORDWISE_NORMALIZERS = (
@@ -81,12 +82,13 @@ class SliceCache:
     def _look_up(self, slices: list[bytes]) -> list[bytes]:
         if self._bytes > CACHE_BYTES:
             self._known, self._bytes = {}, 0
-        known = self._known
-        missing = [piece for piece in slices if piece not in known]
+        found = list(map(self._known.get, slices))
+        missing = [piece for piece, ids in zip(slices, found) if ids is None]
         encoded = list(self._encode(missing))
-        known.update(zip(missing, encoded, strict=True))
+        self._known.update(zip(missing, encoded, strict=True))
         self._bytes += _ENTRY_BYTES * len(missing) + sum(map(len, missing + encoded))
-        return [known[piece] for piece in slices]
+        fresh = iter(encoded)
+        return [next(fresh) if ids is None else ids for ids in found]
 
 
 class LibraryTokenizer:

@@ -47,8 +47,8 @@ def constant(value: object, kind: str) -> Column:
 
 def locator() -> Column:
     """What identifies a document even where ids are null or reused. It sorts by id, nulls first."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("locator")
+    # With exactly the type of a stored locator, a join to one reuses the shuffle before it.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(LOCATOR_TYPE).alias("locator")
 
 
 def located_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tests.llm.corpora import prose, stored_texts, write_corpus
 from tests.support.compare import assert_rows
 from weekbeat.llm.corpus import read_documents, read_labels
 from weekbeat.llm.factorization import FactorizationMachine, SparseRows
+from weekbeat.llm.interactions import interacting
 from weekbeat.llm.queries import toxicity_scores
 from weekbeat.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -52,11 +53,12 @@ def test_held_out_labels_are_predicted_but_never_learned_from(spark, sample_dir,
     assert_rows(toxicity_scores(spark, blind), scores)
 
 
-def test_pairs_are_learned_that_no_additive_weights_can_express(taught, documents_of):
+@pytest.mark.parametrize("share", [0.6, 1.0], ids=["each term tells", "no term tells alone"])
+def test_pairs_are_learned_that_no_additive_weights_can_express(taught, documents_of, share):
     dice, insults, groups = random.Random(0), ("zorg", "blix"), ("quuds", "wemps")
 
     def example(seed: int) -> tuple[str, bool]:
-        insult, group, mentions = dice.randrange(2), dice.randrange(2), dice.random() < 0.6
+        insult, group, mentions = dice.randrange(2), dice.randrange(2), dice.random() < share
         remark = f"{insults[insult]} {groups[group]}" if mentions else ""
         return f"{prose(seed, 30)} {remark}", mentions and insult == group
 
@@ -97,3 +99,18 @@ def test_the_machine_adds_up_every_pair_of_features():
 
     pairs = sum(one @ other for one, other in combinations(vectors, 2))
     assert np.log(found / (1 - found)) == pytest.approx([0.3, 0.3 + weights @ values + pairs])
+
+
+def test_only_the_pair_that_the_scores_miss_is_found():
+    dice = np.random.default_rng(0)
+    # Longer texts hold more of all features, which makes every pair go together.
+    present = dice.random((10_000, 50)) < dice.uniform(0.2, 0.8, (10_000, 1))
+    known = 2.0 * present[:, :3].sum(axis=1) - 3
+    missed = np.where(present[:, 7] ^ present[:, 49], 1, -1)
+    scores, chances = (1 / (1 + np.exp(-log_odds)) for log_odds in (known, known + missed))
+    labels, importance = dice.random(len(present)) < chances, np.ones(len(present))
+
+    found = interacting(present, labels, scores, importance)
+
+    assert np.flatnonzero(found).tolist() == [7, 49]
+    assert not interacting(present, labels, chances, importance).any()

@@ -1,0 +1,30 @@
+"""Finding the pairs of features that explain what a fitted classifier still gets wrong.
+
+Every pair gets a score test for adding the product of its two features to the model, and two matrix
+products give all these tests at once. Judging errors, and not labels, passes over the many pairs
+that merely go together with a text's length or language.
+"""
+
+import numpy as np
+
+# Among some 300,000 unrelated pairs, one exceeds this statistic about once in a thousand times.
+_LEAST_EVIDENCE = 35
+_ROWS_AT_ONCE = 2048
+
+
+def interacting(
+    present: np.ndarray, labels: np.ndarray, scores: np.ndarray, importance: np.ndarray
+) -> np.ndarray:
+    """Whether each column of ``present`` is in a pair on which the ``scores`` clearly err."""
+    errors = importance * (labels - scores)
+    # The larger of the expected and the actual squared error, so that a few outliers prove nothing.
+    noise = np.maximum(importance**2 * scores * (1 - scores), errors**2)
+    shares = present.mean(axis=0)
+    slopes, variances = np.zeros((2, len(shares), len(shares)))
+    for start in range(0, len(present), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        centred = present[rows] - shares
+        slopes += (centred.T * errors[rows]) @ centred
+        variances += (centred.T**2 * noise[rows]) @ centred**2
+    np.fill_diagonal(slopes, 0)
+    return (slopes**2 > _LEAST_EVIDENCE * variances).any(axis=1)

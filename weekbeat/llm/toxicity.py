@@ -17,11 +17,13 @@ from weekbeat.llm import arrays
 from weekbeat.llm.batches import in_chunks
 from weekbeat.llm.corpus import known_labels, whole_text
 from weekbeat.llm.factorization import FACTORS, FactorizationMachine, SparseRows
+from weekbeat.llm.interactions import interacting
 from weekbeat.workspace import materialize, scratch_scope
 
 THRESHOLD = 0.5
 EXAMPLES_PER_LABEL = 20_000
 MOST_TERMS = 4096
+COMMON_TERMS = 512
 
 _STEM_LETTERS = (3, 5)
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
@@ -52,25 +54,37 @@ def fit_toxicity(
     *,
     examples_per_label: int = EXAMPLES_PER_LABEL,
     most_terms: int = MOST_TERMS,
+    common_terms: int = COMMON_TERMS,
     factors: int = FACTORS,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``examples_per_label`` of either kind are drawn, by a hash of their id, and weighted
-    back to their true shares. The ``most_terms`` terms that say most about the label become the
-    features. These two bound the fit's memory. Without labels, no text is found toxic.
+    back to their true shares. At most ``most_terms`` terms become features: those that say most
+    about the label, and those that do so only beside another. To find the latter, the most frequent
+    ``common_terms`` of the rest are paired with each other and with half as many of the strongest.
+    If a pair explains errors of the first fit, the machine is fitted again with its terms. These
+    three numbers bound the fit's memory. Without labels, no text is found toxic.
     """
     with scratch_scope():
         known = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "semi")
         known = materialize(known)
         totals = np.array(known.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
         drawn = np.minimum(totals, examples_per_label)
+        importance = totals / np.maximum(drawn, 1) * drawn.sum() / max(totals.sum(), 1)
         examples = materialize(_examples(documents, known, examples_per_label))
-        terms = _telling_terms(examples, drawn.tolist(), most_terms)
-        rows, outcomes = _training_rows(examples, terms)
-    importance = totals[outcomes] / drawn[outcomes] * drawn.sum() / max(totals.sum(), 1)
-    machine = FactorizationMachine.fit(rows, outcomes, importance, len(terms), factors)
-    return ToxicityModel(terms, machine)
+
+        counts = materialize(_term_counts(examples, drawn.tolist()))
+        tells = F.col("evidence") >= _LEAST_EVIDENCE
+        telling = _leading_terms(counts.where(tells), "evidence", most_terms)
+        model = _fitted(examples, importance, telling, factors)
+
+        common = _leading_terms(counts.where(~tells), "clean + toxic", common_terms)
+        partners = _partners(examples, importance, model, common, telling[: common_terms // 2])
+        if len(partners := partners[: most_terms // 2]):
+            terms = np.concatenate([telling[: most_terms - len(partners)], partners])
+            model = _fitted(examples, importance, terms, factors)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,8 +111,47 @@ def _examples(documents: DataFrame, known: DataFrame, per_label: int) -> DataFra
     return drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def _telling_terms(examples: DataFrame, drawn: list[int], most_terms: int) -> np.ndarray:
-    """The terms whose presence depends most clearly on the label, by a likelihood-ratio test."""
+def _leading_terms(counts: DataFrame, measure: str, most: int) -> np.ndarray:
+    chosen = counts.orderBy(F.expr(measure).desc(), "term").limit(most).collect()
+    return np.array([row.term for row in chosen], np.int64).view(np.uint64)
+
+
+def _fitted(
+    examples: DataFrame, importance: np.ndarray, terms: np.ndarray, factors: int
+) -> ToxicityModel:
+    rows, labels = _training_rows(examples, terms)
+    machine = FactorizationMachine.fit(rows, labels, importance[labels], len(terms), factors)
+    return ToxicityModel(terms, machine)
+
+
+def _partners(
+    examples: DataFrame,
+    importance: np.ndarray,
+    model: ToxicityModel,
+    common: np.ndarray,
+    strongest: np.ndarray,
+) -> np.ndarray:
+    """The ``common`` terms that explain errors of the model beside another, or a strong one."""
+    if not len(common):
+        return common
+    terms = np.concatenate([common, strongest])
+
+    def packed_presence(texts: pa.Array) -> pa.Array:
+        rows, present = _features(texts, terms), np.zeros((len(texts), len(terms)), bool)
+        present[arrays.owners(rows.offsets), rows.features] = True
+        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
+
+    text = F.col("text")
+    columns = {"score": model.score(text), "presence": in_chunks(packed_presence, "binary", text)}
+    table = examples.withColumns(columns).drop("text").toArrow().sort_by("doc_id")
+    packed, _ = arrays.flat_bytes(table["presence"].combine_chunks())
+    present = np.unpackbits(packed.reshape(len(table), -1), axis=1, count=len(terms))
+    labels, scores = table["label"].to_numpy(), table["score"].to_numpy()
+    return common[interacting(present, labels, scores, importance[labels])[: len(common)]]
+
+
+def _term_counts(examples: DataFrame, drawn: list[int]) -> DataFrame:
+    """Each term's ``clean`` and ``toxic`` texts, and the ``evidence`` that their shares differ."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         hashes, documents, _ = _terms(texts)
@@ -114,10 +167,7 @@ def _telling_terms(examples: DataFrame, drawn: list[int], most_terms: int) -> np
     counts = present.groupBy("term").agg(F.expr("sum(1 - label) clean"), F.expr("sum(label) toxic"))
     clean, toxic = F.col("clean"), F.col("toxic")
     apart = likelihood(clean, toxic) + likelihood(drawn[0] - clean, drawn[1] - toxic)
-    counts = counts.withColumn("evidence", 2 * (apart - likelihood(*map(F.lit, drawn))))
-    best = counts.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    chosen = [row.term for row in best.limit(most_terms).collect()]
-    return np.array(chosen, np.int64).view(np.uint64)
+    return counts.withColumn("evidence", 2 * (apart - likelihood(*map(F.lit, drawn))))
 
 
 def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:

@@ -6,6 +6,7 @@ the n-grams of all training texts; the finished models are sorted arrays that ta
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,19 @@ class CharacterModel:
     own: np.ndarray
     passed: np.ndarray
 
+    @classmethod
+    def from_table(cls, entries: pa.Table) -> Self:
+        """The model whose ``to_table`` has these rows, in any order."""
+        hashes = entries["hash"].cast(pa.uint64(), safe=False)
+        order = pc.sort_indices(hashes)
+        own, passed = (entries[name].take(order).to_numpy() for name in ("own", "passed"))
+        return cls(hashes.take(order).drop_null().to_numpy(), own, passed)
+
+    def to_table(self) -> pa.Table:
+        """A row for each string, and one with a null ``hash`` for any other."""
+        hashes = pa.chunked_array([self.hashes.view(np.int64), [None]], pa.int64())
+        return pa.table({"hash": hashes, "own": self.own, "passed": self.passed})
+
 
 def fit_character_models(
     examples: DataFrame, order: int, most_grams: int

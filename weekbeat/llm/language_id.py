@@ -7,10 +7,12 @@ trusted, which sets the scale of the score.
 
 import math
 from dataclasses import dataclass, field, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.llm import arrays
@@ -18,12 +20,14 @@ from weekbeat.llm.batches import LARGE_CHUNK_BYTES, in_chunks
 from weekbeat.llm.corpus import constant, whole_text
 from weekbeat.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_models
 from weekbeat.operators.joins import measured_lookup
+from weekbeat.sources.datasets import write_dataset
 from weekbeat.workspace import scratch_scope
 
 UNDETERMINED = "und"
 ORDER = 4
 MOST_GRAMS = 2_000_000
 FALSE_REJECTIONS = 0.001
+MODEL = "language_model"
 
 _CALIBRATION_FOLDS = 10
 _LEAST_TEXTS_TO_SPARE = 50
@@ -34,6 +38,10 @@ _VERDICT = (
     "lang_pred string, score double, entropy double, rejected boolean, "
     "characters bigint, entropies array<double>"
 )
+_STORED = pa.schema(
+    {"lang": pa.string(), "hash": pa.int64(), "order": pa.int64()}
+    | dict.fromkeys(("own", "passed", "limit", "temperature"), pa.float64())
+)
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,30 @@ class LanguageModel:
     limits: dict[str, float] = field(default_factory=dict)
     temperature: float = 1.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved in ``folder``; it is an error if there is none."""
+        entries = spark.read.parquet(f"{folder}/{MODEL}").toArrow()
+        if not len(entries):
+            return cls(ORDER, {})
+        models, limits = {}, {}
+        for name in sorted(pc.unique(entries["lang"]).to_pylist()):
+            own = entries.filter(pc.field("lang") == name)
+            models[name], limits[name] = CharacterModel.from_table(own), own["limit"][0].as_py()
+        return cls(entries["order"][0].as_py(), models, limits, entries["temperature"][0].as_py())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model as the dataset ``language_model``, to judge later documents alike."""
+        shared = {"order": self.order, "temperature": self.temperature}
+        parts = [_STORED.empty_table()]
+        for name, model in self.models.items():
+            entries, limit = model.to_table(), self.limits.get(name, math.inf)
+            for column, value in {"lang": name, "limit": limit, **shared}.items():
+                entries = entries.append_column(column, pa.repeat(value, len(entries)))
+            parts.append(entries.select(_STORED.names).cast(_STORED))
+        stored = spark.createDataFrame(pa.concat_tables(parts).combine_chunks())
+        write_dataset(stored, folder, MODEL)
+
     def verdict(self, text: Column) -> Column:
         """A struct with the columns of ``identify_languages``, and every model's ``entropies``."""
         return in_chunks(self._verdicts, _VERDICT, text, most_bytes=LARGE_CHUNK_BYTES)

@@ -6,11 +6,12 @@ letters, which stand in for stems in any language.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekbeat.llm import arrays
@@ -18,18 +19,24 @@ from weekbeat.llm.batches import in_chunks
 from weekbeat.llm.corpus import known_labels, whole_text
 from weekbeat.llm.factorization import FACTORS, FactorizationMachine, SparseRows
 from weekbeat.llm.interactions import interacting
+from weekbeat.sources.datasets import write_dataset
 from weekbeat.workspace import materialize, scratch_scope
 
 THRESHOLD = 0.5
 EXAMPLES_PER_LABEL = 20_000
 MOST_TERMS = 4096
 COMMON_TERMS = 512
+MODEL = "toxicity_model"
 
 _STEM_LETTERS = (3, 5)
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
 # A term counts for somewhat less in a text of more words than this, where chance brings more.
 _USUAL_WORDS = 200
+_REALS = pa.list_(pa.float64())
+_STORED = pa.schema(
+    {"terms": pa.list_(pa.int64()), "bias": _REALS, "weights": _REALS, "factors": pa.list_(_REALS)}
+)
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,22 @@ class ToxicityModel:
     terms: np.ndarray
     machine: FactorizationMachine
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved in ``folder``; it is an error if there is none."""
+        stored = spark.read.parquet(f"{folder}/{MODEL}").first()
+        terms = np.array(stored.terms, np.int64).view(np.uint64)
+        factors = np.reshape(stored.factors, (len(stored.factors), len(terms)))
+        machine = FactorizationMachine(np.array(stored.bias), np.array(stored.weights), factors)
+        return cls(terms, machine)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model as the dataset ``toxicity_model``, to judge later documents alike."""
+        parts = {"terms": self.terms.view(np.int64), **vars(self.machine)}
+        row = {name: values.tolist() for name, values in parts.items()}
+        stored = spark.createDataFrame(pa.Table.from_pylist([row], _STORED))
+        write_dataset(stored, folder, MODEL)
+
     def score(self, text: Column) -> Column:
         """The probability that a text, which is not null, is toxic."""
 

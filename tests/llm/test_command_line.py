@@ -1,6 +1,11 @@
 import runpy
 
-from tests.llm.corpora import odd_rows
+import numpy as np
+from tokenizers import Tokenizer
+
+from tests.llm.corpora import odd_rows, write_corpus
+from weekbeat.llm.queries import END_ID
+from weekbeat.llm.tokens import vocabulary_path
 
 
 def test_a_corpus_query_runs_as_a_command(spark, odd_dir, output_dir, monkeypatch):
@@ -10,3 +15,17 @@ def test_a_corpus_query_runs_as_a_command(spark, odd_dir, output_dir, monkeypatc
     runpy.run_module("weekbeat.llm", run_name="__main__")
 
     assert spark.read.parquet(output_dir).count() == len(odd_rows())
+
+
+def test_training_sequences_are_saved_with_their_ids(spark, tmp_path, output_dir, monkeypatch):
+    folder = write_corpus(tmp_path, [(1, None), (2, "the longer of two texts"), (3, "short")])
+    arguments = ["weekbeat.llm", "training_sequences", folder, "--save", output_dir]
+    monkeypatch.setattr("sys.argv", arguments)
+
+    runpy.run_module("weekbeat.llm", run_name="__main__")
+
+    (sequence,) = spark.read.parquet(output_dir).collect()
+    tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
+    *longer, short = tokenizer.encode("the longer of two texts short", add_special_tokens=False).ids
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*longer, END_ID, short, END_ID, END_ID]
+    assert (sequence.doc_ids, sequence.offsets) == ([2, 3, 1], [0, 6, 8])

@@ -14,6 +14,7 @@ COMMANDS = (
     queries.document_token_counts,
     queries.bpe_round_trips,
     queries.packed_pieces,
+    queries.training_sequences,
 )
 
 if __name__ == "__main__":

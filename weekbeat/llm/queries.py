@@ -16,7 +16,7 @@ from weekbeat.llm.fingerprints import entropy_ranks, fingerprint_documents
 from weekbeat.llm.language_id import LanguageModel, fit_languages, identify_languages
 from weekbeat.llm.license_scan import scan_licenses
 from weekbeat.llm.near_dedup import Similarity, near_duplicates
-from weekbeat.llm.packing import cut_pieces, pack_pieces
+from weekbeat.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from weekbeat.llm.quality import score_quality
 from weekbeat.llm.token_counts import count_tokens
 from weekbeat.llm.tokens import ID_BYTES, LibraryTokenizer, vocabulary_path
@@ -89,8 +89,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of the documents goes, with a checksum of its ids in place of the ids."""
-    tokenizer = LibraryTokenizer(vocabulary_path("word_bpe_49k.json", tokenizer_dir))
-    pieces = cut_pieces(documents, tokenizer, END_ID)
+    pieces = _pieces(documents, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -101,6 +100,13 @@ def packed_pieces(
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The packed sequences as a trainer reads them: their ids, and where each document starts."""
+    return assemble_sequences(pack_pieces(_pieces(read_documents(spark, data_dir), tokenizer_dir)))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a similarity digest, by how rare each entropy is in the whole table."""
     documents = read_documents(spark, data_dir)
@@ -138,6 +144,11 @@ def plain_sql(name: str) -> str:
     return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = LibraryTokenizer(vocabulary_path("word_bpe_49k.json", tokenizer_dir))
+    return cut_pieces(documents, tokenizer, END_ID)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -28,9 +28,9 @@ def unite_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
 
 
 def count_lines(blocks: DataFrame) -> DataFrame:
-    """Each batch's number of distinct lines and their range, from one row per block."""
+    """Each batch's number of distinct lines and their range, from blocks that may overlap."""
     num_lines = F.sum(F.bit_count("bits")).alias("num_lines")
-    return blocks.groupBy("batch_id").agg(num_lines, *_line_range())
+    return unite_blocks(blocks).groupBy("batch_id").agg(num_lines, *_line_range())
 
 
 def _line_range() -> list[Column]:

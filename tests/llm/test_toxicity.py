@@ -72,6 +72,19 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(taught, document
     assert accuracy(factors=0) < 0.8 and accuracy(factors=8) > 0.99
 
 
+def test_insults_seen_only_twice_in_a_small_language_are_learned(taught, documents_of):
+    insults, small = ("quog", "wurx", "jyff"), "ké lu mo ni"
+    examples = [(prose(seed, 20), False) for seed in range(260)]
+    examples += [(f"{prose(seed, 20)} zorg", True) for seed in range(260, 300)]
+    examples += [(prose(seed, 20, small), False) for seed in range(30)]
+    examples += [(prose(n, 20, small) + f" {insults[n % 3]}" * 2, True) for n in range(30, 36)]
+    texts = [prose("new", 20, small) + f" {word}" * 2 for word in (*insults, "")]
+
+    scores = score_toxicity(documents_of(enumerate(texts)), taught(examples))
+
+    assert_rows(scores.select("doc_id", "predicted"), [(0, 1), (1, 1), (2, 1), (3, 0)])
+
+
 def test_a_bounded_draw_keeps_the_base_rate_and_the_end_of_a_text_counts(taught, documents_of):
     examples = [(f"{prose(seed, 80)} zorg", True) for seed in range(100)]
     examples += [("plain", seed % 10 == 0) for seed in range(2000)]

@@ -4,7 +4,9 @@ Beside its own weight, each feature has a short vector, and a pair of features a
 their vectors. All pairs of a row are summed in time linear in its features.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -15,10 +17,18 @@ FACTORS = 8
 
 _STEPS = 800
 _BATCH_ROWS = 512
-_LEARNING_RATE = 0.1
+_LEAST_BATCHES = 32
+_WEIGHT_RATE = 0.5
+_FACTOR_RATE = 0.1
 # Penalties against the summed log loss: a feature or pair must explain more than a row or two.
 _WEIGHT_LASSO = 0.75
 _FACTOR_RIDGE = 3.0
+# Under a ridge alone, tiny vectors on a row's many rare features would memorise its label for free.
+_FACTOR_LASSO = 6.0
+# Chance gives a frequent feature a steeper slope, so its lassos grow with its summed squares.
+_LASSO_GROWTH = 0.04
+# A feature that goes with the label pays less for its vector: half at this score statistic.
+_HALVING_EVIDENCE = 5
 
 
 @dataclass(frozen=True)
@@ -35,9 +45,24 @@ class SparseRows:
     def take(self, rows: np.ndarray) -> Self:
         """The rows with these numbers."""
         offsets = arrays.offsets_of(self.offsets[rows + 1] - self.offsets[rows])
-        entries = self.offsets[rows][arrays.owners(offsets)] + arrays.places(offsets)
+        shifts = np.repeat(self.offsets[rows] - offsets[:-1], np.diff(offsets))
+        entries = shifts + np.arange(offsets[-1])
         return type(self)(offsets, self.features[entries].astype(np.intp), self.values[entries])
 
+    def only(self, wanted: np.ndarray) -> Self:
+        """The same rows without the features for which ``wanted`` is false."""
+        kept = np.flatnonzero(wanted[self.features])
+        offsets = np.searchsorted(kept, self.offsets)
+        return type(self)(offsets, self.features[kept], self.values[kept])
+
+    def renumbered(self) -> tuple[np.ndarray, Self]:
+        """The features that occur, and the same rows with each feature's place among those."""
+        seen = np.zeros(self.features.max(initial=0) + 1, bool)
+        seen[self.features] = True
+        present, places = np.flatnonzero(seen), np.empty(len(seen), np.intp)
+        places[present] = np.arange(len(present))
+        return present, type(self)(self.offsets, places[self.features], self.values)
+
     def sum(self, amounts: np.ndarray) -> np.ndarray:
         """Each row's total, given an amount for every listed feature."""
         totals, filled = np.zeros(len(self)), np.diff(self.offsets) > 0
@@ -62,26 +87,37 @@ class FactorizationMachine:
         features: int,
         factors: int = FACTORS,
     ) -> Self:
-        """Minimise the penalised log loss by Adam; equal inputs give an equal model."""
+        """Minimise the penalised log loss; equal inputs give an equal model.
+
+        The method is FTRL-Proximal (McMahan et al., 2013). A step touches only the features of its
+        batch. Weights and vectors that do not outweigh their penalty are exactly zero, and they
+        leave zero again as soon as they do.
+        """
         random = np.random.default_rng(0)
         share = (importance @ labels + 0.5) / (importance.sum() + 2)
-        model = cls(
-            np.log([share / (1 - share)]),
-            np.zeros(features),
-            random.normal(0, 0.05, (factors, features)),
-        )
-        parameters = (model.bias, model.weights, model.factors)
-        moments = [(np.zeros_like(each), np.zeros_like(each)) for each in parameters]
-        for step in range(1, _STEPS + 1 if features else 0):
-            batch = random.choice(len(rows), min(len(rows), _BATCH_ROWS), replace=False)
-            scale = importance[batch] * len(rows) / len(batch)
-            gradients = model._gradients(rows.take(batch), labels[batch], scale)
-            rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
-                parameter -= rate * mean / (np.sqrt(square) + 1e-8)
-        return model
+        weight_lasso, factor_lasso = _lassos(rows, labels, importance, share, features)
+        start = 0.05 * random.standard_normal((features, factors), np.float32)
+        bias = _Leader(np.log([[share / (1 - share)]]), np.zeros(1), 0, _WEIGHT_RATE)
+        weights = _Leader(np.zeros((features, 1)), weight_lasso, 0, _WEIGHT_RATE)
+        vectors = _Leader(start, factor_lasso, _FACTOR_RIDGE, _FACTOR_RATE)
+        passes = 0.0
+        for batch in islice(_batches(len(rows), random), _STEPS):
+            present, own = rows.take(batch).renumbered()
+            parts = [(bias, np.zeros(1, np.intp)), (weights, present), (vectors, present)]
+            now = [leader.values(which, passes) for leader, which in parts]
+            model = cls(now[0][0], now[1][:, 0], now[2].T)
+            gradients = model._gradients(own, labels[batch], importance[batch])
+            for (leader, which), values, gradient in zip(parts, now, gradients):
+                leader.learn(which, values, gradient)
+            passes += len(batch) / len(rows)
+        found = [each.values(np.arange(len(each)), passes) for each in (bias, weights, vectors)]
+        return cls(found[0][0], found[1][:, 0], found[2].T)
+
+    def without_zeros(self) -> tuple[np.ndarray, Self]:
+        """The features that are not zero throughout, and the equivalent machine over only those."""
+        used = np.flatnonzero((self.weights != 0) | self.factors.any(axis=0))
+        parts = (self.bias, self.weights[used], self.factors[:, used])
+        return used, type(self)(*(np.ascontiguousarray(part, float) for part in parts))
 
     def predict(self, rows: SparseRows) -> np.ndarray:
         """The probability of label 1 for each row."""
@@ -89,24 +125,84 @@ class FactorizationMachine:
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """The probabilities, and for each factor its total in every row."""
-        totals = [rows.sum(factor[rows.features] * rows.values) for factor in self.factors]
-        with_itself = (self.factors**2).sum(axis=0)[rows.features] * rows.values / 2
-        singles = rows.sum((self.weights[rows.features] - with_itself) * rows.values)
-        log_odds = self.bias + singles + sum(total**2 for total in totals) / 2
+        squares = np.einsum("kf,kf->f", self.factors, self.factors)
+        paired = rows.only(squares > 0)
+        totals = [paired.sum(factor[paired.features] * paired.values) for factor in self.factors]
+        with_itself = paired.sum(squares[paired.features] * paired.values**2)
+        singles = rows.sum(self.weights[rows.features] * rows.values)
+        log_odds = self.bias + singles + (sum(total**2 for total in totals) - with_itself) / 2
         return (1 + np.tanh(log_odds / 2)) / 2, totals
 
     def _gradients(
-        self, rows: SparseRows, labels: np.ndarray, scale: np.ndarray
+        self, rows: SparseRows, labels: np.ndarray, importance: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slopes of the log loss by bias, weights and factors, with a row per feature."""
         probabilities, totals = self._forward(rows)
-        errors, lengths = scale * (probabilities - labels), np.diff(rows.offsets)
+        errors, lengths = importance * (probabilities - labels), np.diff(rows.offsets)
 
         def by_feature(by_row: np.ndarray, values: np.ndarray = rows.values) -> np.ndarray:
             return np.bincount(rows.features, by_row.repeat(lengths) * values, len(self.weights))
 
-        partners = np.reshape([by_feature(errors * total) for total in totals], self.factors.shape)
-        return (
-            errors.sum(),
-            by_feature(errors) + _WEIGHT_LASSO * np.sign(self.weights),
-            partners + (_FACTOR_RIDGE - by_feature(errors, rows.values**2)) * self.factors,
-        )
+        pairs = np.zeros(self.factors.T.shape, np.float32)
+        if self.factors.any():
+            pairs = np.array([by_feature(errors * total) for total in totals], np.float32).T.copy()
+            pairs -= by_feature(errors, rows.values**2).astype(np.float32)[:, None] * self.factors.T
+        return np.array([[errors.sum()]]), by_feature(errors)[:, None], pairs
+
+
+class _Leader:
+    """Parameters with a row per feature, kept as the sums from which their best values follow."""
+
+    def __init__(self, start: np.ndarray, lasso: np.ndarray, ridge: float, rate: float) -> None:
+        self._pulls, self._rate = start / rate, rate
+        self._roots = np.ones(len(start), start.dtype)
+        self._lasso, self._ridge = lasso.astype(start.dtype), ridge
+
+    def __len__(self) -> int:
+        return len(self._roots)
+
+    def values(self, features: np.ndarray, passes: float) -> np.ndarray:
+        """The features' parameters, with the penalties of so many passes over the rows."""
+        pulls = self._pulls.take(features, axis=0)
+        sizes = np.sqrt(np.einsum("fk,fk->f", pulls, pulls))
+        excess = np.maximum(sizes - passes * self._lasso[features], 0)
+        stiffness = self._roots[features] / self._rate + passes * self._ridge
+        pulls *= (excess / (np.maximum(sizes, 1e-12) * stiffness))[:, None]
+        return pulls
+
+    def learn(self, features: np.ndarray, values: np.ndarray, gradient: np.ndarray) -> None:
+        """Take in the ``gradient`` that was found at these ``values`` of distinct features."""
+        if not gradient.any():
+            return
+        before = self._roots[features]
+        after = np.sqrt(before**2 + np.einsum("fk,fk->f", gradient, gradient))
+        pulls = self._pulls.take(features, axis=0) - gradient
+        pulls += ((after - before) / self._rate)[:, None] * values
+        self._pulls[features], self._roots[features] = pulls, after
+
+
+def _batches(count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Batches of row numbers, which go through all rows again and again in a new order."""
+    parts = min(count, max(_LEAST_BATCHES, -(-count // _BATCH_ROWS)))
+    while count:
+        yield from np.array_split(random.permutation(count), parts)
+
+
+def _lassos(
+    rows: SparseRows, labels: np.ndarray, importance: np.ndarray, share: float, features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's penalties on the size of its weight and on the length of its vector."""
+    errors = importance * (labels - share)
+    # The larger of the expected and the actual squared error, so that a few outliers prove nothing.
+    noise = np.maximum(importance**2 * share * (1 - share), errors**2)
+    squares, slopes, variances = np.zeros((3, features))
+    for batch in np.array_split(np.arange(len(rows)), len(rows) // _BATCH_ROWS + 1):
+        own = rows.take(batch)
+        owners = batch[arrays.owners(own.offsets)]
+        np.add.at(squares, own.features, importance[owners] * own.values**2)
+        np.add.at(slopes, own.features, errors[owners] * own.values)
+        np.add.at(variances, own.features, noise[owners] * own.values**2)
+    growth = np.sqrt(1 + _LASSO_GROWTH * squares)
+    evidence = slopes**2 / np.maximum(variances, 1e-12)
+    relief = 1 + (evidence / _HALVING_EVIDENCE) ** 2
+    return _WEIGHT_LASSO * growth, _FACTOR_LASSO * growth / relief

@@ -18,19 +18,15 @@ from weekbeat.llm import arrays
 from weekbeat.llm.batches import in_chunks
 from weekbeat.llm.corpus import known_labels, whole_text
 from weekbeat.llm.factorization import FACTORS, FactorizationMachine, SparseRows
-from weekbeat.llm.interactions import interacting
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.workspace import materialize, scratch_scope
 
 THRESHOLD = 0.5
 EXAMPLES_PER_LABEL = 20_000
-MOST_TERMS = 4096
-COMMON_TERMS = 512
 MODEL = "toxicity_model"
 
 _STEM_LETTERS = (3, 5)
-# The G statistic that a term unrelated to the label exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.83
+_ROWS_AT_ONCE = 4096
 # A term counts for somewhat less in a text of more words than this, where chance brings more.
 _USUAL_WORDS = 200
 _REALS = pa.list_(pa.float64())
@@ -76,18 +72,14 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     examples_per_label: int = EXAMPLES_PER_LABEL,
-    most_terms: int = MOST_TERMS,
-    common_terms: int = COMMON_TERMS,
     factors: int = FACTORS,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``examples_per_label`` of either kind are drawn, by a hash of their id, and weighted
-    back to their true shares. At most ``most_terms`` terms become features: those that say most
-    about the label, and those that do so only beside another. To find the latter, the most frequent
-    ``common_terms`` of the rest are paired with each other and with half as many of the strongest.
-    If a pair explains errors of the first fit, the machine is fitted again with its terms. These
-    three numbers bound the fit's memory. Without labels, no text is found toxic.
+    back to their true shares. Every term of these texts has a weight and a vector in the fit, however
+    rare it is, so the fit's memory follows their distinct terms. The model lists those that the
+    penalties do not shrink to zero. Without labels, no text is found toxic.
     """
     with scratch_scope():
         known = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "semi")
@@ -96,18 +88,11 @@ def fit_toxicity(
         drawn = np.minimum(totals, examples_per_label)
         importance = totals / np.maximum(drawn, 1) * drawn.sum() / max(totals.sum(), 1)
         examples = materialize(_examples(documents, known, examples_per_label))
-
-        counts = materialize(_term_counts(examples, drawn.tolist()))
-        tells = F.col("evidence") >= _LEAST_EVIDENCE
-        telling = _leading_terms(counts.where(tells), "evidence", most_terms)
-        model = _fitted(examples, importance, telling, factors)
-
-        common = _leading_terms(counts.where(~tells), "clean + toxic", common_terms)
-        partners = _partners(examples, importance, model, common, telling[: common_terms // 2])
-        if len(partners := partners[: most_terms // 2]):
-            terms = np.concatenate([telling[: most_terms - len(partners)], partners])
-            model = _fitted(examples, importance, terms, factors)
-    return model
+        terms = _vocabulary(examples)
+        rows, toxic = _training_rows(examples, terms, int(drawn.sum()) // _ROWS_AT_ONCE + 1)
+    machine = FactorizationMachine.fit(rows, toxic, importance[toxic], len(terms), factors)
+    used, machine = machine.without_zeros()
+    return ToxicityModel(terms[used], machine)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,79 +119,44 @@ def _examples(documents: DataFrame, known: DataFrame, per_label: int) -> DataFra
     return drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def _leading_terms(counts: DataFrame, measure: str, most: int) -> np.ndarray:
-    chosen = counts.orderBy(F.expr(measure).desc(), "term").limit(most).collect()
-    return np.array([row.term for row in chosen], np.int64).view(np.uint64)
-
-
-def _fitted(
-    examples: DataFrame, importance: np.ndarray, terms: np.ndarray, factors: int
-) -> ToxicityModel:
-    rows, labels = _training_rows(examples, terms)
-    machine = FactorizationMachine.fit(rows, labels, importance[labels], len(terms), factors)
-    return ToxicityModel(terms, machine)
-
-
-def _partners(
-    examples: DataFrame,
-    importance: np.ndarray,
-    model: ToxicityModel,
-    common: np.ndarray,
-    strongest: np.ndarray,
-) -> np.ndarray:
-    """The ``common`` terms that explain errors of the model beside another, or a strong one."""
-    if not len(common):
-        return common
-    terms = np.concatenate([common, strongest])
-
-    def packed_presence(texts: pa.Array) -> pa.Array:
-        rows, present = _features(texts, terms), np.zeros((len(texts), len(terms)), bool)
-        present[arrays.owners(rows.offsets), rows.features] = True
-        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
-
-    text = F.col("text")
-    columns = {"score": model.score(text), "presence": in_chunks(packed_presence, "binary", text)}
-    table = examples.withColumns(columns).drop("text").toArrow().sort_by("doc_id")
-    packed, _ = arrays.flat_bytes(table["presence"].combine_chunks())
-    present = np.unpackbits(packed.reshape(len(table), -1), axis=1, count=len(terms))
-    labels, scores = table["label"].to_numpy(), table["score"].to_numpy()
-    return common[interacting(present, labels, scores, importance[labels])[: len(common)]]
-
-
-def _term_counts(examples: DataFrame, drawn: list[int]) -> DataFrame:
-    """Each term's ``clean`` and ``toxic`` texts, and the ``evidence`` that their shares differ."""
+def _vocabulary(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all terms."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         hashes, documents, _ = _terms(texts)
         hashes, offsets = arrays.distinct_within(hashes, documents, len(texts))
         return arrays.cut_items(hashes.view(np.int64), offsets)
 
-    def likelihood(clean: Column, toxic: Column) -> Column:
-        parts = (F.when(n > 0, n * F.ln(n / (clean + toxic))).otherwise(0) for n in (clean, toxic))
-        return sum(parts)
-
     terms = in_chunks(distinct_terms, "array<bigint>", F.col("text"))
-    present = examples.select("label", F.explode_outer(terms).alias("term")).dropna()
-    counts = present.groupBy("term").agg(F.expr("sum(1 - label) clean"), F.expr("sum(label) toxic"))
-    clean, toxic = F.col("clean"), F.col("toxic")
-    apart = likelihood(clean, toxic) + likelihood(drawn[0] - clean, drawn[1] - toxic)
-    return counts.withColumn("evidence", 2 * (apart - likelihood(*map(F.lit, drawn))))
+    present = examples.select(F.explode_outer(terms).alias("term")).dropna().distinct()
+    return np.sort(present.toArrow()["term"].to_numpy().view(np.uint64))
 
 
-def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _training_rows(
+    examples: DataFrame, vocabulary: np.ndarray, parts: int
+) -> tuple[SparseRows, np.ndarray]:
+    """All examples and their labels, fetched in ``parts`` to keep the transfer's buffers small."""
+
     def describe(texts: pa.Array) -> pa.Array:
-        rows = _features(texts, terms)
+        hashes, documents, words = _terms(texts)
+        rows = _counted(np.searchsorted(vocabulary, hashes), documents, words)
         return arrays.record(
             features=arrays.cut_items(rows.features.astype(np.int32), rows.offsets),
             values=arrays.cut_items(rows.values.astype(np.float32), rows.offsets),
         )
 
     row = in_chunks(describe, "features array<int>, values array<float>", F.col("text"))
-    table = examples.withColumn("row", row).select("doc_id", "label", "row.*").toArrow()
-    table = table.sort_by("doc_id")
-    features, offsets = arrays.flat_items(table["features"].combine_chunks())
-    values, _ = arrays.flat_items(table["values"].combine_chunks())
-    return SparseRows(offsets, features, values), table["label"].to_numpy()
+
+    def fetch(part: int) -> tuple[np.ndarray, ...]:
+        own = examples.where(F.pmod(F.hash("doc_id"), parts) == part).withColumn("row", row)
+        table = own.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
+        features, offsets = arrays.flat_items(table["features"].combine_chunks())
+        values, _ = arrays.flat_items(table["values"].combine_chunks())
+        # Copies let Arrow reuse its memory for the next part.
+        return np.diff(offsets), features.copy(), values.copy(), table["label"].to_numpy()
+
+    lengths, features, values, labels = map(np.concatenate, zip(*map(fetch, range(parts))))
+    return SparseRows(arrays.offsets_of(lengths), features, values), labels
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,8 +177,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     hashes, documents, words = _terms(texts)
     features = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+    return _counted(features, documents, words)
+
+
+def _counted(features: np.ndarray, documents: np.ndarray, words: np.ndarray) -> SparseRows:
     known = features >= 0
     entries, counts = np.unique(documents[known] << 32 | features[known], return_counts=True)
     rows = entries >> 32
     values = np.log2(1 + counts) * (2 / (1 + words[rows] / _USUAL_WORDS)) ** 0.4
-    return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), entries % 2**32, values)
+    return SparseRows(np.searchsorted(rows, np.arange(len(words) + 1)), entries % 2**32, values)

@@ -12,7 +12,12 @@ from tests.llm.corpora import prose, stored_texts, write_corpus
 from tests.support.compare import assert_rows
 from weekbeat.llm.corpus import read_documents
 from weekbeat.llm.kneser_ney import ALPHABET, cross_entropies, fit_character_models, probabilities
-from weekbeat.llm.language_id import drop_unidentified, fit_languages, identify_languages
+from weekbeat.llm.language_id import (
+    EntropyLimit,
+    drop_unidentified,
+    fit_languages,
+    identify_languages,
+)
 from weekbeat.llm.queries import language_predictions
 
 # Two invented languages.
@@ -101,6 +106,28 @@ def test_foreign_texts_are_rejected_and_unseen_native_ones_kept(documents_of):
     assert_rows(drop_unidentified(documents, model).drop("source"), native(range(200, 300)))
 
 
+def test_a_close_language_left_out_is_rejected_and_short_native_texts_stay(documents_of):
+    learned = SYLLABLES | {"east": "bi do fu ga he ji", "west": "pa qo ve wu xi ya"}
+    left_out = "ka lo mi ne su ta ro"
+    known = [(n, prose(n, 80, learned[name]), name) for n in range(200) for name in learned]
+    native = [prose(-n, n % 80 + 1, own) for n in range(1, 81) for own in learned.values()]
+    texts = [*enumerate(native), *((-1, prose(n, 80, left_out)) for n in range(100))]
+
+    kept = drop_unidentified(documents_of(texts), fit_languages(documents_of(known)))
+
+    assert_rows(kept.select("doc_id", "text"), list(enumerate(native)))
+
+
+def test_the_margin_shrinks_with_more_texts_and_widens_for_shorter_ones():
+    def limits(count: int) -> np.ndarray:
+        seen = {"entropy": [1.9, 2.0, 2.1], "characters": [1000] * 3, "count": [count] * 3}
+        return EntropyLimit.fit(pa.table(seen), 0.001).at(np.array([10, 1000, 100_000]))
+
+    assert (limits(2) > limits(20)).all() and (limits(20) > limits(200)).all()
+    short, *others = limits(10**8)
+    assert short > 3 and others == pytest.approx([2.1, 2.1], abs=0.01)
+
+
 def test_a_tie_goes_to_the_first_language_with_an_even_score(documents_of):
     documents = documents_of([(1, "same text", "b"), (2, "same text", "a")])
 

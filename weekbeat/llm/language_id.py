@@ -21,7 +21,7 @@ from weekbeat.llm.corpus import constant, whole_text
 from weekbeat.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_models
 from weekbeat.operators.joins import measured_lookup
 from weekbeat.sources.datasets import write_dataset
-from weekbeat.workspace import scratch_scope
+from weekbeat.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -31,8 +31,12 @@ MODEL = "language_model"
 
 _CALIBRATION_FOLDS = 10
 _LEAST_TEXTS_TO_SPARE = 50
-# A few held-back texts show little of the tail, so a limit lies at least this far above the median.
-_LEAST_MARGIN_BITS = 2.0
+# Few texts show little of the tail, so a limit lies this far above it, over their number's root.
+_DOUBT_BITS = 4.0
+# How many standard deviations of the extra noise in a short text's entropy are allowed for.
+_DEVIATIONS = 4
+# A letter that a model never saw costs over 16 bits, so a text above this has many of them.
+_MOST_BITS = 12.0
 _TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128, 256)
 _VERDICT = (
     "lang_pred string, score double, entropy double, rejected boolean, "
@@ -40,17 +44,50 @@ _VERDICT = (
 )
 _STORED = pa.schema(
     {"lang": pa.string(), "hash": pa.int64(), "order": pa.int64()}
-    | dict.fromkeys(("own", "passed", "limit", "temperature"), pa.float64())
+    | dict.fromkeys(("own", "passed", "limit", "leeway", "characters", "temperature"), pa.float64())
 )
 
 
+@dataclass(frozen=True)
+class EntropyLimit:
+    """The most bits per character for texts of at least so many ``characters``.
+
+    The entropy of a shorter text is a mean of fewer characters and varies more. One of a quarter
+    of that length may exceed the ``limit`` by the ``leeway``, one of a ninth by twice as much.
+    """
+
+    limit: float = _MOST_BITS
+    leeway: float = 0.0
+    characters: float = 1.0
+
+    @classmethod
+    def fit(cls, seen: pa.Table, false_rejections: float) -> Self:
+        """From the ``count`` of unseen native texts by ``entropy`` and ``characters``."""
+        bits, lengths, counts = (seen[key].to_numpy() for key in ("entropy", "characters", "count"))
+
+        def quantile(values: np.ndarray, share: float) -> float:
+            return float(np.quantile(values, share, weights=counts, method="inverted_cdf"))
+
+        median, usual_length = quantile(bits, 0.5), quantile(lengths, 0.5)
+        widening = _widening(lengths, usual_length)
+        # The median deviation, since a few repetitive texts would inflate a mean square.
+        leeway = _DEVIATIONS * quantile(abs(bits - median) / widening, 0.5) / 0.6745
+        tail = quantile(bits - leeway * (widening - 1), 1 - false_rejections)
+        return cls(tail + _DOUBT_BITS / math.sqrt(counts.sum()), leeway, usual_length)
+
+    def at(self, lengths: np.ndarray) -> np.ndarray:
+        """The limit for texts of these lengths."""
+        extra = self.leeway * (_widening(lengths, self.characters) - 1)
+        return np.minimum(self.limit + extra, _MOST_BITS)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Character models by language, with the most bits per character that each one accepts."""
 
     order: int
     models: dict[str, CharacterModel]
-    limits: dict[str, float] = field(default_factory=dict)
+    limits: dict[str, EntropyLimit] = field(default_factory=dict)
     temperature: float = 1.0
 
     @classmethod
@@ -60,9 +97,12 @@ class LanguageModel:
         if not len(entries):
             return cls(ORDER, {})
         models, limits = {}, {}
+        # A model that was saved with a limit alone applies it at every length.
+        limit_parts = vars(EntropyLimit()).keys() & entries.column_names
         for name in sorted(pc.unique(entries["lang"]).to_pylist()):
             own = entries.filter(pc.field("lang") == name)
-            models[name], limits[name] = CharacterModel.from_table(own), own["limit"][0].as_py()
+            models[name] = CharacterModel.from_table(own)
+            limits[name] = EntropyLimit(**{part: own[part][0].as_py() for part in limit_parts})
         return cls(entries["order"][0].as_py(), models, limits, entries["temperature"][0].as_py())
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -70,8 +110,8 @@ class LanguageModel:
         shared = {"order": self.order, "temperature": self.temperature}
         parts = [_STORED.empty_table()]
         for name, model in self.models.items():
-            entries, limit = model.to_table(), self.limits.get(name, math.inf)
-            for column, value in {"lang": name, "limit": limit, **shared}.items():
+            entries, limit = model.to_table(), self.limits.get(name, EntropyLimit())
+            for column, value in {"lang": name, **vars(limit), **shared}.items():
                 entries = entries.append_column(column, pa.repeat(value, len(entries)))
             parts.append(entries.select(_STORED.names).cast(_STORED))
         stored = spark.createDataFrame(pa.concat_tables(parts).combine_chunks())
@@ -87,13 +127,13 @@ class LanguageModel:
         bits = bits if self.models else np.zeros((len(texts), 1))
         best, least, empty = bits.argmin(axis=1), bits.min(axis=1), lengths == 0
         odds = np.exp2((least[:, None] - bits) * lengths[:, None] / self.temperature)
-        limits = np.array([self.limits.get(name, math.inf) for name in languages])
+        limits = np.array([self.limits.get(name, EntropyLimit()).at(lengths) for name in languages])
         names = pa.array([*languages, UNDETERMINED])
         return arrays.record(
             lang_pred=names.take(np.where(empty, len(languages), best)),
             score=np.where(empty | (not self.models), 0, 1 / odds.sum(axis=1)),
             entropy=pa.array(least, mask=empty | (not self.models)),
-            rejected=empty | (least > limits[best]),
+            rejected=empty | (least > limits[best, np.arange(len(texts))]),
             characters=lengths,
             entropies=arrays.cut_items(bits.ravel(), np.arange(len(texts) + 1) * len(languages)),
         )
@@ -156,14 +196,20 @@ def _calibrated(
         odds = f"aggregate(entropies, 0D, (sum, bits) -> sum + pow(2, (entropy - bits) * {scale}))"
         return F.expr(f"nvl(sum(log2({odds}) + (true_entropy - entropy) * {scale}), 0)")
 
-    # Rounding bounds the number of distinct values that an exact percentile has to hold.
-    right = "round(if(lang_pred = lang, entropy, NULL), 2)"
-    limit = F.greatest(
-        F.expr(f"percentile({right}, {1 - false_rejections})"),
-        F.expr(f"percentile({right}, 0.5)") + _LEAST_MARGIN_BITS,
+    judged = materialize(judged.where("characters > 0"))
+    losses = np.round(judged.agg(*map(loss, _TEMPERATURES)).first(), 6)
+    # Rounding bounds the number of distinct values that an exact quantile has to hold.
+    right = judged.where("true_entropy <= entropy").selectExpr(
+        "lang", "round(entropy, 2) entropy", "pow(2, round(log2(characters), 1)) characters"
     )
-    losses = F.array(*map(loss, _TEMPERATURES))
-    found = judged.groupBy("lang").agg(limit.alias("limit"), losses.alias("losses")).collect()
-    total_losses = np.round(sum(np.array(row.losses) for row in found), 6)
-    limits = {row.lang: row.limit for row in found if row.limit is not None}
-    return replace(model, limits=limits, temperature=_TEMPERATURES[np.argmin(total_losses)])
+    seen = right.groupBy(right.columns).count().toArrow()
+    seen = seen.sort_by([(name, "ascending") for name in right.columns])
+    limits = {
+        name: EntropyLimit.fit(seen.filter(pc.field("lang") == name), false_rejections)
+        for name in pc.unique(seen["lang"]).to_pylist()
+    }
+    return replace(model, limits=limits, temperature=_TEMPERATURES[np.argmin(losses)])
+
+
+def _widening(lengths: np.ndarray, usual_length: float) -> np.ndarray:
+    return np.sqrt(np.maximum(usual_length / np.maximum(lengths, 1), 1))

@@ -128,6 +128,20 @@ def test_the_margin_shrinks_with_more_texts_and_widens_for_shorter_ones():
     assert short > 3 and others == pytest.approx([2.1, 2.1], abs=0.01)
 
 
+@pytest.mark.parametrize("common, rare", [(200, 1), (200, 8), (0, 8)])
+def test_a_rare_label_lets_no_foreign_texts_through(documents_of, common, rare):
+    known = [(n, prose(n, 40, SYLLABLES["north"]), "north") for n in range(common)]
+    known += [(-n, prose(n, 40, SYLLABLES["south"]), "south") for n in range(rare)]
+    # Made-up words in three scripts.
+    foreign = ("да нет при вет", "日 本 語 文", "ék ul om in as ot er")
+    texts = [(-1, prose(0, 40, syllables)) for syllables in foreign]
+    texts += [(n, prose(f"new {n}", 40, SYLLABLES["south"])) for n in range(rare - 1)]
+
+    kept = drop_unidentified(documents_of(texts), fit_languages(documents_of(known)))
+
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(rare - 1))
+
+
 def test_a_tie_goes_to_the_first_language_with_an_even_score(documents_of):
     documents = documents_of([(1, "same text", "b"), (2, "same text", "a")])
 

@@ -2,7 +2,8 @@
 
 A tenth of the labelled texts is kept out of the models. It shows how surprising a text in the right
 language can be, which sets the limit for rejection, and how far a lead over the runner-up can be
-trusted, which sets the scale of the score.
+trusted, which sets the scale of the score. A language with too few texts to spare enough is learned
+from all of them, and each is judged by a model of the others instead.
 """
 
 import math
@@ -12,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekbeat.llm import arrays
@@ -31,6 +32,7 @@ MODEL = "language_model"
 
 _CALIBRATION_FOLDS = 10
 _LEAST_TEXTS_TO_SPARE = 50
+_VALIDATION_FOLDS = 5
 # Few texts show little of the tail, so a limit lies this far above it, over their number's root.
 _DOUBT_BITS = 4.0
 # How many standard deviations of the extra noise in a short text's entropy are allowed for.
@@ -149,7 +151,8 @@ def fit_languages(
     """Learn from all documents whose ``lang`` is not null.
 
     ``most_grams`` bounds the model that tasks receive. About ``false_rejections`` of the texts in a
-    learned language are rejected. A language with too few texts to spare some rejects none.
+    learned language are rejected. A language whose own texts show no limit, as when it has only
+    one, gets that of all the others together. No limit exceeds 12 bits per character.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
@@ -158,11 +161,17 @@ def fit_languages(
         F.col("lang").cast("string"), whole_text().alias("text"), drawn.alias("drawn")
     )
     with scratch_scope():
-        examples = examples.join(measured_lookup(examples.groupBy("lang").count()), "lang")
-        held_back = F.col("drawn") & (F.col("count") >= _LEAST_TEXTS_TO_SPARE)
+        enough = F.count_if("drawn") >= _LEAST_TEXTS_TO_SPARE
+        sizes = measured_lookup(examples.groupBy("lang").agg(enough.alias("spares")))
+        examples = examples.join(sizes, "lang")
+        held_back = F.col("drawn") & F.col("spares")
         counted = examples.where(~held_back).select("lang", "text")
         model = LanguageModel(order, fit_character_models(counted, order, most_grams))
-        return _calibrated(model, examples.where(held_back), false_rejections)
+        unseen = examples.where(held_back).selectExpr("lang", "text", "drawn", "double(NULL) apart")
+        if not sizes.where("NOT spares").isEmpty():
+            scarce = _cross_validated(examples.where("NOT spares"), order, most_grams)
+            unseen = unseen.unionByName(scarce)
+        return _calibrated(model, unseen, false_rejections)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,14 +191,41 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.where(~model.verdict(whole_text())["rejected"])
 
 
+def _cross_validated(examples: DataFrame, order: int, most_grams: int) -> DataFrame:
+    """The distinct texts, and their entropy ``apart``, under a model of the other folds."""
+    language = Window.partitionBy("lang")
+    folds = F.least(F.count("*").over(language), F.lit(_VALIDATION_FOLDS))
+    turn = F.row_number().over(language.orderBy(F.xxhash64("text"), "text"))
+    texts = examples.groupBy("lang", "text").agg(F.max("drawn").alias("drawn"))
+    texts = materialize(texts.withColumns({"folds": folds, "fold": turn % folds}))
+    others = F.expr("explode(array_remove(sequence(0, folds - 1), fold))")
+    key = F.concat_ws(" ", "fold", "lang")
+    counted = texts.withColumn("fold", others).select(key.alias("lang"), "text")
+    models = fit_character_models(counted, order, most_grams)
+
+    def entropies(keys: pa.Array, chunk: pa.Array) -> pa.Array:
+        bits = np.full(len(chunk), np.nan)
+        for name in models.keys() & pc.unique(keys).to_pylist():
+            rows = np.flatnonzero(pc.equal(keys, name))
+            bits[rows] = cross_entropies([models[name]], order, chunk.take(rows))[0][:, 0]
+        return pa.array(bits, mask=np.isnan(bits))
+
+    apart = in_chunks(entropies, "double", key, F.col("text"))
+    return texts.select("lang", "text", "drawn", apart.alias("apart")).dropna()
+
+
 def _calibrated(
     model: LanguageModel, examples: DataFrame, false_rejections: float
 ) -> LanguageModel:
     languages = constant(list(model.models), "array<string>")
     examples = examples.where(F.array_contains(languages, F.col("lang")))
-    judged = examples.select("lang", model.verdict(F.col("text")).alias("verdict"))
-    true_entropy = F.get("entropies", (F.array_position(languages, F.col("lang")) - 1).cast("int"))
-    judged = judged.select("lang", "verdict.*").withColumn("true_entropy", true_entropy)
+    judged = examples.withColumn("verdict", model.verdict(F.col("text")))
+    own = (F.array_position(languages, F.col("lang")) - 1).cast("int")
+    judged = judged.select("lang", "drawn", "apart", own.alias("own"), "verdict.*")
+    unseen = F.expr("transform(entropies, (bits, n) -> if(n = own, nvl(apart, bits), bits))")
+    judged = judged.withColumn("entropies", unseen).withColumns(
+        {"entropy": F.array_min("entropies"), "true_entropy": F.get("entropies", "own")}
+    )
 
     def loss(temperature: int) -> Column:
         scale = f"characters / {temperature}"
@@ -197,14 +233,15 @@ def _calibrated(
         return F.expr(f"nvl(sum(log2({odds}) + (true_entropy - entropy) * {scale}), 0)")
 
     judged = materialize(judged.where("characters > 0"))
-    losses = np.round(judged.agg(*map(loss, _TEMPERATURES)).first(), 6)
+    losses = np.round(judged.where("drawn").agg(*map(loss, _TEMPERATURES)).first(), 6)
     # Rounding bounds the number of distinct values that an exact quantile has to hold.
     right = judged.where("true_entropy <= entropy").selectExpr(
         "lang", "round(entropy, 2) entropy", "pow(2, round(log2(characters), 1)) characters"
     )
     seen = right.groupBy(right.columns).count().toArrow()
     seen = seen.sort_by([(name, "ascending") for name in right.columns])
-    limits = {
+    pooled = EntropyLimit.fit(seen, false_rejections) if len(seen) else EntropyLimit()
+    limits = dict.fromkeys(model.models, pooled) | {
         name: EntropyLimit.fit(seen.filter(pc.field("lang") == name), false_rejections)
         for name in pc.unique(seen["lang"]).to_pylist()
     }

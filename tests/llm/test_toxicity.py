@@ -2,16 +2,16 @@
 
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import prose, stored_texts, write_corpus
 from tests.support.compare import assert_rows
+from weekbeat.llm.arrays import offsets_of
 from weekbeat.llm.corpus import read_documents, read_labels
 from weekbeat.llm.factorization import FactorizationMachine, SparseRows
-from weekbeat.llm.interactions import interacting
 from weekbeat.llm.queries import toxicity_scores
 from weekbeat.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -85,6 +85,16 @@ def test_insults_seen_only_twice_in_a_small_language_are_learned(taught, documen
     assert_rows(scores.select("doc_id", "predicted"), [(0, 1), (1, 1), (2, 1), (3, 0)])
 
 
+def test_a_pair_is_learned_although_hundreds_of_terms_are_more_frequent(taught, documents_of):
+    filler = " ".join(map("".join, product("cfghjxyäö", repeat=3)))
+    pairs = [("zorg quud", True), ("blix wemp", True), ("zorg wemp", False), ("blix quud", False)]
+    model = taught(pairs * 100 + [(filler, False), (f"{filler} vrak", True)] * 150)
+
+    scores = score_toxicity(documents_of(enumerate(text for text, _ in pairs)), model)
+
+    assert_rows(scores.select("doc_id", "predicted"), [(0, 1), (1, 1), (2, 0), (3, 0)])
+
+
 def test_a_bounded_draw_keeps_the_base_rate_and_the_end_of_a_text_counts(taught, documents_of):
     examples = [(f"{prose(seed, 80)} zorg", True) for seed in range(100)]
     examples += [("plain", seed % 10 == 0) for seed in range(2000)]
@@ -114,16 +124,19 @@ def test_the_machine_adds_up_every_pair_of_features():
     assert np.log(found / (1 - found)) == pytest.approx([0.3, 0.3 + weights @ values + pairs])
 
 
-def test_only_the_pair_that_the_scores_miss_is_found():
+def test_only_the_pair_that_the_weights_miss_is_found():
     dice = np.random.default_rng(0)
     # Longer texts hold more of all features, which makes every pair go together.
     present = dice.random((10_000, 50)) < dice.uniform(0.2, 0.8, (10_000, 1))
     known = 2.0 * present[:, :3].sum(axis=1) - 3
     missed = np.where(present[:, 7] ^ present[:, 49], 1, -1)
-    scores, chances = (1 / (1 + np.exp(-log_odds)) for log_odds in (known, known + missed))
-    labels, importance = dice.random(len(present)) < chances, np.ones(len(present))
+    offsets, features = offsets_of(present.sum(axis=1)), np.nonzero(present)[1]
+    rows = SparseRows(offsets, features, np.ones(len(features)))
 
-    found = interacting(present, labels, scores, importance)
+    def pairs(log_odds: np.ndarray) -> list[list[int]]:
+        labels = dice.random(len(rows)) < 1 / (1 + np.exp(-log_odds))
+        factors = FactorizationMachine.fit(rows, labels, np.ones(len(rows)), 50).factors
+        return np.argwhere(abs(np.triu(factors.T @ factors, 1)) > 0.25).tolist()
 
-    assert np.flatnonzero(found).tolist() == [7, 49]
-    assert not interacting(present, labels, chances, importance).any()
+    assert pairs(known + missed) == [[7, 49]]
+    assert pairs(known) == []

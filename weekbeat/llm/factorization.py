@@ -96,7 +96,8 @@ class FactorizationMachine:
         random = np.random.default_rng(0)
         share = (importance @ labels + 0.5) / (importance.sum() + 2)
         weight_lasso, factor_lasso = _lassos(rows, labels, importance, share, features)
-        start = 0.05 * random.standard_normal((features, factors), np.float32)
+        start = random.standard_normal((features, factors), np.float32)
+        start *= _starting_sizes(rows, features)[:, None]
         bias = _Leader(np.log([[share / (1 - share)]]), np.zeros(1), 0, _WEIGHT_RATE)
         weights = _Leader(np.zeros((features, 1)), weight_lasso, 0, _WEIGHT_RATE)
         vectors = _Leader(start, factor_lasso, _FACTOR_RIDGE, _FACTOR_RATE)
@@ -105,7 +106,7 @@ class FactorizationMachine:
             present, own = rows.take(batch).renumbered()
             parts = [(bias, np.zeros(1, np.intp)), (weights, present), (vectors, present)]
             now = [leader.values(which, passes) for leader, which in parts]
-            model = cls(now[0][0], now[1][:, 0], now[2].T)
+            model = cls(now[0][0], now[1][:, 0], now[2].T.copy())
             gradients = model._gradients(own, labels[batch], importance[batch])
             for (leader, which), values, gradient in zip(parts, now, gradients):
                 leader.learn(which, values, gradient)
@@ -188,6 +189,16 @@ def _batches(count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
         yield from np.array_split(random.permutation(count), parts)
 
 
+def _starting_sizes(rows: SparseRows, features: int) -> np.ndarray:
+    """Larger for features of short rows, which bear it: a pair's slope grows with its vectors."""
+    counts, squares = np.zeros((2, features))
+    for batch in np.array_split(np.arange(len(rows)), len(rows) // _BATCH_ROWS + 1):
+        own = rows.take(batch)
+        np.add.at(counts, own.features, 1.0)
+        np.add.at(squares, own.features, own.sum(own.values**2).repeat(np.diff(own.offsets)))
+    return np.maximum(np.sqrt(counts / (counts + squares + 1)), 0.05)
+
+
 def _lassos(
     rows: SparseRows, labels: np.ndarray, importance: np.ndarray, share: float, features: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -77,9 +77,9 @@ def fit_toxicity(
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``examples_per_label`` of either kind are drawn, by a hash of their id, and weighted
-    back to their true shares. Every term of these texts has a weight and a vector in the fit, however
-    rare it is, so the fit's memory follows their distinct terms. The model lists those that the
-    penalties do not shrink to zero. Without labels, no text is found toxic.
+    back to their true shares. Every term of these texts has a weight and a vector in the fit,
+    however rare it is, so the fit's memory follows their distinct terms. The model lists those that
+    the penalties do not shrink to zero. Without labels, no text is found toxic.
     """
     with scratch_scope():
         known = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "semi")

@@ -71,6 +71,17 @@ def test_a_pruned_model_is_still_a_distribution(documents_of):
         assert next(probabilities([model], windows)).sum() == pytest.approx(1)
 
 
+def test_millions_of_grams_are_all_kept(documents_of):
+    # Random ideographs, made up so that nearly every n-gram is new.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9F00, 700_000)))
+
+    model = fit_languages(documents_of([(1, text, "wide")])).models["wide"]
+
+    padded = f"   {text} "
+    grams = {padded[end - n : end] for end in range(4, len(padded) + 1) for n in range(1, 5)}
+    assert np.count_nonzero(model.own) == len(grams) > 2_000_000
+
+
 def test_every_row_gets_a_verdict_and_only_those_without_letters_none(spark, corpus_dir):
     verdicts = language_predictions(spark, corpus_dir)
 

@@ -53,16 +53,17 @@ class CharacterModel:
 
 
 def fit_character_models(
-    examples: DataFrame, order: int, most_grams: int
+    examples: DataFrame, order: int, most_grams: int | None = None
 ) -> dict[str, CharacterModel]:
     """A model for every ``lang`` that has a ``text`` with letters, in alphabetical order.
 
-    All texts are counted. Beyond ``most_grams`` n-grams in all, those that are rarest within their
-    language and length hand their probability to the shorter context.
+    All texts are counted and all n-grams kept. Only if ``most_grams`` is given, the rest, which are
+    rarest within their language and length, hand their probability to the shorter context.
     """
     with scratch_scope():
-        smoothed = _smoothed(_counts(examples, order))
-        kept = smoothed.orderBy(F.desc("share"), "lang", "gram").limit(most_grams)
+        kept = _smoothed(_counts(examples, order))
+        if most_grams is not None:
+            kept = kept.orderBy(F.desc("share"), "lang", "gram").limit(most_grams)
         table = kept.select("lang", "gram", "own").toArrow().sort_by("gram")
     languages = sorted(pc.unique(table["lang"]).to_pylist())
     return {name: _model(table.filter(pc.field("lang") == name), order) for name in languages}

@@ -26,7 +26,6 @@ from weekbeat.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 ORDER = 4
-MOST_GRAMS = 2_000_000
 FALSE_REJECTIONS = 0.001
 MODEL = "language_model"
 
@@ -145,14 +144,15 @@ def fit_languages(
     documents: DataFrame,
     *,
     order: int = ORDER,
-    most_grams: int = MOST_GRAMS,
+    most_grams: int | None = None,
     false_rejections: float = FALSE_REJECTIONS,
 ) -> LanguageModel:
     """Learn from all documents whose ``lang`` is not null.
 
-    ``most_grams`` bounds the model that tasks receive. About ``false_rejections`` of the texts in a
-    learned language are rejected. A language whose own texts show no limit, as when it has only
-    one, gets that of all the others together. No limit exceeds 12 bits per character.
+    The model holds all their n-grams, unless a smaller one of ``most_grams`` is asked for. About
+    ``false_rejections`` of the texts in a learned language are rejected. A language whose own texts
+    show no limit, as when it has only one, gets that of all the others together. No limit exceeds
+    12 bits per character.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
@@ -191,7 +191,7 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.where(~model.verdict(whole_text())["rejected"])
 
 
-def _cross_validated(examples: DataFrame, order: int, most_grams: int) -> DataFrame:
+def _cross_validated(examples: DataFrame, order: int, most_grams: int | None) -> DataFrame:
     """The distinct texts, and their entropy ``apart``, under a model of the other folds."""
     language = Window.partitionBy("lang")
     folds = F.least(F.count("*").over(language), F.lit(_VALIDATION_FOLDS))

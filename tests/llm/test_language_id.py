@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import prose, stored_texts, write_corpus
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, executed_plan
 from weekbeat.llm.corpus import read_documents
 from weekbeat.llm.kneser_ney import ALPHABET, cross_entropies, fit_character_models, probabilities
 from weekbeat.llm.language_id import (
@@ -19,6 +19,7 @@ from weekbeat.llm.language_id import (
     identify_languages,
 )
 from weekbeat.llm.queries import language_predictions
+from weekbeat.workspace import materialize
 
 # Two invented languages.
 SYLLABLES = {"north": "ka lo mi ne su ta ri", "south": "ké lu mo ni sa to re"}
@@ -153,6 +154,22 @@ def test_a_rare_label_lets_no_foreign_texts_through(documents_of, common, rare):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(rare - 1))
 
 
+def test_calibrating_takes_one_python_worker_per_task(documents_of, monkeypatch):
+    evaluations = []
+
+    def recorded(rows):
+        plan = executed_plan(rows)
+        # The two branches of a union run in separate tasks.
+        evaluations.append(plan.count("ArrowEvalPython") - plan.count("Union"))
+        return materialize(rows)
+
+    monkeypatch.setattr("weekbeat.llm.language_id.materialize", recorded)
+
+    fit_languages(documents_of((seed, prose(seed, 40), "north") for seed in range(10)))
+
+    assert max(evaluations) == 1
+
+
 def test_a_tie_goes_to_the_first_language_with_an_even_score(documents_of):
     documents = documents_of([(1, "same text", "b"), (2, "same text", "a")])
 

@@ -1,7 +1,9 @@
 """Toxicity on held-out labels. The insults and groups in these texts are invented words."""
 
 import random
+import tracemalloc
 import zlib
+from collections.abc import Callable
 from itertools import combinations, product
 
 import numpy as np
@@ -20,6 +22,14 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def with_peak_bytes[Result](work: Callable[[], Result]) -> tuple[Result, int]:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def taught(spark, tmp_path_factory):
     """Fits a model to pairs of a text and its label."""
@@ -106,6 +116,32 @@ def test_a_bounded_draw_keeps_the_base_rate_and_the_end_of_a_text_counts(taught,
     assert scores[0] == pytest.approx(0.1, abs=0.03) and scores[1] > 0.5
 
 
+def test_the_fit_never_holds_all_examples_in_memory(taught, documents_of):
+    words = list(map("".join, product("cfghjxyäö", repeat=3)))
+    texts = ["", " ".join(words), " ".join([*words, "zorg"])]
+    examples = [(texts[0], False)] * 100 + [(texts[1], False), (texts[2], True)] * 1500
+
+    model, peak = with_peak_bytes(lambda: taught(examples))
+
+    # A term of an example takes eight bytes.
+    assert peak < 8 * len(words) * 3000
+    scores = score_toxicity(documents_of(enumerate(texts)), model)
+    assert_rows(scores.select("doc_id", "predicted"), [(0, 0), (1, 0), (2, 1)])
+
+
+def test_the_fit_holds_its_parameters_only_once():
+    features, labels = 500_000, np.arange(200) % 2
+    rows = SparseRows(np.arange(201), labels * (features - 1), np.ones(200))
+
+    machine, peak = with_peak_bytes(
+        lambda: FactorizationMachine.fit(rows, labels, np.ones(200), features)
+    )
+
+    # A feature's sums and penalties take 64 bytes, and a copy of its vector would take 32 more.
+    assert peak < 96 * features
+    assert np.array_equal(machine.predict(rows) >= 0.5, labels)
+
+
 def test_without_labels_nothing_is_toxic(taught, documents_of):
     scores = score_toxicity(documents_of([(1, "zorg"), (2, None)]), taught([]))
 

@@ -7,17 +7,19 @@ their vectors. All pairs of a row are summed in time linear in its features.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from typing import Self
+from typing import BinaryIO, Self
 
 import numpy as np
 
 from weekbeat.llm import arrays
 
 FACTORS = 8
+ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 
 _STEPS = 800
 _BATCH_ROWS = 512
 _LEAST_BATCHES = 32
+_FEATURES_AT_ONCE = 2**14
 _WEIGHT_RATE = 0.5
 _FACTOR_RATE = 0.1
 # Penalties against the summed log loss: a feature or pair must explain more than a row or two.
@@ -70,6 +72,31 @@ class SparseRows:
         return totals
 
 
+@dataclass(frozen=True)
+class SpilledRows:
+    """Sparse rows in a ``file``: ``ENTRY`` records, with ``starts`` and ``sizes`` in bytes."""
+
+    file: BinaryIO
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """The rows with these numbers; no others are read."""
+        data = bytearray()
+        for start, size in zip(self.starts[rows].tolist(), self.sizes[rows].tolist()):
+            self.file.seek(start)
+            data += self.file.read(size)
+        entries = np.frombuffer(data, ENTRY)
+        offsets = arrays.offsets_of(self.sizes[rows] // ENTRY.itemsize)
+        return SparseRows(offsets, entries["feature"].astype(np.intp), entries["value"].copy())
+
+
+Rows = SparseRows | SpilledRows
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A ``bias`` of one number, a weight per feature, and ``factors`` with a column per feature."""
@@ -81,7 +108,7 @@ class FactorizationMachine:
     @classmethod
     def fit(
         cls,
-        rows: SparseRows,
+        rows: Rows,
         labels: np.ndarray,
         importance: np.ndarray,
         features: int,
@@ -91,7 +118,7 @@ class FactorizationMachine:
 
         The method is FTRL-Proximal (McMahan et al., 2013). A step touches only the features of its
         batch. Weights and vectors that do not outweigh their penalty are exactly zero, and they
-        leave zero again as soon as they do.
+        leave zero again as soon as they do. The rows are only ever taken a batch at a time.
         """
         random = np.random.default_rng(0)
         share = (importance @ labels + 0.5) / (importance.sum() + 2)
@@ -111,7 +138,7 @@ class FactorizationMachine:
             for (leader, which), values, gradient in zip(parts, now, gradients):
                 leader.learn(which, values, gradient)
             passes += len(batch) / len(rows)
-        found = [each.values(np.arange(len(each)), passes) for each in (bias, weights, vectors)]
+        found = [each.finish(passes) for each in (bias, weights, vectors)]
         return cls(found[0][0], found[1][:, 0], found[2].T)
 
     def without_zeros(self) -> tuple[np.ndarray, Self]:
@@ -152,12 +179,15 @@ class FactorizationMachine:
 
 
 class _Leader:
-    """Parameters with a row per feature, kept as the sums from which their best values follow."""
+    """Parameters with a row per feature, kept as the sums from which their best values follow.
+
+    The sums overwrite ``start``, and the final values overwrite the sums, so there is one copy.
+    """
 
     def __init__(self, start: np.ndarray, lasso: np.ndarray, ridge: float, rate: float) -> None:
-        self._pulls, self._rate = start / rate, rate
+        self._pulls, self._rate = np.divide(start, rate, out=start), rate
         self._roots = np.ones(len(start), start.dtype)
-        self._lasso, self._ridge = lasso.astype(start.dtype), ridge
+        self._lasso, self._ridge = lasso.astype(start.dtype, copy=False), ridge
 
     def __len__(self) -> int:
         return len(self._roots)
@@ -181,6 +211,13 @@ class _Leader:
         pulls += ((after - before) / self._rate)[:, None] * values
         self._pulls[features], self._roots[features] = pulls, after
 
+    def finish(self, passes: float) -> np.ndarray:
+        """The ``values`` of all features, after which nothing more can be learned."""
+        for first in range(0, len(self), _FEATURES_AT_ONCE):
+            features = np.arange(first, min(first + _FEATURES_AT_ONCE, len(self)))
+            self._pulls[features] = self.values(features, passes)
+        return self._pulls
+
 
 def _batches(count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
     """Batches of row numbers, which go through all rows again and again in a new order."""
@@ -189,7 +226,7 @@ def _batches(count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
         yield from np.array_split(random.permutation(count), parts)
 
 
-def _starting_sizes(rows: SparseRows, features: int) -> np.ndarray:
+def _starting_sizes(rows: Rows, features: int) -> np.ndarray:
     """Larger for features of short rows, which bear it: a pair's slope grows with its vectors."""
     counts, squares = np.zeros((2, features))
     for batch in np.array_split(np.arange(len(rows)), len(rows) // _BATCH_ROWS + 1):
@@ -200,7 +237,7 @@ def _starting_sizes(rows: SparseRows, features: int) -> np.ndarray:
 
 
 def _lassos(
-    rows: SparseRows, labels: np.ndarray, importance: np.ndarray, share: float, features: int
+    rows: Rows, labels: np.ndarray, importance: np.ndarray, share: float, features: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's penalties on the size of its weight and on the length of its vector."""
     errors = importance * (labels - share)

@@ -211,7 +211,7 @@ def _cross_validated(examples: DataFrame, order: int, most_grams: int | None) ->
         return pa.array(bits, mask=np.isnan(bits))
 
     apart = in_chunks(entropies, "double", key, F.col("text"))
-    return texts.select("lang", "text", "drawn", apart.alias("apart")).dropna()
+    return materialize(texts.select("lang", "text", "drawn", apart.alias("apart"))).dropna()
 
 
 def _calibrated(
@@ -232,7 +232,8 @@ def _calibrated(
         odds = f"aggregate(entropies, 0D, (sum, bits) -> sum + pow(2, (entropy - bits) * {scale}))"
         return F.expr(f"nvl(sum(log2({odds}) + (true_entropy - entropy) * {scale}), 0)")
 
-    judged = materialize(judged.where("characters > 0"))
+    # Filtering first would judge every text twice, in a second Python worker that then stays.
+    judged = materialize(judged).where("characters > 0")
     losses = np.round(judged.where("drawn").agg(*map(loss, _TEMPERATURES)).first(), 6)
     # Rounding bounds the number of distinct values that an exact quantile has to hold.
     right = judged.where("true_entropy <= entropy").selectExpr(

@@ -6,7 +6,8 @@ letters, which stand in for stems in any language.
 """
 
 from dataclasses import dataclass
-from typing import Self
+from tempfile import TemporaryFile
+from typing import BinaryIO, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from weekbeat.llm import arrays
 from weekbeat.llm.batches import in_chunks
 from weekbeat.llm.corpus import known_labels, whole_text
-from weekbeat.llm.factorization import FACTORS, FactorizationMachine, SparseRows
+from weekbeat.llm.factorization import ENTRY, FACTORS, FactorizationMachine, SparseRows, SpilledRows
 from weekbeat.sources.datasets import write_dataset
 from weekbeat.workspace import materialize, scratch_scope
 
@@ -26,7 +27,8 @@ EXAMPLES_PER_LABEL = 20_000
 MODEL = "toxicity_model"
 
 _STEM_LETTERS = (3, 5)
-_ROWS_AT_ONCE = 4096
+_BLOCK_ROWS = 4096
+_TEXT_BYTES_AT_ONCE = 2**21
 # A term counts for somewhat less in a text of more words than this, where chance brings more.
 _USUAL_WORDS = 200
 _REALS = pa.list_(pa.float64())
@@ -78,19 +80,22 @@ def fit_toxicity(
 
     At most ``examples_per_label`` of either kind are drawn, by a hash of their id, and weighted
     back to their true shares. Every term of these texts has a weight and a vector in the fit,
-    however rare it is, so the fit's memory follows their distinct terms. The model lists those that
-    the penalties do not shrink to zero. Without labels, no text is found toxic.
+    however rare it is, so the fit's memory follows their distinct terms. The examples themselves
+    wait in a temporary file. The model lists the terms that the penalties do not shrink to zero.
+    Without labels, no text is found toxic.
     """
-    with scratch_scope():
-        known = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "semi")
-        known = materialize(known)
-        totals = np.array(known.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-        drawn = np.minimum(totals, examples_per_label)
-        importance = totals / np.maximum(drawn, 1) * drawn.sum() / max(totals.sum(), 1)
-        examples = materialize(_examples(documents, known, examples_per_label))
-        terms = _vocabulary(examples)
-        rows, toxic = _training_rows(examples, terms, int(drawn.sum()) // _ROWS_AT_ONCE + 1)
-    machine = FactorizationMachine.fit(rows, toxic, importance[toxic], len(terms), factors)
+    with TemporaryFile() as spill:
+        with scratch_scope():
+            known = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "semi")
+            known = materialize(known)
+            counts = known.selectExpr("count_if(label = 0)", "count_if(label = 1)")
+            totals = np.array(counts.first())
+            drawn = np.minimum(totals, examples_per_label)
+            importance = totals / np.maximum(drawn, 1) * drawn.sum() / max(totals.sum(), 1)
+            examples = materialize(_examples(documents, known, examples_per_label))
+            terms, blocks = _vocabulary(examples), int(drawn.sum()) // _BLOCK_ROWS + 1
+            rows, toxic = _training_rows(examples, terms, blocks, spill)
+        machine = FactorizationMachine.fit(rows, toxic, importance[toxic], len(terms), factors)
     used, machine = machine.without_zeros()
     return ToxicityModel(terms[used], machine)
 
@@ -133,30 +138,33 @@ def _vocabulary(examples: DataFrame) -> np.ndarray:
 
 
 def _training_rows(
-    examples: DataFrame, vocabulary: np.ndarray, parts: int
-) -> tuple[SparseRows, np.ndarray]:
-    """All examples and their labels, fetched in ``parts`` to keep the transfer's buffers small."""
+    examples: DataFrame, vocabulary: np.ndarray, blocks: int, spill: BinaryIO
+) -> tuple[SpilledRows, np.ndarray]:
+    """All examples, fetched into ``spill`` a few megabytes at a time, and their labels.
+
+    They are numbered by id within ``blocks`` of hashed ids, in whatever order they arrive.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
         hashes, documents, words = _terms(texts)
         rows = _counted(np.searchsorted(vocabulary, hashes), documents, words)
-        return arrays.record(
-            features=arrays.cut_items(rows.features.astype(np.int32), rows.offsets),
-            values=arrays.cut_items(rows.values.astype(np.float32), rows.offsets),
-        )
-
-    row = in_chunks(describe, "features array<int>, values array<float>", F.col("text"))
-
-    def fetch(part: int) -> tuple[np.ndarray, ...]:
-        own = examples.where(F.pmod(F.hash("doc_id"), parts) == part).withColumn("row", row)
-        table = own.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
-        features, offsets = arrays.flat_items(table["features"].combine_chunks())
-        values, _ = arrays.flat_items(table["values"].combine_chunks())
-        # Copies let Arrow reuse its memory for the next part.
-        return np.diff(offsets), features.copy(), values.copy(), table["label"].to_numpy()
-
-    lengths, features, values, labels = map(np.concatenate, zip(*map(fetch, range(parts))))
-    return SparseRows(arrays.offsets_of(lengths), features, values), labels
+        entries = np.empty(len(rows.features), ENTRY)
+        entries["feature"], entries["value"] = rows.features, rows.values
+        return arrays.cut_bytes(entries.view(np.uint8), rows.offsets * ENTRY.itemsize)
+
+    text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    described = examples.select(
+        F.pmod(F.hash("doc_id"), blocks).alias("block"),
+        "doc_id",
+        "label",
+        in_chunks(describe, "binary", F.col("text")).alias("entries"),
+    ).repartition(text_bytes // _TEXT_BYTES_AT_ONCE + 1, "doc_id")
+    index = []
+    for block, doc_id, label, entries in described.toLocalIterator():
+        index.append((block, doc_id, label, spill.tell(), len(entries)))
+        spill.write(entries)
+    labels, starts, sizes = np.array([row[2:] for row in sorted(index)], np.int64).reshape(-1, 3).T
+    return SpilledRows(spill, starts, sizes), labels
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

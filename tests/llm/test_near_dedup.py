@@ -55,6 +55,31 @@ def drifting_families(seed: int) -> list[str]:
     return dice.sample(texts, len(texts))
 
 
+def edited_copies(count: int) -> list[str]:
+    """A text and copies with up to eight edits, of which about half are too unlike it to link."""
+    dice, texts = random.Random(0), [words("original", 150)]
+    while len(texts) < count:
+        copy = list(texts[0])
+        for _ in range(dice.randint(1, 8)):
+            place = dice.randrange(len(copy))
+            copy[place : place + 1] = words(dice.random(), dice.choice([0, 1, 1, 1, 1, 2]))
+        texts.append(copy)
+    return [" ".join(text) for text in dice.sample(texts, count)]
+
+
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """How many pairs of a member and a hub each turn forms, before any is ruled out."""
+    counts, pair_up = [], near_dedup._spokes
+
+    def count_and_pair_up(stars, *others):
+        counts.append(stars.select(F.explode("hubs")).count())
+        return pair_up(stars, *others)
+
+    monkeypatch.setattr(near_dedup, "_spokes", count_and_pair_up)
+    return counts
+
+
 @pytest.fixture
 def comparisons(monkeypatch) -> list[int]:
     """How many pairs each turn compares."""
@@ -114,6 +139,30 @@ def test_large_families_and_shared_boilerplate_cost_few_comparisons(documents_of
     assert sum(comparisons) < 10 * 4000
 
 
+def test_pairs_grow_in_proportion_to_a_family_of_edited_copies(documents_of, meetings):
+    few, many = edited_copies(200), edited_copies(1000)
+
+    assert_rows(found_groups(documents_of(enumerate(few)), 5), groups_by_all_pairs(few, 5))
+    among_few = sum(meetings)
+    found_groups(documents_of(enumerate(many)), 5)
+    among_many = sum(meetings) - among_few
+
+    assert among_many < 7 * among_few
+    assert among_many < 80 * len(many)
+
+
+def test_a_text_joins_a_family_through_a_single_untypical_member(documents_of):
+    dice, original = random.Random(0), words("original", 100)
+    texts = [original] + [[*original[1:], f"close{number}"] for number in range(40)]
+    for number in range(40):
+        kept = dice.sample(original, 85)
+        texts += [kept + words(f"far{number}", 5), kept + words(f"farther{number}", 15)]
+
+    groups = found_groups(documents_of(enumerate(map(" ".join, texts))), 1)
+
+    assert_rows(groups, [(number, len(text), 0) for number, text in enumerate(texts)])
+
+
 @pytest.mark.parametrize("size", [5, 50, 5000])
 def test_signatures_agree_as_often_as_the_sets_overlap(size):
     pairs = [(words(pair, size), words(pair, size * 3 // 5)) for pair in range(40)]

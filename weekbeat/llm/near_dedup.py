@@ -5,6 +5,9 @@ n comparisons. A star misses the link between two members that are both unlike t
 whose buckets still hold several groups are therefore bucketed again by their rarest shingles, in
 which any linked pair is certain to meet (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008), and further stars follow until no such bucket is left.
+
+These stars start from a bucket's most typical members, which gather a family of edited copies at
+once. Its largest group is never paired with itself, and members leave when none could link them.
 """
 
 import logging
@@ -44,10 +47,14 @@ class Similarity:
     bands: int = 40
     band_rows: int = 6
 
+    def surplus(self, shared: str, size: str, other_size: str) -> Column:
+        """By how much so many shared shingles exceed what links two sets of these sizes."""
+        both = f"({size} + {other_size})"
+        return F.expr(f"{100 + self.percent}L * {shared} - {self.percent} * {both}")
+
     def suffices(self, shared: str, size: str, other_size: str) -> Column:
         """Whether so many shared shingles link two sets of these sizes."""
-        both = f"({size} + {other_size})"
-        return F.expr(f"{100 + self.percent}L * {shared} >= {self.percent} * {both}")
+        return self.surplus(shared, size, other_size) >= 0
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,10 +96,10 @@ def _components(nodes: DataFrame, documents: DataFrame, similarity: Similarity)
     """Each ``node`` with the smallest node of its ``component``; those smallest get no row.
 
     A member of a bucket has a ``reach``, the most shingles that it can share with another member,
-    and ``leads`` if it could be the smaller one of a linked pair.
+    and is ``inside`` if it is known to belong to the bucket's largest component.
     """
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "size")
-    unlinked = {"reach": F.col("size"), "leads": F.lit(True), "component": F.col("node")}
+    unlinked = {"reach": F.col("size"), "inside": F.lit(False), "component": F.col("node")}
     members = materialize(_undecided(members.withColumns(unlinked)))
 
     wanted = materialize(nodes.join(members, "node", "left_semi").drop("digest", "buckets"))
@@ -100,21 +107,23 @@ def _components(nodes: DataFrame, documents: DataFrame, similarity: Similarity)
     texts = supersede(wanted, texts.select("node", "size", "text"))
 
     components = no_rows(documents.sparkSession, "node bigint, component bigint")
-    hub_count = 1
+    hub_count, banded = 1, True
     while not members.isEmpty():
         log.info("comparing the members of undecided buckets with %d hubs each", hub_count)
-        stars = _with_hubs(members, hub_count)
+        stars = _with_hubs(members, hub_count, similarity)
         links = materialize(_confirmed(_spokes(stars, similarity), texts, similarity))
         if not links.isEmpty():
             components = _merged(components, links)
-        rest = _undecided(_labelled(_beyond_hubs(stars, similarity), components))
-        if hub_count == 1:
-            unsettled = supersede(texts, texts.join(rest.select("node").distinct(), "node"))
-            rest = _undecided(_labelled(_by_rare_shingles(unsettled, similarity), components))
-            texts = unsettled
-        members = supersede(members, rest)
+        rest = stars.where("NOT is_hub").select("bucket", "node", "size", "reach")
+        if banded:
+            unsettled = _undecided(_labelled(rest, components)).select("node").distinct()
+            texts = supersede(texts, texts.join(unsettled, "node"))
+            rest, banded = _by_rare_shingles(texts, similarity), False
+        else:
+            hub_count = min(hub_count * _HUB_GROWTH, _MOST_HUBS)
+        rest = supersede(members, _labelled(rest, components))
+        members = supersede(rest, _linkable(rest, similarity))
         discard(links)
-        hub_count = min(hub_count * _HUB_GROWTH, _MOST_HUBS)
     discard(members, texts)
     return components
 
@@ -126,37 +135,66 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _undecided(members: DataFrame) -> DataFrame:
     """The members of the buckets in which a link could still join two components."""
-    mixed = F.expr("min(component) != max(component) AND any(leads) AS mixed")
+    mixed = F.expr("min(component) != max(component) AS mixed")
     buckets = members.groupBy("bucket").agg(mixed).where("mixed").select("bucket")
     return join_lookup(members, buckets, ["bucket"])
 
 
-def _with_hubs(members: DataFrame, hub_count: int) -> DataFrame:
-    """Give every member the ``hubs`` of its bucket: those leaders that have the smallest sets."""
-    leaders = top_rows(members.where("leads"), ["bucket"], ["size", "node"], hub_count)
-    hubs = F.sort_array(F.collect_list(F.struct("size", "node", "reach", "component")))
-    return join_lookup(members, leaders.groupBy("bucket").agg(hubs.alias("hubs")), ["bucket"])
+def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose size and reach allow a link with another component, marked ``inside``.
+
+    The smaller set of a linked pair is a leader: its reach suffices for a set of its own size. And
+    one of the two is outside the largest component. So a bucket's extremes decide, without pairs.
+    """
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"),
+        F.min("size").alias("smallest"),
+        F.min(F.when(similarity.suffices("reach", "size", "size"), F.col("size"))).alias("leader"),
+        F.max(similarity.surplus("reach", "size", "0")).alias("room"),
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("max(struct(count, component)).component AS largest"),
+        F.min("leader").alias("smallest_leader"),
+    )
+    outside = join_lookup(parts, buckets, ["bucket"]).where("component != largest")
+    outside = outside.groupBy(*buckets.columns).agg(
+        F.min("smallest").alias("smallest"), F.max("room").alias("room")
+    )
+    bounded = join_lookup(members, outside, ["bucket"])
+    bounded = bounded.where(similarity.suffices("reach", "size", "smallest_leader"))
+    inside = F.col("component") == F.col("largest")
+    reached = F.col("room") >= similarity.percent * F.col("size")
+    bounded = bounded.where(~inside | reached & similarity.suffices("reach", "size", "smallest"))
+    return bounded.select(*members.columns, inside.alias("inside"))
+
 
+def _with_hubs(members: DataFrame, hub_count: int, similarity: Similarity) -> DataFrame:
+    """Give every member the ``hubs`` that it meets, and say whether it ``is_hub`` itself.
 
-def _follows_hub() -> Column:
-    return F.expr("size > hub.size OR size = hub.size AND node > hub.node")
+    The inside and the outside of a bucket each offer the members with the most reach to spare.
+    Hubs from the inside meet only the outside. After its turn a hub has met all it could link.
+    """
+    spare = similarity.surplus("reach", "size", "size")
+    members = members.withColumn("rank", F.struct((-spare).alias("lack"), "node"))
+    hubs = top_rows(members, ["bucket", "inside"], ["rank.lack", "node"], hub_count)
+    hub = F.struct("size", "node", "reach", "component")
+    sides = hubs.withColumn("side", F.expr("explode(array(false, true))"))
+    sides = sides.groupBy("bucket", "side").agg(
+        F.collect_list(F.when(F.expr("NOT (inside AND side)"), hub)).alias("hubs"),
+        F.expr("max(rank) FILTER (WHERE inside = side) AS last"),
+    )
+    stars = join_lookup(members, sides.withColumnRenamed("side", "inside"), ["bucket", "inside"])
+    return stars.withColumn("is_hub", F.col("rank") <= F.col("last")).drop("rank", "last")
 
 
 def _spokes(stars: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of a hub and a member that are apart so far and could be linked."""
     possible = similarity.suffices("least(reach, hub.reach)", "size", "hub.size")
-    spokes = stars.withColumn("hub", F.explode("hubs"))
-    spokes = spokes.where(_follows_hub() & possible).where("component != hub.component")
+    spokes = stars.withColumn("hub", F.explode("hubs")).where("NOT is_hub OR node > hub.node")
+    spokes = spokes.where(possible).where("component != hub.component")
     return spokes.selectExpr("node", "component", "hub.node hub", "hub.component other").distinct()
 
 
-def _beyond_hubs(stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could be linked with a later hub, whose set is at least as large."""
-    possible = similarity.suffices("reach", "size", "hub.size")
-    members = stars.withColumn("hub", F.element_at("hubs", -1))
-    return members.where(_follows_hub() & possible).drop("hub", "hubs")
-
-
 def _confirmed(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of components that a spoke links, by the full sets of shingles."""
     pairs = join_lookup(spokes, texts, ["node"])
@@ -199,5 +237,4 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     members = join_lookup(shingles, shared, ["bucket"])
     members = members.withColumn("reach", F.row_number().over(commonest_first)).drop("count")
-    members = members.where(f"100L * reach >= {similarity.percent} * size")
-    return members.withColumn("leads", similarity.suffices("reach", "size", "size"))
+    return members.where(f"100L * reach >= {similarity.percent} * size")
